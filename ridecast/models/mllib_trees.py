@@ -1,0 +1,100 @@
+"""MLlib's distributed trees, for the fits that are too large for one task.
+
+They are the same families of model with the same settings, but MLlib chooses its own thresholds,
+has no leaf penalty and gives the first boosted tree its full weight.
+"""
+
+from __future__ import annotations
+
+import time
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from ridecast.columns import ROW_ORDER
+from ridecast.models.fits import Fits
+from ridecast.models.tree_learners import Boosting, Candidate, Forest
+from ridecast.operators.encoding import dense_vector
+from ridecast.storage.workspace import materialize
+
+_DEEPEST = 30
+
+
+def estimator_for(
+    learner: Forest | Boosting, candidate: Candidate, seed: int
+) -> RandomForestRegressor | GBTRegressor:
+    shared = {"maxBins": learner.max_bins, "labelCol": "actual", "seed": seed}
+    if isinstance(learner, Forest):
+        return RandomForestRegressor(
+            numTrees=candidate.trees,
+            maxDepth=candidate.max_depth or _DEEPEST,
+            featureSubsetStrategy="all",
+            bootstrap=learner.bootstrap,
+            **shared,
+        )
+    # MLlib fits each tree to twice the residual, so half the step gives the same rate.
+    return GBTRegressor(
+        maxIter=candidate.trees,
+        stepSize=candidate.learning_rate / 2,
+        maxDepth=learner.depth,
+        minInstancesPerNode=learner.min_leaf_rows,
+        **shared,
+    )
+
+
+class LargeFit(NamedTuple):
+    """One fit's rows with MLlib ``features``, and one of them to read its settings from."""
+
+    training: DataFrame
+    holdout: DataFrame
+    settings: Row
+
+    def score(self, learner: Forest | Boosting, candidates: Sequence[Candidate]) -> DataFrame:
+        """The holdout rows with the ``predictions`` of the candidates, as a task returns them."""
+        started, scored = time.perf_counter(), self.holdout
+        names = [f"prediction_{number}" for number in range(len(candidates))]
+        for name, candidate in zip(names, candidates):
+            model = estimator_for(learner, candidate, self.settings.seed).fit(self.training)
+            scored = model.setPredictionCol(name).transform(scored)
+        return scored.withColumns(
+            {
+                "predictions": F.array(*names),
+                "seconds": F.lit(time.perf_counter() - started),
+                "error": F.lit(None).cast("string"),
+            }
+        )
+
+    def error_curve(self, learner: Boosting, candidate: Candidate) -> list[tuple[float, float]]:
+        """The training and holdout mean squared errors after 0, 1, 2, ... trees."""
+        model = estimator_for(learner, candidate, self.settings.seed).fit(self.training)
+
+        def errors(rows: DataFrame) -> list[float]:
+            (of_mean,) = rows.selectExpr("avg(pow(actual - label_mean, 2))").first()
+            return [of_mean, *model.evaluateEachIteration(rows, "squared")]
+
+        return list(zip(errors(self.training), errors(self.holdout)))
+
+
+def large_fits(large: Fits | None, *extra: str) -> Iterator[LargeFit]:
+    """Each large fit in turn, with the SQL expressions ``extra`` among its settings.
+
+    Only the keys are collected, and each stands for more than a task's worth of rows. The rows
+    get a fixed layout, because MLlib's sampling depends on it.
+    """
+    if large is None:
+        return
+    stored = materialize(large.vectors(False, "label_mean", *extra).orderBy(*large.key, *ROW_ORDER))
+    for fit in large.encoders.select(*large.key, "shards").collect():
+        rows = stored
+        for name in large.key:
+            rows = rows.where(F.col(name) == fit[name])
+        laid_out = (
+            rows.repartition(fit.shards, *ROW_ORDER)
+            .sortWithinPartitions(*ROW_ORDER)
+            .withColumn("features", array_to_vector(dense_vector(scaled=False)))
+        )
+        yield LargeFit(laid_out.where("NOT is_holdout"), laid_out.where("is_holdout"), rows.first())
