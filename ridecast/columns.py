@@ -45,5 +45,9 @@ class FeatureSet:
     numeric: tuple[str, ...] = (*WEATHER, *FLAGS)
     categorical: tuple[str, ...] = (*DATE_PARTS, *FARE, "station")
 
+    def __post_init__(self) -> None:
+        if not self.numeric or not self.categorical:
+            raise ValueError("A model needs at least one numeric and one categorical feature")
+
 
 ALL_FEATURES = FeatureSet()

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.columns import ALL_FEATURES, PASSAGES, ROW_ORDER, FeatureSet
-from ridecast.operators.encoding import attach, compact_vector, learn_encoders
-from ridecast.operators.split import assign_folds, leave_each_fold_out
+from ridecast.operators.encoding import encode, learn_encoders
+from ridecast.operators.split import leave_each_fold_out
 from ridecast.storage.workspace import materialize
 
 SEED = 42
@@ -85,20 +85,18 @@ class Fits:
         """
         with self._lock:
             if not self._folds:
-                folded = materialize(assign_folds(self.rows.where("NOT is_holdout"), self.key))
-                rows, key = leave_each_fold_out(folded), (*self.key, "fold")
+                rows, key = leave_each_fold_out(self.rows, self.key), (*self.key, "fold")
                 self._folds.append(Fits.of(rows, key, self.features, self.task_cells))
         return self._folds[0].among(self.encoders.select(*self.key))
 
     def encoded(self, scaled: bool) -> DataFrame:
         """The rows beside their encoder and compact vector, with the label as ``actual``."""
-        return attach(self.rows, self.encoders, self.key).withColumns(
-            {"actual": F.col(PASSAGES), **compact_vector(self.features, scaled)}
-        )
+        rows = self.rows.withColumnRenamed(PASSAGES, "actual")
+        return encode(rows, self.encoders, self.key, self.features, scaled)
 
     def vectors(self, scaled: bool, *extra: str) -> DataFrame:
         """Just the columns that ``Examples`` reads, and the SQL expressions ``extra``."""
-        own = (*ROW_ORDER, "is_holdout", "actual", "numeric", "positions", "width", "seed")
+        own = (*ROW_ORDER, "is_holdout", "actual", "numeric", "places", "sizes", "seed")
         return self.encoded(scaled).selectExpr(*dict.fromkeys((*self.key, *own, *extra)))
 
     def slow_tasks(self) -> int:

@@ -12,6 +12,9 @@ from ridecast.models.tasks import seeded
 # Within this many passages of a tube edge the loss is rounded off, which keeps the weights finite.
 _SMOOTHING = 0.05
 
+# Any multiple of a step below 2 still lowers the objective, and a large one needs fewer steps.
+_OVERSHOOT = 1.7
+
 
 @dataclass(frozen=True)
 class KernelSvr(PredictingSolver):
@@ -59,7 +62,7 @@ class KernelSvr(PredictingSolver):
         curvature = summary[size:].reshape(size, size) + np.diag(penalised)
         step = np.linalg.solve(curvature, summary[:size] - penalised * parameters)
         settled = np.linalg.norm(step) <= self.tolerance * max(facts.label_deviation, 1)
-        return parameters + step, settled
+        return parameters + _OVERSHOOT * step, settled
 
     def apply(self, facts: Facts, parameters, design) -> np.ndarray:
         return design @ parameters

@@ -13,7 +13,7 @@ from ridecast.columns import PASSAGES, ROW_ORDER, FeatureSet
 from ridecast.models.fits import Fits
 from ridecast.models.solving import Facts, Solver, solve
 from ridecast.models.tasks import or_raise
-from ridecast.operators.encoding import encoded_features, numeric_sql, position_sql
+from ridecast.operators.encoding import LEVEL_PLACE, SCALED_NUMBER, attach, encoded_features, unpack
 from ridecast.storage.outputs import write_table
 from ridecast.storage.workspace import materialize
 
@@ -63,17 +63,6 @@ class LinearRegression:
         return scored.select(*fits.key, *ROW_ORDER, "actual", "predicted", "seconds", "error")
 
 
-def prediction_sql(features: FeatureSet, first: str = "0") -> str:
-    """The prediction of the solution that starts at index ``first`` of column ``parameters``."""
-    terms = [f"parameters[{first}]"]
-    for place, name in enumerate(features.numeric, start=1):
-        terms.append(f"parameters[{first} + {place}] * {numeric_sql(name, scaled=True)}")
-    levels = f"{first} + {1 + len(features.numeric)}"
-    for name in features.categorical:
-        terms.append(f"coalesce(get(parameters, {levels} + {position_sql(name)}), 0D)")
-    return " + ".join(terms)
-
-
 @dataclass(frozen=True)
 class LinearModels:
     """Fitted models as a table: per key, the encoder and the ``parameters`` that go with it."""
@@ -97,9 +86,25 @@ class LinearModels:
 
         Rows without a model are dropped, or kept with a null prediction.
         """
-        joined = rows.join(self.table, list(self.key), "left" if keep_unmodelled else "inner")
-        predicted = F.expr(prediction_sql(encoded_features(self.table)))
-        return joined.withColumn("predicted", predicted).withColumnRenamed(PASSAGES, "actual")
+        features = encoded_features(self.table)
+        # Each coefficient is folded into its feature's scaling factor. Each categorical feature
+        # gets its own coefficients, behind a 0 for the place of an unseen level.
+        weights, terms = {}, ["parameters[0]"]
+        for index, name in enumerate(features.numeric, start=1):
+            weights[f"factor_{name}"] = F.expr(f"coalesce(factor_{name} * parameters[{index}], 0D)")
+            terms.append(SCALED_NUMBER.format(x=name))
+        start = str(len(features.numeric) + 2)
+        for name in features.categorical:
+            own = f"slice(parameters, {start}, size(levels_{name}))"
+            weights[f"weights_{name}"] = F.expr(f"concat(array(0D), {own})")
+            terms.append(f"get(weights_{name}, CAST({LEVEL_PLACE.format(x=name)} AS INT))")
+            start += f" + size(levels_{name})"
+        models = unpack(self.table, features, scaled=True).withColumns(weights)
+        return (
+            attach(rows, models, self.key, "left" if keep_unmodelled else "inner")
+            .withColumn("predicted", F.expr(" + ".join(terms)))
+            .withColumnRenamed(PASSAGES, "actual")
+        )
 
     def coefficients(self) -> DataFrame:
         """One row per model and term: ``intercept``, a numeric feature or ``feature=level``."""
@@ -120,18 +125,22 @@ def ablate(fits: Fits, factors: Mapping[str, Sequence[str]]) -> DataFrame:
     numeric, key = fits.features.numeric, fits.key
     omissions = [tuple(numeric.index(name) for name in names) for names in factors.values()]
     solved = solve(fits, LeastSquares(((), *omissions))).select(*key, or_raise("parameters"))
-    models = fits.with_settings(solved).encoders
-    first = f"solution * ({len(numeric) + 1} + width)"
+    length = f"({len(numeric) + 1} + width)"
+    variants = (
+        fits.with_settings(solved)
+        .encoders.withColumn("variant", F.expr(f"explode(sequence(0, {len(factors)}))"))
+        .withColumn("parameters", F.expr(f"slice(parameters, variant * {length} + 1, {length})"))
+    )
     errors = (
-        fits.rows.where("is_holdout")
-        .withColumn("solution", F.expr(f"explode(sequence(0, {len(factors)}))"))
-        .join(models, list(key))
-        .withColumn("miss", F.expr(f"{PASSAGES} - ({prediction_sql(fits.features, first)})"))
-        .groupBy(*key)
-        .pivot("solution", list(range(len(factors) + 1)))
-        .agg(F.expr("avg(miss * miss)"))
-        .toDF(*key, "mse_full", *factors)
+        F.expr(f"avg(IF(variant = {n}, miss * miss, NULL)) AS {name}")
+        for n, name in enumerate(("mse_full", *factors))
     )
-    return errors.unpivot([*key, "mse_full"], list(factors), "factor", "mse_without").select(
-        *key, "factor", "mse_full", "mse_without"
+    return (
+        LinearModels(variants, key)
+        .score(fits.rows.where("is_holdout"))
+        .withColumn("miss", F.expr("actual - predicted"))
+        .groupBy(*key)
+        .agg(*errors)
+        .unpivot([*key, "mse_full"], list(factors), "factor", "mse_without")
+        .select(*key, "factor", "mse_full", "mse_without")
     )

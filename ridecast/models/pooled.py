@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ridecast.columns import ALL_FEATURES, ROW_ORDER, FeatureSet
 from ridecast.models.fits import SEED, Fits
-from ridecast.models.linear import EIGENVALUE_CUTOFF, centre, prediction_sql
+from ridecast.models.linear import EIGENVALUE_CUTOFF, LinearModels, centre
 from ridecast.models.mllib_trees import estimator_for
 from ridecast.models.tasks import sum_arrays, to_matrix
 from ridecast.models.trees import TreeModel
@@ -67,13 +67,13 @@ def pooled_linear(rows: DataFrame, features: FeatureSet = ALL_FEATURES) -> DataF
 
     residual = F.zip_with("columns", F.lit([0.0, *(-slopes).tolist(), 1.0]), lambda x, w: x * w)
     levels = stations.select("station", F.aggregate(residual, F.lit(0.0), operator.add).alias("level"))
+    shared = LinearModels(pool.encoders.withColumn("parameters", F.lit([0.0, *slopes.tolist()])), ())
     holdout = (
-        encoded.where("is_holdout")
+        shared.score(rows.where("is_holdout"))
         .join(levels, "station", "left")
         .fillna(float(means[-1] - means[:-1] @ slopes), ["level"])
-        .withColumn("parameters", F.lit([0.0, *slopes.tolist()]))
     )
-    return _scored(holdout, f"label_mean + level + {prediction_sql(pool.features)}")
+    return _scored(holdout, "label_mean + level + predicted")
 
 
 def _sum_products(frame: DataFrame, weight: str) -> np.ndarray:
@@ -126,7 +126,7 @@ def pooled_boosting(
     sized = encoded.join(materialize(means), "station", "left").withColumn(
         "numeric", F.expr(f"array_append(numeric, {_SIZE_CLASS.format('coalesce(own_mean, label_mean)')})")
     )
-    look = ("numeric", "positions", "width")
+    look = ("numeric", "places", "sizes")
     cells = materialize(
         sized.where("NOT is_holdout")
         .groupBy(*look)

@@ -59,15 +59,14 @@ class Examples:
         return to_matrix(self.table["numeric"])
 
     @property
-    def positions(self) -> np.ndarray:
-        return to_matrix(self.table["positions"])
+    def places(self) -> np.ndarray:
+        return to_matrix(self.table["places"])
 
     def dense(self) -> np.ndarray:
         """The numeric values followed by the one-hots."""
-        # An unseen level has position -1, and so lands in a spare last column that is cut off.
-        one_hot = np.zeros((len(self), self.setting("width") + 1))
-        np.put_along_axis(one_hot, self.positions, 1.0, axis=1)
-        return np.hstack([self.numeric, one_hot[:, :-1]])
+        levels = zip(self.places.T, self.setting("sizes"), strict=True)
+        one_hots = (places[:, None] == np.arange(1, size + 1) for places, size in levels)
+        return np.hstack([self.numeric, *one_hots])
 
     @cached_property
     def is_training(self) -> np.ndarray:

@@ -1,179 +1,204 @@
 """Growing squared-error trees on the rows of one task, a level at a time.
 
-Candidate splits are fixed up front as a 0/1 matrix that says which rows go left. The left-hand
-sums of every candidate in every node are then matrix products.
+Candidate splits are fixed up front, as 0/1 matrices of which rows go left. The left-hand sums of
+every candidate in every node are then matrix products. Those only rank the candidates, so single
+precision is enough for them; leaf values are computed in double precision.
+
+In every array the labelled rows come first, and the rows to predict follow.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
-# Rows of the split matrix that are expanded at once: few enough to stay in the processor's cache.
-_BLOCK_ROWS = 1024
+# Added to a divisor that is 0 only for a candidate which leaves one side empty.
+_TINY = 1e-3
+
+_BUNDLE_BINS = 32
+
+# The histograms of this many nodes stay in the processor's cache.
+_NODES_AT_ONCE = 256
 
 
 def candidate_splits(
-    numeric: np.ndarray, levels: np.ndarray, training: np.ndarray, max_bins: int
-) -> np.ndarray:
-    """Rows by candidates: ``value <= threshold`` at training quantiles, and ``level == one``."""
-    # The first candidate sends every row left. A node that picks it stays a leaf.
-    sides = [np.ones((len(numeric), 1), bool)]
+    numeric: np.ndarray, levels: np.ndarray, labelled: int, max_bins: int
+) -> Iterator[np.ndarray]:
+    """Per feature, rows by candidates: ``value <= threshold`` or ``level == one level``."""
     for values in numeric.T:
-        thresholds = np.unique(values[training])
-        thresholds = thresholds[:-1] / 2 + thresholds[1:] / 2
-        if len(thresholds) >= max_bins:
-            quantiles = np.quantile(values[training], np.arange(1, max_bins) / max_bins)
+        seen = np.unique(values[:labelled])
+        thresholds = seen[:-1] / 2 + seen[1:] / 2
+        if len(seen) > max_bins:
+            quantiles = np.quantile(values[:labelled], np.arange(1, max_bins) / max_bins)
             thresholds = np.unique(thresholds.take(thresholds.searchsorted(quantiles), mode="clip"))
-        sides.append(values[:, None] <= thresholds)
+        yield values[:, None] <= thresholds
     for codes in levels.T:
-        sides.append(codes[:, None] == np.unique(codes[training]))
-    return np.hstack(sides)
+        yield codes[:, None] == np.unique(codes[:labelled])
 
 
-def deep_trees(
-    sides: np.ndarray, label: np.ndarray, weights: np.ndarray, depths: list[int]
-) -> np.ndarray:
-    """Grow one unpruned tree per row of ``weights``, and predict with each cut at ``depths``.
+class BinnedRows:
+    """Rows sorted into bins, for growing deep trees from histograms.
 
-    The first rows of ``sides`` are the labelled ones and the rest are predicted. Branches that no
-    predicted row reaches are not grown. The result is indexed by depth, tree and predicted row.
-    """
-    trees, labelled = weights.shape
-    asked = len(sides) - labelled
-    node, row = np.nonzero(weights)
-    weight = weights[node, row].astype(float)
-    open_cells = np.arange(trees * asked)
-    asked_node, asked_row = np.divmod(open_cells, asked)
-    asked_row += labelled
-    predicted = np.zeros(trees * asked)
-    at_depth = {}
-
-    for depth in range(max(depths) + 1):
-        target = label[row]
-        total = np.bincount(node, weight)
-        mean = np.bincount(node, weight * target) / total
-        predicted[open_cells] = mean[asked_node]
-        if depth in depths:
-            at_depth[depth] = predicted.copy()
-
-        split = _best_splits(sides, node, row, weight, weight * (target - mean[node]))
-        going_on = np.flatnonzero(split[asked_node])
-        if not len(going_on):
-            break
-        open_cells, asked_node, asked_row = (a[going_on] for a in (open_cells, asked_node, asked_row))
-        asked_child = 2 * asked_node + sides[asked_row, split[asked_node]]
-        reached = np.bincount(asked_child, minlength=2 * len(split)) > 0
-        number = reached.cumsum() - 1
-        child = 2 * node + sides[row, split[node]]
-        kept = np.flatnonzero(reached[child])
-        kept = kept[np.argsort(child[kept].astype(np.min_scalar_type(len(reached))), kind="stable")]
-        node, row, weight, asked_node = number[child[kept]], row[kept], weight[kept], number[asked_child]
-
-    return np.stack([at_depth.get(depth, predicted) for depth in depths]).reshape(-1, trees, asked)
-
-
-def _best_splits(
-    sides: np.ndarray, node: np.ndarray, row: np.ndarray, weight: np.ndarray, centred: np.ndarray
-) -> np.ndarray:
-    """The best candidate of each node. Nodes of like size are padded and multiplied together."""
-    sizes = np.bincount(node)
-    starts = sizes.cumsum() - sizes
-    stats = np.zeros((len(row) + 1, 2), np.float32)
-    stats[:-1, 0], stats[:-1, 1] = weight, centred
-    row = np.append(row, 0)
-    padded = np.ceil(1.5 ** np.ceil(np.log(sizes) / np.log(1.5))).astype(int)
-    best = np.zeros(len(sizes), int)
-    for size in np.unique(padded[sizes > 1]):
-        alike = np.flatnonzero(padded == size)
-        slots = np.arange(size)
-        entries = np.where(slots < sizes[alike, None], starts[alike, None] + slots, -1)
-        values, rows = stats.take(entries, axis=0).transpose(0, 2, 1), row[entries]
-        step = max(_BLOCK_ROWS // size, 1)
-        for first in range(0, len(alike), step):
-            block = slice(first, first + step)
-            left = values[block] @ sides.view(np.uint8).take(rows[block], axis=0).astype(np.float32)
-            count, summed = left[:, 0], left[:, 1]
-            balance = count * (count[:, :1] - count)
-            best[alike[block]] = (summed * summed * balance / (balance * balance + 1e-9)).argmax(axis=1)
-    return best
-
-
-class Grid(NamedTuple):
-    """A station's rows as cells of a fares-by-days grid.
-
-    Every feature describes either the fare or the day, so a tree node is a set of fares times a
-    set of days, and its sums need one pass over the days rather than one over the rows.
+    Neighbouring features share one bundle of bins while few bins are enough for them, so that
+    flags and short vocabularies do not each cost a pass over the rows.
     """
 
-    fare: np.ndarray
-    day: np.ndarray
-    fare_sides: np.ndarray
-    day_sides: np.ndarray
-
+    def __init__(self, splits: Iterable[np.ndarray]):
+        # Per bundle: each row's bin, and the bins by the bundle's candidates.
+        bundles: list[tuple[np.ndarray, np.ndarray]] = []
+        for sides in splits:
+            # A row goes left from some threshold on, or for one level, so this sum tells its bin.
+            pattern = (sides @ np.arange(1.0, sides.shape[1] + 1)).astype(int)
+            joint = pattern * len(pattern) + bundles[-1][0] if bundles else None
+            if bundles and len(np.unique(joint)) <= _BUNDLE_BINS:
+                of_row, earlier = bundles.pop()
+                pattern, sides = joint, np.hstack([earlier[of_row], sides])
+            _, first, of_row = np.unique(pattern, return_index=True, return_inverse=True)
+            bundles.append((of_row, sides[first]))
+
+        self._sides = [sides.astype(np.float32) for _, sides in bundles]
+        self._starts = np.cumsum([0, *map(len, self._sides)])
+        self._bins = np.column_stack([of_row for of_row, _ in bundles]) + self._starts[:-1]
+        self._goes_left = np.hstack([sides[of_row] for of_row, sides in bundles])
+
+    def grow(self, label: np.ndarray, weights: np.ndarray, depths: Sequence[int]) -> np.ndarray:
+        """Grow one unpruned tree per row of ``weights``, and predict with it cut at ``depths``.
+
+        All trees grow together, and a branch that no predicted row reaches is left ungrown. The
+        result is indexed by depth, tree and predicted row.
+        """
+        trees, asked = len(weights), len(self._bins) - len(label)
+        # An entry is a row in one tree. Rows to predict travel down with a weight of 0.
+        weights, label = np.pad(weights, [(0, 0), (0, asked)]), np.pad(label, (0, asked))
+        is_asked = np.arange(len(label)) >= len(label) - asked
+        node, row = np.nonzero((weights > 0) | is_asked)
+        weight, tree = weights[node, row].astype(float), np.arange(trees)
+        predicted, at_depth = np.zeros((trees, len(label))), {}
+
+        for depth in range(max(depths) + 1):
+            target, waiting = label[row], np.flatnonzero(weight == 0)
+            mean = np.bincount(node, weight * target) / np.maximum(np.bincount(node, weight), 1)
+            predicted[tree[node[waiting]], row[waiting]] = mean[node[waiting]]
+            if depth in depths:
+                at_depth[depth] = predicted.copy()
+
+            visitors = np.bincount(node[waiting], minlength=len(mean))
+            growing = (visitors > 0) & (np.bincount(node) > visitors + 1)
+            kept = np.flatnonzero(growing[node])
+            kept = kept[node[kept].astype(np.min_scalar_type(len(mean))).argsort(kind="stable")]
+            node, row, weight = node[kept], row[kept], weight[kept]
+            offset, node = target[kept] - mean[node], (growing.cumsum() - 1)[node]
+            known = np.flatnonzero(weight > 0)
+            split = self._best_splits(node[known], row[known], weight[known], offset[known])
+            if not (split >= 0).any():
+                break
+            own = split[node]
+            node = 2 * node + ((own >= 0) & self._goes_left.take(row * len(self._goes_left.T) + own))
+            tree = tree[np.flatnonzero(growing)].repeat(2)
+
+        return np.stack([at_depth.get(depth, predicted)[:, is_asked] for depth in depths])
+
+    def _best_splits(
+        self, node: np.ndarray, row: np.ndarray, weight: np.ndarray, offset: np.ndarray
+    ) -> np.ndarray:
+        """Each node's best candidate, or -1, from its entries' ``offset`` from the node's mean."""
+        # As the parts of one complex number, weights and sums fill their histograms in one pass.
+        stats = np.empty(len(row), np.complex64)
+        stats.real, stats.imag = weight, weight * offset
+        totals = np.bincount(node, weight).astype(np.float32)
+        best, bin_count = np.empty(len(totals), int), self._starts[-1]
+        for first in range(0, len(totals), _NODES_AT_ONCE):
+            total = totals[first : first + _NODES_AT_ONCE]
+            part = slice(*node.searchsorted([first, first + len(total)]))
+            cells = self._bins.take(row[part], axis=0) + ((node[part] - first) * bin_count)[:, None]
+            histogram = np.zeros((len(total), bin_count), np.complex64)
+            np.add.at(histogram.ravel(), cells.ravel(), stats[part].repeat(len(self._sides)))
+            by_bundle = np.split(np.vstack([histogram.real, histogram.imag]), self._starts[1:-1], 1)
+            left = np.hstack([bins @ sides for bins, sides in zip(by_bundle, self._sides)])
+            balance, gain = left[: len(total)], np.square(left[len(total) :])
+            balance *= total[:, None] - balance
+            gain /= balance + _TINY
+            top = np.arange(len(total)), gain.argmax(axis=1)
+            best[first + top[0]] = np.where(gain[top] * balance[top] > 0, top[1], -1)
+        return best
+
+
+class Grid:
+    """A station's rows as cells of a grid of fares by days, for growing many shallow trees.
+
+    Every feature describes either the fare or the day. A node is therefore a set of fares times a
+    set of days, held as one 0/1 mask over the fares and then the days. Its sums take a pass over
+    the days rather than over the rows.
+    """
 
-def boost(
-    grid: Grid, label: np.ndarray, rate: float, depth: int, min_leaf: int, penalty: float
-) -> Iterator[np.ndarray]:
-    """Yield the predictions for all rows after 0, 1, 2, ... trees. Labelled rows come first."""
-    shape = len(grid.fare_sides), len(grid.day_sides)
-    cell = np.ravel_multi_index((grid.fare, grid.day), shape)
-    labelled = slice(len(label))
-    seen = grid.day[labelled].max() + 1
-    seen_cell = grid.fare[labelled] * seen + grid.day[labelled]
-    fare_sides, day_sides = grid.fare_sides.astype(np.float32), grid.day_sides[:seen].astype(np.float32)
-    F, D = shape
-    nf, nd = fare_sides.shape[1], day_sides.shape[1]
-    keeps = np.ones((2, nf + nd, F + D), np.float32)
-    keeps[:, :nf, :F] = grid.fare_sides.T, ~grid.fare_sides.T
-    keeps[:, nf:, F:] = grid.day_sides.T, ~grid.day_sides.T
-    stats = np.zeros((2, F, seen), np.float32)
-    stats[0].flat = np.bincount(seen_cell, minlength=F * seen)
-
-    def left_sums(nodes):
-        fares, days = nodes[:, :F], nodes[:, F : F + seen]
-        by_day = ((fares @ stats) * days).reshape(-1, seen) @ day_sides
-        by_fare = ((days @ stats.mT) * fares) @ fare_sides
-        return np.concatenate([by_fare, by_day.reshape(2, len(nodes), -1)], axis=2)
-
-    predicted = np.full(len(cell), label.mean())
-    while True:
-        yield predicted
-        residual = label - predicted[labelled]
-        stats[1] = np.bincount(seen_cell, residual, F * seen).reshape(F, seen)
-        nodes = np.ones((1, F + D), np.float32)
-        left = left_sums(nodes)
-        leaves = []
+    def __init__(self, fares: Axis, days: Axis, labelled: int):
+        fare_count, seen_days = len(fares.sides), days.of_row[:labelled].max() + 1
+        self._fare_sides = fares.sides.astype(np.float32)
+        self._day_sides = days.sides[:seen_days].astype(np.float32)
+        self._shape = fare_count, seen_days
+        self._cell = fares.of_row * len(days.sides) + days.of_row
+        self._labelled_cell = (fares.of_row * seen_days + days.of_row)[:labelled]
+        self._rows = self._lay_out(np.ones(labelled))
+        # By side and candidate, the mask of what stays. A candidate leaves the other axis whole.
+        fare_candidates, size = len(fares.sides.T), fare_count + len(days.sides)
+        self._kept = np.ones((2, fare_candidates + len(days.sides.T), size), bool)
+        self._kept[:, :fare_candidates, :fare_count] = fares.sides.T, ~fares.sides.T
+        self._kept[:, fare_candidates:, fare_count:] = days.sides.T, ~days.sides.T
+
+    def grow(self, residual: np.ndarray, depth: int, min_leaf: int, penalty: float) -> np.ndarray:
+        """Fit one tree to the labelled rows' ``residual``, and return its value for every row."""
+        stats, damping = np.stack([self._rows, self._lay_out(residual)]), penalty or _TINY
+        nodes, leaves = self._kept[0, :1], []
+        left = self._left_sums(stats, nodes)
         for level in range(1, depth + 1):
             right = left[:, :, :1] - left
-            score = left[1] ** 2 / (left[0] + (penalty + 1e-9)) + right[1] ** 2 / (right[0] + (penalty + 1e-9))
-            score[:, 1:] *= (np.minimum(left[0], right[0]) >= min_leaf)[:, 1:]
-            split = score.argmax(axis=1)
+            score = left[1] ** 2 / (left[0] + damping) + right[1] ** 2 / (right[0] + damping)
+            allowed = np.minimum(left[0], right[0]) >= min_leaf
+            allowed[:, 0] = True
+            split = (score * allowed).argmax(axis=1)
             if not split.all():
-                on = split > 0
-                leaves.append(nodes[~on])
-                nodes, left, split = nodes[on], left[:, on], split[on]
-            nodes = (nodes * keeps[:, split]).reshape(-1, F + D)
+                leaves.append(nodes[split == 0])
+                going = np.flatnonzero(split)
+                nodes, left, split = nodes[going], left.take(going, axis=1), split[going]
+            nodes = (nodes & self._kept.take(split, axis=1)).reshape(-1, nodes.shape[1])
             if level == depth or not len(split):
                 break
-            first = left_sums(nodes[: len(split)])
-            left = np.concatenate([first, left - first], axis=1)
-        nodes = np.concatenate([*leaves, nodes])
-        leaf = ((nodes[:, :F].T * np.arange(len(nodes), dtype=np.float32)) @ nodes[:, F:]).ravel()[cell].astype(int)
-        value = np.bincount(leaf[labelled], residual) / (np.bincount(leaf[labelled]) + penalty)
-        predicted = predicted + (rate * value)[leaf]
-
-
-def build_grid(
-    numeric: np.ndarray, levels: np.ndarray, of_fare: np.ndarray, training: np.ndarray, max_bins: int
-) -> Grid:
-    def axis(numeric: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        _, first, inverse = np.unique(np.hstack([numeric, levels]), return_index=True, return_inverse=True, axis=0)
-        first, place = np.unique(first[inverse], return_inverse=True)
-        return place, candidate_splits(numeric[first], levels[first], training[first], max_bins)
-
-    fare, fare_sides = axis(numeric[:, :0], levels[:, of_fare])
-    day, day_sides = axis(numeric, levels[:, ~of_fare])
-    return Grid(fare, day, fare_sides, day_sides)
+            # A right child's sums are its parent's less its sibling's.
+            of_left = self._left_sums(stats, nodes[: len(split)])
+            left = np.concatenate([of_left, left - of_left], axis=1)
+
+        masks, fare_count = np.concatenate([*leaves, nodes], dtype=np.float32), self._shape[0]
+        numbered = masks[:, :fare_count].T * np.arange(len(masks), dtype=np.float32)
+        leaf = (numbered @ masks[:, fare_count:]).ravel()[self._cell].astype(int)
+        own = leaf[: len(residual)]
+        return (np.bincount(own, residual) / (np.bincount(own) + penalty))[leaf]
+
+    def _lay_out(self, values: np.ndarray) -> np.ndarray:
+        cells = np.bincount(self._labelled_cell, values, self._shape[0] * self._shape[1])
+        return cells.astype(np.float32).reshape(self._shape)
+
+    def _left_sums(self, stats: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Row counts and residual sums, by node and candidate."""
+        (fare_count, day_count), masks = self._shape, nodes.view(np.uint8)
+        fares = masks[:, :fare_count].astype(np.float32)
+        days = masks[:, fare_count : fare_count + day_count].astype(np.float32)
+        by_fare = ((days @ stats.mT) * fares).reshape(-1, fare_count) @ self._fare_sides
+        by_day = ((fares @ stats) * days).reshape(-1, day_count) @ self._day_sides
+        return np.concatenate([by_fare, by_day], axis=1).reshape(2, len(nodes), -1)
+
+
+class Axis:
+    """The distinct values of some features: which one each row has, and their candidates.
+
+    They are numbered as they first appear, so those of labelled rows come first. Candidate 0 sends
+    everything left: its sums are a node's totals, and a node that picks it stays a leaf.
+    """
+
+    def __init__(self, numeric: np.ndarray, levels: np.ndarray, labelled: int, max_bins: int):
+        values = np.column_stack([np.zeros(len(levels)), numeric, levels]).copy("C")
+        whole_rows = values.view(f"V{values[0].nbytes}").ravel()
+        _, first, kind = np.unique(whole_rows, return_index=True, return_inverse=True)
+        first, self.of_row = np.unique(first[kind], return_inverse=True)
+        splits = candidate_splits(numeric[first], levels[first], (first < labelled).sum(), max_bins)
+        self.sides = np.column_stack([np.ones(len(first), bool), *splits])

@@ -11,7 +11,7 @@ import numpy as np
 
 from ridecast.columns import FARE, FeatureSet
 from ridecast.models.tasks import Examples, seeded
-from ridecast.models.tree_growth import boost, build_grid, candidate_splits, deep_trees
+from ridecast.models.tree_growth import Axis, BinnedRows, Grid, candidate_splits
 
 # Numeric features are split at this many quantiles at most, as in MLlib.
 MAX_BINS = 32
@@ -43,9 +43,8 @@ class Forest:
         one, so one forest serves all candidates.
         """
         label = examples.training.label
-        sides = candidate_splits(
-            examples.numeric, examples.positions, examples.is_training, self.max_bins
-        )
+        splits = candidate_splits(examples.numeric, examples.places, len(label), self.max_bins)
+        binned = BinnedRows(splits)
         generator = seeded(examples.setting("seed"))
         depths = [candidate.max_depth or len(label) for candidate in candidates]
         sizes = np.array([candidate.trees for candidate in candidates])
@@ -53,7 +52,7 @@ class Forest:
         at_once = max(_ROWS_GROWN_AT_ONCE // len(examples), 1)
         for numbers in np.split(np.arange(sizes.max()), range(at_once, sizes.max(), at_once)):
             weights = np.stack([self._weights(generator, len(label)) for _ in numbers])
-            by_tree = deep_trees(sides, label, weights, depths)
+            by_tree = binned.grow(label, weights, depths)
             sums += np.einsum("ct,ctr->cr", numbers < sizes[:, None], by_tree)
         return np.clip(sums.T / sizes, label.min(), label.max())
 
@@ -74,15 +73,17 @@ class Boosting:
 
     def stages(self, examples: Examples, features: FeatureSet, rate: float) -> Iterator[np.ndarray]:
         """The predictions for all rows after 0, 1, 2, ... trees."""
-        grid = build_grid(
-            examples.numeric,
-            examples.positions,
-            np.isin(features.categorical, FARE),
-            examples.is_training,
-            self.max_bins,
-        )
-        label = examples.training.label
-        return boost(grid, label, rate, self.depth, self.min_leaf_rows, self.penalty)
+        label, of_fare = examples.training.label, np.isin(features.categorical, FARE)
+        numeric, places = examples.numeric, examples.places
+        fares = Axis(numeric[:, :0], places[:, of_fare], len(label), self.max_bins)
+        days = Axis(numeric, places[:, ~of_fare], len(label), self.max_bins)
+        grid = Grid(fares, days, len(label))
+        predicted = np.full(len(examples), label.mean())
+        while True:
+            yield predicted
+            residual = label - predicted[: len(label)]
+            tree = grid.grow(residual, self.depth, self.min_leaf_rows, self.penalty)
+            predicted = predicted + rate * tree
 
     def predict(
         self, examples: Examples, features: FeatureSet, candidates: Sequence[Candidate]

@@ -11,7 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridecast.columns import ALL_FEATURES, PASSAGES, FeatureSet
+from ridecast.columns import ALL_FEATURES, FARE, PASSAGES, FeatureSet
+
+# SQL that encodes feature x of a row that has an unpacked encoder beside it.
+SCALED_NUMBER = "coalesce(({x} - mean_{x}) * factor_{x}, 0D)"
+LEVEL_PLACE = "coalesce(array_position(levels_{x}, {x}), 0L)"
 
 
 def _struct(template: str, names: Sequence[str]) -> str:
@@ -19,80 +23,114 @@ def _struct(template: str, names: Sequence[str]) -> str:
     return f"struct({', '.join(f'{template.format(x=name)} AS {name}' for name in names)})"
 
 
+def _array(template: str, names: Sequence[str]) -> str:
+    """SQL for an array with one element per name, computed by ``template``."""
+    return f"array({', '.join(template.format(x=name) for name in names)})"
+
+
 def learn_encoders(
     rows: DataFrame, key: Sequence[str] = ("station",), features: FeatureSet = ALL_FEATURES
 ) -> DataFrame:
     """One encoder per ``key`` that has training rows.
 
-    ``means``, ``deviations``, ``vocabulary`` and ``offsets`` are structs with a field per feature.
-    A deviation is that of the mean-filled values, and exactly 0 for a constant feature. ``width``
-    is the number of one-hot positions.
+    ``means``, ``deviations`` and ``vocabulary`` are structs with a field per feature. A deviation
+    is that of the mean-filled values, and exactly 0 for a constant feature. ``width`` counts the
+    levels of all categorical features.
     """
-    names = (*features.numeric, *features.categorical, PASSAGES)
+    statistics = _statistics(rows, key, features.numeric)
+    # Distinct fares and distinct kinds of day are few, so the sets are collected from few rows.
+    of_fare = [name for name in features.categorical if name in FARE]
+    of_day = [name for name in features.categorical if name not in (*FARE, *key)]
+    levels = (
+        rows.where("NOT is_holdout")
+        .groupingSets([[*key, *of_fare], [*key, *of_day]], *key, *of_fare, *of_day)
+        .count()
+    )
+    vocabulary = _struct("sort_array(collect_set({x}))", features.categorical)
+    width = " + ".join(f"size(vocabulary.{name})" for name in features.categorical)
+    return (
+        statistics.unionByName(levels, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(
+            *(F.expr(f"first({name}, true) AS {name}") for name in statistics.columns[len(key) :]),
+            F.expr(f"{vocabulary} AS vocabulary"),
+        )
+        .where("train_rows > 0")
+        .withColumn("width", F.expr(width))
+    )
+
+
+def _statistics(rows: DataFrame, key: Sequence[str], numeric: Sequence[str]) -> DataFrame:
+    """Row counts, and the training means and deviations of the label and numeric features."""
     seen = rows.selectExpr(
-        *key, "is_holdout", *(f"IF(is_holdout, NULL, {name}) AS seen_{name}" for name in names)
+        *key, "is_holdout", *(f"IF(is_holdout, NULL, {x}) AS {x}" for x in (*numeric, PASSAGES))
     )
-    varies = "min(seen_{x}) < max(seen_{x})"
-    filled_variance = "try_divide(var_pop(seen_{x}) * count(seen_{x}), count_if(NOT is_holdout))"
-    mean = f"IF({varies}, avg(seen_{{x}}), min(seen_{{x}}))"
-    deviation = f"IF({varies}, sqrt({filled_variance}), 0D)"
-    learned = seen.groupBy(*key).agg(
+    filled_variance = "try_divide(var_pop({x}) * count({x}), count_if(NOT is_holdout))"
+    mean = "IF(min({x}) < max({x}), avg({x}), min({x}))"
+    deviation = f"IF(min({{x}}) < max({{x}}), sqrt({filled_variance}), 0D)"
+    return seen.groupBy(*key).agg(
         F.expr("count_if(NOT is_holdout) AS train_rows"),
         F.expr("count_if(is_holdout) AS holdout_rows"),
         F.expr(f"{mean.format(x=PASSAGES)} AS label_mean"),
         F.expr(f"{deviation.format(x=PASSAGES)} AS label_deviation"),
-        F.expr(f"{_struct(mean, features.numeric)} AS means"),
-        F.expr(f"{_struct(deviation, features.numeric)} AS deviations"),
-        F.expr(f"{_struct('sort_array(collect_set(seen_{x}))', features.categorical)} AS vocabulary"),
-    )
-    offset, offsets = "0", []
-    for name in features.categorical:
-        offsets.append(f"{offset} AS {name}")
-        offset += f" + size(vocabulary.{name})"
-    return learned.where("train_rows > 0").selectExpr(
-        "*", f"struct({', '.join(offsets)}) AS offsets", f"{offset} AS width"
+        F.expr(f"{_struct(mean, numeric)} AS means"),
+        F.expr(f"{_struct(deviation, numeric)} AS deviations"),
     )
 
 
 def encoded_features(encoders: DataFrame) -> FeatureSet:
     """The features that a table of encoders was learned for."""
-    numeric, categorical = (encoders.schema[name].dataType.names for name in ("means", "vocabulary"))
-    return FeatureSet(tuple(numeric), tuple(categorical))
+    schema = encoders.schema
+    return FeatureSet(*(tuple(schema[name].dataType.names) for name in ("means", "vocabulary")))
 
 
-def attach(rows: DataFrame, encoders: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Put each row's encoder beside it. With an empty key, one encoder serves all rows."""
-    if key:
-        return rows.join(encoders, list(key))
-    only = encoders.select(F.struct("*")).scalar()
-    beside = rows.withColumn("encoder", only).where("encoder IS NOT NULL")
-    return beside.select("*", "encoder.*").drop("encoder")
+def unpack(encoders: DataFrame, features: FeatureSet, scaled: bool) -> DataFrame:
+    """Add ``mean_x``, ``factor_x`` and ``levels_x`` per feature, and the vocabularies' ``sizes``.
 
+    The special cases are settled here, once per encoder. What is left to do per row is then small
+    enough for the JVM to compile, which makes encoding several times faster.
+    """
+    factor = "1 / IF(deviations.{x} > 0, deviations.{x}, 1D)" if scaled else "1D"
+    per_number = (
+        "coalesce(means.{x}, 0D) AS mean_{x}",
+        f"coalesce(IF(means.{{x}} IS NULL, NULL, {factor}), 0D) AS factor_{{x}}",
+    )
+    return encoders.selectExpr(
+        "*",
+        *(template.format(x=name) for name in features.numeric for template in per_number),
+        *(f"coalesce(vocabulary.{x}, array()) AS levels_{x}" for x in features.categorical),
+        f"{_array('size(vocabulary.{x})', features.categorical)} AS sizes",
+    )
 
-def numeric_sql(name: str, scaled: bool) -> str:
-    """A numeric feature with nulls set to the training mean; 0 if training had no value at all."""
-    if scaled:
-        deviation = f"IF(deviations.{name} > 0, deviations.{name}, 1D)"
-        return f"coalesce(({name} - means.{name}) / {deviation}, 0D)"
-    return f"IF(means.{name} IS NULL, 0D, coalesce({name}, means.{name}))"
 
+def attach(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Put the row of ``table`` for its key beside each row. An empty key means its only row."""
+    if key:
+        return rows.join(table, list(key), how)
+    beside = rows.withColumn("only_row", table.select(F.struct("*")).scalar())
+    return beside.where("only_row IS NOT NULL").select(*rows.columns, "only_row.*")
 
-def position_sql(name: str) -> str:
-    """The one-hot position of a row's level; null if training never saw it."""
-    place = f"CAST(array_position(vocabulary.{name}, {name}) AS INT)"
-    return f"(offsets.{name} + nullif({place}, 0) - 1)"
 
+def encode(
+    rows: DataFrame, encoders: DataFrame, key: Sequence[str], features: FeatureSet, scaled: bool
+) -> DataFrame:
+    """Put each row's encoder and compact vector beside it.
 
-def compact_vector(features: FeatureSet, scaled: bool) -> dict[str, Column]:
-    """``numeric`` values, and the one-hot ``positions`` of the levels with -1 for an unseen one."""
-    numeric = ", ".join(numeric_sql(name, scaled) for name in features.numeric)
-    positions = ", ".join(f"coalesce({position_sql(name)}, -1)" for name in features.categorical)
-    return {"numeric": F.expr(f"array({numeric})"), "positions": F.expr(f"array({positions})")}
+    In ``numeric``, a null takes the training mean and a feature that training never saw is 0.
+    ``places`` holds the rank of each level in its vocabulary, from 1, and 0 for an unseen one.
+    """
+    number = SCALED_NUMBER if scaled else "coalesce({x} * factor_{x}, mean_{x})"
+    return attach(rows, unpack(encoders, features, scaled), key).selectExpr(
+        "*",
+        f"CAST({_array(number, features.numeric)} AS ARRAY<DOUBLE>) AS numeric",
+        f"{_array(LEVEL_PLACE, features.categorical)} AS places",
+    )
 
 
 def dense_vector(scaled: bool) -> Column:
     """Spell out a compact vector: scaled numbers precede the one-hots, and raw ones follow them."""
-    one_hot = "transform(sequence(0, width - 1), p -> IF(array_contains(positions, p), 1D, 0D))"
+    block = "transform(array_repeat(0D, size), (zero, i) -> IF(i + 1 = place, 1D, zero))"
+    one_hot = f"flatten(zip_with(places, sizes, (place, size) -> {block}))"
     return F.expr(f"concat(numeric, {one_hot})" if scaled else f"concat({one_hot}, numeric)")
 
 

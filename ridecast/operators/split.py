@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridecast.columns import FARE
+from ridecast.columns import FARE, ROW_ORDER
 from ridecast.storage.workspace import materialize
 
 TEST_SIZE = 90
@@ -71,37 +71,43 @@ def assign_folds(
 ) -> DataFrame:
     """Add ``fold``: contiguous blocks in date and fare order, earlier ones taking the remainder.
 
-    This is ``ntile`` without sorting a station in one task. A row's place is the number of rows
-    on earlier dates plus its place within its own date.
+    This is ``ntile`` without sorting or even shuffling the rows. Counts per date tell on which
+    dates the folds end, only those dates' rows are ranked, and every row is then compared with
+    the last row of each fold.
     """
-    whole = Window.partitionBy(*key)
-    days = (
+    whole, key = Window.partitionBy(*key), list(key)
+    last_place = f"fold * (all_rows DIV {folds}) + least(fold, mod(all_rows, {folds}))"
+    last_days = (
         training.groupBy(*key, "date")
         .agg(F.count("*").alias("rows"))
-        .select(
-            *key,
-            "date",
-            (F.sum("rows").over(whole.orderBy("date")) - F.col("rows")).alias("rows_before"),
-            F.sum("rows").over(whole).alias("all_rows"),
-        )
-    )
-    within_day = F.row_number().over(Window.partitionBy(*key, "date").orderBy(*FARE))
-    folds_passed = " + ".join(
-        f"CAST(place > {n} * (all_rows DIV {folds}) + least({n}, mod(all_rows, {folds})) AS INT)"
-        for n in range(1, folds)
+        .withColumn("rows_before", F.sum("rows").over(whole.orderBy("date")) - F.col("rows"))
+        .withColumn("all_rows", F.sum("rows").over(whole))
+        .withColumn("fold", F.expr(f"explode(sequence(1, {folds - 1}))"))
+        .selectExpr(*key, "date", "fold", "rows", f"{last_place} - rows_before AS last_place")
+        .where("last_place BETWEEN 1 AND rows")
     )
-    return (
-        training.join(days, [*key, "date"], "left")
-        .withColumn("place", F.col("rows_before") + within_day)
-        .withColumn("fold", F.expr(f"1 + {folds_passed}"))
-        .drop("rows_before", "all_rows", "place")
+    row = f"struct({', '.join(ROW_ORDER)})"
+    within_day = F.row_number().over(Window.partitionBy(*key, "fold").orderBy(*FARE))
+    ends = [f"end_of_fold_{fold}" for fold in range(1, folds)]
+    last_rows = (
+        training.join(materialize(last_days), [*key, "date"])
+        .withColumn("place", within_day)
+        .where("place = last_place")
+        .groupBy(*key)
+        .agg(*(F.expr(f"max(IF(fold = {n}, {row}, NULL)) AS {end}") for n, end in enumerate(ends, 1)))
     )
+    folds_passed = " + ".join(f"CAST({row} > {end} AS INT)" for end in ends)
+    folded = training.join(materialize(last_rows), key)
+    return folded.withColumn("fold", F.expr(f"1 + {folds_passed}")).drop(*ends)
 
 
-def leave_each_fold_out(folded: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """Repeat the rows once per ``fold``, with that fold's rows as the holdout."""
+def leave_each_fold_out(
+    rows: DataFrame, key: Sequence[str] = ("station",), folds: int = FOLDS
+) -> DataFrame:
+    """Repeat the training rows once per ``fold``, with that fold's rows as the holdout."""
     return (
-        folded.withColumnRenamed("fold", "own_fold")
+        assign_folds(rows.where("NOT is_holdout"), key, folds)
+        .withColumnRenamed("fold", "own_fold")
         .withColumn("fold", F.expr(f"explode(sequence(1, {folds}))"))
         .withColumn("is_holdout", F.expr("fold = own_fold"))
         .drop("own_fold")

@@ -10,7 +10,14 @@ from ridecast.functions.aggregates import error_metrics
 from ridecast.models.fits import Fits
 from ridecast.models.linear import LinearModels, ablate
 from ridecast.operators import evaluation
-from ridecast.operators.split import FOLDS, apply_bounds, rolling_bounds, station_history
+from ridecast.operators.split import (
+    FOLDS,
+    apply_bounds,
+    leave_each_fold_out,
+    mark_holdout,
+    rolling_bounds,
+    station_history,
+)
 from ridecast.plans.loading import load_features, load_fits
 from ridecast.session import run_together
 from ridecast.storage.outputs import write_table
@@ -81,7 +88,8 @@ def error_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how stable each station's linear model is across the three training folds."""
-    folds = load_fits(spark, data_dir).where(f"train_rows >= {FOLDS}").folds()
+    rows = leave_each_fold_out(mark_holdout(load_features(spark, data_dir)))
+    folds = Fits.of(rows, ("station", "fold")).where(f"train_rows + holdout_rows >= {FOLDS}")
     return _scored_holdout(folds).groupBy(*folds.key).agg(*_fit_report())
 
 

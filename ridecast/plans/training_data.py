@@ -41,7 +41,7 @@ def unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill and z-score the numeric features by the statistics of each station's training rows."""
     fits = load_fits(spark, data_dir)
-    scaled = (f"{encoding.numeric_sql(name, True)} AS {name}" for name in fits.features.numeric)
+    scaled = (f"numeric[{place}] AS {name}" for place, name in enumerate(fits.features.numeric))
     return fits.encoded(scaled=True).selectExpr("station", *ROW_ORDER, "is_holdout", *scaled)
 
 

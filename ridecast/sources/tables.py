@@ -30,6 +30,9 @@ class Inputs(NamedTuple):
     calendars: Calendars
 
 
+INPUT_NAMES = ("transport", "weather", *Calendars._fields)
+
+
 def read_parquet_input(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read input ``name`` from a Parquet file or folder, checking its columns and types."""
     try:
@@ -53,6 +56,5 @@ def read_calendars(spark: SparkSession, data_dir: str) -> Calendars:
 
 
 def read_inputs(spark: SparkSession, data_dir: str) -> Inputs:
-    names = ("transport", "weather", *Calendars._fields)
-    transport, weather, *calendars = read_tables(spark, data_dir, *names)
+    transport, weather, *calendars = read_tables(spark, data_dir, *INPUT_NAMES)
     return Inputs(transport, weather, Calendars(*calendars))
