@@ -40,7 +40,11 @@ FEATURE_COLUMNS = (*PANEL_COLUMNS, *WEATHER, *FLAGS, *DATE_PARTS)
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """The columns of the feature table that a model learns from."""
+    """The columns of the feature table that a model learns from.
+
+    Every feature describes either a row's fare or its station's day. The numeric ones all describe
+    the day.
+    """
 
     numeric: tuple[str, ...] = (*WEATHER, *FLAGS)
     categorical: tuple[str, ...] = (*DATE_PARTS, *FARE, "station")
@@ -49,5 +53,15 @@ class FeatureSet:
         if not self.numeric or not self.categorical:
             raise ValueError("A model needs at least one numeric and one categorical feature")
 
+    @property
+    def of_fare(self) -> tuple[str, ...]:
+        """The categorical features that describe the fare."""
+        return tuple(name for name in self.categorical if name in FARE)
+
+    @property
+    def of_day(self) -> tuple[str, ...]:
+        """The categorical features that all rows of one station and date share."""
+        return tuple(name for name in self.categorical if name not in FARE)
+
 
 ALL_FEATURES = FeatureSet()

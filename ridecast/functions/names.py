@@ -16,7 +16,10 @@ TURKISH_LETTERS, PLAIN_LETTERS = "ışğçüö", "isgcuo"
 
 _DOT_ABOVE = "\N{COMBINING DOT ABOVE}"
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
-_PADDING_AND_GATE_NUMBER = r"(?U)(?![A-Z])(?:\A\s++|\s*+\d*+\s*+\z)"
+
+# From the first character that is not padding to the last that is neither padding nor part of a
+# final number.
+_NAME_WITHOUT_GATE = r"(?sU)\A\s*+(.*(?!\d++\s*+\z)\S)"
 
 
 def station_name(label: Column | str, entrance_words: Sequence[str] = ENTRANCE_WORDS) -> Column:
@@ -26,12 +29,12 @@ def station_name(label: Column | str, entrance_words: Sequence[str] = ENTRANCE_W
     leading digits and inner spaces all stay.
     """
     if entrance_words:
-        # The look-aheads here and in the padding pattern only let most positions fail early.
+        # Looking ahead for an initial only lets most positions fail early.
         initials = "".join(re.escape(word[0]) for word in entrance_words)
         words = "|".join(re.escape(word) for word in entrance_words)
         whole_word = f"(?=[{initials}])(?<!{_WORD_CHARACTER})(?:{words})(?!{_WORD_CHARACTER})"
         label = F.regexp_replace(label, whole_word, "")
-    return F.regexp_replace(label, _PADDING_AND_GATE_NUMBER, "")
+    return F.regexp_extract(label, _NAME_WITHOUT_GATE, 1)
 
 
 def team_name(spelling: Column | str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from ridecast.models.fits import Fits
 from ridecast.models.kernel_svr import KernelSvr
-from ridecast.models.linear import LinearRegression
+from ridecast.models.linear import LeastSquares
 from ridecast.models.neighbours import NearestNeighbours
 from ridecast.models.neural import Perceptron
 from ridecast.models.solving import SolvedModel
@@ -36,6 +36,7 @@ BOOSTING_GRID = tuple(
     Candidate(trees, learning_rate=rate) for rate in (0.01, 0.1) for trees in (100, 200)
 )
 
+LINEAR = SolvedModel(LeastSquares())
 GRADIENT_BOOSTING = TreeModel(Boosting(depth=3), (Candidate(100, learning_rate=0.1),))
 
 TUNED_MODELS: Mapping[str, TreeModel] = {
@@ -45,7 +46,7 @@ TUNED_MODELS: Mapping[str, TreeModel] = {
 }
 
 MODELS: Mapping[str, Model] = {
-    "linear": LinearRegression(),
+    "linear": LINEAR,
     "decision_tree": TreeModel(Forest(bootstrap=False, max_bins=256), (Candidate(1),)),
     "gradient_boosting": GRADIENT_BOOSTING,
     **TUNED_MODELS,

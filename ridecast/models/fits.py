@@ -1,45 +1,83 @@
-"""The rows of many independent fits, with the encoder of each."""
+"""The rows of many independent fits, divided by whether one task can hold a fit.
+
+A fit is a station, or a station under one fold, block or run setting. Most fits are small: each is
+one Spark group, and thousands are trained in one job with one shuffle. The rows of a station that
+is too large for that never meet in one task; every model has a second, sharded way to train those.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
-from threading import Lock
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.columns import ALL_FEATURES, PASSAGES, ROW_ORDER, FeatureSet
-from ridecast.operators.encoding import encode, learn_encoders
-from ridecast.operators.split import leave_each_fold_out
+from ridecast.columns import ALL_FEATURES, FARE, PASSAGES, ROW_ORDER, FeatureSet
+from ridecast.operators.encoding import attach, encoded_features, learn_encoders, unpack
+from ridecast.operators.split import assign_folds, assign_folds_by_sorting, leave_each_fold_out
 from ridecast.storage.workspace import materialize
 
 SEED = 42
 
-# The most feature values, rows times vector length, that one task is given: 64 MB of doubles.
+# The most feature values, rows times vector length, that one group may have: 64 MB of doubles.
 TASK_CELLS = 2**23
 
-_ROWS_PER_SLOW_TASK = 50_000
+_ROWS_PER_TASK = 1_000_000
+
+
+class Sizes(NamedTuple):
+    """How many rows there are, and the stations with over ``task_cells`` values, if any."""
+
+    rows: int
+    large_stations: DataFrame | None
+    task_cells: int
+
+
+def measure(
+    rows: DataFrame, features: FeatureSet = ALL_FEATURES, task_cells: int = TASK_CELLS
+) -> Sizes:
+    """Find the stations that may be too large for one task.
+
+    A fare feature has no more levels than the station has fares, and a day feature no more than
+    there are months or years. That bounds the length of the station's vectors under any split.
+    """
+    day_levels = "greatest(12, year(max(last_date)) - year(min(first_date)) + 1)"
+    levels = f"{len(features.of_fare)} * count(*) + {len(features.of_day)} * {day_levels}"
+    stations = (
+        rows.groupBy("station", *FARE)
+        .agg(
+            F.expr("count(*) AS rows"),
+            F.expr("min(date) AS first_date"),
+            F.expr("max(date) AS last_date"),
+        )
+        .groupBy("station")
+        .agg(
+            F.expr("sum(rows) AS rows"),
+            F.expr(f"sum(rows) > {task_cells} / ({len(features.numeric)} + {levels}) AS is_large"),
+        )
+    )
+    ((count, any_large),) = stations.selectExpr("sum(rows)", "any(is_large)").collect()
+    large = materialize(stations.where("is_large").select("station")) if any_large else None
+    return Sizes(count or 0, large, task_cells)
 
 
 @dataclass(frozen=True)
 class Fits:
     """Feature rows with ``is_holdout``, divided by ``key`` into fits that never see each other.
 
-    A fit is a station, or a station under one fold, block or run setting. ``encoders`` has one
-    row per fit that takes part. No task is ever given more than ``task_cells`` values: every model
-    checks ``by_size`` and spreads a larger fit over many tasks.
+    ``settings`` are further columns that a fit's rows share, such as the ``seed`` of the models'
+    random choices. A fit with fewer than ``min_train_rows`` takes no part.
     """
 
-    rows: DataFrame
+    small: DataFrame
+    large: DataFrame | None
     key: tuple[str, ...]
     features: FeatureSet
-    encoders: DataFrame
-    task_cells: int
-    row_count: int
-    any_large: bool
-    _folds: list[Fits] = field(default_factory=list)
-    _lock: Lock = field(default_factory=Lock)
+    sizes: Sizes
+    settings: tuple[str, ...] = ("seed",)
+    min_train_rows: int = 1
 
     @classmethod
     def of(
@@ -47,64 +85,116 @@ class Fits:
         rows: DataFrame,
         key: Sequence[str] = ("station",),
         features: FeatureSet = ALL_FEATURES,
-        task_cells: int = TASK_CELLS,
+        sizes: Sizes | None = None,
     ) -> Fits:
-        """Learn the encoders. Rows may bring a ``seed`` for the models' random choices."""
+        """Divide rows by size, which is measured unless the caller knows it."""
+        sizes = sizes or measure(rows, features)
         if "seed" not in rows.columns:
             rows = rows.withColumn("seed", F.lit(SEED))
-        cells = f"(train_rows + holdout_rows) * ({len(features.numeric)} + width)"
-        shards = F.expr(f"CAST(ceil({cells} / {task_cells}) AS INT)")
-        encoders = materialize(learn_encoders(rows, key, features).withColumn("shards", shards))
-        ((row_count, large),) = encoders.selectExpr(
-            "coalesce(sum(train_rows + holdout_rows), 0)", "count_if(shards > 1)"
-        ).collect()
-        return cls(rows, tuple(key), features, encoders, task_cells, row_count, large > 0)
-
-    def where(self, condition: Column | str) -> Fits:
-        """The fits whose encoder meets a condition."""
-        return replace(self, encoders=self.encoders.where(condition))
+        if sizes.large_stations is None:
+            return cls(rows, None, tuple(key), features, sizes)
+        small = rows.join(sizes.large_stations, "station", "left_anti")
+        large = rows.join(sizes.large_stations, "station", "left_semi")
+        return cls(small, large, tuple(key), features, sizes)
 
-    def among(self, wanted: DataFrame) -> Fits:
-        """The fits that match a row of ``wanted`` in all its columns."""
-        return replace(self, encoders=self.encoders.join(wanted, wanted.columns, "left_semi"))
+    @property
+    def rows(self) -> DataFrame:
+        return self.small if self.large is None else self.small.unionByName(self.large)
+
+    def _change_rows(self, change: Callable[[DataFrame], DataFrame]) -> Fits:
+        large = None if self.large is None else change(self.large)
+        return replace(self, small=change(self.small), large=large)
 
-    def with_settings(self, settings: DataFrame) -> Fits:
-        """Add the columns of a table with one row per fit to the encoders."""
-        return replace(self, encoders=materialize(self.encoders.join(settings, list(self.key))))
+    def training(self) -> Fits:
+        return self._change_rows(lambda rows: rows.where("NOT is_holdout"))
 
-    def by_size(self) -> tuple[Fits, Fits | None]:
-        """The fits that one task can hold, and the others if there may be any."""
-        if not self.any_large:
-            return self, None
-        return self.where("shards = 1"), self.where("shards > 1")
+    def at_least(self, train_rows: int) -> Fits:
+        """The fits that have this many training rows."""
+        return replace(self, min_train_rows=train_rows)
+
+    def among(self, wanted: DataFrame) -> Fits:
+        """The fits that have a row in ``wanted``, with that row's other columns as settings."""
+        added = (name for name in wanted.columns if name not in self.key)
+        chosen = self._change_rows(lambda rows: rows.join(wanted, list(self.key)))
+        return replace(chosen, settings=(*self.settings, *added))
 
     def folds(self) -> Fits:
-        """One fit per left-out fold of each fit's training rows, with encoders learned anew.
+        """One fit per left-out ``fold`` of each fit that has a training row for every fold."""
 
-        They are worked out once and shared by all the selections made from the same rows.
+        def folded(assign: Callable[..., DataFrame], rows: DataFrame) -> DataFrame:
+            return leave_each_fold_out(assign(rows.where("NOT is_holdout"), self.key))
+
+        small = folded(assign_folds_by_sorting, self.small)
+        large = None if self.large is None else folded(assign_folds, self.large)
+        return replace(self, small=small, large=large, key=(*self.key, "fold"), min_train_rows=1)
+
+    def tasks(self, waves: int = 1) -> int:
+        """How many tasks to train in: at least ``waves`` for each core.
+
+        Spark would size the tasks by their bytes, but a fit's cost lies in its arithmetic. The
+        slower a model, the more waves it takes to keep all cores busy to the end.
         """
-        with self._lock:
-            if not self._folds:
-                rows, key = leave_each_fold_out(self.rows, self.key), (*self.key, "fold")
-                self._folds.append(Fits.of(rows, key, self.features, self.task_cells))
-        return self._folds[0].among(self.encoders.select(*self.key))
-
-    def encoded(self, scaled: bool) -> DataFrame:
-        """The rows beside their encoder and compact vector, with the label as ``actual``."""
+        cores = self.small.sparkSession.sparkContext.defaultParallelism
+        return waves * max(cores, self.sizes.rows // _ROWS_PER_TASK)
+
+    def encoded_large(self) -> EncodedFits | None:
+        """The large fits, if any. Each encoder also has the settings and a number of ``shards``."""
+        if self.large is None:
+            return None
+        shared = tuple(dict.fromkeys((*self.key, *self.settings)))
+        shards = f"ceil((train_rows + holdout_rows) * length / {self.sizes.task_cells})"
+        encoders = (
+            learn_encoders(self.large, shared, self.features)
+            .where(f"train_rows >= {self.min_train_rows}")
+            .selectExpr("*", f"CAST({shards} AS INT) AS shards")
+        )
+        return EncodedFits(self.large, self.key, materialize(encoders))
+
+
+@dataclass(frozen=True)
+class EncodedFits:
+    """Fits of any size, with a table of ``encoders`` that Spark has learned: one row per fit."""
+
+    rows: DataFrame
+    key: tuple[str, ...]
+    encoders: DataFrame
+
+    @classmethod
+    def learn(
+        cls, rows: DataFrame, key: Sequence[str] = ("station",), features: FeatureSet = ALL_FEATURES
+    ) -> EncodedFits:
+        return cls(rows, tuple(key), materialize(learn_encoders(rows, key, features)))
+
+    @property
+    def features(self) -> FeatureSet:
+        return encoded_features(self.encoders)
+
+    def where(self, condition: str) -> EncodedFits:
+        """The same encoders with some of the rows."""
+        return replace(self, rows=self.rows.where(condition))
+
+    def beside_encoders(self) -> DataFrame:
+        """The rows, each with its unpacked encoder and with its label as ``actual``."""
         rows = self.rows.withColumnRenamed(PASSAGES, "actual")
-        return encode(rows, self.encoders, self.key, self.features, scaled)
+        repeated = set(rows.columns) - set(self.key)
+        return attach(rows, unpack(self.encoders).drop(*repeated), self.key)
+
+    def in_shards(self, tasks: int) -> EncodedFits:
+        """Deal every fit's rows into its ``shards``, each a group with a copy of the encoder."""
+        key = (*self.key, "shard")
+        rows = (
+            self.rows.join(self.encoders.select(*self.key, "shards"), list(self.key))
+            .withColumn("shard", F.expr(dealt_into("shards")))
+            .repartition(tasks, *key)
+        )
+        return EncodedFits(rows, key, per_shard(self.encoders))
 
-    def vectors(self, scaled: bool, *extra: str) -> DataFrame:
-        """Just the columns that ``Examples`` reads, and the SQL expressions ``extra``."""
-        own = (*ROW_ORDER, "is_holdout", "actual", "numeric", "places", "sizes", "seed")
-        return self.encoded(scaled).selectExpr(*dict.fromkeys((*self.key, *own, *extra)))
 
-    def slow_tasks(self) -> int:
-        """How many tasks to use for work that is heavy on processors rather than on data."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return max(4 * cores, self.row_count // _ROWS_PER_SLOW_TASK)
+def dealt_into(parts: str) -> str:
+    """SQL that deals a fit's rows evenly and repeatably into a number of ``parts``."""
+    return f"CAST(pmod(xxhash64({', '.join(ROW_ORDER)}), {parts}) AS INT)"
 
 
-def shard_sql(shards: str) -> str:
-    """SQL that deals a fit's rows evenly and repeatably into ``shards`` parts."""
-    return f"CAST(pmod(xxhash64({', '.join(ROW_ORDER)}), {shards}) AS INT)"
+def per_shard(encoders: DataFrame) -> DataFrame:
+    """A copy of each encoder for every ``shard`` of its fit."""
+    return encoders.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")

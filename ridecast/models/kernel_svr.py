@@ -6,8 +6,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from ridecast.models.solving import Facts, PredictingSolver
-from ridecast.models.tasks import seeded
+from ridecast.models.examples import seeded
+from ridecast.models.solving import Facts, Solver
 
 # Within this many passages of a tube edge the loss is rounded off, which keeps the weights finite.
 _SMOOTHING = 0.05
@@ -17,7 +17,7 @@ _OVERSHOOT = 1.7
 
 
 @dataclass(frozen=True)
-class KernelSvr(PredictingSolver):
+class KernelSvr(Solver):
     """Minimises ``|w|^2 / 2 + cost * sum(max(0, |error| - epsilon))`` with a free intercept.
 
     The kernel ``exp(-gamma * distance^2)``, with ``gamma = 1 / (length * variance)``, is

@@ -9,11 +9,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridecast.columns import PASSAGES, ROW_ORDER, FeatureSet
+from ridecast.columns import PASSAGES
 from ridecast.models.fits import Fits
 from ridecast.models.solving import Facts, Solver, solve
 from ridecast.models.tasks import or_raise
-from ridecast.operators.encoding import LEVEL_PLACE, SCALED_NUMBER, attach, encoded_features, unpack
+from ridecast.operators.encoding import attach, encoded_features, level_place, scaled_value, unpack
 from ridecast.storage.outputs import write_table
 from ridecast.storage.workspace import materialize
 
@@ -51,16 +51,13 @@ class LeastSquares(Solver):
             solution[0] = facts.label_mean + means[-1] - means[:-1] @ solution[1:]
         return solutions.ravel(), True
 
+    def apply(self, facts: Facts, parameters, design) -> np.ndarray:
+        return parameters[0] + design @ parameters[1 : facts.length + 1]
 
-class LinearRegression:
-    """Least squares as a model that backtests can run."""
 
-    min_train_rows = 1
-
-    def predict(self, fits: Fits) -> DataFrame:
-        models = LinearModels(fits.with_settings(solve(fits, LeastSquares())).encoders, fits.key)
-        scored = models.score(fits.rows.where("is_holdout"))
-        return scored.select(*fits.key, *ROW_ORDER, "actual", "predicted", "seconds", "error")
+def _solved_or_raise(fits: Fits, solver: LeastSquares) -> DataFrame:
+    solved = solve(fits, solver).withColumn("parameters", or_raise("parameters"))
+    return solved.drop("seconds", "error")
 
 
 @dataclass(frozen=True)
@@ -73,8 +70,7 @@ class LinearModels:
     @classmethod
     def fit(cls, fits: Fits, path: str | None = None) -> LinearModels:
         """Fit all models and store them, at ``path`` if they are to be kept."""
-        solved = solve(fits, LeastSquares()).select(*fits.key, or_raise("parameters"))
-        table = fits.encoders.join(solved, list(fits.key))
+        table = _solved_or_raise(fits, LeastSquares())
         return cls(write_table(table, path) if path else materialize(table), fits.key)
 
     @classmethod
@@ -92,14 +88,14 @@ class LinearModels:
         weights, terms = {}, ["parameters[0]"]
         for index, name in enumerate(features.numeric, start=1):
             weights[f"factor_{name}"] = F.expr(f"coalesce(factor_{name} * parameters[{index}], 0D)")
-            terms.append(SCALED_NUMBER.format(x=name))
+            terms.append(scaled_value(name))
         start = str(len(features.numeric) + 2)
         for name in features.categorical:
             own = f"slice(parameters, {start}, size(levels_{name}))"
             weights[f"weights_{name}"] = F.expr(f"concat(array(0D), {own})")
-            terms.append(f"get(weights_{name}, CAST({LEVEL_PLACE.format(x=name)} AS INT))")
+            terms.append(f"get(weights_{name}, CAST({level_place(name)} AS INT))")
             start += f" + size(levels_{name})"
-        models = unpack(self.table, features, scaled=True).withColumns(weights)
+        models = unpack(self.table).withColumns(weights)
         return (
             attach(rows, models, self.key, "left" if keep_unmodelled else "inner")
             .withColumn("predicted", F.expr(" + ".join(terms)))
@@ -124,12 +120,11 @@ def ablate(fits: Fits, factors: Mapping[str, Sequence[str]]) -> DataFrame:
     """Each fit's holdout error with all features, and without each factor's numeric features."""
     numeric, key = fits.features.numeric, fits.key
     omissions = [tuple(numeric.index(name) for name in names) for names in factors.values()]
-    solved = solve(fits, LeastSquares(((), *omissions))).select(*key, or_raise("parameters"))
-    length = f"({len(numeric) + 1} + width)"
+    size = f"CAST(size(parameters) / {len(factors) + 1} AS INT)"
     variants = (
-        fits.with_settings(solved)
-        .encoders.withColumn("variant", F.expr(f"explode(sequence(0, {len(factors)}))"))
-        .withColumn("parameters", F.expr(f"slice(parameters, variant * {length} + 1, {length})"))
+        materialize(_solved_or_raise(fits, LeastSquares(((), *omissions))))
+        .withColumn("variant", F.expr(f"explode(sequence(0, {len(factors)}))"))
+        .withColumn("parameters", F.expr(f"slice(parameters, variant * {size} + 1, {size})"))
     )
     errors = (
         F.expr(f"avg(IF(variant = {n}, miss * miss, NULL)) AS {name}")

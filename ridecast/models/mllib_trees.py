@@ -7,12 +7,12 @@ has no leaf penalty and gives the first boosted tree its full weight.
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.columns import ROW_ORDER
@@ -47,30 +47,30 @@ def estimator_for(
 
 
 class LargeFit(NamedTuple):
-    """One fit's rows with MLlib ``features``, and one of them to read its settings from."""
+    """One fit's rows with MLlib ``features``, and its encoder with any added settings."""
 
     training: DataFrame
     holdout: DataFrame
-    settings: Row
+    settings: Mapping[str, Any]
 
     def score(self, learner: Forest | Boosting, candidates: Sequence[Candidate]) -> DataFrame:
         """The holdout rows with the ``predictions`` of the candidates, as a task returns them."""
         started, scored = time.perf_counter(), self.holdout
         names = [f"prediction_{number}" for number in range(len(candidates))]
         for name, candidate in zip(names, candidates):
-            model = estimator_for(learner, candidate, self.settings.seed).fit(self.training)
+            model = estimator_for(learner, candidate, self.settings["seed"]).fit(self.training)
             scored = model.setPredictionCol(name).transform(scored)
         return scored.withColumns(
             {
                 "predictions": F.array(*names),
-                "seconds": F.lit(time.perf_counter() - started),
+                "seconds": F.lit(self.settings.get("seconds", 0.0) + time.perf_counter() - started),
                 "error": F.lit(None).cast("string"),
             }
         )
 
     def error_curve(self, learner: Boosting, candidate: Candidate) -> list[tuple[float, float]]:
         """The training and holdout mean squared errors after 0, 1, 2, ... trees."""
-        model = estimator_for(learner, candidate, self.settings.seed).fit(self.training)
+        model = estimator_for(learner, candidate, self.settings["seed"]).fit(self.training)
 
         def errors(rows: DataFrame) -> list[float]:
             (of_mean,) = rows.selectExpr("avg(pow(actual - label_mean, 2))").first()
@@ -79,22 +79,21 @@ class LargeFit(NamedTuple):
         return list(zip(errors(self.training), errors(self.holdout)))
 
 
-def large_fits(large: Fits | None, *extra: str) -> Iterator[LargeFit]:
-    """Each large fit in turn, with the SQL expressions ``extra`` among its settings.
+def large_fits(fits: Fits) -> Iterator[LargeFit]:
+    """Each large fit in turn.
 
-    Only the keys are collected, and each stands for more than a task's worth of rows. The rows
+    Only the encoders are collected, and each stands for more than a task's worth of rows. The rows
     get a fixed layout, because MLlib's sampling depends on it.
     """
-    if large is None:
+    if (large := fits.encoded_large()) is None:
         return
-    stored = materialize(large.vectors(False, "label_mean", *extra).orderBy(*large.key, *ROW_ORDER))
-    for fit in large.encoders.select(*large.key, "shards").collect():
+    vector = array_to_vector(dense_vector(large.features, scaled=False)).alias("features")
+    columns = (*large.key, *ROW_ORDER, "is_holdout", "actual", "label_mean", vector)
+    # Stored in key order, a fit's rows can be read without reading those of the others.
+    stored = materialize(large.beside_encoders().select(*columns).orderBy(*large.key, *ROW_ORDER))
+    for fit in large.encoders.collect():
         rows = stored
         for name in large.key:
             rows = rows.where(F.col(name) == fit[name])
-        laid_out = (
-            rows.repartition(fit.shards, *ROW_ORDER)
-            .sortWithinPartitions(*ROW_ORDER)
-            .withColumn("features", array_to_vector(dense_vector(scaled=False)))
-        )
-        yield LargeFit(laid_out.where("NOT is_holdout"), laid_out.where("is_holdout"), rows.first())
+        rows = rows.repartition(fit.shards, *ROW_ORDER).sortWithinPartitions(*ROW_ORDER)
+        yield LargeFit(rows.where("NOT is_holdout"), rows.where("is_holdout"), fit.asDict())

@@ -1,132 +1,159 @@
-"""Nearest training rows by Euclidean distance between scaled feature vectors."""
+"""Nearest training rows by Euclidean distance between scaled feature vectors.
+
+A squared distance is the sum of a part for the two days and a part for the two fares. The first is
+a lower bound that all rows of a date share, so the search starts on the most similar training
+dates and widens only while a nearer row could still lie beyond them.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridecast.columns import FARE, PASSAGES, ROW_ORDER, FeatureSet
-from ridecast.models.fits import Fits, shard_sql
-from ridecast.models.tasks import ROW_FIELDS, Examples, per_group
-from ridecast.storage.workspace import materialize
+from ridecast.columns import ROW_ORDER
+from ridecast.models.examples import ROW_FIELDS, Examples
+from ridecast.models.fits import EncodedFits, Fits, dealt_into
+from ridecast.models.tasks import per_part, per_small_fit
 
+NEIGHBOURS = 5
 NEIGHBOUR_ORDER = tuple(f"neighbour_{name}" for name in ROW_ORDER)
 
 _FIELDS = ", ".join(
     [
         ROW_FIELDS,
         *(f"neighbour_{field}" for field in ROW_FIELDS.split(", ")),
-        "rounded_square double, distance double",
+        "neighbour_no int, rounded_square double, distance double, predicted double",
     ]
 )
 
 # Squared distances are compared at six decimals, so that rounding noise does not break ties.
 _DECIMALS = 6
-_BLOCK_ROWS = 16_384
+_FIRST_DATES = 8
 _ROWS_AT_ONCE = 32
 
 
-def nearest(fits: Fits, count: int) -> DataFrame:
+@dataclass(frozen=True)
+class NearestNeighbours:
+    """Predicts the plain mean label of the nearest training rows."""
+
+    count: int = NEIGHBOURS
+
+    @property
+    def min_train_rows(self) -> int:
+        return self.count
+
+    def predict(self, fits: Fits) -> DataFrame:
+        firsts = nearest(fits, self.count).where("neighbour_no = 1 OR error IS NOT NULL")
+        return firsts.select(*fits.key, *ROW_ORDER, "actual", "predicted", "seconds", "error")
+
+
+def nearest(fits: Fits, count: int = NEIGHBOURS, recall: float = 1.0) -> DataFrame:
     """Each holdout row's ``count`` nearest training rows, numbered by ``neighbour_no``.
 
-    Both sides of a fit are dealt into blocks of bounded size. A task compares one holdout block
-    with one training block and passes on only its best few, so no pair of rows is ever shuffled
-    unless it is a contender. The search is exact; ties go to the earlier row.
+    At least the share ``recall`` of the listed rows are true neighbours. At 1 the search is exact,
+    and ties go to the earlier row. ``predicted`` is the mean label of a row's neighbours.
     """
-    rows = f"least({_BLOCK_ROWS}, ceil({fits.task_cells} / 2 / ({len(fits.features.numeric)} + width)))"
-    own = f"ceil(IF(is_holdout, holdout_rows, train_rows) / {rows})"
-    other = f"CAST(ceil(IF(is_holdout, train_rows, holdout_rows) / {rows}) AS INT)"
-    tiles = fits.vectors(
-        True, f"{shard_sql(own)} AS own", f"explode(sequence(0, {other} - 1)) AS other"
-    ).selectExpr(
-        "* EXCEPT (own, other)",
-        "IF(is_holdout, own, other) AS holdout_block",
-        "IF(is_holdout, other, own) AS training_block",
-    )
-    contenders = per_group(
-        tiles,
-        (*fits.key, "holdout_block", "training_block"),
-        lambda examples: _search(examples.holdout, examples.training, count),
-        _FIELDS,
-    )
-    closest = Window.partitionBy(*fits.key, *ROW_ORDER).orderBy("rounded_square", *NEIGHBOUR_ORDER)
-    ranked = contenders.withColumn("neighbour_no", F.row_number().over(closest))
-    return ranked.where(F.col("neighbour_no") <= count)
-
 
-def _search(holdout: Examples, training: Examples, count: int) -> dict | None:
-    if not len(holdout) or not len(training):
-        return None
-    asked, known, count = holdout.dense(), training.dense(), min(count, len(training))
-    known_squares = np.square(known).sum(axis=1)
-    found, rounded = np.empty((len(asked), count), int), np.empty((len(asked), count))
-    for first in range(0, len(asked), _ROWS_AT_ONCE):
-        part = slice(first, first + _ROWS_AT_ONCE)
-        squares = -2 * asked[part] @ known.T
-        squares += known_squares
-        squares += np.square(asked[part]).sum(axis=1, keepdims=True)
-        squares.round(_DECIMALS, out=squares)
-        for rank in range(count):
-            cells = np.arange(len(squares)), squares.argmin(axis=1)
-            found[part, rank], rounded[part, rank] = cells[1], squares[cells]
-            squares[cells] = np.inf
-    own, found = np.arange(len(asked)).repeat(count), found.ravel()
-    return {
-        **{name: column.take(own) for name, column in holdout.identity().items()},
-        **{f"neighbour_{name}": column.take(found) for name, column in training.identity().items()},
-        "rounded_square": rounded.ravel(),
-        "distance": np.linalg.norm(asked[own] - known[found], axis=1),
-    }
+    def search(examples: Examples) -> dict | None:
+        return _search(examples.holdout, examples.training, count, recall)
+
+    fits = fits.at_least(count)
+    found = per_small_fit(fits, search, _FIELDS, waves=2)
+    if (large := fits.encoded_large()) is None:
+        return found
+    own_row = Window.partitionBy(*fits.key, *ROW_ORDER)
+    closest_first = own_row.orderBy("rounded_square", *NEIGHBOUR_ORDER)
+    best_of_tiles = (
+        per_part(_tiles(large, fits.sizes.task_cells, fits.tasks(waves=4)), search, _FIELDS)
+        .withColumn("neighbour_no", F.row_number().over(closest_first))
+        .where(F.col("neighbour_no") <= count)
+        .withColumn("distance", F.max("distance").over(closest_first))
+        .withColumn("predicted", F.avg("neighbour_actual").over(own_row))
+    )
+    return found.union(best_of_tiles.select(*found.columns))
 
 
-def nearest_on_similar_days(fits: Fits, count: int, days: int = 10) -> DataFrame:
-    """Like ``nearest``, but searching only days that resemble some holdout day.
+def _tiles(fits: EncodedFits, task_cells: int, tasks: int) -> EncodedFits:
+    """Deal both sides of each fit into blocks, and pair every holdout with every training block.
 
-    Weather, events and calendar, which a date's rows share, make up most of a distance. A first
-    search between whole days picks each holdout date's nearest training dates. The search between
-    rows is then confined to those dates, so its cost no longer grows with the history.
+    A tile passes on only its best few rows, so no pair is shuffled unless it is a contender.
     """
-    of_day = FeatureSet(
-        fits.features.numeric, tuple(name for name in fits.features.categorical if name not in FARE)
+    counts = (
+        f"CAST(ceil(2 * {side}_rows * length / {task_cells}) AS INT) AS {side}_blocks"
+        for side in ("holdout", "train")
     )
-    names = dict.fromkeys((*fits.key, "date", "is_holdout", "seed", *of_day.numeric, *of_day.categorical))
-    day_rows = fits.rows.select(*names).distinct()
-    day_rows = day_rows.selectExpr("*", *(f"'' AS {name}" for name in FARE), f"0L AS {PASSAGES}")
-    similar = nearest(_searching(replace(fits, features=of_day), materialize(day_rows)), max(days, count))
-    dates = similar.selectExpr(*fits.key, "explode(array(date, neighbour_date)) AS date").distinct()
-    shortlist = fits.rows.join(materialize(dates), [*fits.key, "date"], "left_semi")
-    return nearest(_searching(fits, shortlist), count)
-
-
-def _searching(fits: Fits, rows: DataFrame) -> Fits:
-    """The same encoders over fewer rows, recounted so that no more blocks are made than needed."""
-    counts = rows.groupBy(*fits.key).agg(
-        F.expr("count_if(NOT is_holdout) AS train_rows"), F.expr("count_if(is_holdout) AS holdout_rows")
+    encoders = fits.encoders.selectExpr("*", *counts)
+    own = dealt_into("IF(is_holdout, holdout_blocks, train_blocks)")
+    others = "explode(sequence(0, IF(is_holdout, train_blocks, holdout_blocks) - 1))"
+    rows = (
+        fits.rows.join(encoders.select(*fits.key, "holdout_blocks", "train_blocks"), list(fits.key))
+        .selectExpr("*", f"{own} AS own", f"{others} AS other")
+        .withColumn("holdout_block", F.expr("IF(is_holdout, own, other)"))
+        .withColumn("train_block", F.expr("IF(is_holdout, other, own)"))
     )
-    uncounted = fits.encoders.drop("train_rows", "holdout_rows")
-    return replace(fits, rows=rows, encoders=uncounted).with_settings(counts)
+    for side in ("holdout", "train"):
+        encoders = encoders.selectExpr("*", f"explode(sequence(0, {side}_blocks - 1)) {side}_block")
+    key = (*fits.key, "holdout_block", "train_block")
+    return EncodedFits(rows.repartition(tasks, *key), key, encoders)
 
 
-@dataclass(frozen=True)
-class NearestNeighbours:
-    """Predicts the plain mean label of the nearest training rows."""
-
-    count: int = 5
+def _search(holdout: Examples, training: Examples, count: int, recall: float) -> dict | None:
+    if not len(holdout) or not len(training):
+        return None
+    count = min(count, len(training))
+    found, squares = map(np.concatenate, zip(*_search_by_date(holdout, training, count, recall)))
+    own, neighbours = np.arange(len(holdout)).repeat(count), training.identity()
+    return {
+        **{name: column.take(own) for name, column in holdout.identity().items()},
+        **{f"neighbour_{name}": column.take(found.ravel()) for name, column in neighbours.items()},
+        "neighbour_no": np.tile(np.arange(1, count + 1), len(holdout)),
+        "rounded_square": squares.round(_DECIMALS).ravel(),
+        # Within a tie, the earlier row may be farther by less than the rounding.
+        "distance": np.sqrt(np.maximum.accumulate(squares, axis=1)).ravel(),
+        "predicted": training.label[found].mean(axis=1)[own],
+    }
 
-    @property
-    def min_train_rows(self) -> int:
-        return self.count
 
-    def predict(self, fits: Fits) -> DataFrame:
-        return (
-            nearest(fits, self.count)
-            .groupBy(*fits.key, *ROW_ORDER, "actual")
-            .agg(
-                F.avg("neighbour_actual").alias("predicted"),
-                F.max("seconds").alias("seconds"),
-                F.max("error").alias("error"),
-            )
-        )
+def _search_by_date(
+    holdout: Examples, training: Examples, count: int, recall: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For successive holdout rows, their neighbours' row numbers and squared distances."""
+    (asked_days, asked_day), (known_days, known_day) = _days(holdout), _days(training)
+    asked_fares = holdout.one_hots(holdout.features.of_fare)
+    known_fares = training.one_hots(training.features.of_fare)
+    for number, day in enumerate(asked_days):
+        day_part = np.square(known_days - day).sum(axis=1)
+        of_day = asked_fares[asked_day == number]
+        for fares in np.split(of_day, range(_ROWS_AT_ONCE, len(of_day), _ROWS_AT_ONCE)):
+            for radius in _widening_radii(day_part):
+                within = np.flatnonzero(day_part[known_day] < radius)
+                others = known_fares[within]
+                fare_part = fares @ (1 - others).T + (1 - fares) @ others.T
+                squares = day_part[known_day[within]] + fare_part
+                best = squares.round(_DECIMALS).argsort(kind="stable")[:, :count]
+                squares = np.take_along_axis(squares, best, axis=1)
+                certain = squares < radius - 2 * 10.0**-_DECIMALS
+                if len(within) >= count and certain.mean() >= recall:
+                    break
+            yield within[best], squares
+
+
+def _days(examples: Examples) -> tuple[np.ndarray, np.ndarray]:
+    """The day's part of the vector for each distinct date, and which of them each row has."""
+    dates = examples.table["date"].to_numpy()
+    _, first, of_row = np.unique(dates, return_index=True, return_inverse=True)
+    days = Examples(examples.table.take(first), examples.fit)
+    return np.hstack([days.scaled(), days.one_hots(days.features.of_day)]), of_row
+
+
+def _widening_radii(day_part: np.ndarray) -> Iterator[float]:
+    """Squared radii that each take in four times as many dates as the last, and finally all."""
+    dates = _FIRST_DATES
+    while dates < len(day_part):
+        yield np.partition(day_part, dates)[dates]
+        dates *= 4
+    yield np.inf

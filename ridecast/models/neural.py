@@ -6,15 +6,15 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from ridecast.models.solving import Facts, PredictingSolver
-from ridecast.models.tasks import seeded
+from ridecast.models.examples import seeded
+from ridecast.models.solving import Facts, Solver
 
 # Adam's decay rates for its two moments, and the floor of its divisor (Kingma and Ba, 2015).
 _FIRST_DECAY, _SECOND_DECAY, _FLOOR = 0.9, 0.999, 1e-8
 
 
 @dataclass(frozen=True)
-class Perceptron(PredictingSolver):
+class Perceptron(Solver):
     """One hidden layer of rectified linear units, trained by mini-batch Adam on scaled labels.
 
     A step is one pass over the rows. Shards of a large fit each make the pass on their own rows,

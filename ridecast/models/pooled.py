@@ -9,31 +9,34 @@ from dataclasses import replace
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.columns import ALL_FEATURES, ROW_ORDER, FeatureSet
-from ridecast.models.fits import SEED, Fits
+from ridecast.columns import ALL_FEATURES, PASSAGES, ROW_ORDER, FeatureSet
+from ridecast.models.examples import Examples, from_matrix, to_matrix
+from ridecast.models.fits import SEED, EncodedFits
 from ridecast.models.linear import EIGENVALUE_CUTOFF, LinearModels, centre
 from ridecast.models.mllib_trees import estimator_for
-from ridecast.models.tasks import sum_arrays, to_matrix
+from ridecast.models.tasks import sum_arrays
 from ridecast.models.trees import TreeModel
 from ridecast.operators.encoding import dense_vector
 from ridecast.session import run_together
 from ridecast.storage.workspace import materialize
 
 # Stations whose mean labels lie within about a tenth of each other fall into the same size class.
-_SIZE_CLASS = "round(10 * asinh({}))"
-_CELLS_PER_TASK = 50_000
+_SIZE_CLASS = "round(10 * asinh(mean_label))"
+_CELLS_PER_TASK = 25_000
 
+_SUMS = pa.schema({"station": pa.string(), "sums": pa.list_(pa.float64())})
 
-def _pool(rows: DataFrame, features: FeatureSet) -> Fits:
-    """All rows as one fit. Stations are kept out of the vector, whose length would grow with them."""
+
+def _pool(rows: DataFrame, features: FeatureSet) -> EncodedFits:
+    """All rows as one fit. Stations are kept out of the vector, which would grow with them."""
     shared = tuple(name for name in features.categorical if name != "station")
-    return Fits.of(rows, (), replace(features, categorical=shared))
+    return EncodedFits.learn(rows, (), replace(features, categorical=shared))
 
 
 def _scored(encoded: DataFrame, predicted: str) -> DataFrame:
@@ -48,48 +51,69 @@ def pooled_linear(rows: DataFrame, features: FeatureSet = ALL_FEATURES) -> DataF
     level is then its mean residual. The result is the exact smallest-norm solution.
     """
     pool = _pool(rows, features)
-    encoded = pool.encoded(scaled=True)
-    if not pool.row_count:
-        return _scored(encoded, "0D")
-
-    columns = F.concat(F.expr("array(1D)"), dense_vector(True), F.expr("array(actual - label_mean)"))
-    training = encoded.where("NOT is_holdout").select("station", columns.alias("columns"))
-    mean = vector_to_array(Summarizer.mean(array_to_vector("columns")))
-    stations = materialize(training.groupBy("station").agg(mean.alias("columns"), F.expr("count(*) AS rows")))
+    if (encoder := pool.encoders.first()) is None:
+        return _scored(pool.beside_encoders(), "0D")
+
+    sums = materialize(_training_sums(rows.where("NOT is_holdout"), encoder.asDict(recursive=True)))
+    stations = sums.where("station IS NOT NULL")
     overall, between, unweighted = run_together(
         rows.sparkSession,
-        partial(_sum_products, training, "1"),
-        partial(_sum_products, stations, "rows"),
-        partial(_sum_products, stations, "1"),
+        partial(_only_square, sums.where("station IS NULL")),
+        partial(_sum_products, stations, "1 / sums[0]"),
+        partial(_sum_products, stations, "1 / pow(sums[0], 2)"),
     )
     means, spread = centre(unweighted)
     slopes = _smallest_slopes(centre(overall)[1], (overall - between)[1:, 1:], spread)
 
-    residual = F.zip_with("columns", F.lit([0.0, *(-slopes).tolist(), 1.0]), lambda x, w: x * w)
-    levels = stations.select("station", F.aggregate(residual, F.lit(0.0), operator.add).alias("level"))
-    shared = LinearModels(pool.encoders.withColumn("parameters", F.lit([0.0, *slopes.tolist()])), ())
+    terms = F.zip_with("sums", F.lit(np.r_[0.0, -slopes, 1.0]), lambda x, weight: x * weight)
+    mean_residual = F.aggregate(terms, F.lit(0.0), operator.add) / F.expr("sums[0]")
+    shared = LinearModels(pool.encoders.withColumn("parameters", F.lit(np.r_[0.0, slopes])), ())
     holdout = (
         shared.score(rows.where("is_holdout"))
-        .join(levels, "station", "left")
+        .join(stations.select("station", mean_residual.alias("level")), "station", "left")
         .fillna(float(means[-1] - means[:-1] @ slopes), ["level"])
     )
     return _scored(holdout, "label_mean + level + predicted")
 
 
-def _sum_products(frame: DataFrame, weight: str) -> np.ndarray:
-    """The weighted sums of products of the arrays in ``columns``: a small square matrix."""
+def _training_sums(training: DataFrame, encoder: dict) -> DataFrame:
+    """Each station's ``sums`` of ``[1, vector, centred label]`` over its training rows.
+
+    The row without a station holds the sums of those columns' products over the whole pool. Both
+    come from one pass, which shuffles only sums.
+    """
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            examples = Examples(pa.table(batch), encoder)
+            label = examples.label - encoder["label_mean"]
+            columns = np.column_stack([np.ones(len(batch)), examples.dense(), label])
+            own = pd.DataFrame(columns).groupby(batch["station"].to_pandas()).sum()
+            yield pa.record_batch([pa.array(own.index), from_matrix(own.to_numpy())], _SUMS)
+            yield pa.record_batch([[None], [(columns.T @ columns).ravel()]], _SUMS)
+
+    needed = training.select("station", PASSAGES, *encoder["means"], *encoder["vocabulary"])
+    partials = needed.mapInArrow(summarize, "station string, sums array<double>")
+    return sum_arrays(partials, ["station"], "sums")
+
+
+def _sum_products(stations: DataFrame, weight: str) -> np.ndarray:
+    """The weighted sums of products of the stations' ``sums``."""
 
-    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = np.zeros((1, 1))
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            columns = to_matrix(batch["columns"])
-            products = products + (columns.T * batch["weight"].to_numpy()) @ columns
-        yield pa.record_batch({"products": [products.ravel()]})
+            sums = to_matrix(batch["sums"])
+            products = (sums.T * batch["weight"].to_numpy()) @ sums
+            yield pa.record_batch({"sums": [products.ravel()]})
+
+    weighted = stations.selectExpr("sums", f"{weight} AS weight")
+    return _only_square(sum_arrays(weighted.mapInArrow(multiply, "sums array<double>"), (), "sums"))
+
 
-    weighted = frame.selectExpr("columns", f"{weight} AS weight")
-    partials = weighted.mapInArrow(per_partition, "products array<double>")
-    ((products,),) = sum_arrays(partials, (), "products").collect()
-    return np.reshape(products, (math.isqrt(len(products)), -1))
+def _only_square(frame: DataFrame) -> np.ndarray:
+    """The ``sums`` of a one-row table as a matrix, whose side is about a vector's length."""
+    ((values,),) = frame.select("sums").collect()
+    return np.reshape(values, (math.isqrt(len(values)), -1))
 
 
 def _smallest_slopes(overall: np.ndarray, within: np.ndarray, spread: np.ndarray) -> np.ndarray:
@@ -102,10 +126,8 @@ def _smallest_slopes(overall: np.ndarray, within: np.ndarray, spread: np.ndarray
     fixed = values > EIGENVALUE_CUTOFF * max(np.linalg.norm(overall[:-1, :-1], 2), 1)
     slopes = vectors[:, fixed] @ (vectors[:, fixed].T @ within[:-1, -1] / values[fixed])
     free, between = vectors[:, ~fixed], spread[:-1, :-1]
-    shift = np.linalg.solve(
-        np.eye(free.shape[1]) + free.T @ between @ free, free.T @ (spread[:-1, -1] - between @ slopes)
-    )
-    return slopes + free @ shift
+    curvature = np.eye(free.shape[1]) + free.T @ between @ free
+    return slopes + free @ np.linalg.solve(curvature, free.T @ (spread[:-1, -1] - between @ slopes))
 
 
 def pooled_boosting(
@@ -118,24 +140,31 @@ def pooled_boosting(
     fit unchanged and keeps the hundreds of training passes from growing with the network.
     """
     pool = _pool(rows, features)
-    encoded = pool.encoded(scaled=False)
-    if not pool.row_count:
-        return _scored(encoded, "0D")
-
-    means = encoded.where("NOT is_holdout").groupBy("station").agg(F.expr("avg(actual) AS own_mean"))
-    sized = encoded.join(materialize(means), "station", "left").withColumn(
-        "numeric", F.expr(f"array_append(numeric, {_SIZE_CLASS.format('coalesce(own_mean, label_mean)')})")
+    if (encoder := pool.encoders.first()) is None:
+        return _scored(pool.beside_encoders(), "0D")
+
+    def with_vectors(some_rows: DataFrame) -> DataFrame:
+        vector = F.array_append(dense_vector(pool.features, scaled=False), F.col("size_class"))
+        return replace(pool, rows=some_rows).beside_encoders().withColumn("vector", vector)
+
+    means = rows.where("NOT is_holdout").groupBy("station").agg(F.avg(PASSAGES).alias("mean_label"))
+    sized = (
+        rows.join(materialize(means), "station", "left")
+        .fillna(encoder.label_mean, ["mean_label"])
+        .withColumn("size_class", F.expr(_SIZE_CLASS))
     )
-    look = ("numeric", "places", "sizes")
-    cells = materialize(
+    merged = (
         sized.where("NOT is_holdout")
-        .groupBy(*look)
-        .agg(F.avg("actual").alias("actual"), F.count("*").alias("rows"))
+        .groupBy("size_class", *pool.features.numeric, *pool.features.categorical)
+        .agg(F.avg(PASSAGES).alias(PASSAGES), F.count("*").alias("rows"))
     )
-    vector = array_to_vector(dense_vector(scaled=False))
+    cells = materialize(with_vectors(merged).select("vector", "actual", "rows"))
     # MLlib samples rows to choose thresholds, so a repeatable fit needs a fixed layout.
-    laid_out = cells.repartition(-(-cells.count() // _CELLS_PER_TASK), *look).sortWithinPartitions(*look)
-    (candidate,) = model.candidates
+    tasks = math.ceil(cells.count() / _CELLS_PER_TASK)
+    laid_out = cells.repartition(tasks, "vector").sortWithinPartitions("actual", "rows", "vector")
+
+    (candidate,), vector = model.candidates, array_to_vector("vector")
     estimator = estimator_for(model.learner, candidate, seed).setWeightCol("rows")
     fitted = estimator.fit(laid_out.withColumn("features", vector))
-    return _scored(fitted.transform(sized.where("is_holdout").withColumn("features", vector)), "prediction")
+    holdout = with_vectors(sized.where("is_holdout")).withColumn("features", vector)
+    return _scored(fitted.transform(holdout), "prediction")

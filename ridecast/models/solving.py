@@ -7,22 +7,29 @@ summaries up and advances, for all large fits in the same Spark job.
 
 from __future__ import annotations
 
-import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.columns import ROW_ORDER
-from ridecast.models.fits import Fits, shard_sql
-from ridecast.models.tasks import FIT_ERRORS, ROW_FIELDS, Examples, per_group, sum_arrays
+from ridecast.models.examples import ROW_FIELDS, Examples
+from ridecast.models.fits import EncodedFits, Fits, per_shard
+from ridecast.models.tasks import FIT_ERRORS, per_part, per_small_fit, sum_arrays
 from ridecast.storage.workspace import materialize
 
+# The columns that follow a large fit from step to step, as they stand before the first.
+_UNSOLVED = (
+    "CAST(NULL AS ARRAY<DOUBLE>) AS parameters",
+    "false AS done",
+    "0D AS seconds",
+    "CAST(NULL AS STRING) AS error",
+)
+
 
 class Facts(NamedTuple):
     """What is known about a whole fit before its first step, and so to each of its shards."""
@@ -34,6 +41,18 @@ class Facts(NamedTuple):
     seed: int
 
 
+def facts_of(fit: Mapping[str, Any]) -> Facts:
+    """Read the facts off an encoder. ``variance`` is that of all elements of the training vectors.
+
+    Over the training rows a scaled feature has mean 0 and variance 1, unless it is constant, and
+    every row has a single 1 per categorical feature.
+    """
+    length, ones = fit["length"], len(fit["vocabulary"])
+    varying = sum(deviation > 0 for deviation in fit["deviations"].values())
+    variance = (varying + ones) / length - (ones / length) ** 2
+    return Facts(length, variance, fit["label_mean"], fit["label_deviation"], fit["seed"])
+
+
 class Solver(ABC):
     """A model as a flat vector of parameters, and the step that improves it."""
 
@@ -59,151 +78,123 @@ class Solver(ABC):
     ) -> tuple[np.ndarray, bool]:
         """The next parameters, and whether they are final."""
 
-
-class PredictingSolver(Solver):
-    """A solver whose predictions are too involved for a column expression."""
-
     @abstractmethod
     def apply(self, facts: Facts, parameters: np.ndarray, design: np.ndarray) -> np.ndarray:
         """Predict some rows."""
 
-
-def solve(fits: Fits, solver: Solver) -> DataFrame:
-    """Each fit's ``parameters``, the ``seconds`` they took and the ``error`` if it failed."""
-    small, large = fits.by_size()
-    solved = _solve_in_tasks(small, solver)
-    return solved if large is None else solved.unionByName(_solve_in_shards(large, solver))
+    def fit(self, training: Examples) -> np.ndarray:
+        """Take all the steps on rows that are at hand."""
+        facts, label = facts_of(training.fit), training.label
+        design, parameters = self.design(facts, training.dense()), self.start(facts)
+        for _ in range(self.max_steps):
+            summary = self.summarize(facts, parameters, design, label)
+            parameters, done = self.advance(facts, parameters, summary)
+            if done:
+                break
+        return parameters
 
 
 @dataclass(frozen=True)
 class SolvedModel:
     """The model that a solver trains."""
 
-    solver: PredictingSolver
+    solver: Solver
     min_train_rows = 1
 
     def predict(self, fits: Fits) -> DataFrame:
-        solver, key = self.solver, list(fits.key)
-
-        def work(examples: Examples, parameters: np.ndarray) -> dict:
-            facts = _facts(examples)
-            predicted = solver.apply(facts, parameters, solver.design(facts, examples.dense()))
-            return {**examples.identity(), "predicted": predicted.astype(float)}
-
-        solved = materialize(solve(fits, solver))
-        scored = per_group(
-            _vectors(fits).where("is_holdout"),
-            [*key, "shard"],
-            work,
-            f"{ROW_FIELDS}, predicted double",
-            parameters=_per_shard(fits, solved.where("error IS NULL")),
-        )
-        outcome = solved.selectExpr(*key, "seconds", "error AS fit_error")
-        return (
-            scored.drop("seconds")
-            .join(outcome, key, "left")
-            .unionByName(outcome.where("fit_error IS NOT NULL"), allowMissingColumns=True)
-            .withColumn("error", F.coalesce("fit_error", "error"))
-            .select(*key, *ROW_ORDER, "actual", "predicted", "seconds", "error")
-        )
-
-
-def _solve_in_tasks(fits: Fits, solver: Solver) -> DataFrame:
-    def work(examples: Examples) -> dict:
-        facts, label = _facts(examples), examples.label
-        design, parameters = solver.design(facts, examples.dense()), solver.start(facts)
-        for _ in range(solver.max_steps):
-            summary = solver.summarize(facts, parameters, design, label)
-            parameters, done = solver.advance(facts, parameters, summary)
-            if done:
-                break
-        return {"parameters": [parameters]}
+        solver, fields = self.solver, f"{ROW_FIELDS}, predicted double, train_rows bigint"
 
-    training = _vectors(fits).where("NOT is_holdout")
-    tasks = fits.slow_tasks() if solver.max_steps > 1 else None
-    return per_group(training, fits.key, work, "parameters array<double>", tasks)
+        def score(holdout: Examples, parameters: np.ndarray) -> dict:
+            facts = facts_of(holdout.fit)
+            predicted = solver.apply(facts, parameters, solver.design(facts, holdout.dense()))
+            train_rows = np.full(len(holdout), holdout.fit["train_rows"])
+            return {**holdout.identity(), "predicted": predicted, "train_rows": train_rows}
 
+        def fit_and_score(examples: Examples) -> dict:
+            return score(examples.holdout, solver.fit(examples.training))
 
-def _solve_in_shards(fits: Fits, solver: Solver) -> DataFrame:
-    started, key = time.perf_counter(), list(fits.key)
+        def score_shard(shard: Examples) -> dict:
+            return score(shard, np.array(shard.fit["parameters"]))
+
+        scored = per_small_fit(fits, fit_and_score, fields, waves=min(solver.max_steps, 4))
+        if (large := fits.encoded_large()) is None:
+            return scored
+        holdout = _solve_in_shards(large, solver, fits.tasks()).where("is_holdout")
+        of_shards = per_part(holdout.in_shards(fits.tasks()), score_shard, fields)
+        return scored.unionByName(of_shards.drop("shard"))
+
+
+def solve(fits: Fits, solver: Solver) -> DataFrame:
+    """Each fit's encoder and ``parameters``, with their ``seconds`` and any ``error``."""
+
+    def fit(training: Examples) -> dict:
+        encoder = {name: [training.fit[name]] for name in ("means", "deviations", "vocabulary")}
+        return {**encoder, "parameters": [solver.fit(training)]}
+
+    kinds = dict(fits.small.dtypes)
+    numbers = ", ".join(f"{name}: double" for name in fits.features.numeric)
+    levels = ", ".join(f"{name}: array<{kinds[name]}>" for name in fits.features.categorical)
+    encoder = f"means struct<{numbers}>, deviations struct<{numbers}>, vocabulary struct<{levels}>"
+    solved = per_small_fit(fits.training(), fit, f"{encoder}, parameters array<double>")
+    if (large := fits.training().encoded_large()) is None:
+        return solved
+    of_large = _solve_in_shards(large, solver, fits.tasks()).encoders
+    return solved.union(of_large.select(*solved.columns))
+
+
+def _solve_in_shards(fits: EncodedFits, solver: Solver, tasks: int) -> EncodedFits:
+    """The same fits, with their ``parameters``, ``seconds`` and ``error`` in the encoders."""
+    shards = fits.where("NOT is_holdout").in_shards(tasks)
     # Cached as they are partitioned, the rows are shuffled once rather than at every step.
-    shards = _vectors(fits).where("NOT is_holdout").repartition(*key, "shard").persist()
+    shards.rows.persist()
     try:
-        facts = shards.groupBy(*key).agg(F.first("facts").alias("facts"))
-        state = materialize(
-            facts.selectExpr(
-                "*", "array(0D) AS parameters", "false AS done", "CAST(NULL AS STRING) AS error"
-            )
-        )
-        for step in range(solver.max_steps):
+        state = fits.encoders.selectExpr("*", *_UNSOLVED)
+        for _ in range(solver.max_steps):
             running = state.where("NOT done")
             if running.isEmpty():
                 break
-            advanced = _step(fits, solver, shards, running, first=step == 0)
+            advanced = _step(solver, shards, running, list(fits.key))
             state = materialize(state.where("done").unionByName(advanced))
     finally:
-        shards.unpersist()
-    seconds = F.lit(time.perf_counter() - started).alias("seconds")
-    return state.select(*key, "parameters", seconds, "error")
+        shards.rows.unpersist()
+    return replace(fits, encoders=state)
 
 
-def _step(
-    fits: Fits, solver: Solver, shards: DataFrame, state: DataFrame, first: bool
-) -> DataFrame:
+def _step(solver: Solver, shards: EncodedFits, state: DataFrame, key: list[str]) -> DataFrame:
     """Advance every fit in ``state`` by one step over its ``shards``."""
 
-    def summarize(examples: Examples, parameters: np.ndarray) -> dict:
-        facts = _facts(examples)
-        design = solver.design(facts, examples.dense())
-        parameters = solver.start(facts) if first else parameters
-        return {"summary": [solver.summarize(facts, parameters, design, examples.label)]}
+    def parameters_of(fit: Mapping[str, Any]) -> np.ndarray:
+        so_far = fit["parameters"]
+        return solver.start(facts_of(fit)) if so_far is None else np.array(so_far)
+
+    def summarize(shard: Examples) -> dict:
+        facts = facts_of(shard.fit)
+        design = solver.design(facts, shard.dense())
+        return {"summary": [solver.summarize(facts, parameters_of(shard.fit), design, shard.label)]}
 
     def advance(fit: dict) -> dict:
-        facts = Facts(**fit["facts"])
-        parameters = solver.start(facts) if first else np.array(fit["parameters"])
+        if fit["error"] is not None:
+            return {**fit, "done": True}
         try:
-            if fit["error"] is None:
-                parameters, done = solver.advance(facts, parameters, np.array(fit["summary"]))
-                return {**fit, "parameters": parameters, "done": bool(done)}
+            summary = np.array(fit["summary"])
+            parameters, done = solver.advance(facts_of(fit), parameters_of(fit), summary)
         except FIT_ERRORS as problem:
-            fit["error"] = repr(problem)
-        return {**fit, "parameters": None, "done": True}
+            return {**fit, "done": True, "error": repr(problem)}
+        return {**fit, "parameters": parameters, "done": bool(done)}
 
     def advance_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             schema = batch.drop_columns("summary").schema
             yield pa.RecordBatch.from_pylist([advance(fit) for fit in batch.to_pylist()], schema)
 
-    key, parameters = list(fits.key), _per_shard(fits, state)
-    summaries = materialize(
-        per_group(shards, [*key, "shard"], summarize, "summary array<double>", None, parameters)
+    current = replace(shards, encoders=per_shard(state))
+    summaries = materialize(per_part(current, summarize, "summary array<double>"))
+    outcomes = summaries.groupBy(*key).agg(
+        F.max("seconds").alias("seconds"), F.max("error").alias("error")
     )
-    return (
-        state.drop("error")
-        .join(summaries.groupBy(*key).agg(F.max("error").alias("error")), key)
+    summed = (
+        state.drop("seconds", "error")
+        .join(outcomes, key)
         .join(sum_arrays(summaries, key, "summary"), key, "left")
-        .mapInArrow(advance_all, state.schema)
-    )
-
-
-def _vectors(fits: Fits) -> DataFrame:
-    """The scaled vectors with their ``shard`` and their fit's ``facts``."""
-    numeric, ones = fits.features.numeric, len(fits.features.categorical)
-    length = f"({len(numeric)} + width)"
-    # Over the training rows a scaled feature has mean 0 and variance 1, unless it is constant,
-    # and every row has one 1 per categorical feature. That fixes the variance of all elements.
-    varying = " + ".join(f"sign(deviations.{name})" for name in numeric)
-    variance = f"({varying} + {ones}) / {length} - pow({ones} / {length}, 2)"
-    facts = f"{length} AS length, {variance} AS variance, label_mean, label_deviation, seed"
-    return fits.vectors(True, f"struct({facts}) AS facts", f"{shard_sql('shards')} AS shard")
-
-
-def _facts(examples: Examples) -> Facts:
-    return Facts(**examples.setting("facts"))
-
-
-def _per_shard(fits: Fits, solved: DataFrame) -> DataFrame:
-    """A copy of each fit's parameters for each of its shards."""
-    return solved.join(fits.encoders, list(fits.key)).selectExpr(
-        *fits.key, "explode(sequence(0, shards - 1)) AS shard", "parameters"
     )
+    return summed.mapInArrow(advance_all, summed.drop("summary").schema)

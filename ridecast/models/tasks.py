@@ -1,138 +1,100 @@
-"""Handing groups of encoded rows to NumPy inside tasks, and getting results back."""
+"""Running a model's arithmetic on Spark groups of bounded size.
+
+The ``work`` for a group takes its ``Examples`` and returns columns as declared by ``fields``, or
+None for no rows. The result also has the group's key, the ``seconds`` spent and an ``error``. A
+group whose arithmetic fails gives a single row with that error, and leaves the others alone. If a
+fit's settings carry the ``seconds`` or ``error`` of an earlier step, they are passed on.
+"""
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import Any
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ridecast.columns import FARE, ROW_ORDER
+from ridecast.columns import PASSAGES, ROW_ORDER, FeatureSet
+from ridecast.models.examples import Examples, learn_encoder
+from ridecast.models.fits import EncodedFits, Fits
 
-ROW_FIELDS = f"date date, {', '.join(f'{name} string' for name in FARE)}, actual bigint"
+Work = Callable[[Examples], Mapping[str, Iterable] | None]
 
 # What one fit's numbers can cause. Anything else is a fault of the job and ends it.
 FIT_ERRORS = (ArithmeticError, ValueError)
 
+_ORDER = [(name, "ascending") for name in ("is_holdout", *ROW_ORDER)]
 
-def seeded(seed: int, *stream: int) -> np.random.Generator:
-    """Random numbers that depend on nothing but a run's seed, which may be negative."""
-    return np.random.default_rng([seed & 0xFFFFFFFF, *stream])
-
-
-def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long arrays as a two-dimensional array."""
-    values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return values.flatten().to_numpy().reshape(len(column), -1)
-
-
-def from_matrix(matrix: np.ndarray) -> pa.Array:
-    rows, length = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * length, matrix.ravel())
-
-
-class Examples:
-    """The encoded rows of one group inside a task: training rows first, each side in row order."""
-
-    def __init__(self, table: pa.Table):
-        self.table = table
-
-    def __len__(self) -> int:
-        return len(self.table)
 
-    def setting(self, name: str):
-        """The value of a column that is the same in all rows."""
-        return self.table[name][0].as_py()
-
-    @property
-    def label(self) -> np.ndarray:
-        return self.table["actual"].to_numpy().astype(float)
+def per_small_fit(fits: Fits, work: Work, fields: str, waves: int = 1) -> DataFrame:
+    """Run ``work`` on the whole of each small fit, which learns its encoder on the spot."""
+    key, features, min_train_rows = fits.key, fits.features, fits.min_train_rows
+    shared = (*key, *fits.settings)
+    rows = _task_columns(fits.small, shared, features)
+    schema = _result_schema(rows, key, fields)
+    arrow_schema = to_arrow_schema(schema)
 
-    @property
-    def numeric(self) -> np.ndarray:
-        return to_matrix(self.table["numeric"])
+    def run(group: pa.Table) -> pa.Table:
+        training = group.filter(pc.invert(group["is_holdout"]))
+        if len(training) < min_train_rows:
+            return arrow_schema.empty_table()
+        fit = learn_encoder(training, features) | {name: group[name][0].as_py() for name in shared}
+        return _attempt(work, group, fit, key, arrow_schema)
 
-    @property
-    def places(self) -> np.ndarray:
-        return to_matrix(self.table["places"])
+    return rows.repartition(fits.tasks(waves), *key).groupBy(*key).applyInArrow(run, schema)
 
-    def dense(self) -> np.ndarray:
-        """The numeric values followed by the one-hots."""
-        levels = zip(self.places.T, self.setting("sizes"), strict=True)
-        one_hots = (places[:, None] == np.arange(1, size + 1) for places, size in levels)
-        return np.hstack([self.numeric, *one_hots])
 
-    @cached_property
-    def is_training(self) -> np.ndarray:
-        return ~self.table["is_holdout"].to_numpy()
+def per_part(parts: EncodedFits, work: Work, fields: str) -> DataFrame:
+    """Run ``work`` on each of the shards or tiles into which large fits have been dealt."""
+    key = parts.key
+    rows = _task_columns(parts.rows, key, parts.features)
+    schema = _result_schema(rows, key, fields)
+    arrow_schema = to_arrow_schema(schema)
 
-    @property
-    def training(self) -> Examples:
-        return Examples(self.table.slice(0, self.is_training.sum()))
+    def run(group: pa.Table, encoder: pa.Table) -> pa.Table:
+        if not len(group) or not len(encoder):
+            return arrow_schema.empty_table()
+        return _attempt(work, group, encoder.to_pylist()[0], key, arrow_schema)
 
-    @property
-    def holdout(self) -> Examples:
-        return Examples(self.table.slice(self.is_training.sum()))
+    return rows.groupBy(*key).cogroup(parts.encoders.groupBy(*key)).applyInArrow(run, schema)
 
-    def identity(self) -> dict[str, pa.ChunkedArray]:
-        """The columns of ``ROW_FIELDS``."""
-        return {name: self.table[name] for name in (*ROW_ORDER, "actual")}
 
+def _task_columns(rows: DataFrame, shared: Sequence[str], features: FeatureSet) -> DataFrame:
+    names = (*shared, *ROW_ORDER, "is_holdout", PASSAGES, *features.numeric, *features.categorical)
+    return rows.selectExpr(*dict.fromkeys(names))
 
-def per_group(
-    vectors: DataFrame,
-    by: Sequence[str],
-    work: Callable[..., Mapping[str, object] | None],
-    fields: str,
-    tasks: int | None = None,
-    parameters: DataFrame | None = None,
-) -> DataFrame:
-    """Run ``work`` on the ``Examples`` of each group, whose size the caller has bounded.
 
-    ``work`` returns columns as declared by ``fields``, or None for no rows. If ``parameters`` has
-    a row for each group, its ``parameters`` array is the second argument. The result also has the
-    ``by`` columns, the ``seconds`` spent and an ``error``. A group whose arithmetic fails gives a
-    single row with that error, and leaves the other groups alone.
-    """
+def _result_schema(rows: DataFrame, key: Sequence[str], fields: str) -> StructType:
     own = StructType.fromDDL(f"{fields}, seconds double, error string")
-    schema = StructType([*vectors.select(*by).schema, *own])
-    arrow_schema = to_arrow_schema(schema)
-    order = [(name, "ascending") for name in ("is_holdout", *ROW_ORDER)]
-
-    def run(rows: pa.Table, *arguments: np.ndarray) -> pa.Table:
-        started, error = time.perf_counter(), None
-        try:
-            columns = work(Examples(rows.sort_by(order)), *arguments)
-        except FIT_ERRORS as problem:
-            columns = dict.fromkeys(own.names[:-2], [None])
-            error = repr(problem)
-        if columns is None:
-            return arrow_schema.empty_table()
-        count = len(next(iter(columns.values())))
-        constants = {name: rows[name][0] for name in by}
-        constants.update(seconds=time.perf_counter() - started, error=pa.scalar(error, pa.string()))
-        repeated = {name: pa.repeat(value, count) for name, value in constants.items()}
-        return pa.table({**repeated, **columns}, arrow_schema)
-
-    def run_with_parameters(rows: pa.Table, fitted: pa.Table) -> pa.Table:
-        if not len(rows) or not len(fitted):
-            return arrow_schema.empty_table()
-        return run(rows, to_matrix(fitted["parameters"])[0])
-
-    groups = (vectors.repartition(tasks, *by) if tasks else vectors).groupBy(*by)
-    if parameters is None:
-        return groups.applyInArrow(lambda rows: run(rows), schema)
-    return groups.cogroup(parameters.groupBy(*by)).applyInArrow(run_with_parameters, schema)
+    return StructType([*(rows.schema[name] for name in key), *own])
+
+
+def _attempt(
+    work: Work, group: pa.Table, fit: Mapping[str, Any], key: Sequence[str], schema: pa.Schema
+) -> pa.Table:
+    started, error = time.perf_counter(), fit.get("error")
+    columns = dict.fromkeys(schema.names, [None])
+    try:
+        if error is None:
+            columns = work(Examples(group.sort_by(_ORDER), fit))
+    except FIT_ERRORS as problem:
+        error = repr(problem)
+    if columns is None:
+        return schema.empty_table()
+    seconds = fit.get("seconds", 0.0) + time.perf_counter() - started
+    constants = {**{name: fit[name] for name in key}, "seconds": seconds, "error": error}
+    count = len(next(iter(columns.values())))
+    repeated = {name: pa.repeat(value, count) for name, value in constants.items()}
+    return pa.table({**columns, **repeated}, schema)
 
 
 def or_raise(column: str) -> Column:
-    """A result column of ``per_group``, ending the job with the error if its group failed."""
+    """A column that ``work`` returned, ending the job with the error if its group failed."""
     return F.expr(f"IF(error IS NULL, {column}, raise_error(error)) AS {column}")
 
 

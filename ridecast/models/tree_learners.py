@@ -1,4 +1,7 @@
-"""Forests and boosted trees for the rows of one task."""
+"""Forests and boosted trees for the rows of one task.
+
+They split on z-scores, which keep the order of the raw values and so divide the rows alike.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from ridecast.columns import FARE, FeatureSet
-from ridecast.models.tasks import Examples, seeded
+from ridecast.models.examples import Examples, seeded
 from ridecast.models.tree_growth import Axis, BinnedRows, Grid, candidate_splits
 
 # Numeric features are split at this many quantiles at most, as in MLlib.
@@ -34,18 +36,15 @@ class Forest:
     bootstrap: bool = True
     max_bins: int = MAX_BINS
 
-    def predict(
-        self, examples: Examples, features: FeatureSet, candidates: Sequence[Candidate]
-    ) -> np.ndarray:
+    def predict(self, examples: Examples, candidates: Sequence[Candidate]) -> np.ndarray:
         """Holdout rows by candidates.
 
         A smaller forest is the start of a larger one, and a shallower tree the top of a deeper
         one, so one forest serves all candidates.
         """
-        label = examples.training.label
-        splits = candidate_splits(examples.numeric, examples.places, len(label), self.max_bins)
-        binned = BinnedRows(splits)
-        generator = seeded(examples.setting("seed"))
+        label, places = examples.training.label, examples.places(examples.features.categorical)
+        binned = BinnedRows(candidate_splits(examples.scaled(), places, len(label), self.max_bins))
+        generator = seeded(examples.fit["seed"])
         depths = [candidate.max_depth or len(label) for candidate in candidates]
         sizes = np.array([candidate.trees for candidate in candidates])
         sums = np.zeros((len(candidates), len(examples.holdout)))
@@ -71,12 +70,11 @@ class Boosting:
     penalty: float = 0.0
     max_bins: int = MAX_BINS
 
-    def stages(self, examples: Examples, features: FeatureSet, rate: float) -> Iterator[np.ndarray]:
+    def stages(self, examples: Examples, rate: float) -> Iterator[np.ndarray]:
         """The predictions for all rows after 0, 1, 2, ... trees."""
-        label, of_fare = examples.training.label, np.isin(features.categorical, FARE)
-        numeric, places = examples.numeric, examples.places
-        fares = Axis(numeric[:, :0], places[:, of_fare], len(label), self.max_bins)
-        days = Axis(numeric, places[:, ~of_fare], len(label), self.max_bins)
+        label, numeric, features = examples.training.label, examples.scaled(), examples.features
+        fares = Axis(numeric[:, :0], examples.places(features.of_fare), len(label), self.max_bins)
+        days = Axis(numeric, examples.places(features.of_day), len(label), self.max_bins)
         grid = Grid(fares, days, len(label))
         predicted = np.full(len(examples), label.mean())
         while True:
@@ -85,14 +83,12 @@ class Boosting:
             tree = grid.grow(residual, self.depth, self.min_leaf_rows, self.penalty)
             predicted = predicted + rate * tree
 
-    def predict(
-        self, examples: Examples, features: FeatureSet, candidates: Sequence[Candidate]
-    ) -> np.ndarray:
+    def predict(self, examples: Examples, candidates: Sequence[Candidate]) -> np.ndarray:
         """Holdout rows by candidates. Candidates with the same rate share their first trees."""
         found = {}
         for rate in {candidate.learning_rate for candidate in candidates}:
             sizes = {candidate.trees for candidate in candidates if candidate.learning_rate == rate}
-            stages = islice(self.stages(examples, features, rate), max(sizes) + 1)
+            stages = islice(self.stages(examples, rate), max(sizes) + 1)
             found.update({(rate, n): stage for n, stage in enumerate(stages) if n in sizes})
         stacked = np.column_stack([found[each.learning_rate, each.trees] for each in candidates])
         return stacked[~examples.is_training]

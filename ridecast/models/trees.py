@@ -6,8 +6,10 @@ is too large for a task goes to MLlib's distributed trees instead.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import islice
+from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -15,11 +17,13 @@ from pyspark.sql import functions as F
 
 from ridecast.columns import ROW_ORDER
 from ridecast.functions.aggregates import error_metrics
+from ridecast.models.examples import ROW_FIELDS, Examples, from_matrix
 from ridecast.models.fits import Fits
 from ridecast.models.mllib_trees import large_fits
-from ridecast.models.tasks import ROW_FIELDS, Examples, from_matrix, or_raise, per_group
+from ridecast.models.tasks import or_raise, per_small_fit
 from ridecast.models.tree_learners import Boosting, Candidate, Forest
 from ridecast.operators.split import FOLDS
+from ridecast.storage.workspace import materialize
 
 FOLD_SCORES = tuple(f"r2_fold{fold}" for fold in range(1, FOLDS + 1))
 
@@ -39,17 +43,17 @@ class TreeModel:
         """Tune if there is a choice, fit on all training rows and score the holdout."""
         if len(self.candidates) > 1:
             return self.refit(fits, self.cross_validate(fits))
-        return _only_prediction(self._score(fits, "array(1)"), fits)
+        return _only_prediction(self._score(fits), fits)
 
     def cross_validate(self, fits: Fits) -> DataFrame:
         """Every candidate's r2 on each fold. The best mean wins; ties go to the lowest number."""
-        every_candidate = f"sequence(1, {len(self.candidates)})"
         by_fold = (
-            self._score(fits.folds(), every_candidate)
-            .withColumn("candidate", F.expr(f"explode({every_candidate})"))
+            self._score(fits.folds())
+            .withColumn("candidate", F.expr(f"explode(sequence(1, {len(self.candidates)}))"))
             .withColumn("predicted", F.expr("predictions[candidate - 1]"))
             .groupBy(*fits.key, "candidate", "fold")
             .agg(*error_metrics(), F.max("seconds").alias("seconds"))
+            .repartition(*fits.key)
         )
         scores = (
             F.expr(f"max(IF(fold = {fold}, nanvl(r2, NULL), NULL)) AS {name}")
@@ -58,21 +62,15 @@ class TreeModel:
         ranking = Window.partitionBy(*fits.key).orderBy(F.desc_nulls_last("mean_r2"), "candidate")
         return (
             by_fold.groupBy(*fits.key, "candidate")
-            .agg(*scores, F.sum("seconds").alias("tuning_seconds"))
+            .agg(*scores, F.sum("seconds").alias("seconds"))
             .withColumn("mean_r2", F.expr(f"({' + '.join(FOLD_SCORES)}) / {FOLDS}"))
             .withColumn("is_best", F.row_number().over(ranking) == 1)
         )
 
     def refit(self, fits: Fits, scores: DataFrame) -> DataFrame:
         """Fit the winners of ``cross_validate`` on all training rows and score the holdout."""
-        winners = scores.where("is_best").select(*fits.key, "candidate", "tuning_seconds")
-        tuned = fits.with_settings(winners)
-        scored = (
-            self._score(tuned, "array(candidate)")
-            .join(tuned.encoders.select(*fits.key, "tuning_seconds"), list(fits.key), "left")
-            .withColumn("seconds", F.expr("seconds + tuning_seconds"))
-        )
-        return _only_prediction(scored, fits)
+        winners = scores.where("is_best").select(*fits.key, "candidate", "seconds")
+        return _only_prediction(self._score(fits.among(materialize(winners))), fits)
 
     def settings(self) -> list[Column]:
         """Columns for the settings that the number in column ``candidate`` stands for."""
@@ -82,23 +80,21 @@ class TreeModel:
             for name, values in zip(Candidate._fields, zip(*self.candidates))
         ]
 
-    def _score(self, fits: Fits, wanted: str) -> DataFrame:
-        """Holdout rows with an array of ``predictions``, for the SQL array of candidate numbers."""
-        learner, features = self.learner, fits.features
-        by_number = dict(enumerate(self.candidates, start=1))
+    def _score(self, fits: Fits) -> DataFrame:
+        """Holdout rows with ``predictions``: by a fit's chosen ``candidate``, or else by each."""
+        learner, candidates = self.learner, self.candidates
+
+        def wanted(fit: Mapping[str, Any]) -> Sequence[Candidate]:
+            return [candidates[fit["candidate"] - 1]] if "candidate" in fit else candidates
 
         def work(examples: Examples) -> dict:
-            candidates = [by_number[number] for number in examples.setting("wanted")]
-            predictions = learner.predict(examples, features, candidates)
+            predictions = learner.predict(examples, wanted(examples.fit))
             return {**examples.holdout.identity(), "predictions": from_matrix(predictions)}
 
-        small, large = fits.by_size()
-        vectors = small.vectors(False, f"{wanted} AS wanted")
         fields = f"{ROW_FIELDS}, predictions array<double>"
-        scored = per_group(vectors, fits.key, work, fields, fits.slow_tasks())
-        for fit in large_fits(large, f"{wanted} AS wanted"):
-            candidates = [by_number[number] for number in fit.settings.wanted]
-            scored = scored.union(fit.score(learner, candidates).select(*scored.columns))
+        scored = per_small_fit(fits, work, fields, waves=6 if len(candidates) > 1 else 2)
+        for fit in large_fits(fits):
+            scored = scored.union(fit.score(learner, wanted(fit.settings)).select(*scored.columns))
         return scored
 
 
@@ -110,22 +106,21 @@ def _only_prediction(scored: DataFrame, fits: Fits) -> DataFrame:
 
 def error_curve(fits: Fits, model: TreeModel) -> DataFrame:
     """``train_mse`` and ``holdout_mse`` of an untuned boosted model after each number of trees."""
-    (candidate,), learner, features = model.candidates, model.learner, fits.features
+    (candidate,), learner = model.candidates, model.learner
 
     def work(examples: Examples) -> dict:
         label, training = examples.label, examples.is_training
-        stages = learner.stages(examples, features, candidate.learning_rate)
+        stages = learner.stages(examples, candidate.learning_rate)
         squares = (np.square(label - stage) for stage in islice(stages, candidate.trees + 1))
         errors = [(each[training].mean(), each[~training].mean()) for each in squares]
         train_mse, holdout_mse = np.transpose(errors)
         return {"round_no": range(len(errors)), "train_mse": train_mse, "holdout_mse": holdout_mse}
 
-    small, large = fits.by_size()
     fields = "round_no int, train_mse double, holdout_mse double"
-    curve = per_group(small.vectors(False), fits.key, work, fields, fits.slow_tasks()).select(
+    curve = per_small_fit(fits, work, fields, waves=2).select(
         *fits.key, or_raise("round_no"), "train_mse", "holdout_mse"
     )
-    for fit in large_fits(large):
+    for fit in large_fits(fits):
         key = [fit.settings[name] for name in fits.key]
         points = [(*key, n, *pair) for n, pair in enumerate(fit.error_curve(learner, candidate))]
         curve = curve.union(curve.sparkSession.createDataFrame(points, curve.schema))

@@ -6,26 +6,15 @@ fits at once, into a table of encoders with one row per fit, and a join applies
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridecast.columns import ALL_FEATURES, FARE, PASSAGES, FeatureSet
+from ridecast.columns import ALL_FEATURES, PASSAGES, FeatureSet
 
-# SQL that encodes feature x of a row that has an unpacked encoder beside it.
-SCALED_NUMBER = "coalesce(({x} - mean_{x}) * factor_{x}, 0D)"
-LEVEL_PLACE = "coalesce(array_position(levels_{x}, {x}), 0L)"
-
-
-def _struct(template: str, names: Sequence[str]) -> str:
-    """SQL for a struct with one field per name, computed by ``template``."""
-    return f"struct({', '.join(f'{template.format(x=name)} AS {name}' for name in names)})"
-
-
-def _array(template: str, names: Sequence[str]) -> str:
-    """SQL for an array with one element per name, computed by ``template``."""
-    return f"array({', '.join(template.format(x=name) for name in names)})"
+_USAGE_SUMS = ("train_rows", "holdout_rows", "passages")
 
 
 def learn_encoders(
@@ -34,73 +23,112 @@ def learn_encoders(
     """One encoder per ``key`` that has training rows.
 
     ``means``, ``deviations`` and ``vocabulary`` are structs with a field per feature. A deviation
-    is that of the mean-filled values, and exactly 0 for a constant feature. ``width`` counts the
-    levels of all categorical features.
+    is that of the mean-filled values, and exactly 0 for a constant feature. ``length`` is that of
+    the fit's vectors. The row counts and the scale of the training labels come along.
     """
-    statistics = _statistics(rows, key, features.numeric)
-    # Distinct fares and distinct kinds of day are few, so the sets are collected from few rows.
-    of_fare = [name for name in features.categorical if name in FARE]
-    of_day = [name for name in features.categorical if name not in (*FARE, *key)]
-    levels = (
-        rows.where("NOT is_holdout")
-        .groupingSets([[*key, *of_fare], [*key, *of_day]], *key, *of_fare, *of_day)
-        .count()
+    tallies = _day_tallies(rows, key, features).unionByName(
+        _fare_tallies(rows, key, features), allowMissingColumns=True
     )
-    vocabulary = _struct("sort_array(collect_set({x}))", features.categorical)
-    width = " + ".join(f"size(vocabulary.{name})" for name in features.categorical)
+    same_fit = f"PARTITION BY {', '.join([*key, 'day_rows IS NULL'])}"
+    lowest = (f"min({x}) OVER ({same_fit}) AS lowest_{x}" for x in features.numeric)
+    label_mean = "try_divide(sum(label_sum), sum(train_rows))"
+    label_variance = f"try_divide(sum(label_squares), sum(train_rows)) - pow({label_mean}, 2)"
+    levels = " + ".join(f"size(vocabulary.{x})" for x in features.categorical)
     return (
-        statistics.unionByName(levels, allowMissingColumns=True)
+        tallies.selectExpr("*", *lowest)
         .groupBy(*key)
         .agg(
-            *(F.expr(f"first({name}, true) AS {name}") for name in statistics.columns[len(key) :]),
-            F.expr(f"{vocabulary} AS vocabulary"),
+            F.expr("sum(train_rows) AS train_rows"),
+            F.expr("sum(holdout_rows) AS holdout_rows"),
+            F.expr(f"{label_mean} AS label_mean"),
+            F.expr(f"sqrt(greatest({label_variance}, 0D)) AS label_deviation"),
+            F.expr(f"{_struct(_mean, features.numeric)} AS means"),
+            F.expr(f"{_struct(_deviation, features.numeric)} AS deviations"),
+            F.expr(f"{_struct(_training_levels, features.categorical)} AS vocabulary"),
         )
         .where("train_rows > 0")
-        .withColumn("width", F.expr(width))
+        .selectExpr("*", f"{len(features.numeric)} + {levels} AS length")
     )
 
 
-def _statistics(rows: DataFrame, key: Sequence[str], numeric: Sequence[str]) -> DataFrame:
-    """Row counts, and the training means and deviations of the label and numeric features."""
-    seen = rows.selectExpr(
-        *key, "is_holdout", *(f"IF(is_holdout, NULL, {x}) AS {x}" for x in (*numeric, PASSAGES))
-    )
-    filled_variance = "try_divide(var_pop({x}) * count({x}), count_if(NOT is_holdout))"
-    mean = "IF(min({x}) < max({x}), avg({x}), min({x}))"
-    deviation = f"IF(min({{x}}) < max({{x}}), sqrt({filled_variance}), 0D)"
-    return seen.groupBy(*key).agg(
+def _day_tallies(rows: DataFrame, key: Sequence[str], features: FeatureSet) -> DataFrame:
+    """Count the training rows by the features that describe their day.
+
+    A date's rows share those, so this leaves a fit no more rows than the calendar has days, and
+    the many statistics are computed from a tenth of the input.
+    """
+    alike = dict.fromkeys((*key, *features.numeric, *features.of_day))
+    return rows.where("NOT is_holdout").groupBy(*alike).agg(F.expr("count(*) AS day_rows"))
+
+
+def _fare_tallies(rows: DataFrame, key: Sequence[str], features: FeatureSet) -> DataFrame:
+    label = f"IF(is_holdout, NULL, CAST({PASSAGES} AS DOUBLE))"
+    return rows.groupBy(*key, *features.of_fare).agg(
         F.expr("count_if(NOT is_holdout) AS train_rows"),
         F.expr("count_if(is_holdout) AS holdout_rows"),
-        F.expr(f"{mean.format(x=PASSAGES)} AS label_mean"),
-        F.expr(f"{deviation.format(x=PASSAGES)} AS label_deviation"),
-        F.expr(f"{_struct(mean, numeric)} AS means"),
-        F.expr(f"{_struct(deviation, numeric)} AS deviations"),
+        F.expr(f"sum({label}) AS label_sum"),
+        F.expr(f"sum({label} * {label}) AS label_squares"),
     )
 
 
+def _moment(x: str, power: int) -> str:
+    """SQL that sums a power of how far a feature lies above its lowest value, over known values.
+
+    Measured from there, a constant sums to exactly 0 and a large offset costs no precision.
+    """
+    return f"sum(day_rows * pow({x} - lowest_{x}, {power}))"
+
+
+def _mean(x: str) -> str:
+    return f"min({x}) + {_moment(x, 1)} / {_moment(x, 0)}"
+
+
+def _deviation(x: str) -> str:
+    squares_about_mean = f"{_moment(x, 2)} - pow({_moment(x, 1)}, 2) / {_moment(x, 0)}"
+    return f"sqrt(try_divide(greatest({squares_about_mean}, 0D), sum(train_rows)))"
+
+
+def _training_levels(x: str) -> str:
+    return f"sort_array(collect_set(IF(coalesce(day_rows, train_rows) > 0, {x}, NULL)))"
+
+
+def _struct(sql_of: Callable[[str], str], names: Sequence[str]) -> str:
+    return f"struct({', '.join(f'{sql_of(name)} AS {name}' for name in names)})"
+
+
 def encoded_features(encoders: DataFrame) -> FeatureSet:
     """The features that a table of encoders was learned for."""
     schema = encoders.schema
     return FeatureSet(*(tuple(schema[name].dataType.names) for name in ("means", "vocabulary")))
 
 
-def unpack(encoders: DataFrame, features: FeatureSet, scaled: bool) -> DataFrame:
-    """Add ``mean_x``, ``factor_x`` and ``levels_x`` per feature, and the vocabularies' ``sizes``.
+def unpack(encoders: DataFrame) -> DataFrame:
+    """Add the plain columns that ``scaled_value``, ``filled_value`` and ``level_place`` read.
 
     The special cases are settled here, once per encoder. What is left to do per row is then small
     enough for the JVM to compile, which makes encoding several times faster.
     """
-    factor = "1 / IF(deviations.{x} > 0, deviations.{x}, 1D)" if scaled else "1D"
-    per_number = (
-        "coalesce(means.{x}, 0D) AS mean_{x}",
-        f"coalesce(IF(means.{{x}} IS NULL, NULL, {factor}), 0D) AS factor_{{x}}",
-    )
-    return encoders.selectExpr(
-        "*",
-        *(template.format(x=name) for name in features.numeric for template in per_number),
-        *(f"coalesce(vocabulary.{x}, array()) AS levels_{x}" for x in features.categorical),
-        f"{_array('size(vocabulary.{x})', features.categorical)} AS sizes",
-    )
+    features, columns = encoded_features(encoders), ["*"]
+    for x in features.numeric:
+        factor = f"IF(means.{x} IS NULL, 0D, coalesce(try_divide(1D, deviations.{x}), 1D))"
+        columns += [f"coalesce(means.{x}, 0D) AS mean_{x}", f"{factor} AS factor_{x}"]
+    columns += [f"coalesce(vocabulary.{x}, array()) AS levels_{x}" for x in features.categorical]
+    return encoders.selectExpr(*columns)
+
+
+def scaled_value(x: str) -> str:
+    """SQL for a z-score. A null takes the mean, and a feature that training never saw is 0."""
+    return f"coalesce(({x} - mean_{x}) * factor_{x}, 0D)"
+
+
+def filled_value(x: str) -> str:
+    """SQL for a raw value. A null takes the mean, and a feature that training never saw is 0."""
+    return f"IF(factor_{x} = 0, 0D, coalesce({x}, mean_{x}))"
+
+
+def level_place(x: str) -> str:
+    """SQL for the rank of a level in its vocabulary, from 1; 0 for an unseen one."""
+    return f"coalesce(array_position(levels_{x}, {x}), 0L)"
 
 
 def attach(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -111,46 +139,44 @@ def attach(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     return beside.where("only_row IS NOT NULL").select(*rows.columns, "only_row.*")
 
 
-def encode(
-    rows: DataFrame, encoders: DataFrame, key: Sequence[str], features: FeatureSet, scaled: bool
-) -> DataFrame:
-    """Put each row's encoder and compact vector beside it.
+def dense_vector(features: FeatureSet, scaled: bool) -> Column:
+    """The vector of a row that has an unpacked encoder beside it.
 
-    In ``numeric``, a null takes the training mean and a feature that training never saw is 0.
-    ``places`` holds the rank of each level in its vocabulary, from 1, and 0 for an unseen one.
+    Scaled numbers precede the one-hots, and raw ones follow them.
     """
-    number = SCALED_NUMBER if scaled else "coalesce({x} * factor_{x}, mean_{x})"
-    return attach(rows, unpack(encoders, features, scaled), key).selectExpr(
-        "*",
-        f"CAST({_array(number, features.numeric)} AS ARRAY<DOUBLE>) AS numeric",
-        f"{_array(LEVEL_PLACE, features.categorical)} AS places",
+    numbers = f"array({', '.join(map(scaled_value if scaled else filled_value, features.numeric))})"
+    one_hots = ", ".join(
+        f"transform(levels_{x}, level -> IF(level <=> {x}, 1D, 0D))" for x in features.categorical
     )
+    return F.expr(f"concat({numbers}, {one_hots})" if scaled else f"concat({one_hots}, {numbers})")
 
 
-def dense_vector(scaled: bool) -> Column:
-    """Spell out a compact vector: scaled numbers precede the one-hots, and raw ones follow them."""
-    block = "transform(array_repeat(0D, size), (zero, i) -> IF(i + 1 = place, 1D, zero))"
-    one_hot = f"flatten(zip_with(places, sizes, (place, size) -> {block}))"
-    return F.expr(f"concat(numeric, {one_hot})" if scaled else f"concat({one_hot}, numeric)")
-
+def level_usage(rows: DataFrame, features: FeatureSet = ALL_FEATURES) -> DataFrame:
+    """How often each station's training and holdout rows show each level of each feature.
 
-def level_usage(rows: DataFrame, categorical: Sequence[str] = ALL_FEATURES.categorical) -> DataFrame:
-    """How often each station's training and holdout rows show each level of each feature."""
+    Rows are tallied by kind of day and by fare first, and only the tallies are unpivoted.
+    """
     kinds = dict(rows.dtypes)
-    levels = ", ".join(
-        f"{order}, '{name}', CAST({name} AS STRING), "
-        f"CAST({'NULL' if kinds[name] == 'string' else name} AS DOUBLE)"
-        for order, name in enumerate(categorical)
-    )
-    return (
-        rows.selectExpr("*", f"stack({len(categorical)}, {levels}) AS (order, feature, level, number)")
-        .groupBy("station", "order", "feature", "level", "number")
-        .agg(
+
+    def levels_of(names: Sequence[str]) -> DataFrame:
+        tallies = rows.groupBy(*dict.fromkeys(("station", *names))).agg(
             F.expr("count_if(NOT is_holdout) AS train_rows"),
             F.expr("count_if(is_holdout) AS holdout_rows"),
-            F.sum(PASSAGES).alias("passages"),
-            F.min("date").alias("first_date"),
+            F.expr(f"sum({PASSAGES}) AS passages"),
+            F.expr("min(date) AS first_date"),
         )
+        levels = ", ".join(
+            f"{features.categorical.index(name)}, '{name}', CAST({name} AS STRING), "
+            f"CAST({'NULL' if kinds[name] == 'string' else name} AS DOUBLE)"
+            for name in names
+        )
+        stacked = f"stack({len(names)}, {levels}) AS (order, feature, level, number)"
+        return tallies.selectExpr("station", *_USAGE_SUMS, "first_date", stacked)
+
+    return (
+        reduce(DataFrame.union, map(levels_of, filter(None, (features.of_day, features.of_fare))))
+        .groupBy("station", "order", "feature", "level", "number")
+        .agg(*(F.sum(x).alias(x) for x in _USAGE_SUMS), F.min("first_date").alias("first_date"))
     )
 
 
@@ -171,3 +197,29 @@ def holdout_only_levels(usage: DataFrame) -> DataFrame:
         .where("trained AND train_rows = 0")
         .select("station", "feature", "level", "holdout_rows", "passages", "first_date")
     )
+
+
+def holdout_drift(rows: DataFrame, numeric: Sequence[str] = ALL_FEATURES.numeric) -> DataFrame:
+    """How each numeric feature's holdout dates differ from the training dates of their station.
+
+    ``shift`` is the difference of the means in training deviations. ``dates_outside`` counts the
+    holdout dates beyond the training range, on which a model can only extrapolate.
+    """
+    trained = "IF(is_holdout, NULL, value)"
+    series = "OVER (PARTITION BY station, feature)"
+    within = f"value BETWEEN min({trained}) {series} AND max({trained}) {series}"
+    deviation = f"IF(min({trained}) < max({trained}), stddev_pop({trained}), NULL)"
+    return (
+        rows.select("station", "date", "is_holdout", *numeric)
+        .distinct()
+        .unpivot(["station", "is_holdout"], list(numeric), "feature", "value")
+        .selectExpr("*", f"{within} AS within")
+        .groupBy("station", "feature")
+        .agg(
+            F.expr(f"avg({trained}) AS train_mean"),
+            F.expr("avg(value) FILTER (WHERE is_holdout) AS holdout_mean"),
+            F.expr(f"(avg(value) FILTER (WHERE is_holdout) - avg({trained})) / {deviation} AS shift"),
+            F.expr("count_if(NOT within) AS dates_outside"),
+        )
+        .where("train_mean IS NOT NULL")
+    )

@@ -16,7 +16,6 @@ from ridecast.columns import FEATURE_COLUMNS, MEASURES, TEAMS, WEATHER, WEATHER_
 from ridecast.functions.aggregates import IQR_FACTOR
 from ridecast.functions.dates import date_parts
 from ridecast.functions.names import team_name
-from ridecast.functions.parsing import finite
 from ridecast.operators.outliers import network_totals, normal_dates
 from ridecast.sources.tables import Calendars
 from ridecast.storage.workspace import materialize
@@ -33,10 +32,10 @@ def weather_by_date(weather: DataFrame) -> DataFrame:
 
     NaN and infinities count as missing, and missing values as equal.
     """
-    reading = F.struct(*(finite(F.col(name)).alias(WEATHER_NAMES[name]) for name in MEASURES))
+    finite = (f"IF(abs({x}) < double('inf'), {x}, NULL) AS {WEATHER_NAMES[x]}" for x in MEASURES)
     return (
         weather.where("datetime IS NOT NULL")
-        .select(F.col("datetime").alias("date"), reading.alias("values"))
+        .selectExpr("datetime AS date", f"struct({', '.join(finite)}) AS values")
         .groupBy("date")
         .agg(
             F.expr("count(*) AS rows"),
@@ -57,17 +56,22 @@ def join_weather(days: DataFrame, weather: DataFrame) -> DataFrame:
     return days.join(readings, "date", "left")
 
 
-def school_days(days: DataFrame, terms: DataFrame) -> DataFrame:
-    """The dates that lie in some term, both ends included.
+def flag_school_days(days: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add ``schools_open``: 1 if the date lies in some term, both ends included.
 
     A term is listed under each year that it touches, which makes the range test a hash join and
-    keeps even an open-ended term small.
+    keeps even an open-ended term small. Of the terms that enter a year on the same day only the
+    longest matters, so no year lists more terms than it has days.
     """
-    term_years = terms.where("start_date <= end_date").select(
-        "*", F.explode(F.sequence(F.year("start_date"), F.year("end_date"))).alias("term_year")
+    pieces = (
+        terms.where("start_date <= end_date")
+        .selectExpr("*", "explode(sequence(year(start_date), year(end_date))) AS term_year")
+        .groupBy("term_year", F.expr("greatest(start_date, make_date(term_year, 1, 1)) AS opens"))
+        .agg(F.expr("max(end_date) AS closes"))
     )
-    within = F.expr("year(date) = term_year AND date BETWEEN start_date AND end_date")
-    return days.select("date").join(term_years, within, "left_semi")
+    date, bounds = F.col("date").outer(), (F.col("opens"), F.col("closes"))
+    in_term = pieces.where((F.year(date) == F.col("term_year")) & date.between(*bounds)).exists()
+    return days.withColumn("schools_open", in_term.cast("int"))
 
 
 def home_matches(football: DataFrame) -> DataFrame:
@@ -79,18 +83,24 @@ def flag_events(
     days: DataFrame, calendars: Calendars, teams: Mapping[str, str] = TEAM_COLUMNS
 ) -> DataFrame:
     """Add 0/1 columns for holidays, each team's home matches, school terms and Ramadan."""
-    marks = [
-        calendars.holidays.selectExpr("date", "1 AS is_bank_holiday"),
-        home_matches(calendars.football).select(
-            "date", *(F.when(F.col("team") == team, 1).alias(teams[team]) for team in teams)
-        ),
-        school_days(days, calendars.school).selectExpr("date", "1 AS schools_open"),
-        calendars.ramadan.selectExpr("date", "1 AS is_ramadan"),
-    ]
-    stacked = reduce(lambda above, below: above.unionByName(below, True), marks)
-    flags = stacked.columns[1:]
-    events = stacked.groupBy("date").agg(*(F.expr(f"max(`{flag}`) AS `{flag}`") for flag in flags))
-    return days.join(events, "date", "left").fillna(0, flags)
+    marks = (
+        home_matches(calendars.football)
+        .selectExpr("date", "'football' AS calendar", "team")
+        .union(calendars.holidays.selectExpr("date", "'holidays'", "NULL"))
+        .union(calendars.ramadan.selectExpr("date", "'ramadan'", "NULL"))
+    )
+    tests = {
+        "is_bank_holiday": F.expr("calendar = 'holidays'"),
+        **{column: F.expr("team") == team for team, column in teams.items()},
+        "is_ramadan": F.expr("calendar = 'ramadan'"),
+    }
+    events = (
+        marks.withColumns(tests)
+        .groupBy("date")
+        .agg(*(F.expr(f"max(CAST(`{flag}` AS INT)) AS `{flag}`") for flag in tests))
+    )
+    flagged = days.join(events, "date", "left").fillna(0, list(tests))
+    return flag_school_days(flagged, calendars.school)
 
 
 def day_features(

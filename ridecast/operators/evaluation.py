@@ -60,3 +60,20 @@ def errors_by_day_type(scored: DataFrame) -> DataFrame:
             F.expr("avg(abs(forecast - actual)) AS daily_mae"),
         )
     )
+
+
+def with_intervals(daily: DataFrame, earlier: DataFrame, coverage: float) -> DataFrame:
+    """Put a band around each forecast that would have held ``coverage`` of the ``earlier`` days.
+
+    Both tables come from ``daily_totals``. The band reaches as far on either side as the station's
+    earlier misses did, and never below 0.
+    """
+    miss = f"percentile_disc({coverage}) WITHIN GROUP (ORDER BY abs(forecast - actual)) AS miss"
+    return daily.join(earlier.groupBy("station").agg(F.expr(miss)), "station").selectExpr(
+        "station",
+        "date",
+        "forecast",
+        "greatest(forecast - CAST(miss AS BIGINT), 0) AS lower",
+        "forecast + CAST(miss AS BIGINT) AS upper",
+        "actual",
+    )

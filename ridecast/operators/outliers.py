@@ -12,14 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridecast.columns import PRODUCTS
-from ridecast.functions.aggregates import IQR_FACTOR, lower_fence, quartiles, total
+from ridecast.columns import PASSAGES, PRODUCTS
+from ridecast.functions.aggregates import IQR_FACTOR, lower_fence, quartiles
+from ridecast.operators.panel import sum_passages
 from ridecast.storage.workspace import materialize
 
 
 def network_totals(rows: DataFrame) -> DataFrame:
-    """``passages`` by date and product. A product without rows on a date has no total."""
-    return rows.groupBy("date", "product_kind").agg(total().alias("passages"))
+    """Raw or panel rows' ``passages`` by date and product. An absent product has no total."""
+    return sum_passages(rows, ("date", "product_kind")).withColumnRenamed(PASSAGES, "passages")
 
 
 def pivot_products(totals: DataFrame, products: Sequence[str] = PRODUCTS) -> DataFrame:

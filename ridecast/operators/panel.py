@@ -10,42 +10,75 @@ from pyspark.sql import functions as F
 from ridecast.columns import ENTRANCE, ENTRANCE_KEY, FARE, PANEL_KEY, PASSAGES, PRODUCTS
 from ridecast.functions.aggregates import total
 from ridecast.functions.names import ENTRANCE_WORDS, station_name
+from ridecast.storage.workspace import materialize
 
 HAS_KEY = " AND ".join(f"{name} IS NOT NULL" for name in ENTRANCE_KEY)
 
+# The bounds of the broadcast lookup from label to station: 100,000 pairs of 128 bytes each.
+LOOKUP_LABELS = 100_000
+_LOOKUP_LABEL_BYTES = 128
+
 
 def passenger_rows(transport: DataFrame, products: Sequence[str] = PRODUCTS) -> DataFrame:
     """The raw rows that count: a complete key and a passenger product."""
     return transport.where(HAS_KEY).where(F.col("product_kind").isin(*products))
 
 
-def by_station(rows: DataFrame, entrance_words: Sequence[str] = ENTRANCE_WORDS) -> DataFrame:
-    """Ridership rows under the panel's columns, with each entrance replaced by its station."""
-    cleaned = rows.withColumn(ENTRANCE, station_name(ENTRANCE, entrance_words))
-    return cleaned.withColumnsRenamed({"transition_date": "date", ENTRANCE: "station"})
+def with_stations(
+    scan: DataFrame,
+    entrance_words: Sequence[str] = ENTRANCE_WORDS,
+    lookup_labels: int = LOOKUP_LABELS,
+) -> DataFrame:
+    """Add the ``station`` of every ridership row. The label column is read twice.
+
+    Cleaning a label costs more than everything else that happens to a raw row, and labels repeat
+    endlessly. They are therefore cleaned once, into a lookup of bounded size. A label for which
+    the lookup has no room is cleaned in its own row, with the same result.
+    """
+    cleaned = station_name(ENTRANCE, entrance_words)
+    lookup = (
+        scan.select(ENTRANCE)
+        .where(f"octet_length({ENTRANCE}) <= {_LOOKUP_LABEL_BYTES}")
+        .distinct()
+        .limit(lookup_labels)
+        .withColumn("station", cleaned)
+    )
+    looked_up = scan.join(F.broadcast(lookup), ENTRANCE, "left")
+    return looked_up.withColumn("station", F.coalesce("station", cleaned))
 
 
 def sum_passages(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*key).agg(total().alias(PASSAGES))
+    """Total passages by ``key``, in which a raw row's ``transition_date`` is called ``date``."""
+    dated = rows.withColumnRenamed("transition_date", "date")
+    return dated.groupBy(*key).agg(total().alias(PASSAGES))
 
 
 def daily_panel(
-    transport: DataFrame,
+    scan: DataFrame,
     products: Sequence[str] = PRODUCTS,
     entrance_words: Sequence[str] = ENTRANCE_WORDS,
     fare: Sequence[str] = FARE,
 ) -> DataFrame:
-    """Sum raw counts by date, station and the ``fare`` columns that are to be told apart.
+    """Sum stored ridership by date, station and the ``fare`` columns that are to be told apart.
+
+    Each task sums its own rows first, so a busy station has collapsed before the shuffle.
+    """
+    rows = passenger_rows(with_stations(scan, entrance_words), products)
+    return sum_passages(rows, ("date", *fare, "station"))
+
+
+def daily_panel_in_one_pass(rows: DataFrame) -> DataFrame:
+    """``daily_panel`` for a stream, or for rows that would be costly to compute twice."""
+    named = passenger_rows(rows).withColumn("station", station_name(ENTRANCE))
+    return sum_passages(named, PANEL_KEY)
+
+
+def store_by_station(panel: DataFrame) -> DataFrame:
+    """Materialize a panel with each station's rows together; an oversized partition is split.
 
-    Gates are summed by entrance first. That collapses a busy entrance before any shuffle and
-    runs the name cleaning once per sum rather than once per raw row. The second shuffle keeps
-    each week of a station together, so later per-station aggregates combine well on the map side.
+    Everything that is later summed per station then shrinks on the map side.
     """
-    rows = passenger_rows(transport, products)
-    entrances = sum_passages(rows, ("transition_date", *fare, ENTRANCE))
-    weeks = by_station(entrances, entrance_words).withColumn("week", F.trunc("date", "week"))
-    together = weeks.repartition("station", "week")
-    return sum_passages(together, ("date", *fare, "station", "week")).drop("week")
+    return materialize(panel.hint("rebalance", "station"))
 
 
 def merge_panels(stored: DataFrame, batch: DataFrame) -> DataFrame:

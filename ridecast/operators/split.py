@@ -1,7 +1,7 @@
 """Dividing each station's rows into training, holdout and folds.
 
-Ranking happens on one row per station and date, never on the rows themselves, so no window holds
-more than a calendar's worth of rows however busy a station is.
+Ranking happens on one row per station and date rather than on the rows themselves, so a window
+holds no more than a calendar's worth of rows however busy a station is.
 """
 
 from __future__ import annotations
@@ -73,42 +73,56 @@ def assign_folds(
 
     This is ``ntile`` without sorting or even shuffling the rows. Counts per date tell on which
     dates the folds end, only those dates' rows are ranked, and every row is then compared with
-    the last row of each fold.
+    the last row of each fold. ``all_rows`` counts the rows of the whole group.
     """
     whole, key = Window.partitionBy(*key), list(key)
-    last_place = f"fold * (all_rows DIV {folds}) + least(fold, mod(all_rows, {folds}))"
+    last_place = f"fold * (all_rows DIV {folds}) + least(fold, mod(all_rows, {folds})) - rows_before"
     last_days = (
         training.groupBy(*key, "date")
         .agg(F.count("*").alias("rows"))
         .withColumn("rows_before", F.sum("rows").over(whole.orderBy("date")) - F.col("rows"))
         .withColumn("all_rows", F.sum("rows").over(whole))
         .withColumn("fold", F.expr(f"explode(sequence(1, {folds - 1}))"))
-        .selectExpr(*key, "date", "fold", "rows", f"{last_place} - rows_before AS last_place")
+        .selectExpr(*key, "date", "fold", "rows", "all_rows", f"{last_place} AS last_place")
         .where("last_place BETWEEN 1 AND rows")
     )
     row = f"struct({', '.join(ROW_ORDER)})"
     within_day = F.row_number().over(Window.partitionBy(*key, "fold").orderBy(*FARE))
-    ends = [f"end_of_fold_{fold}" for fold in range(1, folds)]
+    ends = {fold: f"end_of_fold_{fold}" for fold in range(1, folds)}
     last_rows = (
         training.join(materialize(last_days), [*key, "date"])
         .withColumn("place", within_day)
         .where("place = last_place")
-        .groupBy(*key)
-        .agg(*(F.expr(f"max(IF(fold = {n}, {row}, NULL)) AS {end}") for n, end in enumerate(ends, 1)))
+        .groupBy(*key, "all_rows")
+        .agg(*(F.expr(f"max(IF(fold = {n}, {row}, NULL)) AS {end}") for n, end in ends.items()))
     )
-    folds_passed = " + ".join(f"CAST({row} > {end} AS INT)" for end in ends)
+    folds_passed = " + ".join(f"CAST({row} > {end} AS INT)" for end in ends.values())
     folded = training.join(materialize(last_rows), key)
-    return folded.withColumn("fold", F.expr(f"1 + {folds_passed}")).drop(*ends)
+    return folded.withColumn("fold", F.expr(f"1 + {folds_passed}")).drop(*ends.values())
 
 
-def leave_each_fold_out(
-    rows: DataFrame, key: Sequence[str] = ("station",), folds: int = FOLDS
+def assign_folds_by_sorting(
+    training: DataFrame, key: Sequence[str] = ("station",), folds: int = FOLDS
 ) -> DataFrame:
-    """Repeat the training rows once per ``fold``, with that fold's rows as the holdout."""
+    """``assign_folds`` in a single step, for groups that are known to fit into a task."""
+    whole = f"PARTITION BY {', '.join(key)} ORDER BY {', '.join(ROW_ORDER)}"
+    every_row = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return training.selectExpr(
+        "*",
+        f"count(*) OVER ({whole} {every_row}) AS all_rows",
+        f"ntile({folds}) OVER ({whole}) AS fold",
+    )
+
+
+def leave_each_fold_out(folded: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Repeat the rows of ``assign_folds`` once per ``fold``, with that fold's as the holdout.
+
+    A group that is too short to fill every fold is left out.
+    """
     return (
-        assign_folds(rows.where("NOT is_holdout"), key, folds)
+        folded.where(f"all_rows >= {folds}")
         .withColumnRenamed("fold", "own_fold")
-        .withColumn("fold", F.expr(f"explode(sequence(1, {folds}))"))
+        .selectExpr("*", f"explode(sequence(1, {folds})) AS fold")
         .withColumn("is_holdout", F.expr("fold = own_fold"))
-        .drop("own_fold")
+        .drop("own_fold", "all_rows")
     )

@@ -37,6 +37,7 @@ JOBS = {
         features.filter_stations,
         ingest.scan_transport,
         ingest.transport_file_audit,
+        ingest.duplicate_exports,
         ingest.parse_dates,
         ingest.scan_weather,
         ingest.scan_calendars,
@@ -62,10 +63,12 @@ JOBS = {
         quality.station_coverage,
         quality.approx_input_profile,
         quality.approx_count_quantiles,
+        quality.feed_lateness,
         training_data.holdout_split,
         training_data.cv_folds,
         training_data.one_hot,
         training_data.unseen_levels,
+        training_data.feature_drift,
         training_data.standardize,
         training_data.assemble_features,
         training_data.assemble_tree_features,
@@ -77,6 +80,7 @@ JOBS = {
         linear.error_by_day_type,
         linear.cross_validate_linear,
         linear.rolling_backtest,
+        linear.forecast_intervals,
         linear.factor_ablation,
         outlook.forecast_next_days,
         learners.fit_decision_tree,

@@ -14,10 +14,11 @@ from ridecast.session import run_together, spread
 from ridecast.sources.parsed import Parsed
 from ridecast.sources.ridership_files import (
     audit_exports,
+    copied_exports,
     detect_date_formats,
     parse_exports,
-    read_export_folder,
 )
+from ridecast.sources.ridership_folder import read_export_folder
 from ridecast.sources.support_files import (
     is_csv,
     parse_calendar_files,
@@ -47,6 +48,11 @@ def transport_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_exports(_files(spark, data_dir, "transport_files"))
 
 
+def duplicate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find exports that were delivered twice, and by how much each copy inflates the ridership."""
+    return copied_exports(_files(spark, data_dir, "transport_files"))
+
+
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out each ridership export's date format and span, so that it can be loaded again."""
     return detect_date_formats(_files(spark, data_dir, "transport_files"))

@@ -7,17 +7,12 @@ from pyspark.sql import functions as F
 
 from ridecast.columns import ALL_FEATURES, ROW_ORDER, TEAMS, WEATHER
 from ridecast.functions.aggregates import error_metrics
-from ridecast.models.fits import Fits
+from ridecast.models.catalog import LINEAR
+from ridecast.models.fits import Fits, measure
 from ridecast.models.linear import LinearModels, ablate
+from ridecast.models.tasks import or_raise
 from ridecast.operators import evaluation
-from ridecast.operators.split import (
-    FOLDS,
-    apply_bounds,
-    leave_each_fold_out,
-    mark_holdout,
-    rolling_bounds,
-    station_history,
-)
+from ridecast.operators.split import apply_bounds, rolling_bounds, station_history
 from ridecast.plans.loading import load_features, load_fits
 from ridecast.session import run_together
 from ridecast.storage.outputs import write_table
@@ -35,11 +30,13 @@ FACTORS = {
 
 
 def _scored_holdout(fits: Fits) -> DataFrame:
-    return LinearModels.fit(fits).score(fits.rows.where("is_holdout"))
+    return LINEAR.predict(fits).withColumn("predicted", or_raise("predicted"))
 
 
-def _fit_report() -> list[Column]:
-    return [F.expr("max(train_rows) AS train_rows"), F.expr("count(*) AS test_rows"), *error_metrics()]
+def _report_per_fit(fits: Fits, *leading: Column) -> DataFrame:
+    """Each fit's ``leading`` aggregates, its rows fitted and predicted, and its errors."""
+    counts = F.expr("max(train_rows) AS train_rows"), F.expr("count(*) AS test_rows")
+    return _scored_holdout(fits).groupBy(*fits.key).agg(*leading, *counts, *error_metrics())
 
 
 def fit_linear(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,7 +62,8 @@ def forecast_vs_actual(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Backtest every station's linear model; store its metrics and its daily forecast and actual."""
-    scored = _scored_holdout(load_fits(spark, data_dir)).withColumn("model", F.lit("linear"))
+    scored = materialize(_scored_holdout(load_fits(spark, data_dir)))
+    scored = scored.withColumn("model", F.lit("linear"))
     key, folder = ("station", "model"), output_folder(spark, output_dir)
     daily, _ = run_together(
         spark,
@@ -83,23 +81,41 @@ def network_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show on which kinds of day, such as holidays or wet ones, each station's forecast misses."""
-    return evaluation.errors_by_day_type(_scored_holdout(load_fits(spark, data_dir)))
+    fits = load_fits(spark, data_dir)
+    return evaluation.errors_by_day_type(LinearModels.fit(fits).score(fits.rows.where("is_holdout")))
 
 
 def cross_validate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how stable each station's linear model is across the three training folds."""
-    rows = leave_each_fold_out(mark_holdout(load_features(spark, data_dir)))
-    folds = Fits.of(rows, ("station", "fold")).where(f"train_rows + holdout_rows >= {FOLDS}")
-    return _scored_holdout(folds).groupBy(*folds.key).agg(*_fit_report())
+    return _report_per_fit(load_fits(spark, data_dir).folds())
+
+
+def _rolling_fits(features: DataFrame, blocks: DataFrame) -> Fits:
+    """One fit per row of ``rolling_bounds``, trained on all the rows before its block."""
+    stored, sizes = run_together(
+        features.sparkSession, lambda: materialize(blocks), lambda: measure(features)
+    )
+    rows = apply_bounds(features, stored).where("date <= holdout_end")
+    return Fits.of(rows, ("station", "block"), sizes=sizes)
 
 
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the linear backtest over successive holdouts, so that no one season decides."""
     features = load_features(spark, data_dir)
-    blocks = materialize(rolling_bounds(station_history(features)))
-    fits = Fits.of(apply_bounds(features, blocks).where("date <= holdout_end"), ("station", "block"))
-    span = F.min("date").alias("first_date"), F.max("date").alias("last_date")
-    return _scored_holdout(fits).groupBy(*fits.key).agg(*span, *_fit_report())
+    fits = _rolling_fits(features, rolling_bounds(station_history(features)))
+    return _report_per_fit(fits, F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str, coverage: float = 0.9) -> DataFrame:
+    """Give every holdout forecast a band, sized by the misses of the backtest one block earlier.
+
+    That block was forecast without being trained on, so its misses are honest. A station too short
+    to have two blocks gets no rows.
+    """
+    features = load_features(spark, data_dir)
+    fits = _rolling_fits(features, rolling_bounds(station_history(features)).where("block <= 2"))
+    daily = materialize(evaluation.daily_totals(_scored_holdout(fits), fits.key))
+    return evaluation.with_intervals(daily.where("block = 1"), daily.where("block = 2"), coverage)
 
 
 def factor_ablation(spark: SparkSession, data_dir: str) -> DataFrame:

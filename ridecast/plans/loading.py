@@ -6,36 +6,40 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridecast.columns import ENTRANCE_KEY
-from ridecast.models.fits import Fits
+from ridecast.models.fits import Fits, measure
 from ridecast.operators.enrich import TEAM_COLUMNS, build_features
 from ridecast.operators.outliers import drop_low_dates, network_totals
-from ridecast.operators.panel import daily_panel, passenger_rows
+from ridecast.operators.panel import daily_panel, passenger_rows, store_by_station
 from ridecast.operators.split import TEST_SIZE, mark_holdout
-from ridecast.session import spread
+from ridecast.session import run_together
 from ridecast.sources.tables import Inputs, read_inputs, read_table
-from ridecast.storage.workspace import materialize
 
 
-def panel_of(transport: DataFrame) -> DataFrame:
-    """The daily panel of a ridership scan."""
-    return daily_panel(spread(transport, *ENTRANCE_KEY))
+def stored_panel(transport: DataFrame) -> DataFrame:
+    """The daily panel, computed once however often it is read afterwards."""
+    return store_by_station(daily_panel(transport))
 
 
 def features_of(inputs: Inputs, teams: Mapping[str, str] = TEAM_COLUMNS) -> DataFrame:
-    """The feature table. The raw rows are scanned once, however often it is read afterwards."""
-    panel = materialize(panel_of(inputs.transport))
-    return build_features(panel, inputs.weather, inputs.calendars, teams)
+    """The feature table of the six inputs."""
+    return build_features(stored_panel(inputs.transport), inputs.weather, inputs.calendars, teams)
+
+
+def fits_of(features: DataFrame, test_size: int = TEST_SIZE) -> Fits:
+    """One fit per station, with its latest ``test_size`` dates held out."""
+    rows, sizes = run_together(
+        features.sparkSession, lambda: mark_holdout(features, test_size), lambda: measure(features)
+    )
+    return Fits.of(rows, sizes=sizes)
 
 
 def load_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Network totals straight from the raw rows; they need no station names."""
-    rows = passenger_rows(read_table(spark, data_dir, "transport"))
-    return network_totals(rows.withColumnRenamed("transition_date", "date"))
+    return network_totals(passenger_rows(read_table(spark, data_dir, "transport")))
 
 
 def load_clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drop_low_dates(materialize(panel_of(read_table(spark, data_dir, "transport"))))
+    return drop_low_dates(stored_panel(read_table(spark, data_dir, "transport")))
 
 
 def load_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,5 +47,4 @@ def load_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_fits(spark: SparkSession, data_dir: str, test_size: int = TEST_SIZE) -> Fits:
-    """One fit per station that has rows before its latest ``test_size`` dates."""
-    return Fits.of(mark_holdout(load_features(spark, data_dir), test_size))
+    return fits_of(load_features(spark, data_dir), test_size)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridecast.session import run_together
 from ridecast.sources.parsed import Parsed
-from ridecast.sources.ridership_files import read_export_folder
+from ridecast.sources.ridership_folder import read_export_folder
 from ridecast.sources.support_files import (
     parse_calendar_files,
     parse_weather_files,

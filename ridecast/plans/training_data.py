@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from ridecast.columns import PANEL_COLUMNS, ROW_ORDER
 from ridecast.functions.dates import date_parts
-from ridecast.models.fits import Fits
+from ridecast.models.fits import EncodedFits
 from ridecast.operators import encoding
 from ridecast.operators.split import assign_folds, mark_holdout
-from ridecast.plans.loading import load_clean_panel, load_fits
+from ridecast.plans.loading import load_clean_panel, load_features
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,23 +38,34 @@ def unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.holdout_only_levels(_level_usage(spark, data_dir))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warn where the holdout's weather or events lie far from what a station's model trained on."""
+    return encoding.holdout_drift(mark_holdout(load_features(spark, data_dir)))
+
+
+def _encoded_fits(spark: SparkSession, data_dir: str) -> EncodedFits:
+    return EncodedFits.learn(mark_holdout(load_features(spark, data_dir)))
+
+
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill and z-score the numeric features by the statistics of each station's training rows."""
-    fits = load_fits(spark, data_dir)
-    scaled = (f"numeric[{place}] AS {name}" for place, name in enumerate(fits.features.numeric))
-    return fits.encoded(scaled=True).selectExpr("station", *ROW_ORDER, "is_holdout", *scaled)
+    fits = _encoded_fits(spark, data_dir)
+    scaled = (f"{encoding.scaled_value(name)} AS {name}" for name in fits.features.numeric)
+    return fits.beside_encoders().selectExpr("station", *ROW_ORDER, "is_holdout", *scaled)
 
 
-def _assembled(fits: Fits, scaled: bool) -> DataFrame:
-    label, features = F.col("actual").alias("label"), encoding.dense_vector(scaled).alias("features")
-    return fits.encoded(scaled).select("station", *ROW_ORDER, "is_holdout", label, features)
+def _assembled(fits: EncodedFits, scaled: bool) -> DataFrame:
+    vector = encoding.dense_vector(fits.features, scaled)
+    return fits.beside_encoders().select(
+        "station", *ROW_ORDER, "is_holdout", F.expr("actual AS label"), vector.alias("features")
+    )
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the scaled vectors that the linear, neighbour, kernel and neural models take."""
-    return _assembled(load_fits(spark, data_dir), scaled=True)
+    return _assembled(_encoded_fits(spark, data_dir), scaled=True)
 
 
 def assemble_tree_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the unscaled vectors that the tree models take."""
-    return _assembled(load_fits(spark, data_dir), scaled=False)
+    return _assembled(_encoded_fits(spark, data_dir), scaled=False)

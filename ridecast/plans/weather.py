@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import math
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.columns import ENTRANCE, MEASURES
 from ridecast.functions.dates import days_in_range
 from ridecast.functions.names import station_name
+from ridecast.operators.batches import in_batches
 from ridecast.operators.panel import passenger_rows
 from ridecast.operators.weather import consecutive_runs, cut_windows, fetch_coverage
 from ridecast.session import spread
@@ -49,10 +47,8 @@ def weather_upsert(
     """
     responses = read_table(spark, data_dir, "weather_responses")
     store = WeatherStore(spark, output_folder(spark, output_dir))
-    cuts = responses.approxQuantile("response_id", [n / batches for n in range(1, batches)], 0.01)
-    saved = F.col("response_id")
-    for number, (after, last) in enumerate(pairwise([-math.inf, *cuts, math.inf])):
-        store.merge(spread(responses.where((saved > after) & (saved <= last))), number)
+    for number, batch in enumerate(in_batches(responses, "response_id", batches)):
+        store.merge(spread(batch), number)
     return store.read()
 
 

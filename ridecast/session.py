@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# Batch jobs gain more from throughput than from short pauses, and generate a lot of code.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+
 # None of these changes a result; the jobs run in any session.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.driver.extraJavaOptions": JVM_OPTIONS,
     # Ridership packs into about three bytes a row, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     # Recording the Python call site of every column expression triples the time to build a plan.

@@ -1,13 +1,10 @@
-"""Ridership CSV exports: held whole in a table, or lying as large files in a folder."""
+"""Ridership CSV exports that are held whole in a table, one row per file."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.columns import PASSAGES
@@ -19,15 +16,16 @@ from ridecast.functions.parsing import (
     parse_count,
     parse_date,
 )
-from ridecast.schemas import INPUTS, InputError
-from ridecast.sources.csv_text import csv_records, split_fields, without_byte_order_mark
+from ridecast.schemas import INPUTS
+from ridecast.sources.csv_text import csv_records
 from ridecast.sources.parsed import Parsed, convert
-from ridecast.storage.outputs import CSV_DIALECT
+from ridecast.storage.workspace import materialize
 
 COLUMNS = tuple(INPUTS["transport"])
 
 
-def _typed(records: DataFrame, date_formats: Sequence[str]) -> DataFrame:
+def typed_records(records: DataFrame, date_formats: Sequence[str]) -> DataFrame:
+    """Read the date and the count of text records, rejecting those in which either is bad."""
     date = parse_date(F.col("transition_date"), date_formats)
     count = parse_count(F.col(PASSAGES))
     return convert(records, {"transition_date": (date, "bad_date"), PASSAGES: (count, "bad_count")})
@@ -36,7 +34,7 @@ def _typed(records: DataFrame, date_formats: Sequence[str]) -> DataFrame:
 def parse_exports(files: DataFrame, date_formats: Sequence[str] = ISO_FORMATS) -> Parsed:
     """The typed records of exports given as ``file_id``, ``path`` and text ``content``."""
     records = csv_records(files, {name: F.lit(name) for name in COLUMNS})
-    return Parsed(_typed(records, date_formats), COLUMNS)
+    return Parsed(typed_records(records, date_formats), COLUMNS)
 
 
 def audit_exports(files: DataFrame) -> DataFrame:
@@ -102,59 +100,23 @@ def detect_date_formats(files: DataFrame, formats: Sequence[str] = KNOWN_FORMATS
     )
 
 
-def read_export_folder(
-    spark: SparkSession, path: str, date_formats: Sequence[str] = ISO_FORMATS
-) -> Parsed:
-    """The typed records of a CSV file or folder, streamed by Spark's reader at any file size.
+def copied_exports(files: DataFrame) -> DataFrame:
+    """The exports whose whole text repeats that of an earlier one, and what each adds again.
 
-    Files that share a header are read in one scan, so each may have its own column order.
-    Spark's reader does not number records; ``record_id`` only tells them apart.
+    Texts are compared by digest, so only the copies are ever parsed.
     """
-    layouts = _files_by_header(spark, path)
-    if not any(set(COLUMNS) <= set(header) for header in layouts):
-        raise InputError(f"No file in {path} has the columns {', '.join(COLUMNS)}")
-    scans = (_read_layout(spark, header, paths) for header, paths in layouts.items())
-    records = _typed(reduce(DataFrame.unionByName, scans), date_formats)
-    numbered = records.withColumn("record_id", F.monotonically_increasing_id())
-    return Parsed(numbered, COLUMNS, origin=("path",), position="record_id")
-
-
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """Group the files by their header. One path per file is collected, as for any Spark scan."""
-    try:
-        lines = spark.read.text(path)
-    except AnalysisException as error:
-        raise InputError(f"Input transport cannot be loaded from {path}") from error
-    headers = (
-        lines.where("_metadata.file_block_start = 0 AND value != ''")
-        .selectExpr("_metadata.file_path AS uri", "value", "monotonically_increasing_id() AS line")
-        .groupBy("uri")
-        .agg(F.min_by("value", "line").alias("value"))
-        .select("uri", split_fields(without_byte_order_mark(F.col("value"))))
+    digested = files.withColumn("digest", F.sha2("content", 256))
+    originals = materialize(
+        digested.groupBy("digest")
+        .agg(F.min("file_id").alias("original_file_id"), F.count("*").alias("files"))
+        .where("files > 1")
     )
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for uri, header in headers.collect():
-        layouts.setdefault(tuple(header), []).append(unquote(uri))
-    return layouts
-
-
-def _read_layout(spark: SparkSession, header: tuple[str, ...], paths: list[str]) -> DataFrame:
-    """Read files with the same header as text columns, in the shape of ``csv_records``."""
-    fields = [f"field_{place}" for place in range(len(header))]
-    records = (
-        spark.read.schema(", ".join(f"{name} string" for name in (*fields, "uneven")))
-        .options(multiLine=True, columnNameOfCorruptRecord="uneven", **CSV_DIALECT)
-        .csv(paths)
-    )
-    if set(COLUMNS) <= set(header):
-        reason = F.when(F.array_size(split_fields(F.col("uneven"))) > len(header), "extra_fields")
-        values = {name: null_if_marker(F.col(fields[header.index(name)])) for name in COLUMNS}
-    else:
-        reason = F.lit("missing_column")
-        values = dict.fromkeys(COLUMNS, F.lit(None).cast("string"))
-    return records.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.coalesce("uneven", F.array_join(F.array(*fields), ",", "")).alias("raw"),
-        reason.alias("reason"),
-        *(value.alias(name) for name, value in values.items()),
+    copies = digested.join(originals, "digest").where("file_id > original_file_id")
+    return (
+        parse_exports(copies.select("file_id", "original_file_id", "content"))
+        .rows.groupBy("file_id", "original_file_id")
+        .agg(
+            F.expr("count(record_no) FILTER (WHERE reason IS NULL) AS records"),
+            total(F.expr(f"IF(reason IS NULL, {PASSAGES}, NULL)")).alias("passages"),
+        )
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.schemas import Schema, ddl, empty_frame
+from ridecast.session import run_together
 from ridecast.storage.folder import COMPLETE, Folder, OwnFolder
 
 _STAGING = "_staging"
@@ -110,8 +111,10 @@ class PartitionedTable:
 
     def _publish(self, stage: Folder) -> None:
         rows = self._scan(f"{stage.path}/{_ROWS}")
-        self._write(rows, "dynamic")
-        for emptied in set(json.loads(stage.read_text(_PARTITIONS))) - self.partitions_of(rows):
+        _, filled = run_together(
+            self.spark, lambda: self._write(rows, "dynamic"), lambda: self.partitions_of(rows)
+        )
+        for emptied in set(json.loads(stage.read_text(_PARTITIONS))) - filled:
             name = f"{self.partitioning.column}={emptied}"
             if Folder(self.spark, self.path).has(name):
                 rows.limit(0).write.mode("overwrite").parquet(f"{self.path}/{name}")

@@ -7,15 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.models.fits import Fits
 from ridecast.models.linear import LinearModels
 from ridecast.operators.enrich import enrich_all_dates
 from ridecast.operators.evaluation import daily_totals
 from ridecast.operators.feed import latest_version
 from ridecast.operators.outliers import network_totals, product_fences
 from ridecast.operators.panel import daily_panel, passenger_rows
-from ridecast.operators.split import mark_holdout
-from ridecast.plans.loading import features_of
+from ridecast.plans.loading import features_of, fits_of
 from ridecast.schemas import FEATURES, INPUTS
 from ridecast.sources.tables import Calendars, Inputs
 from ridecast.storage.outputs import write_once
@@ -71,10 +69,6 @@ def _feature_rows(records: DataFrame, weather: DataFrame, calendars: Calendars)
     return enrich_all_dates(daily_panel(records), weather, calendars)
 
 
-def _totals(rows: DataFrame) -> DataFrame:
-    return network_totals(passenger_rows(rows).withColumnRenamed("transition_date", "date"))
-
-
 def maintain_features(
     feed: DataFrame, weather: DataFrame, calendars: Calendars, folder: str, every: str | None = None
 ) -> StreamJob:
@@ -91,10 +85,11 @@ def watch_low_days(
     The fences are stored at the first start and then stay fixed. Later records can clear an alert.
     """
     spark = feed.sparkSession
-    fences = write_once(spark, f"{folder}/fences", lambda: product_fences(_totals(history)))
+    learned = product_fences(network_totals(passenger_rows(history)))
+    fences = write_once(spark, f"{folder}/fences", lambda: learned)
 
     def alerts(records: DataFrame) -> DataFrame:
-        judged = _totals(records).join(fences, "product_kind", "left")
+        judged = network_totals(records).join(fences, "product_kind", "left")
         return judged.withColumn("is_low", F.expr("coalesce(passages < lower_fence, false)"))
 
     view = PartitionedTable(spark, f"{folder}/alerts", _ALERTS, by_day("date"))
@@ -112,7 +107,7 @@ def track_forecasts(
     spark = feed.sparkSession
 
     def fit() -> DataFrame:
-        return LinearModels.fit(Fits.of(mark_holdout(features_of(history)))).table
+        return LinearModels.fit(fits_of(features_of(history))).table
 
     models = LinearModels(write_once(spark, f"{folder}/linear_models", fit))
 

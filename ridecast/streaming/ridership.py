@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridecast.columns import PANEL_KEY
 from ridecast.functions.aggregates import total
-from ridecast.operators.panel import by_station, passenger_rows, sum_passages
+from ridecast.operators.panel import daily_panel_in_one_pass
 from ridecast.schemas import INPUTS, PANEL, ddl, empty_frame
 from ridecast.session import run_together
 from ridecast.sources.ridership_files import parse_exports
@@ -28,7 +28,7 @@ def maintain_panel(transport: DataFrame, folder: str, every: str | None = None)
     """
     spark = transport.sparkSession
     table = PartitionedTable(spark, f"{folder}/panel", PANEL, by_month("date"))
-    totals = sum_passages(by_station(passenger_rows(transport)), PANEL_KEY)
+    totals = daily_panel_in_one_pass(transport)
 
     def store(changed: DataFrame, _: int) -> None:
         table.upsert(materialize(changed, spark), PANEL_KEY)

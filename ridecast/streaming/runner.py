@@ -12,8 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 from ridecast.schemas import INPUTS, ddl
 from ridecast.storage.workspace import scratch_scope
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No row is ever too late, so the state only grows. RocksDB keeps it on disk rather than the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(NamedTuple):
@@ -66,12 +71,12 @@ def start(
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB state, which may outgrow the heap, unless the session chooses."""
-    if spark.conf.get(_STATE_PROVIDER, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+    """Apply the state settings that the session leaves open, while a query takes its copy."""
+    left_open = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
     try:
+        for name in left_open:
+            spark.conf.set(name, _STATE_SETTINGS[name])
         yield
     finally:
-        spark.conf.unset(_STATE_PROVIDER)
+        for name in left_open:
+            spark.conf.unset(name)

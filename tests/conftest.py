@@ -3,9 +3,8 @@ from __future__ import annotations
 import pytest
 
 from ridecast.plans.loading import load_fits
-from ridecast.plans.sql import standalone
 from tests.support import network
-from tests.support.compare import run_sql
+from tests.support.brute_force import split_by_sql
 from tests.support.session import local_session, sample_data
 
 
@@ -38,16 +37,11 @@ def fits(spark, data_dir):
 
 @pytest.fixture(scope="session")
 def split_rows(data_dir):
-    """The feature table with ``is_holdout``, in row order, worked out without Spark."""
-    sql = """
--- uses: holdout_split, described_dates
-SELECT * FROM holdout_split JOIN described_dates USING (date)"""
-    order = ["station", "date", "transfer_type", "transaction_type_desc", "product_kind"]
-    return run_sql(data_dir, standalone(sql)).to_pandas().sort_values(order, ignore_index=True)
+    return split_by_sql(data_dir)
 
 
 @pytest.fixture
 def shared_fits(monkeypatch, fits):
     """Let jobs start from the session's fits rather than prepare the same ones again."""
-    for module in ("learners", "linear", "training_data"):
+    for module in ("learners", "linear"):
         monkeypatch.setattr(f"ridecast.plans.{module}.load_fits", lambda *_: fits)

@@ -8,11 +8,21 @@ import numpy as np
 import pandas as pd
 
 from ridecast.columns import ALL_FEATURES, PASSAGES, ROW_ORDER
+from ridecast.plans.sql import standalone
+from tests.support.compare import run_sql
 
 ROW_KEY = ["station", *ROW_ORDER]
 Predictor = Callable[[pd.DataFrame, pd.DataFrame], np.ndarray]
 
 
+def split_by_sql(data_dir: str) -> pd.DataFrame:
+    """The feature table with ``is_holdout``, in row order, worked out without Spark."""
+    sql = """
+-- uses: holdout_split, described_dates
+SELECT * FROM holdout_split JOIN described_dates USING (date)"""
+    return run_sql(data_dir, standalone(sql)).to_pandas().sort_values(ROW_KEY, ignore_index=True)
+
+
 def stations(rows: pd.DataFrame, at_least: int = 1) -> Iterator[tuple]:
     """Each station with enough training rows: its name, training rows and holdout rows."""
     for station, own in rows.groupby("station"):

@@ -3,22 +3,39 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from ridecast.session import build_session
+from ridecast.session import JVM_OPTIONS, build_session
 
 
 def local_session() -> SparkSession:
-    settings = {
+    small = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        # On tiny tables the optimising compiler never earns back the time that it takes.
+        "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -XX:TieredStopAtLevel=1",
         "spark.ui.showConsoleProgress": "false",
     }
-    spark = build_session("local[4]", settings)
+    spark = build_session("local[4]", small)
     spark.sparkContext.setLogLevel("OFF")
     return spark
 
 
 def sample_data(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Run a block under other SQL settings."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

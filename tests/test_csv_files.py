@@ -16,10 +16,12 @@ from ridecast.functions.parsing import NULL_MARKERS
 from ridecast.plans import ingest
 from ridecast.schemas import INPUTS, InputError, ddl
 from ridecast.sources.csv_text import csv_records
-from ridecast.sources.ridership_files import COLUMNS, read_export_folder
+from ridecast.sources.ridership_files import COLUMNS
+from ridecast.sources.ridership_folder import read_export_folder
 from ridecast.storage.outputs import write_csv
 from tests.support import network
 from tests.support.compare import as_tuples, assert_same_rows
+from tests.support.session import settings
 
 FORMATS = {
     "yyyy-MM-dd": "%Y-%m-%d",
@@ -102,6 +104,15 @@ def test_audit(spark, data_dir, exports):
     assert_same_rows(ingest.transport_file_audit(spark, data_dir), expected)
 
 
+def test_copies_point_to_the_first_of_their_kind(spark, tmp_path):
+    files = network.tables()["transport_files"]
+    copies = [(10 + n, "again.csv", files[original][2]) for n, original in enumerate([2, 2, 4, 6])]
+    nearly = (20, "longer.csv", files[2][2] + "\n")
+    folder = network.write(tmp_path, transport_files=[*copies, nearly, *files])
+    expected = [(10, 2, 2, 12), (11, 2, 2, 12), (12, 4, 0, 0), (13, 6, 0, 0)]
+    assert_same_rows(ingest.duplicate_exports(spark, folder), expected)
+
+
 def test_date_formats_follow_each_file_s_first_date(spark, data_dir, exports):
     expected = []
     for file_id, text in exports.items():
@@ -175,6 +186,16 @@ def test_folder_and_table_of_exports_load_alike(spark, tmp_path):
     assert_same_rows(parsed.rejected.select("reason"), [[why] for why, _ in judged if why != "ok"])
 
 
+@pytest.mark.parametrize(("label", "splits"), [('ALFA, "ESKI"', True), ("ALFA\nESKI", False)])
+def test_a_large_file_is_split_unless_it_has_quoted_line_breaks(spark, tmp_path, label, splits):
+    rows = [(day, *network.FARES[0], label, 1) for day in network.DAYS]
+    (tmp_path / "large.csv").write_text(network.as_csv(list(COLUMNS), rows), newline="")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        accepted = read_export_folder(spark, str(tmp_path)).accepted.select(*COLUMNS)
+        assert (accepted.rdd.getNumPartitions() > 1) == splits
+        assert_same_rows(accepted, rows)
+
+
 def test_a_reload_replaces_its_months_and_keeps_the_others(spark, tmp_path):
     def load(name: str, *days_and_counts):
         rows = [(day, *network.FARES[0], "ALFA", count) for day, count in days_and_counts]

@@ -1,7 +1,7 @@
 import pytest
 
 from ridecast.columns import PASSAGES
-from ridecast.operators.split import assign_folds
+from ridecast.operators.split import assign_folds, assign_folds_by_sorting
 from ridecast.plans import training_data
 from ridecast.schemas import PANEL, ddl
 from tests.support import brute_force, network
@@ -17,13 +17,11 @@ def encoded(split_rows, scaled: bool):
             yield from zip(as_tuples(rows[[*ROW_KEY, "is_holdout", PASSAGES]]), vectors)
 
 
-@pytest.mark.usefixtures("shared_fits")
 def test_standardize(spark, data_dir, split_rows):
     expected = [(*row[:-1], *vector[:12]) for row, vector in encoded(split_rows, scaled=True)]
     assert_same_rows(training_data.standardize(spark, data_dir), expected)
 
 
-@pytest.mark.usefixtures("shared_fits")
 @pytest.mark.parametrize(
     ("job", "scaled"),
     [(training_data.assemble_features, True), (training_data.assemble_tree_features, False)],
@@ -33,7 +31,8 @@ def test_vectors(spark, data_dir, split_rows, job, scaled):
     assert_same_rows(job(spark, data_dir), expected)
 
 
-def test_folds_may_end_within_a_date(spark):
+@pytest.mark.parametrize("assign", [assign_folds, assign_folds_by_sorting])
+def test_folds_may_end_within_a_date(spark, assign):
     sizes = {1: [1], 2: [1, 2], 4: [1, 1, 2, 3], 11: [1] * 4 + [2] * 4 + [3] * 3}
     expected = [
         (network.DAYS[n // 9], "DIREKT", "ABZabzÇçŞ"[n % 9], "TAM", str(size), 0, fold)
@@ -41,4 +40,4 @@ def test_folds_may_end_within_a_date(spark):
         for n, fold in enumerate(folds)
     ]
     rows = spark.createDataFrame([row[:-1] for row in reversed(expected)], ddl(PANEL))
-    assert_same_rows(assign_folds(rows).select(*PANEL, "fold"), expected)
+    assert_same_rows(assign(rows).select(*PANEL, "fold"), expected)

@@ -10,7 +10,7 @@ from ridecast.operators.enrich import team_columns
 from ridecast.plans import features, low_days, panel
 from ridecast.plans.sql import definition
 from ridecast.schemas import INPUTS, InputError, conform
-from ridecast.sources.ridership_files import read_export_folder
+from ridecast.sources.ridership_folder import read_export_folder
 from tests.support import network
 from tests.support.compare import as_tuples, assert_same_rows, run_sql
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridecast.models.catalog import MODELS
-from ridecast.models.fits import Fits
+from ridecast.models.fits import Fits, measure
 from ridecast.models.kernel_svr import KernelSvr
 from ridecast.models.neural import Perceptron
 from ridecast.models.solving import SolvedModel
@@ -31,8 +31,9 @@ def whole(rows):
 
 @pytest.fixture(scope="module")
 def sharded(rows):
-    fits = Fits.of(rows, task_cells=12_000)
-    assert dict(fits.encoders.select("station", "shards").collect()) == {"ALFA": 4, "": 1}
+    fits = Fits.of(rows, sizes=measure(rows, task_cells=12_000))
+    assert_same_rows(fits.encoded_large().encoders.select("station", "shards"), [("ALFA", 4)])
+    assert_same_rows(fits.small.select("station").distinct(), [("",)])
     return fits
 
 
@@ -55,7 +56,7 @@ def test_sharding_changes_no_prediction(whole, sharded, model):
 )
 def test_a_large_fit_is_learned_beside_a_small_one(sharded, model):
     errors = {row.station: row for row in measure_errors(model.predict(sharded)).collect()}
-    expected = sharded.encoders.select("station", "holdout_rows").collect()
+    expected = sharded.rows.where("is_holdout").groupBy("station").count().collect()
     assert {name: row.holdout_rows for name, row in errors.items()} == dict(expected)
     assert errors["ALFA"].r2 > 0.4
 

@@ -26,6 +26,10 @@ def report(train, test) -> tuple:
     return len(train), len(test), *metrics(test, brute_force.linear(train, test))
 
 
+def block_numbers(rows) -> pd.Series:
+    return (rows.date.rank(method="dense", ascending=False).astype(int) - 1) // 90 + 1
+
+
 def test_coefficients(spark, data_dir, split_rows):
     expected = []
     for station, train, _ in stations(split_rows):
@@ -88,13 +92,30 @@ def test_cross_validation(spark, data_dir, split_rows):
 def test_rolling_backtest(spark, data_dir, split_rows):
     expected = []
     for station, rows in split_rows.groupby("station"):
-        blocks = (rows.date.rank(method="dense", ascending=False).astype(int) - 1) // 90 + 1
+        blocks = block_numbers(rows)
         for block in range(1, blocks.max()):
             train, test = rows[blocks > block], rows[blocks == block]
             expected.append((station, block, min(test.date), max(test.date), *report(train, test)))
     assert_same_rows(linear.rolling_backtest(spark, data_dir), expected)
 
 
+def test_forecast_intervals(spark, data_dir, split_rows):
+    def daily(rows, blocks, block):
+        train, test = rows[blocks > block], rows[blocks == block]
+        return brute_force.daily(test.assign(predicted=brute_force.linear(train, test)))
+
+    expected = []
+    for station, rows in split_rows.groupby("station"):
+        if (blocks := block_numbers(rows)).max() > 2:
+            earlier = daily(rows, blocks, 2)
+            miss = sorted(abs(earlier.forecast - earlier.actual))[80]
+            expected += [
+                (station, day, forecast, max(forecast - miss, 0), forecast + miss, actual)
+                for _, day, forecast, actual in as_tuples(daily(rows, blocks, 1))
+            ]
+    assert_same_rows(linear.forecast_intervals(spark, data_dir), expected)
+
+
 def test_factor_ablation(spark, data_dir, split_rows):
     def mse(train, holdout, omitted=()) -> float:
         kept = [name for name in ALL_FEATURES.numeric if name not in omitted]

@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ridecast.columns import FeatureSet
-from ridecast.models.tasks import Examples, from_matrix
+from ridecast.columns import PASSAGES, FeatureSet
+from ridecast.models.examples import Examples, learn_encoder
 from ridecast.models.tree_growth import BinnedRows, candidate_splits
 from ridecast.models.tree_learners import Boosting, Candidate, Forest
 
@@ -23,15 +23,10 @@ def examples() -> Examples:
     numeric = chance.integers(25, size=(100, 2))[day].astype(float)
     places = np.column_stack([day % 7, fare]) + 1
     label = 50 * fare + numeric[:, 0] * (day % 7 > 4) + chance.normal(size=ROWS)
-    columns = {
-        "numeric": from_matrix(np.tile(numeric, (2, 1))),
-        "places": from_matrix(np.tile(places, (2, 1))),
-        "actual": np.tile(label, 2),
-        "is_holdout": np.arange(2 * ROWS) >= ROWS,
-        "sizes": [[7, 4]] * 2 * ROWS,
-        "seed": [42] * 2 * ROWS,
-    }
-    return Examples(pa.table(columns))
+    names = (*FEATURES.numeric, *FEATURES.categorical, PASSAGES)
+    training = pa.table([*numeric.T, *places.T, label], names)
+    both = pa.concat_tables([training] * 2).append_column("is_holdout", [np.arange(2 * ROWS) >= ROWS])
+    return Examples(both, {**learn_encoder(training, FEATURES), "seed": 42})
 
 
 def plain_tree(x, y, depth, min_leaf=1, penalty=0.0) -> np.ndarray:
@@ -53,14 +48,15 @@ def plain_tree(x, y, depth, min_leaf=1, penalty=0.0) -> np.ndarray:
 def test_a_tree_cut_at_any_depth_is_the_greedy_one(examples):
     x, y = examples.training.dense(), examples.training.label
     candidates = [Candidate(1, max_depth=depth) for depth in (1, 4, None)]
-    found = Forest(bootstrap=False).predict(examples, FEATURES, candidates)
+    found = Forest(bootstrap=False).predict(examples, candidates)
     assert np.allclose(found.T, [plain_tree(x, y, depth) for depth in (1, 4, ROWS)])
 
 
 def test_a_weight_counts_as_copies_of_the_row(examples):
     x, y = examples.training.dense(), examples.training.label
     weights = np.random.default_rng(1).integers(3, size=(2, ROWS))
-    binned = BinnedRows(candidate_splits(examples.numeric, examples.places, ROWS, 32))
+    places = examples.places(FEATURES.categorical)
+    binned = BinnedRows(candidate_splits(examples.scaled(), places, ROWS, 32))
     for found, copies in zip(binned.grow(y, weights, [3])[0], weights):
         assert np.allclose(found.repeat(copies), plain_tree(x.repeat(copies, 0), y.repeat(copies), 3))
 
@@ -69,7 +65,7 @@ def test_a_weight_counts_as_copies_of_the_row(examples):
 def test_boosting_adds_greedy_trees_to_the_mean(examples, learner):
     x, y = examples.training.dense(), examples.training.label
     expected = np.full(ROWS, y.mean())
-    for stage in islice(learner.stages(examples, FEATURES, 0.3), 5):
+    for stage in islice(learner.stages(examples, 0.3), 5):
         assert np.allclose(stage, np.tile(expected, 2))
         tree = plain_tree(x, y - expected, learner.depth, learner.min_leaf_rows, learner.penalty)
         expected = expected + 0.3 * tree
@@ -83,14 +79,15 @@ def test_boosting_adds_greedy_trees_to_the_mean(examples, learner):
     ],
 )
 def test_candidates_that_share_trees_predict_as_they_would_alone(examples, learner, candidates):
-    alone = [learner.predict(examples, FEATURES, [candidate]) for candidate in candidates]
-    assert np.allclose(learner.predict(examples, FEATURES, candidates), np.hstack(alone))
+    alone = [learner.predict(examples, [candidate]) for candidate in candidates]
+    assert np.allclose(learner.predict(examples, candidates), np.hstack(alone))
 
 
 def test_a_broken_counter_does_not_derail_boosting(examples):
     label = examples.label
     label[7] = 5e9
-    spiked = Examples(examples.table.drop_columns("actual").append_column("actual", [label]))
-    stages = islice(Boosting(3).stages(spiked, FEATURES, 0.1), 101)
+    table = examples.table.drop_columns(PASSAGES).append_column(PASSAGES, [label])
+    spiked = Examples(table, examples.fit)
+    stages = islice(Boosting(3).stages(spiked, 0.1), 101)
     errors = [np.square(label - stage)[:ROWS].mean() for stage in stages]
     assert np.all(np.diff(errors) <= 0)
