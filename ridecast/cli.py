@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
+import shlex
 import sys
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridecast.columns import ALL_FEATURES, FeatureSet
+from ridecast.functions.parsing import ISO_FORMATS, KNOWN_FORMATS
 from ridecast.models.catalog import MODELS, USUAL_MODELS
 from ridecast.models.fits import SEED
 from ridecast.operators.split import TEST_SIZE
@@ -39,61 +42,85 @@ _STREAM_INPUTS = {
     "alerts": "transport_hourly",
     "forecasts": "transport_hourly",
 }
+_DATA_HELP = "folder with one <name>.parquet table per input"
+_OUTPUT_HELP = "folder to write to"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status: 1 if an input cannot be loaded."""
     arguments = _parser().parse_args(argv)
     try:
-        arguments.command(SparkSession.getActiveSession() or build_session(), arguments)
+        arguments.command(arguments)
     except InputError as error:
         print(error, file=sys.stderr)
         return 1
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ridecast", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(
+        prog="ridecast",
+        description=__doc__,
+        epilog="@FILE stands for the arguments that are written in FILE.",
+        fromfile_prefix_chars="@",
+    )
+    parser.convert_arg_line_to_args = partial(shlex.split, comments=True)
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[[Namespace], None]) -> ArgumentParser:
         own = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        own.add_argument("--output", required=True, help="folder to write to")
         own.set_defaults(command=command)
         return own
 
-    data_help = "folder with one <name>.parquet table per input"
-    forecast = add("forecast", _forecast)
-    forecast.add_argument("--data", help=data_help)
+    _forecast_arguments(add("forecast", _forecast))
+    add("jobs", _list_jobs)
+    _run_arguments(add("run", _run))
+    _load_arguments(add("load", _load))
+    _stream_arguments(add("stream", _stream))
+    return parser
+
+
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _forecast_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help=_OUTPUT_HELP)
+    parser.add_argument("--data", help=_DATA_HELP)
     for name in INPUT_NAMES:
-        forecast.add_argument(f"--{name}", metavar="PATH", help="this input's own location")
-    forecast.add_argument("--model-settings", metavar="PATH", help="Parquet table of runs")
-    forecast.add_argument("--stations", nargs="+", help="make one run of these stations instead")
-    forecast.add_argument("--models", nargs="+", default=USUAL_MODELS, choices=MODELS)
-    forecast.add_argument("--test-size", type=int, default=TEST_SIZE, help="dates to hold out")
-    forecast.add_argument("--seed", type=int, default=SEED)
-    forecast.add_argument("--run-id", type=int, default=1)
+        parser.add_argument(f"--{name}", metavar="PATH", help="this input's own location")
+    parser.add_argument("--model-settings", metavar="PATH", help="Parquet table of runs")
     for kind, names in vars(ALL_FEATURES).items():
-        forecast.add_argument(f"--{kind}", nargs="+", default=names, choices=names, metavar="NAME")
-    forecast.add_argument("--archive", action="store_true", help="also keep the daily forecasts")
-
-    run = add("run", _run)
-    run.add_argument("job", choices=JOBS, metavar="JOB", help=f"one of: {', '.join(JOBS)}")
-    run.add_argument("--data", required=True, help=data_help)
-
-    load = add("load", _load)
-    load.add_argument("csv", help="ridership CSV file or folder")
-
-    stream = add("stream", _stream)
-    stream.add_argument("table", choices=_STREAM_INPUTS, help="what to keep current")
-    stream.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
-    stream.add_argument("--data", help=f"{data_help}, for the streams of the hourly feed")
-    stream.add_argument("--every", help="keep running and poll at this interval, e.g. '1 minute'")
-    stream.add_argument("--files-per-batch", type=int)
-    return parser
+        parser.add_argument(
+            f"--{kind}",
+            nargs="+",
+            default=names,
+            choices=names,
+            metavar="NAME",
+            help=f"features to learn from, out of: {', '.join(names)}",
+        )
+    parser.add_argument("--archive", action="store_true", help="also keep the daily forecasts")
+    run = parser.add_argument_group("a single run, instead of the table of runs")
+    run.add_argument("--stations", nargs="+")
+    run.add_argument("--models", nargs="+", default=USUAL_MODELS, choices=MODELS)
+    run.add_argument("--test-size", type=int, default=TEST_SIZE, help="dates to hold out")
+    run.add_argument("--seed", type=int, default=SEED, dest="random_state")
+    run.add_argument("--run-id", type=int, default=1)
+
+
+def _forecast(arguments: Namespace) -> None:
+    """Backtest stations with models, and save the metrics."""
+    locations = {name: _location(arguments, name) for name in INPUT_NAMES}
+    spark, folder = _session(), arguments.output
+    settings = _settings(spark, arguments)
+    features = FeatureSet(tuple(arguments.numeric), tuple(arguments.categorical))
+    results = backtest_runs(open_inputs(spark, locations, folder), settings, folder, features)
+    save_metrics(results, folder).orderBy("run_id", "station", "model").show(100, truncate=False)
+    if arguments.archive:
+        archive_runs(results, settings, folder)
 
 
-def _location(arguments: argparse.Namespace, name: str) -> str:
+def _location(arguments: Namespace, name: str) -> str:
     if own := getattr(arguments, name):
         return own
     if not arguments.data:
@@ -101,43 +128,63 @@ def _location(arguments: argparse.Namespace, name: str) -> str:
     return f"{arguments.data}/{name}.parquet"
 
 
-def _settings(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def _settings(spark: SparkSession, arguments: Namespace) -> DataFrame:
     if not arguments.stations:
         return read_parquet_input(spark, _location(arguments, "model_settings"), "model_settings")
-    run = arguments.run_id, arguments.stations, arguments.models, arguments.test_size, arguments.seed
-    return spark.createDataFrame([run], ddl(INPUTS["model_settings"]))
+    schema = INPUTS["model_settings"]
+    return spark.createDataFrame([[getattr(arguments, name) for name in schema]], ddl(schema))
 
 
-def _forecast(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Backtest stations with models, and save the metrics."""
-    locations = {name: _location(arguments, name) for name in INPUT_NAMES}
-    settings, folder = _settings(spark, arguments), arguments.output
-    features = FeatureSet(tuple(arguments.numeric), tuple(arguments.categorical))
-    results = backtest_runs(open_inputs(spark, locations, folder), settings, folder, features)
-    save_metrics(results, folder).orderBy("run_id", "station", "model").show(100, truncate=False)
-    if arguments.archive:
-        archive_runs(results, settings, folder)
+def _list_jobs(_: Namespace) -> None:
+    """List the jobs that can be run, and what each does."""
+    width = max(map(len, JOBS))
+    for name, job in JOBS.items():
+        print(f"{name:{width}}  {job.__doc__.splitlines()[0]}")
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _run_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("job", choices=JOBS, metavar="JOB", help="see the command 'jobs'")
+    parser.add_argument("--data", required=True, help=_DATA_HELP)
+    parser.add_argument("--output", required=True, help=_OUTPUT_HELP)
+
+
+def _run(arguments: Namespace) -> None:
     """Run one job, and store what it returns as a Parquet table named after it."""
     job = JOBS[arguments.job]
-    stores = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, arguments.data, **({"output_dir": arguments.output} if stores else {}))
-    write_table(result, f"{arguments.output}/{arguments.job}").show()
+    if "output_dir" in inspect.signature(job).parameters:
+        job = partial(job, output_dir=arguments.output)
+    write_table(job(_session(), arguments.data), f"{arguments.output}/{arguments.job}").show()
+
 
+def _load_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("csv", help="ridership CSV file or folder")
+    parser.add_argument("--output", required=True, help=_OUTPUT_HELP)
+    parser.add_argument(
+        "--date-formats", nargs="+", default=ISO_FORMATS, choices=KNOWN_FORMATS, metavar="FORMAT"
+    )
 
-def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
+
+def _load(arguments: Namespace) -> None:
     """Load ridership CSV files into the table transport.parquet, replacing their months."""
-    load_export_folder(spark, arguments.csv, arguments.output).orderBy("month").show(100)
+    months = load_export_folder(_session(), arguments.csv, arguments.output, arguments.date_formats)
+    months.orderBy("month").show(100)
+
+
+def _stream_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("table", choices=_STREAM_INPUTS, help="what to keep current")
+    parser.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
+    parser.add_argument("--output", required=True, help=_OUTPUT_HELP)
+    parser.add_argument("--data", help=f"{_DATA_HELP}, for the streams of the hourly feed")
+    parser.add_argument("--every", help="keep running and poll at this interval, e.g. '1 minute'")
+    parser.add_argument("--files-per-batch", type=int)
 
 
-def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _stream(arguments: Namespace) -> None:
     """Keep a stored table current from the files that land in a folder."""
-    _start_stream(spark, arguments).finish().show()
+    _start_stream(_session(), arguments).finish().show()
 
 
-def _start_stream(spark: SparkSession, arguments: argparse.Namespace) -> StreamJob:
+def _start_stream(spark: SparkSession, arguments: Namespace) -> StreamJob:
     name, data = _STREAM_INPUTS[arguments.table], arguments.data
     if name == "transport_hourly" and not data:
         raise InputError("The streams of the hourly feed need --data")

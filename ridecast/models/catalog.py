@@ -31,7 +31,9 @@ class Model(Protocol):
 
 
 # The settings that are tuned, in the order in which ties are decided.
-FOREST_GRID = tuple(Candidate(trees, max_depth=depth) for depth in (None, 10) for trees in (50, 100))
+FOREST_GRID = tuple(
+    Candidate(trees, max_depth=depth) for depth in (None, 10) for trees in (50, 100)
+)
 BOOSTING_GRID = tuple(
     Candidate(trees, learning_rate=rate) for rate in (0.01, 0.1) for trees in (100, 200)
 )

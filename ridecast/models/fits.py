@@ -24,7 +24,8 @@ SEED = 42
 # The most feature values, rows times vector length, that one group may have: 64 MB of doubles.
 TASK_CELLS = 2**23
 
-_ROWS_PER_TASK = 1_000_000
+# A task works through its groups one at a time, so beyond these it takes longer but no more memory.
+_ROWS_PER_TASK, _MAX_TASKS = 1_000_000, 100_000
 
 
 class Sizes(NamedTuple):
@@ -135,7 +136,7 @@ class Fits:
         slower a model, the more waves it takes to keep all cores busy to the end.
         """
         cores = self.small.sparkSession.sparkContext.defaultParallelism
-        return waves * max(cores, self.sizes.rows // _ROWS_PER_TASK)
+        return max(waves * cores, min(self.sizes.rows // _ROWS_PER_TASK, _MAX_TASKS))
 
     def encoded_large(self) -> EncodedFits | None:
         """The large fits, if any. Each encoder also has the settings and a number of ``shards``."""

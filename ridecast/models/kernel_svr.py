@@ -38,7 +38,7 @@ class KernelSvr(Solver):
         return np.column_stack([np.ones(len(vectors)), waves])
 
     def _directions(self, facts: Facts) -> np.ndarray:
-        """Gaussian directions drawn in orthogonal blocks, which cuts the error (Yu et al., 2016)."""
+        """Gaussian directions in orthogonal blocks, which cuts the error (Yu et al., 2016)."""
         generator, length = seeded(facts.seed), facts.length
         blocks = generator.standard_normal((-(-self.frequencies // length), length, length))
         unit = np.hstack(np.linalg.qr(blocks).Q)[:, : self.frequencies]

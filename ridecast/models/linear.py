@@ -74,7 +74,9 @@ class LinearModels:
         return cls(write_table(table, path) if path else materialize(table), fits.key)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, key: Sequence[str] = ("station",)) -> LinearModels:
+    def load(
+        cls, spark: SparkSession, path: str, key: Sequence[str] = ("station",)
+    ) -> LinearModels:
         return cls(spark.read.parquet(path), tuple(key))
 
     def score(self, rows: DataFrame, keep_unmodelled: bool = False) -> DataFrame:

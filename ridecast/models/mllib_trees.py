@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import time
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from typing import Any, NamedTuple
 
+from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -19,6 +21,7 @@ from ridecast.columns import ROW_ORDER
 from ridecast.models.fits import Fits
 from ridecast.models.tree_learners import Boosting, Candidate, Forest
 from ridecast.operators.encoding import dense_vector
+from ridecast.session import run_together
 from ridecast.storage.workspace import materialize
 
 _DEEPEST = 30
@@ -53,12 +56,15 @@ class LargeFit(NamedTuple):
     holdout: DataFrame
     settings: Mapping[str, Any]
 
+    def _fit(self, learner: Forest | Boosting, candidate: Candidate) -> Model:
+        return estimator_for(learner, candidate, self.settings["seed"]).fit(self.training)
+
     def score(self, learner: Forest | Boosting, candidates: Sequence[Candidate]) -> DataFrame:
         """The holdout rows with the ``predictions`` of the candidates, as a task returns them."""
         started, scored = time.perf_counter(), self.holdout
         names = [f"prediction_{number}" for number in range(len(candidates))]
-        for name, candidate in zip(names, candidates):
-            model = estimator_for(learner, candidate, self.settings["seed"]).fit(self.training)
+        fitting = (partial(self._fit, learner, candidate) for candidate in candidates)
+        for name, model in zip(names, run_together(scored.sparkSession, *fitting)):
             scored = model.setPredictionCol(name).transform(scored)
         return scored.withColumns(
             {
@@ -70,7 +76,7 @@ class LargeFit(NamedTuple):
 
     def error_curve(self, learner: Boosting, candidate: Candidate) -> list[tuple[float, float]]:
         """The training and holdout mean squared errors after 0, 1, 2, ... trees."""
-        model = estimator_for(learner, candidate, self.settings["seed"]).fit(self.training)
+        model = self._fit(learner, candidate)
 
         def errors(rows: DataFrame) -> list[float]:
             (of_mean,) = rows.selectExpr("avg(pow(actual - label_mean, 2))").first()

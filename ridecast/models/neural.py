@@ -62,7 +62,8 @@ class Perceptron(Solver):
             loss += float(error @ error)
             error /= len(batch)
             into_inner = (inputs.T * error) @ (active > 0).astype(np.float32) * outer
-            gradient = np.concatenate([into_inner.ravel(), error @ active, error.sum(keepdims=True)])
+            into_outer, into_bias = error @ active, error.sum(keepdims=True)
+            gradient = np.concatenate([into_inner.ravel(), into_outer, into_bias])
             gradient += self.weight_decay * weights
             first += (1 - _FIRST_DECAY) * (gradient - first)
             second += (1 - _SECOND_DECAY) * (gradient * gradient - second)

@@ -94,7 +94,8 @@ class BinnedRows:
             if not (split >= 0).any():
                 break
             own = split[node]
-            node = 2 * node + ((own >= 0) & self._goes_left.take(row * len(self._goes_left.T) + own))
+            goes_left = self._goes_left.take(row * self._goes_left.shape[1] + own)
+            node = 2 * node + (goes_left & (own >= 0))
             tree = tree[np.flatnonzero(growing)].repeat(2)
 
         return np.stack([at_depth.get(depth, predicted)[:, is_asked] for depth in depths])

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -121,6 +120,18 @@ def day_features(
     )
 
 
+def normal_day_features(
+    rows: DataFrame,
+    weather: DataFrame,
+    calendars: Calendars,
+    teams: Mapping[str, str] = TEAM_COLUMNS,
+    iqr_factor: float = IQR_FACTOR,
+) -> DataFrame:
+    """The stored features of the dates on which the network's passenger ``rows`` are not low."""
+    days = normal_dates(network_totals(rows), iqr_factor)
+    return materialize(day_features(days, weather, calendars, teams))
+
+
 def build_features(
     panel: DataFrame,
     weather: DataFrame,
@@ -132,8 +143,7 @@ def build_features(
 
     The panel is read twice, so pass a stored one.
     """
-    days = normal_dates(network_totals(panel), iqr_factor)
-    return panel.join(materialize(day_features(days, weather, calendars, teams)), "date")
+    return panel.join(normal_day_features(panel, weather, calendars, teams, iqr_factor), "date")
 
 
 def enrich_all_dates(rows: DataFrame, weather: DataFrame, calendars: Calendars) -> DataFrame:

@@ -117,4 +117,5 @@ def peel_low_dates(totals: DataFrame, factor: float = IQR_FACTOR) -> DataFrame:
         )
         if state.where(F.col("round_no") == number).isEmpty():
             break
-    return state.where(~present).groupBy("date", "round_no").agg(F.expr("sum(passages) AS passages"))
+    removed = state.where(~present)
+    return removed.groupBy("date", "round_no").agg(F.sum("passages").alias("passages"))

@@ -75,22 +75,11 @@ def assign_folds(
     dates the folds end, only those dates' rows are ranked, and every row is then compared with
     the last row of each fold. ``all_rows`` counts the rows of the whole group.
     """
-    whole, key = Window.partitionBy(*key), list(key)
-    last_place = f"fold * (all_rows DIV {folds}) + least(fold, mod(all_rows, {folds})) - rows_before"
-    last_days = (
-        training.groupBy(*key, "date")
-        .agg(F.count("*").alias("rows"))
-        .withColumn("rows_before", F.sum("rows").over(whole.orderBy("date")) - F.col("rows"))
-        .withColumn("all_rows", F.sum("rows").over(whole))
-        .withColumn("fold", F.expr(f"explode(sequence(1, {folds - 1}))"))
-        .selectExpr(*key, "date", "fold", "rows", "all_rows", f"{last_place} AS last_place")
-        .where("last_place BETWEEN 1 AND rows")
-    )
-    row = f"struct({', '.join(ROW_ORDER)})"
+    key, row = list(key), f"struct({', '.join(ROW_ORDER)})"
     within_day = F.row_number().over(Window.partitionBy(*key, "fold").orderBy(*FARE))
     ends = {fold: f"end_of_fold_{fold}" for fold in range(1, folds)}
     last_rows = (
-        training.join(materialize(last_days), [*key, "date"])
+        training.join(materialize(_last_days(training, key, folds)), [*key, "date"])
         .withColumn("place", within_day)
         .where("place = last_place")
         .groupBy(*key, "all_rows")
@@ -101,6 +90,21 @@ def assign_folds(
     return folded.withColumn("fold", F.expr(f"1 + {folds_passed}")).drop(*ends.values())
 
 
+def _last_days(training: DataFrame, key: Sequence[str], folds: int) -> DataFrame:
+    """The date on which each fold but the last ends, and its ``last_place`` among those rows."""
+    whole = Window.partitionBy(*key)
+    rows_to_end = f"fold * (all_rows DIV {folds}) + least(fold, mod(all_rows, {folds}))"
+    return (
+        training.groupBy(*key, "date")
+        .agg(F.count("*").alias("rows"))
+        .withColumn("rows_before", F.sum("rows").over(whole.orderBy("date")) - F.col("rows"))
+        .withColumn("all_rows", F.sum("rows").over(whole))
+        .withColumn("fold", F.expr(f"explode(sequence(1, {folds - 1}))"))
+        .withColumn("last_place", F.expr(f"{rows_to_end} - rows_before"))
+        .where("last_place BETWEEN 1 AND rows")
+    )
+
+
 def assign_folds_by_sorting(
     training: DataFrame, key: Sequence[str] = ("station",), folds: int = FOLDS
 ) -> DataFrame:

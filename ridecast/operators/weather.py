@@ -57,11 +57,8 @@ def consecutive_runs(station_dates: DataFrame) -> DataFrame:
 
 def fetch_coverage(ranges: DataFrame, responses: Parsed) -> DataFrame:
     """How much of each requested range its own responses delivered."""
-    entries = materialize(
-        responses.rows.selectExpr(
-            "range_id", "response_id", "datetime", "entry_no IS NULL AND reason IS NOT NULL AS failed"
-        )
-    )
+    failed = "entry_no IS NULL AND reason IS NOT NULL AS failed"
+    entries = materialize(responses.rows.selectExpr("range_id", "response_id", "datetime", failed))
     calls = (
         entries.drop("datetime")
         .distinct()

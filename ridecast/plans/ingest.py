@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.columns import ENTRANCE, PASSAGES
 from ridecast.functions.aggregates import total
 from ridecast.functions.dates import month_label
+from ridecast.functions.parsing import ISO_FORMATS
 from ridecast.operators.panel import HAS_KEY
 from ridecast.schemas import INPUTS
 from ridecast.session import run_together, spread
@@ -97,12 +100,17 @@ def load_file_inputs(spark: SparkSession, data_dir: str, folder: str) -> Inputs:
     return accept_files(exports, _files(spark, data_dir, "support_files"), folder)
 
 
-def load_export_folder(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_export_folder(
+    spark: SparkSession,
+    csv_dir: str,
+    output_dir: str | None = None,
+    date_formats: Sequence[str] = ISO_FORMATS,
+) -> DataFrame:
     """Load a folder of ridership CSV files into a table stored by month, and summarise the table.
 
     The months found in the files are replaced and all others kept, so a load can be repeated.
     """
-    parsed = read_export_folder(spark, csv_dir)
+    parsed = read_export_folder(spark, csv_dir, date_formats)
     folder = output_folder(spark, output_dir)
     table = PartitionedTable(
         spark, f"{folder}/transport.parquet", INPUTS["transport"], by_month("transition_date")

@@ -41,8 +41,8 @@ def _report_per_fit(fits: Fits, *leading: Column) -> DataFrame:
 
 def fit_linear(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and store a least-squares model for every station, and publish its coefficients."""
-    fits = load_fits(spark, data_dir)
-    return LinearModels.fit(fits, f"{output_folder(spark, output_dir)}/linear_models").coefficients()
+    fits, path = load_fits(spark, data_dir), f"{output_folder(spark, output_dir)}/linear_models"
+    return LinearModels.fit(fits, path).coefficients()
 
 
 def score_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,7 +61,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_vs_actual(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Backtest every station's linear model; store its metrics and its daily forecast and actual."""
+    """Backtest every station's linear model, and store its daily forecast, actuals and metrics."""
     scored = materialize(_scored_holdout(load_fits(spark, data_dir)))
     scored = scored.withColumn("model", F.lit("linear"))
     key, folder = ("station", "model"), output_folder(spark, output_dir)
@@ -82,7 +82,8 @@ def network_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show on which kinds of day, such as holidays or wet ones, each station's forecast misses."""
     fits = load_fits(spark, data_dir)
-    return evaluation.errors_by_day_type(LinearModels.fit(fits).score(fits.rows.where("is_holdout")))
+    scored = LinearModels.fit(fits).score(fits.rows.where("is_holdout"))
+    return evaluation.errors_by_day_type(scored)
 
 
 def cross_validate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,8 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the linear backtest over successive holdouts, so that no one season decides."""
     features = load_features(spark, data_dir)
     fits = _rolling_fits(features, rolling_bounds(station_history(features)))
-    return _report_per_fit(fits, F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    span = F.min("date").alias("first_date"), F.max("date").alias("last_date")
+    return _report_per_fit(fits, *span)
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str, coverage: float = 0.9) -> DataFrame:

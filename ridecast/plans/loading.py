@@ -6,13 +6,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridecast.columns import PANEL_KEY
 from ridecast.models.fits import Fits, measure
-from ridecast.operators.enrich import TEAM_COLUMNS, build_features
+from ridecast.operators.enrich import TEAM_COLUMNS, build_features, normal_day_features
 from ridecast.operators.outliers import drop_low_dates, network_totals
-from ridecast.operators.panel import daily_panel, passenger_rows, store_by_station
+from ridecast.operators.panel import (
+    daily_panel,
+    passenger_rows,
+    store_by_station,
+    sum_passages,
+    with_stations,
+)
 from ridecast.operators.split import TEST_SIZE, mark_holdout
 from ridecast.session import run_together
 from ridecast.sources.tables import Inputs, read_inputs, read_table
+from ridecast.storage.workspace import materialize
 
 
 def stored_panel(transport: DataFrame) -> DataFrame:
@@ -25,6 +33,22 @@ def features_of(inputs: Inputs, teams: Mapping[str, str] = TEAM_COLUMNS) -> Data
     return build_features(stored_panel(inputs.transport), inputs.weather, inputs.calendars, teams)
 
 
+def features_of_stations(inputs: Inputs, stations: DataFrame) -> DataFrame:
+    """The feature table's rows for the stations in ``stations``.
+
+    Low dates are still decided on the whole network, but the other stations reach a shuffle only
+    as part of its daily totals.
+    """
+    transport, weather, calendars = inputs
+    named = with_stations(transport).join(stations, "station", "left_semi")
+    panel, days = run_together(
+        transport.sparkSession,
+        lambda: materialize(sum_passages(passenger_rows(named), PANEL_KEY)),
+        lambda: normal_day_features(passenger_rows(transport), weather, calendars),
+    )
+    return panel.join(days, "date")
+
+
 def fits_of(features: DataFrame, test_size: int = TEST_SIZE) -> Fits:
     """One fit per station, with its latest ``test_size`` dates held out."""
     rows, sizes = run_together(

@@ -7,23 +7,27 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridecast.operators.weather import newest_entries
 from ridecast.session import run_together
 from ridecast.sources.parsed import Parsed
 from ridecast.sources.ridership_folder import read_export_folder
 from ridecast.sources.support_files import (
+    as_support_files,
     parse_calendar_files,
     parse_weather_files,
-    read_support_files,
+    read_whole_files,
     split_calendars,
 )
 from ridecast.sources.tables import INPUT_NAMES, Calendars, Inputs, read_parquet_input
+from ridecast.sources.weather_responses import as_responses, parse_responses
 
 
 def open_inputs(spark: SparkSession, locations: Mapping[str, str], folder: str) -> Inputs:
     """Read each input from its location, quarantining rejected records in ``folder``.
 
-    A location that ends in ``.parquet`` is a table. Any other is a file, folder or glob of CSV
-    files or, for the calendars, workbooks. All are opened before anything is written.
+    A location that ends in ``.parquet`` is a table, and weather that ends in ``.json`` is saved
+    service responses. Any other is a file, folder or glob of CSV files or, for the calendars,
+    workbooks. All are opened before anything is written.
     """
     opened = {name: _open(spark, name, locations[name]) for name in INPUT_NAMES}
     transport, weather, *calendars = run_together(
@@ -37,12 +41,18 @@ def _open(spark: SparkSession, name: str, path: str) -> DataFrame | Parsed:
         return read_parquet_input(spark, path, name)
     if name == "transport":
         return read_export_folder(spark, path)
-    files = read_support_files(spark, path, name)
-    return parse_weather_files(files) if name == "weather" else parse_calendar_files(files)
+    files = read_whole_files(spark, path, name)
+    if name != "weather":
+        return parse_calendar_files(as_support_files(files, name))
+    if path.endswith(".json"):
+        return parse_responses(as_responses(files))
+    return parse_weather_files(as_support_files(files, name))
 
 
 def _accept(name: str, source: DataFrame | Parsed, folder: str) -> DataFrame:
     if not isinstance(source, Parsed):
         return source
     records = source.quarantine(f"{folder}/quarantine/{name}")
-    return getattr(split_calendars(records), name) if name in Calendars._fields else records
+    if name in Calendars._fields:
+        return getattr(split_calendars(records), name)
+    return newest_entries(records) if "fetched_at" in records.columns else records

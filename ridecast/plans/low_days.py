@@ -33,8 +33,9 @@ def station_outlier_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     transport = read_table(spark, data_dir, "transport")
     totals = materialize(daily_panel(transport, fare=["product_kind"]))
     network = outliers.judge_dates(outliers.network_totals(totals))
+    own_totals = totals.withColumnRenamed(PASSAGES, "passages")
     return (
-        outliers.judge_totals(totals.withColumnRenamed(PASSAGES, "passages"), ("station", "product_kind"))
+        outliers.judge_totals(own_totals, series=("station", "product_kind"))
         .where("is_low")
         .join(network.selectExpr("date", "is_low AS network_low"), "date", "left")
         .select("station", "product_kind", "date", "passages", "lower_fence", "network_low")

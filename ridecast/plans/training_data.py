@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridecast.columns import PANEL_COLUMNS, ROW_ORDER
 from ridecast.functions.dates import date_parts
 from ridecast.models.fits import EncodedFits
-from ridecast.operators import encoding
+from ridecast.operators import encoding, feature_reports
 from ridecast.operators.split import assign_folds, mark_holdout
 from ridecast.plans.loading import load_clean_panel, load_features
 
@@ -25,22 +25,22 @@ def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _level_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return encoding.level_usage(holdout_split(spark, data_dir).withColumns(date_parts()))
+    return feature_reports.level_usage(holdout_split(spark, data_dir).withColumns(date_parts()))
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each station's one-hot vocabulary: a position for every level in its training rows."""
-    return encoding.vocabulary(_level_usage(spark, data_dir))
+    return feature_reports.vocabulary(_level_usage(spark, data_dir))
 
 
 def unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn of holdout levels, such as a new year or fare, that a station's model never saw."""
-    return encoding.holdout_only_levels(_level_usage(spark, data_dir))
+    return feature_reports.holdout_only_levels(_level_usage(spark, data_dir))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn where the holdout's weather or events lie far from what a station's model trained on."""
-    return encoding.holdout_drift(mark_holdout(load_features(spark, data_dir)))
+    return feature_reports.holdout_drift(mark_holdout(load_features(spark, data_dir)))
 
 
 def _encoded_fits(spark: SparkSession, data_dir: str) -> EncodedFits:

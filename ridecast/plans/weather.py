@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ridecast.columns import ENTRANCE, MEASURES
+from ridecast.columns import MEASURES
 from ridecast.functions.dates import days_in_range
-from ridecast.functions.names import station_name
 from ridecast.operators.batches import in_batches
-from ridecast.operators.panel import passenger_rows
+from ridecast.operators.panel import passenger_rows, with_stations
 from ridecast.operators.weather import consecutive_runs, cut_windows, fetch_coverage
 from ridecast.session import spread
 from ridecast.sources.parsed import Parsed
@@ -60,12 +58,8 @@ def weather_fetch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_refetch_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan the calls that are still needed to give every station's ridership dates weather."""
-    ridden = (
-        passenger_rows(read_table(spark, data_dir, "transport"))
-        .select(ENTRANCE, F.col("transition_date").alias("date"))
-        .distinct()
-        .select(station_name(ENTRANCE).alias("station"), "date")
-    )
+    transport = with_stations(read_table(spark, data_dir, "transport"))
+    ridden = passenger_rows(transport).selectExpr("station", "transition_date AS date").distinct()
     covered = load_responses(spark, data_dir).accepted.select("station", "datetime").distinct()
     return cut_windows(consecutive_runs(ridden.subtract(covered))).select(
         "station",

@@ -22,7 +22,7 @@ _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 
 def without_byte_order_mark(text: Column) -> Column:
-    return F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(text.startswith("\N{BOM}"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def split_fields(record: Column) -> Column:

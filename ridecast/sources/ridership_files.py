@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 
 from ridecast.columns import PASSAGES
 from ridecast.functions.aggregates import total
-from ridecast.functions.parsing import (
-    ISO_FORMATS,
-    KNOWN_FORMATS,
-    null_if_marker,
-    parse_count,
-    parse_date,
-)
+from ridecast.functions.parsing import ISO_FORMATS, KNOWN_FORMATS, parse_count, parse_date
 from ridecast.schemas import INPUTS
 from ridecast.sources.csv_text import csv_records
 from ridecast.sources.parsed import Parsed, convert

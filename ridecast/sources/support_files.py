@@ -28,12 +28,16 @@ _CALENDAR_DATES = ("date", "end_date")
 _ORIGIN = ("file_id", "path", "kind")
 
 
-def read_support_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """The file, folder or glob at ``path`` as support files of one kind."""
+def read_whole_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A ``binaryFile`` scan of the file, folder or glob that holds input ``name``."""
     try:
-        files = spark.read.format("binaryFile").load(path)
+        return spark.read.format("binaryFile").load(path)
     except AnalysisException as error:
-        raise InputError(f"Input {kind} cannot be loaded from {path}") from error
+        raise InputError(f"Input {name} cannot be loaded from {path}") from error
+
+
+def as_support_files(files: DataFrame, kind: str) -> DataFrame:
+    """Support files of one kind, from a ``binaryFile`` scan."""
     return files.select(
         F.xxhash64("path").alias("file_id"), "path", F.lit(kind).alias("kind"), "content"
     )

@@ -56,3 +56,15 @@ def parse_responses(responses: DataFrame) -> Parsed:
         "IF(datetime IS NULL, coalesce(failed_body, to_json(entry)), NULL) AS raw",
     )
     return Parsed(rows, ("datetime", *MEASURES), _ORIGIN, position="entry_no")
+
+
+def as_responses(files: DataFrame) -> DataFrame:
+    """Successful responses for the whole network, from a ``binaryFile`` scan of saved bodies."""
+    return files.selectExpr(
+        "xxhash64(path) AS response_id",
+        "0L AS range_id",
+        "'' AS station",
+        "modificationTime AS fetched_at",
+        "200 AS status",
+        "CAST(content AS STRING) AS body",
+    )

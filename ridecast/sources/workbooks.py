@@ -88,10 +88,10 @@ def _decode(content: bytes) -> list[dict]:
     except _DAMAGE:
         return [{"reason": "unreadable"}]
     header = _of_type(sheet.pop(1, {}), str)
-    rows = [
-        {"row_no": n, "header": header, "texts": _of_type(row, str), "numbers": _of_type(row, float)}
-        for n, row in sheet.items()
-    ]
+    rows = []
+    for row_no, cells in sheet.items():
+        texts, numbers = _of_type(cells, str), _of_type(cells, float)
+        rows.append({"row_no": row_no, "header": header, "texts": texts, "numbers": numbers})
     return rows or [{"header": header}]
 
 

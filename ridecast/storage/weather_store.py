@@ -26,7 +26,9 @@ class WeatherStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
-        self._table = PartitionedTable(spark, f"{folder}/station_weather", _SCHEMA, by_month("datetime"))
+        self._table = PartitionedTable(
+            spark, f"{folder}/station_weather", _SCHEMA, by_month("datetime")
+        )
 
     def merge(self, responses: DataFrame, batch_id: int) -> None:
         """Merge a batch of raw responses, and report those that are of no use."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,7 +75,8 @@ def maintain_features(
 ) -> StreamJob:
     """Maintain model-ready feature rows from the feed. Low dates stay: a day may be incomplete."""
     view = PartitionedTable(feed.sparkSession, f"{folder}/features", FEATURES, by_day("date"))
-    return follow_feed(feed, folder, view, lambda rows: _feature_rows(rows, weather, calendars), every)
+    derive = partial(_feature_rows, weather=weather, calendars=calendars)
+    return follow_feed(feed, folder, view, derive, every)
 
 
 def watch_low_days(

@@ -36,7 +36,7 @@ class StreamJob(NamedTuple):
 def read_landing(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that land in ``path``, with the declared schema of input ``name``."""
+    """Stream the Parquet files that land in ``path``, with the schema of input ``name``."""
     reader = spark.readStream.schema(ddl(INPUTS[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

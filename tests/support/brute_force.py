@@ -9,7 +9,7 @@ import pandas as pd
 
 from ridecast.columns import ALL_FEATURES, PASSAGES, ROW_ORDER
 from ridecast.plans.sql import standalone
-from tests.support.compare import run_sql
+from tests.support.compare import as_tuples, run_sql
 
 ROW_KEY = ["station", *ROW_ORDER]
 Predictor = Callable[[pd.DataFrame, pd.DataFrame], np.ndarray]
@@ -95,3 +95,14 @@ def whole_forecast(predicted) -> int:
 def daily(rows: pd.DataFrame) -> pd.DataFrame:
     days = rows.groupby(["station", "date"], as_index=False)
     return days.agg(forecast=("predicted", whole_forecast), actual=(PASSAGES, "sum"))
+
+
+def tracked_forecasts(history: pd.DataFrame, feed: pd.DataFrame) -> list[tuple]:
+    """The feed's station days, forecast by linear models of the history's training rows."""
+    training, days = {station: train for station, train, _ in stations(history)}, []
+    for station, own in feed.groupby("station"):
+        if station in training:
+            days += as_tuples(daily(own.assign(predicted=linear(training[station], own))))
+        else:
+            days += as_tuples(daily(own.assign(predicted=0.0)).assign(forecast=None))
+    return days

@@ -118,7 +118,8 @@ def _transport(chance: random.Random) -> list[tuple]:
     def counts(label: str, level: int, days: list[date], fares: list[tuple]) -> list[tuple]:
         rows = []
         for day in days:
-            usual = 1 - 0.2 * (day.weekday() > 4) - 0.15 * (day in HOLIDAYS) + _temperature(day) / 99
+            usual = 1 - 0.2 * (day.weekday() > 4) - 0.15 * (day in HOLIDAYS)
+            usual += _temperature(day) / 99
             for number, fare in enumerate(fares, start=1):
                 count = level / number * usual * OUTAGES.get(day, 1) * chance.gauss(1, 0.02)
                 rows.append((day, *fare, label, round(count)))
@@ -140,7 +141,8 @@ def _transport(chance: random.Random) -> list[tuple]:
     plain = rows[0]
     rows += [(*plain[:n], None, *plain[n + 1 :]) for n in range(6)]
     rows += [(*plain[:3], product, *plain[4:]) for product in ("PERSONEL", "tam", "")]
-    rows += [(*plain[:4], "BROKEN", 5_000_000_000), (*plain[:4], "BLANK", None), rows[-20], rows[-20]]
+    repeated = [rows[-20]] * 2
+    rows += [(*plain[:4], "BROKEN", 5_000_000_000), (*plain[:4], "BLANK", None), *repeated]
     rows += [(DAYS[3], *FARES[1], "ALFA", -30), (DAYS[3], *FARES[1], 'ÇOK "UZUN"\nAD', 1)]
     chance.shuffle(rows)
     return rows

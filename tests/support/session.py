@@ -17,9 +17,11 @@ def local_session() -> SparkSession:
         "spark.driver.memory": "4g",
         # On tiny tables the optimising compiler never earns back the time that it takes.
         "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -XX:TieredStopAtLevel=1",
+        # As on a cluster, the workers cannot import this package from the current folder.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.ui.showConsoleProgress": "false",
     }
-    spark = build_session("local[4]", small)
+    spark = build_session("local[*]", small)
     spark.sparkContext.setLogLevel("OFF")
     return spark
 

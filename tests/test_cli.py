@@ -1,5 +1,11 @@
+import json
+import os
+
 from ridecast.cli import main
+from ridecast.plans.catalog import JOBS
+from ridecast.plans.locations import open_inputs
 from ridecast.plans.sql import definition
+from ridecast.sources.tables import INPUT_NAMES
 from tests.support import network
 from tests.support.compare import assert_same_rows, run_sql
 
@@ -24,6 +30,18 @@ def test_forecast_from_csv_files_and_workbooks(spark, network_dir, tmp_path):
     assert not spark.read.parquet(f"{output}/quarantine/transport").isEmpty()
 
 
+def test_weather_from_saved_responses_takes_the_newest(spark, network_dir, tmp_path):
+    bodies = [{"data": [{"datetime": "2023-05-01", "temp": temp}]} for temp in (1, 2)]
+    for age, body in enumerate([*bodies, {"error": "quota"}]):
+        (tmp_path / f"{age}.json").write_text(json.dumps(body, indent=1))
+        os.utime(tmp_path / f"{age}.json", (0, 1000 - age))
+    locations = {name: f"{network_dir}/{name}.parquet" for name in INPUT_NAMES}
+    inputs = open_inputs(spark, locations | {"weather": f"{tmp_path}/*.json"}, str(tmp_path))
+    assert_same_rows(inputs.weather.select("datetime", "temp"), [(network.DAYS[0], 1.0)])
+    rejected = spark.read.parquet(f"{tmp_path}/quarantine/weather")
+    assert_same_rows(rejected.select("reason"), [("unreadable_body",)])
+
+
 def test_a_missing_input_fails_without_output(spark, network_dir, tmp_path, capsys):
     arguments = ["--data", network_dir, "--school", f"{tmp_path}/absent.xlsx"]
     assert main(["forecast", "--output", f"{tmp_path}/out", *arguments]) == 1
@@ -31,14 +49,22 @@ def test_a_missing_input_fails_without_output(spark, network_dir, tmp_path, caps
 
 
 def test_run_stores_a_job_s_result(spark, network_dir, tmp_path):
-    assert main(["run", "iqr_fences", "--data", network_dir, "--output", str(tmp_path)]) == 0
+    (tmp_path / "usual.args").write_text(f"# Shared settings\n--data '{network_dir}'\n")
+    assert main(["run", "iqr_fences", f"@{tmp_path}/usual.args", "--output", str(tmp_path)]) == 0
     expected = run_sql(network_dir, definition("iqr_fences"))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/iqr_fences"), expected)
 
 
+def test_every_job_is_listed_with_its_purpose(capsys):
+    assert main(["jobs"]) == 0
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert listed.keys() == JOBS.keys()
+
+
 def test_stream_catches_up_with_its_landing_folder(spark, network_dir, tmp_path):
     (tmp_path / "landing").mkdir()
-    network.write_rows(tmp_path / "landing/rows.parquet", "transport", network.tables()["transport"])
+    rows = network.tables()["transport"]
+    network.write_rows(tmp_path / "landing/rows.parquet", "transport", rows)
     arguments = ["--landing", f"{tmp_path}/landing", "--output", str(tmp_path)]
     assert main(["stream", "panel", *arguments]) == 0
     stored = spark.read.parquet(f"{tmp_path}/panel").drop("year_month")

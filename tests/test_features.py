@@ -32,7 +32,8 @@ def test_removing_an_outage_exposes_a_milder_one(spark):
 
 
 def test_fixpoint_matches_a_plain_loop(spark, data_dir):
-    left, expected = run_sql(data_dir, definition("product_pivot")).to_pandas().set_index("date"), []
+    left = run_sql(data_dir, definition("product_pivot")).to_pandas().set_index("date")
+    expected = []
     for number in range(1, len(left)):
         first, third = left.quantile(0.25), left.quantile(0.75)
         low = left[(left < first - 1.5 * (third - first)).any(axis=1)]
@@ -81,7 +82,9 @@ def test_every_home_team_gets_a_column(spark, network_dir, tmp_path):
     [(60, [60, 60, 60, 60], True), (85, [110] * 20, False)],
     ids=["restored", "deleted"],
 )
-def test_new_days_can_change_the_verdict_on_an_old_one(spark, tmp_path, old_count, new_counts, kept):
+def test_new_days_can_change_the_verdict_on_an_old_one(
+    spark, tmp_path, old_count, new_counts, kept
+):
     def row(day: date, count: int) -> tuple:
         return day, *network.FARES[0], "ALFA", count
 

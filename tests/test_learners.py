@@ -82,7 +82,8 @@ def test_boosting_curve_runs_from_the_mean_to_the_fitted_model(spark, data_dir,
         assert list(curve.round_no) == list(range(101))
         assert curve.train_mse.iloc[0] == pytest.approx(train[PASSAGES].var(ddof=0))
         assert (curve.train_mse.diff().dropna() <= 1e-9).all()
-        assert curve.holdout_mse.iloc[-1] == pytest.approx(((own.actual - own.predicted) ** 2).mean())
+        final_mse = ((own.actual - own.predicted) ** 2).mean()
+        assert curve.holdout_mse.iloc[-1] == pytest.approx(final_mse)
 
 
 def test_pooled_boosting_covers_new_stations(spark):

@@ -46,7 +46,8 @@ def test_reloaded_models_score_the_holdout(spark, data_dir, scored):
 def test_daily_forecasts_and_metrics(spark, data_dir, scored, tmp_path):
     daily = linear.forecast_vs_actual(spark, data_dir, str(tmp_path))
     assert_same_rows(daily.where("model = 'linear'").drop("model"), brute_force.daily(scored))
-    errors = [(name, len(own), *metrics(own, own.predicted)) for name, own in scored.groupby("station")]
+    by_station = scored.groupby("station")
+    errors = [(name, len(own), *metrics(own, own.predicted)) for name, own in by_station]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/metrics").drop("model"), errors)
     assert_same_rows(linear.regression_metrics(spark, data_dir), errors)
 

@@ -2,7 +2,6 @@
 
 from datetime import date, datetime
 
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -90,14 +89,15 @@ def test_corrections_move_records_and_clear_alerts(spark, deliver, network_dir):
     history = read_table(spark, network_dir, "transport")
     monday, tuesday = date(2024, 3, 4), date(2024, 3, 5)
 
+    def job(feed, folder):
+        return hourly.watch_low_days(feed, history, folder)
+
     def alerts_after(*versions):
         rows = [
             (record, datetime(2024, 3, 6, hour), day, *network.FARES[0], "ALFA", count)
             for record, hour, day, count in versions
         ]
-        stored = deliver(
-            lambda feed, folder: hourly.watch_low_days(feed, history, folder), "transport_hourly", rows
-        )
+        stored = deliver(job, "transport_hourly", rows)
         return sorted(as_tuples(stored.select("date", "passages", "is_low")))
 
     assert alerts_after((1, 1, monday, 5000), (2, 5, tuesday, 10)) == [
@@ -117,11 +117,5 @@ def test_forecasts_use_the_models_of_the_first_start(spark, deliver, data_dir, s
     without_history = inputs._replace(transport=inputs.transport.limit(0))
     stored = deliver(job_with(without_history), "transport_hourly", rows[1::2])
 
-    training = {station: train for station, train, _ in brute_force.stations(split_rows)}
-    expected = []
-    for station, own in run_sql(data_dir, FEED_FEATURES).to_pandas().groupby("station"):
-        train = training.get(station, pd.DataFrame())
-        predicted = 0.0 if train.empty else brute_force.linear(train, own)
-        days = brute_force.daily(own.assign(predicted=predicted))
-        expected += as_tuples(days.assign(forecast=None) if train.empty else days)
-    assert_same_rows(stored, expected)
+    feed = run_sql(data_dir, FEED_FEATURES).to_pandas()
+    assert_same_rows(stored, brute_force.tracked_forecasts(split_rows, feed))

@@ -25,7 +25,8 @@ def examples() -> Examples:
     label = 50 * fare + numeric[:, 0] * (day % 7 > 4) + chance.normal(size=ROWS)
     names = (*FEATURES.numeric, *FEATURES.categorical, PASSAGES)
     training = pa.table([*numeric.T, *places.T, label], names)
-    both = pa.concat_tables([training] * 2).append_column("is_holdout", [np.arange(2 * ROWS) >= ROWS])
+    is_holdout = np.arange(2 * ROWS) >= ROWS
+    both = pa.concat_tables([training] * 2).append_column("is_holdout", [is_holdout])
     return Examples(both, {**learn_encoder(training, FEATURES), "seed": 42})
 
 
@@ -58,7 +59,8 @@ def test_a_weight_counts_as_copies_of_the_row(examples):
     places = examples.places(FEATURES.categorical)
     binned = BinnedRows(candidate_splits(examples.scaled(), places, ROWS, 32))
     for found, copies in zip(binned.grow(y, weights, [3])[0], weights):
-        assert np.allclose(found.repeat(copies), plain_tree(x.repeat(copies, 0), y.repeat(copies), 3))
+        expected = plain_tree(x.repeat(copies, 0), y.repeat(copies), 3)
+        assert np.allclose(found.repeat(copies), expected)
 
 
 @pytest.mark.parametrize("learner", [Boosting(3), Boosting(6, penalty=1.0), Boosting(5, 20)])
