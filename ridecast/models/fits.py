@@ -41,11 +41,12 @@ def measure(
 ) -> Sizes:
     """Find the stations that may be too large for one task.
 
-    A fare feature has no more levels than the station has fares, and a day feature no more than
-    there are months or years. That bounds the length of the station's vectors under any split.
+    The levels of the fare features are counted, and a day feature has no more than there are months
+    or years. That bounds the length of the station's vectors under any split.
     """
     day_levels = "greatest(12, year(max(last_date)) - year(min(first_date)) + 1)"
-    levels = f"{len(features.of_fare)} * count(*) + {len(features.of_day)} * {day_levels}"
+    fare_levels = (f"count(DISTINCT {name})" for name in features.of_fare)
+    levels = " + ".join([f"{len(features.of_day)} * {day_levels}", *fare_levels])
     stations = (
         rows.groupBy("station", *FARE)
         .agg(

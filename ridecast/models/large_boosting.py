@@ -1,75 +1,66 @@
-"""MLlib's distributed trees, for the fits that are too large for one task.
+"""MLlib's distributed boosting, for the fits that are too large for one task.
 
-They are the same families of model with the same settings, but MLlib chooses its own thresholds,
-has no leaf penalty and gives the first boosted tree its full weight.
+It is the same family of model with the same settings, but MLlib chooses its own thresholds, has no
+leaf penalty and gives the first tree its full weight.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ridecast.columns import ROW_ORDER
 from ridecast.models.fits import Fits
-from ridecast.models.tree_learners import Boosting, Candidate, Forest
+from ridecast.models.tree_learners import Boosting, Candidate
 from ridecast.operators.encoding import dense_vector
 from ridecast.session import run_together
 from ridecast.storage.workspace import materialize
 
-_DEEPEST = 30
+_FITS_AT_ONCE = 6
 
 
-def estimator_for(
-    learner: Forest | Boosting, candidate: Candidate, seed: int
-) -> RandomForestRegressor | GBTRegressor:
-    shared = {"maxBins": learner.max_bins, "labelCol": "actual", "seed": seed}
-    if isinstance(learner, Forest):
-        return RandomForestRegressor(
-            numTrees=candidate.trees,
-            maxDepth=candidate.max_depth or _DEEPEST,
-            featureSubsetStrategy="all",
-            bootstrap=learner.bootstrap,
-            **shared,
-        )
+def estimator_for(learner: Boosting, candidate: Candidate, seed: int) -> GBTRegressor:
     # MLlib fits each tree to twice the residual, so half the step gives the same rate.
     return GBTRegressor(
+        labelCol="actual",
         maxIter=candidate.trees,
         stepSize=candidate.learning_rate / 2,
         maxDepth=learner.depth,
+        maxBins=learner.max_bins,
         minInstancesPerNode=learner.min_leaf_rows,
-        **shared,
+        seed=seed,
     )
 
 
 class LargeFit(NamedTuple):
-    """One fit's rows with MLlib ``features``, and its encoder with any added settings."""
+    """One fit's rows with MLlib ``features``, and its encoder with its settings."""
 
     training: DataFrame
     holdout: DataFrame
     settings: Mapping[str, Any]
 
-    def _fit(self, learner: Forest | Boosting, candidate: Candidate) -> Model:
+    def _fit(self, learner: Boosting, candidate: Candidate) -> GBTRegressionModel:
         return estimator_for(learner, candidate, self.settings["seed"]).fit(self.training)
 
-    def score(self, learner: Forest | Boosting, candidates: Sequence[Candidate]) -> DataFrame:
+    def score(self, learner: Boosting, candidates: Sequence[Candidate]) -> DataFrame:
         """The holdout rows with the ``predictions`` of the candidates, as a task returns them."""
         started, scored = time.perf_counter(), self.holdout
         names = [f"prediction_{number}" for number in range(len(candidates))]
         fitting = (partial(self._fit, learner, candidate) for candidate in candidates)
         for name, model in zip(names, run_together(scored.sparkSession, *fitting)):
             scored = model.setPredictionCol(name).transform(scored)
+        seconds = self.settings.get("seconds", 0.0) + time.perf_counter() - started
         return scored.withColumns(
             {
                 "predictions": F.array(*names),
-                "seconds": F.lit(self.settings.get("seconds", 0.0) + time.perf_counter() - started),
+                "seconds": F.lit(seconds),
                 "error": F.lit(None).cast("string"),
             }
         )
@@ -85,21 +76,25 @@ class LargeFit(NamedTuple):
         return list(zip(errors(self.training), errors(self.holdout)))
 
 
-def large_fits(fits: Fits) -> Iterator[LargeFit]:
-    """Each large fit in turn.
+def per_large_fit(fits: Fits, work: Callable[[LargeFit], DataFrame]) -> list[DataFrame]:
+    """Run ``work`` on each large fit, a few at a time.
 
     Only the encoders are collected, and each stands for more than a task's worth of rows. The rows
     get a fixed layout, because MLlib's sampling depends on it.
     """
     if (large := fits.encoded_large()) is None:
-        return
+        return []
     vector = array_to_vector(dense_vector(large.features, scaled=False)).alias("features")
     columns = (*large.key, *ROW_ORDER, "is_holdout", "actual", "label_mean", vector)
     # Stored in key order, a fit's rows can be read without reading those of the others.
     stored = materialize(large.beside_encoders().select(*columns).orderBy(*large.key, *ROW_ORDER))
-    for fit in large.encoders.collect():
+
+    def run(fit: Row) -> DataFrame:
         rows = stored
         for name in large.key:
             rows = rows.where(F.col(name) == fit[name])
         rows = rows.repartition(fit.shards, *ROW_ORDER).sortWithinPartitions(*ROW_ORDER)
-        yield LargeFit(rows.where("NOT is_holdout"), rows.where("is_holdout"), fit.asDict())
+        return work(LargeFit(rows.where("NOT is_holdout"), rows.where("is_holdout"), fit.asDict()))
+
+    runs = (partial(run, fit) for fit in large.encoders.collect())
+    return run_together(stored.sparkSession, *runs, at_once=_FITS_AT_ONCE)

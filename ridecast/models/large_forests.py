@@ -1,0 +1,141 @@
+"""Fully grown trees for the fits that are too large for one task.
+
+Such a tree has about as many nodes as there are rows, so no one machine may hold it. Its first
+splits are found by aggregation, a level at a time and for all large fits at once, until each branch
+fits into a task; the tasks then grow the rest (Panda et al., 2009). The trees of a forest share
+those first splits, on which bootstrap samples of so many rows would hardly disagree.
+"""
+
+from __future__ import annotations
+
+import time
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ridecast.columns import PASSAGES, ROW_ORDER, FeatureSet
+from ridecast.models.examples import ROW_FIELDS, Examples, from_matrix
+from ridecast.models.fits import Fits
+from ridecast.models.tasks import per_small_fit
+from ridecast.models.tree_learners import Candidate, Forest
+from ridecast.operators.encoding import filled_value
+from ridecast.storage.workspace import materialize
+
+# A branch that is still too large for a task at this depth becomes a leaf.
+_DEEPEST = 30
+
+
+def score_large_forests(fits: Fits, forest: Forest, candidates: Sequence[Candidate]) -> DataFrame:
+    """The large fits' holdout rows, with their settings and all candidates' ``predictions``."""
+
+    def grow_branch(examples: Examples) -> dict | None:
+        if not len(examples.holdout):
+            return None
+        path_means = examples.fit["path_means"]
+        depth = len(path_means) - 1
+        below = [
+            each._replace(max_depth=max(each.max_depth - depth, 1)) if each.max_depth else each
+            for each in candidates
+        ]
+        predictions = forest.predict(examples, below)
+        for number, candidate in enumerate(candidates):
+            if candidate.max_depth and candidate.max_depth <= depth:
+                predictions[:, number] = path_means[candidate.max_depth]
+        return {**examples.holdout.identity(), "predictions": from_matrix(predictions)}
+
+    rows = _cut_into_branches(fits)
+    key = tuple(dict.fromkeys(name for name in (*fits.key, *fits.settings) if name != "seconds"))
+    branches = replace(
+        fits,
+        small=rows.where("fits_a_task"),
+        key=(*key, "branch"),
+        settings=("seconds", "path_means"),
+    )
+    fields = f"{ROW_FIELDS}, predictions array<double>"
+    grown = per_small_fit(branches, grow_branch, fields, waves=6)
+    depths = ", ".join(str(candidate.max_depth or _DEEPEST) for candidate in candidates)
+    leaves = rows.where("is_holdout AND NOT fits_a_task").selectExpr(
+        *key,
+        *ROW_ORDER,
+        f"{PASSAGES} AS actual",
+        f"transform(array({depths}), d -> path_means[least(d, length(branch))]) AS predictions",
+        "seconds",
+    )
+    return grown.drop("branch").unionByName(leaves, allowMissingColumns=True)
+
+
+def _cut_into_branches(fits: Fits) -> DataFrame:
+    """The large fits' rows, with missing values filled, each in the ``branch`` where it ends up.
+
+    ``path_means`` has the mean training label of every node from the root to that branch, which
+    either ``fits_a_task`` or is a leaf.
+    """
+    started, features, key = time.perf_counter(), fits.features, [*fits.key, "branch"]
+    kept = (*fits.key, *fits.settings, *ROW_ORDER, "is_holdout", *features.categorical)
+    encoded = fits.encoded_large().beside_encoders()
+    rows = encoded.selectExpr(
+        *dict.fromkeys(kept),
+        *(f"{filled_value(name)} AS {name}" for name in features.numeric),
+        f"actual AS {PASSAGES}",
+        f"{fits.sizes.task_cells} DIV length AS task_rows",
+        "'' AS branch",
+        "CAST(array() AS ARRAY<DOUBLE>) AS path_means",
+    )
+    goes_on, ended = f"NOT fits_a_task AND gain > 0 AND length(branch) < {_DEEPEST}", []
+    child = F.expr(f"concat(branch, IF({_goes_left(features)}, 'l', 'r'))")
+    longer_path = F.expr("array_append(path_means, mean)")
+    while True:
+        rows = materialize(rows)
+        splits = materialize(_best_splits(rows, key, features))
+        judged = rows.join(splits, key).withColumn("path_means", longer_path)
+        ended.append(judged.where(f"NOT ({goes_on})"))
+        if splits.where(goes_on).isEmpty():
+            break
+        rows = judged.where(goes_on).withColumn("branch", child).select(*rows.columns)
+    earlier = F.col("seconds") if "seconds" in fits.settings else F.lit(0.0)
+    return reduce(DataFrame.union, ended).withColumn(
+        "seconds", earlier + (time.perf_counter() - started)
+    )
+
+
+def _best_splits(rows: DataFrame, key: Sequence[str], features: FeatureSet) -> DataFrame:
+    """Each branch's ``mean`` label, and the split of its training rows with the greatest ``gain``.
+
+    A split sends left the rows whose ``feature`` is at most a ``number``, or equal to a ``level``.
+    """
+    values = [f"'{name}', {name}, CAST(NULL AS STRING)" for name in features.numeric]
+    values += [f"'{name}', 0D, CAST({name} AS STRING)" for name in features.categorical]
+    feature = f"PARTITION BY {', '.join(key)}, feature"
+    tallies = (
+        rows.selectExpr("*", f"stack({len(values)}, {', '.join(values)}) (feature, number, level)")
+        .groupBy(*key, "task_rows", "feature", "number", "level")
+        .agg(
+            F.expr("count(*) AS rows"),
+            F.expr("count_if(NOT is_holdout) AS trained"),
+            F.expr(f"sum(IF(is_holdout, 0D, {PASSAGES})) AS passages"),
+        )
+        .selectExpr(
+            "*",
+            f"sum(rows) OVER ({feature}) <= task_rows AS fits_a_task",
+            f"sum(trained) OVER ({feature}) AS n",
+            f"sum(passages) OVER ({feature}) AS total",
+            f"sum(trained) OVER ({feature}, level ORDER BY number) AS left_n",
+            f"sum(passages) OVER ({feature}, level ORDER BY number) AS left_total",
+        )
+    )
+    gain = "IF(left_n < n, pow(left_total / left_n - total / n, 2) * left_n / (n - left_n), 0D)"
+    return (
+        tallies.where("trained > 0")
+        .groupBy(*key, "fits_a_task")
+        .agg(F.expr(f"max(struct({gain} AS gain, feature, number, level, total / n AS mean)) best"))
+        .select(*key, "fits_a_task", "best.*")
+    )
+
+
+def _goes_left(features: FeatureSet) -> str:
+    tests = [f"WHEN '{name}' THEN {name} <= number" for name in features.numeric]
+    tests += [f"WHEN '{name}' THEN CAST({name} AS STRING) = level" for name in features.categorical]
+    return f"CASE feature {' '.join(tests)} END"

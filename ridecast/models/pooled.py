@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from ridecast.columns import ALL_FEATURES, PASSAGES, ROW_ORDER, FeatureSet
 from ridecast.models.examples import Examples, from_matrix, to_matrix
 from ridecast.models.fits import SEED, EncodedFits
+from ridecast.models.large_boosting import estimator_for
 from ridecast.models.linear import EIGENVALUE_CUTOFF, LinearModels, centre
-from ridecast.models.mllib_trees import estimator_for
 from ridecast.models.tasks import sum_arrays
 from ridecast.models.trees import TreeModel
 from ridecast.operators.encoding import dense_vector

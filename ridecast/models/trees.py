@@ -1,13 +1,14 @@
 """Tuning, fitting and scoring tree models.
 
 Fits and their folds are Spark groups, so thousands of stations are trained in one job. A fit that
-is too large for a task goes to MLlib's distributed trees instead.
+is too large for a task is trained by ``large_forests`` or ``large_boosting`` instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import islice
 from typing import Any
 
@@ -19,7 +20,8 @@ from ridecast.columns import ROW_ORDER
 from ridecast.functions.aggregates import error_metrics
 from ridecast.models.examples import ROW_FIELDS, Examples, from_matrix
 from ridecast.models.fits import Fits
-from ridecast.models.mllib_trees import large_fits
+from ridecast.models.large_boosting import LargeFit, per_large_fit
+from ridecast.models.large_forests import score_large_forests
 from ridecast.models.tasks import or_raise, per_small_fit
 from ridecast.models.tree_learners import Boosting, Candidate, Forest
 from ridecast.operators.split import FOLDS
@@ -84,18 +86,31 @@ class TreeModel:
         """Holdout rows with ``predictions``: by a fit's chosen ``candidate``, or else by each."""
         learner, candidates = self.learner, self.candidates
 
-        def wanted(fit: Mapping[str, Any]) -> Sequence[Candidate]:
-            return [candidates[fit["candidate"] - 1]] if "candidate" in fit else candidates
-
         def work(examples: Examples) -> dict:
-            predictions = learner.predict(examples, wanted(examples.fit))
+            predictions = learner.predict(examples, _wanted(candidates, examples.fit))
             return {**examples.holdout.identity(), "predictions": from_matrix(predictions)}
 
         fields = f"{ROW_FIELDS}, predictions array<double>"
-        scored = per_small_fit(fits, work, fields, waves=6 if len(candidates) > 1 else 2)
-        for fit in large_fits(fits):
-            scored = scored.union(fit.score(learner, wanted(fit.settings)).select(*scored.columns))
-        return scored
+        small = per_small_fit(fits, work, fields, waves=6 if len(candidates) > 1 else 2)
+        large = (scored.select(*small.columns) for scored in self._score_large(fits))
+        return reduce(DataFrame.union, large, small)
+
+    def _score_large(self, fits: Fits) -> list[DataFrame]:
+        learner, candidates = self.learner, self.candidates
+        if fits.large is None:
+            return []
+        if isinstance(learner, Boosting):
+            return per_large_fit(
+                fits, lambda fit: fit.score(learner, _wanted(candidates, fit.settings))
+            )
+        scored = score_large_forests(fits, learner, candidates)
+        if "candidate" in fits.settings:
+            scored = scored.withColumn("predictions", F.expr("slice(predictions, candidate, 1)"))
+        return [scored]
+
+
+def _wanted(candidates: Sequence[Candidate], fit: Mapping[str, Any]) -> Sequence[Candidate]:
+    return [candidates[fit["candidate"] - 1]] if "candidate" in fit else candidates
 
 
 def _only_prediction(scored: DataFrame, fits: Fits) -> DataFrame:
@@ -116,12 +131,13 @@ def error_curve(fits: Fits, model: TreeModel) -> DataFrame:
         train_mse, holdout_mse = np.transpose(errors)
         return {"round_no": range(len(errors)), "train_mse": train_mse, "holdout_mse": holdout_mse}
 
+    def trace_large(fit: LargeFit) -> DataFrame:
+        key = [fit.settings[name] for name in fits.key]
+        points = [(*key, n, *pair) for n, pair in enumerate(fit.error_curve(learner, candidate))]
+        return small.sparkSession.createDataFrame(points, small.schema)
+
     fields = "round_no int, train_mse double, holdout_mse double"
-    curve = per_small_fit(fits, work, fields, waves=2).select(
+    small = per_small_fit(fits, work, fields, waves=2).select(
         *fits.key, or_raise("round_no"), "train_mse", "holdout_mse"
     )
-    for fit in large_fits(fits):
-        key = [fit.settings[name] for name in fits.key]
-        points = [(*key, n, *pair) for n, pair in enumerate(fit.error_curve(learner, candidate))]
-        curve = curve.union(curve.sparkSession.createDataFrame(points, curve.schema))
-    return curve
+    return reduce(DataFrame.union, per_large_fit(fits, trace_large), small)

@@ -47,9 +47,9 @@ def spread(scan: DataFrame, *key: str) -> DataFrame:
     return scan.repartition(cores, *key)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Submit independent Spark actions at once and return their results in order."""
+def run_together(spark: SparkSession, *actions: Callable[[], T], at_once: int = 16) -> list[T]:
+    """Submit independent Spark actions side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [action.result() for action in running]

@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ridecast.columns import PASSAGES
 from ridecast.models.catalog import MODELS
 from ridecast.models.fits import Fits, measure
 from ridecast.models.kernel_svr import KernelSvr
+from ridecast.models.linear import LinearModels
 from ridecast.models.neural import Perceptron
 from ridecast.models.solving import SolvedModel
 from ridecast.models.tree_learners import Boosting, Candidate, Forest
@@ -61,6 +63,22 @@ def test_a_large_fit_is_learned_beside_a_small_one(sharded, model):
     assert errors["ALFA"].r2 > 0.4
 
 
+def test_a_tree_that_spark_starts_and_tasks_finish_is_the_same_tree(rows, whole):
+    model = TreeModel(Forest(bootstrap=False), (Candidate(1, max_depth=3),))
+    in_branches = Fits.of(rows, sizes=measure(rows, task_cells=25_000))
+    assert_same_rows(*(model.predict(fits).drop("seconds") for fits in (in_branches, whole)))
+
+
+def test_a_large_branch_that_no_split_improves_is_a_leaf(rows):
+    flat = rows.withColumn(PASSAGES, F.expr("IF(is_holdout, 0L, 7L)"))
+    found = MODELS["decision_tree"].predict(Fits.of(flat, sizes=measure(flat, task_cells=100)))
+    assert_same_rows(found.groupBy("predicted").count(), [(7.0, rows.where("is_holdout").count())])
+
+
+def test_stored_linear_models_do_not_depend_on_sharding(whole, sharded):
+    assert_same_rows(*(LinearModels.fit(fits).coefficients() for fits in (sharded, whole)))
+
+
 def test_error_curve_of_a_large_fit(sharded):
     model = TreeModel(Boosting(3), (Candidate(4, learning_rate=0.1),))
     curve = error_curve(sharded, model).where("station = 'ALFA'").toPandas().sort_values("round_no")
