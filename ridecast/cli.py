@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 import shlex
 import sys
 from argparse import ArgumentParser, Namespace
@@ -49,6 +50,8 @@ _OUTPUT_HELP = "folder to write to"
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status: 1 if an input cannot be loaded."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("ridecast").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
     except InputError as error:

@@ -7,6 +7,7 @@ is too large for that never meet in one task; every model has a second, sharded
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -19,6 +20,8 @@ from ridecast.operators.encoding import attach, encoded_features, learn_encoders
 from ridecast.operators.split import assign_folds, assign_folds_by_sorting, leave_each_fold_out
 from ridecast.storage.workspace import materialize
 
+_log = logging.getLogger(__name__)
+
 SEED = 42
 
 # The most feature values, rows times vector length, that one group may have: 64 MB of doubles.
@@ -60,9 +63,11 @@ def measure(
             F.expr(f"sum(rows) > {task_cells} / ({len(features.numeric)} + {levels}) AS is_large"),
         )
     )
-    ((count, any_large),) = stations.selectExpr("sum(rows)", "any(is_large)").collect()
-    large = materialize(stations.where("is_large").select("station")) if any_large else None
-    return Sizes(count or 0, large, task_cells)
+    ((count, large_count),) = stations.selectExpr("sum(rows)", "count_if(is_large)").collect()
+    if not large_count:
+        return Sizes(count or 0, None, task_cells)
+    _log.warning("%d station(s) exceed one task and will be trained in parts", large_count)
+    return Sizes(count, materialize(stations.where("is_large").select("station")), task_cells)
 
 
 @dataclass(frozen=True)
@@ -130,14 +135,18 @@ class Fits:
         large = None if self.large is None else folded(assign_folds, self.large)
         return replace(self, small=small, large=large, key=(*self.key, "fold"), min_train_rows=1)
 
-    def tasks(self, waves: int = 1) -> int:
-        """How many tasks to train in: at least ``waves`` for each core.
+    @property
+    def _cores(self) -> int:
+        return self.small.sparkSession.sparkContext.defaultParallelism
+
+    @property
+    def keeps_all_cores_busy(self) -> bool:
+        """Whether there are enough rows for that when Spark sizes the tasks by their bytes."""
+        return self.sizes.rows >= self._cores * _ROWS_PER_TASK
 
-        Spark would size the tasks by their bytes, but a fit's cost lies in its arithmetic. The
-        slower a model, the more waves it takes to keep all cores busy to the end.
-        """
-        cores = self.small.sparkSession.sparkContext.defaultParallelism
-        return max(waves * cores, min(self.sizes.rows // _ROWS_PER_TASK, _MAX_TASKS))
+    def tasks(self, waves: int = 2) -> int:
+        """How many tasks to train in: at least ``waves`` for each core."""
+        return max(waves * self._cores, min(self.sizes.rows // _ROWS_PER_TASK, _MAX_TASKS))
 
     def encoded_large(self) -> EncodedFits | None:
         """The large fits, if any. Each encoder also has the settings and a number of ``shards``."""

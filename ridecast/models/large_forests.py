@@ -55,7 +55,7 @@ def score_large_forests(fits: Fits, forest: Forest, candidates: Sequence[Candida
         settings=("seconds", "path_means"),
     )
     fields = f"{ROW_FIELDS}, predictions array<double>"
-    grown = per_small_fit(branches, grow_branch, fields, waves=6)
+    grown = per_small_fit(branches, grow_branch, fields, slow=True)
     depths = ", ".join(str(candidate.max_depth or _DEEPEST) for candidate in candidates)
     leaves = rows.where("is_holdout AND NOT fits_a_task").selectExpr(
         *key,
@@ -90,11 +90,11 @@ def _cut_into_branches(fits: Fits) -> DataFrame:
     while True:
         rows = materialize(rows)
         splits = materialize(_best_splits(rows, key, features))
-        judged = rows.join(splits, key).withColumn("path_means", longer_path)
-        ended.append(judged.where(f"NOT ({goes_on})"))
+        with_split = rows.join(splits, key).withColumn("path_means", longer_path)
+        ended.append(with_split.where(f"NOT ({goes_on})"))
         if splits.where(goes_on).isEmpty():
             break
-        rows = judged.where(goes_on).withColumn("branch", child).select(*rows.columns)
+        rows = with_split.where(goes_on).withColumn("branch", child).select(*rows.columns)
     earlier = F.col("seconds") if "seconds" in fits.settings else F.lit(0.0)
     return reduce(DataFrame.union, ended).withColumn(
         "seconds", earlier + (time.perf_counter() - started)

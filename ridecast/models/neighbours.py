@@ -62,13 +62,13 @@ def nearest(fits: Fits, count: int = NEIGHBOURS, recall: float = 1.0) -> DataFra
         return _search(examples.holdout, examples.training, count, recall)
 
     fits = fits.at_least(count)
-    found = per_small_fit(fits, search, _FIELDS, waves=2)
+    found = per_small_fit(fits, search, _FIELDS)
     if (large := fits.encoded_large()) is None:
         return found
     own_row = Window.partitionBy(*fits.key, *ROW_ORDER)
     closest_first = own_row.orderBy("rounded_square", *NEIGHBOUR_ORDER)
     best_of_tiles = (
-        per_part(_tiles(large, fits.sizes.task_cells, fits.tasks(waves=4)), search, _FIELDS)
+        per_part(_tiles(large, fits.sizes.task_cells, fits.tasks()), search, _FIELDS)
         .withColumn("neighbour_no", F.row_number().over(closest_first))
         .where(F.col("neighbour_no") <= count)
         .withColumn("distance", F.max("distance").over(closest_first))

@@ -28,7 +28,7 @@ from ridecast.storage.workspace import materialize
 
 # Stations whose mean labels lie within about a tenth of each other fall into the same size class.
 _SIZE_CLASS = "round(10 * asinh(mean_label))"
-_CELLS_PER_TASK = 25_000
+_CELLS_PER_TASK = 15_000
 
 _SUMS = pa.schema({"station": pa.string(), "sums": pa.list_(pa.float64())})
 

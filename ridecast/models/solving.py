@@ -116,7 +116,7 @@ class SolvedModel:
         def score_shard(shard: Examples) -> dict:
             return score(shard, np.array(shard.fit["parameters"]))
 
-        scored = per_small_fit(fits, fit_and_score, fields, waves=min(solver.max_steps, 4))
+        scored = per_small_fit(fits, fit_and_score, fields, slow=solver.max_steps > 1)
         if (large := fits.encoded_large()) is None:
             return scored
         holdout = _solve_in_shards(large, solver, fits.tasks()).where("is_holdout")

@@ -31,8 +31,11 @@ FIT_ERRORS = (ArithmeticError, ValueError)
 _ORDER = [(name, "ascending") for name in ("is_holdout", *ROW_ORDER)]
 
 
-def per_small_fit(fits: Fits, work: Work, fields: str, waves: int = 1) -> DataFrame:
-    """Run ``work`` on the whole of each small fit, which learns its encoder on the spot."""
+def per_small_fit(fits: Fits, work: Work, fields: str, slow: bool = False) -> DataFrame:
+    """Run ``work`` on the whole of each small fit, which learns its encoder on the spot.
+
+    Work is ``slow`` if it takes about a second or more per fit.
+    """
     key, features, min_train_rows = fits.key, fits.features, fits.min_train_rows
     shared = (*key, *fits.settings)
     rows = _task_columns(fits.small, shared, features)
@@ -46,7 +49,17 @@ def per_small_fit(fits: Fits, work: Work, fields: str, waves: int = 1) -> DataFr
         fit = learn_encoder(training, features) | {name: group[name][0].as_py() for name in shared}
         return _attempt(work, group, fit, key, arrow_schema)
 
-    return rows.repartition(fits.tasks(waves), *key).groupBy(*key).applyInArrow(run, schema)
+    return _spread(rows, fits, slow).groupBy(*key).applyInArrow(run, schema)
+
+
+def _spread(rows: DataFrame, fits: Fits, slow: bool) -> DataFrame:
+    if slow:
+        # Hashing would leave a few cores with most of the fits. Even ranges are worth a sample.
+        return rows.repartitionByRange(fits.tasks(waves=24), *fits.key)
+    if fits.keeps_all_cores_busy:
+        # Spark sizes the tasks, and needs no further shuffle after a join on the station.
+        return rows
+    return rows.repartition(fits.tasks(), *fits.key)
 
 
 def per_part(parts: EncodedFits, work: Work, fields: str) -> DataFrame:

@@ -91,7 +91,7 @@ class TreeModel:
             return {**examples.holdout.identity(), "predictions": from_matrix(predictions)}
 
         fields = f"{ROW_FIELDS}, predictions array<double>"
-        small = per_small_fit(fits, work, fields, waves=6 if len(candidates) > 1 else 2)
+        small = per_small_fit(fits, work, fields, slow=len(candidates) > 1)
         large = (scored.select(*small.columns) for scored in self._score_large(fits))
         return reduce(DataFrame.union, large, small)
 
@@ -137,7 +137,7 @@ def error_curve(fits: Fits, model: TreeModel) -> DataFrame:
         return small.sparkSession.createDataFrame(points, small.schema)
 
     fields = "round_no int, train_mse double, holdout_mse double"
-    small = per_small_fit(fits, work, fields, waves=2).select(
+    small = per_small_fit(fits, work, fields).select(
         *fits.key, or_raise("round_no"), "train_mse", "holdout_mse"
     )
     return reduce(DataFrame.union, per_large_fit(fits, trace_large), small)

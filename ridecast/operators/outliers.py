@@ -41,7 +41,7 @@ def product_fences(totals: DataFrame, factor: float = IQR_FACTOR) -> DataFrame:
     )
 
 
-def judge_totals(
+def flag_low_totals(
     totals: DataFrame, series: Sequence[str] = ("product_kind",), factor: float = IQR_FACTOR
 ) -> DataFrame:
     """Add to each total the ``lower_fence`` of its series and whether it ``is_low``."""
@@ -53,11 +53,11 @@ def judge_totals(
     )
 
 
-def judge_dates(totals: DataFrame, factor: float = IQR_FACTOR) -> DataFrame:
+def flag_low_dates(totals: DataFrame, factor: float = IQR_FACTOR) -> DataFrame:
     """Each date with its ``passages``, its ``low_products`` and whether any of them ``is_low``."""
     low_products = "array_sort(collect_list(IF(is_low, product_kind, NULL)))"
     return (
-        judge_totals(totals, factor=factor)
+        flag_low_totals(totals, factor=factor)
         .groupBy("date")
         .agg(
             F.expr(f"array_join({low_products}, ',') AS low_products"),
@@ -68,11 +68,11 @@ def judge_dates(totals: DataFrame, factor: float = IQR_FACTOR) -> DataFrame:
 
 
 def low_dates(totals: DataFrame, factor: float = IQR_FACTOR) -> DataFrame:
-    return judge_dates(totals, factor).where("is_low").drop("is_low")
+    return flag_low_dates(totals, factor).where("is_low").drop("is_low")
 
 
 def normal_dates(totals: DataFrame, factor: float = IQR_FACTOR) -> DataFrame:
-    return judge_dates(totals, factor).where("NOT is_low").select("date")
+    return flag_low_dates(totals, factor).where("NOT is_low").select("date")
 
 
 def drop_low_dates(panel: DataFrame, factor: float = IQR_FACTOR) -> DataFrame:
@@ -89,7 +89,7 @@ def compare_training_fences(
     earlier = quartiles(F.when(~F.col("is_recent"), F.col("passages")))
     training_fence = lower_fence(earlier.over(Window.partitionBy("product_kind")), factor)
     return (
-        judge_totals(totals, factor=factor)
+        flag_low_totals(totals, factor=factor)
         .withColumn("is_recent", F.col("date") >= recent.agg(F.min("date")).scalar())
         .withColumn("low_training", F.coalesce(F.col("passages") < training_fence, F.lit(False)))
         .where("is_low OR low_training")

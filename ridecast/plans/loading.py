@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ridecast.columns import PANEL_KEY
 from ridecast.models.fits import Fits, measure
-from ridecast.operators.enrich import TEAM_COLUMNS, build_features, normal_day_features
+from ridecast.operators.enrich import build_features, normal_day_features
 from ridecast.operators.outliers import drop_low_dates, network_totals
 from ridecast.operators.panel import (
     daily_panel,
@@ -28,9 +26,9 @@ def stored_panel(transport: DataFrame) -> DataFrame:
     return store_by_station(daily_panel(transport))
 
 
-def features_of(inputs: Inputs, teams: Mapping[str, str] = TEAM_COLUMNS) -> DataFrame:
-    """The feature table of the six inputs."""
-    return build_features(stored_panel(inputs.transport), inputs.weather, inputs.calendars, teams)
+def features_of(inputs: Inputs) -> DataFrame:
+    """The feature table of the six inputs, laid out for work per station."""
+    return build_features(stored_panel(inputs.transport), inputs.weather, inputs.calendars)
 
 
 def features_of_stations(inputs: Inputs, stations: DataFrame) -> DataFrame:

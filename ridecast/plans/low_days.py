@@ -8,7 +8,7 @@ from ridecast.columns import PASSAGES
 from ridecast.operators import outliers
 from ridecast.operators.panel import daily_panel
 from ridecast.operators.split import TEST_SIZE
-from ridecast.plans.loading import load_clean_panel, load_totals
+from ridecast.plans.loading import load_totals
 from ridecast.sources.tables import read_table
 from ridecast.storage.workspace import materialize
 
@@ -25,17 +25,18 @@ def low_outlier_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_outlier_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the daily panel with every abnormally low date removed for all stations."""
-    return load_clean_panel(spark, data_dir)
+    panel = materialize(daily_panel(read_table(spark, data_dir, "transport")))
+    return outliers.drop_low_dates(panel)
 
 
 def station_outlier_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find local closures and gate faults: days that are low by a station's own fences."""
     transport = read_table(spark, data_dir, "transport")
     totals = materialize(daily_panel(transport, fare=["product_kind"]))
-    network = outliers.judge_dates(outliers.network_totals(totals))
+    network = outliers.flag_low_dates(outliers.network_totals(totals))
     own_totals = totals.withColumnRenamed(PASSAGES, "passages")
     return (
-        outliers.judge_totals(own_totals, series=("station", "product_kind"))
+        outliers.flag_low_totals(own_totals, series=("station", "product_kind"))
         .where("is_low")
         .join(network.selectExpr("date", "is_low AS network_low"), "date", "left")
         .select("station", "product_kind", "date", "passages", "lower_fence", "network_low")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ridecast.schemas import Schema, ddl, empty_frame
 from ridecast.storage.folder import COMPLETE, Folder, OwnFolder
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Instalments:
@@ -22,6 +25,7 @@ class Instalments:
         instalment = OwnFolder(self.spark, self.path, "instalment")
         rows.select(*self.schema).write.mode("append").parquet(instalment.path)
         instalment.write_text(COMPLETE)
+        _log.info("Stored %s", instalment.path)
 
     def read(self) -> DataFrame:
         folder = Folder(self.spark, self.path)

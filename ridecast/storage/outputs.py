@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridecast.storage.folder import COMPLETE, Folder
 
+_log = logging.getLogger(__name__)
+
 # RFC 4180 with nothing trimmed, so that every text survives a round trip.
 CSV_DIALECT = {
     "header": "true",
@@ -21,6 +24,7 @@ CSV_DIALECT = {
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return a scan of what was stored."""
     frame.write.mode("overwrite").parquet(path)
+    _log.info("Wrote %s", path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -37,6 +41,7 @@ def write_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame])
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a folder of headed CSV files, with ISO dates and nulls as empty fields."""
     frame.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
+    _log.info("Wrote %s", path)
 
 
 def write_csv_per_run(frame: DataFrame, path: str, *order: str) -> None:
@@ -49,3 +54,4 @@ def write_csv_per_run(frame: DataFrame, path: str, *order: str) -> None:
         .partitionBy("run_id")
         .csv(path)
     )
+    _log.info("Wrote %s", path)

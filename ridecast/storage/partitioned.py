@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from ridecast.schemas import Schema, ddl, empty_frame
 from ridecast.session import run_together
 from ridecast.storage.folder import COMPLETE, Folder, OwnFolder
 
+_log = logging.getLogger(__name__)
+
 _STAGING = "_staging"
 _ROWS, _PARTITIONS, _READY, _PUBLISHED = "rows", "partitions.json", "ready", "published"
 
@@ -106,6 +109,7 @@ class PartitionedTable:
         for name in staging.names():
             stage = Folder(self.spark, f"{staging.path}/{name}")
             if stage.has(_READY) and not stage.has(_PUBLISHED):
+                _log.warning("Finishing the interrupted update %s", stage.path)
                 self._publish(stage)
                 stage.write_text(_PUBLISHED)
 
@@ -133,3 +137,4 @@ class PartitionedTable:
             .partitionBy(column)
             .parquet(self.path)
         )
+        _log.info("Updated %s", self.path)

@@ -91,8 +91,8 @@ def watch_low_days(
     fences = write_once(spark, f"{folder}/fences", lambda: learned)
 
     def alerts(records: DataFrame) -> DataFrame:
-        judged = network_totals(records).join(fences, "product_kind", "left")
-        return judged.withColumn("is_low", F.expr("coalesce(passages < lower_fence, false)"))
+        fenced = network_totals(records).join(fences, "product_kind", "left")
+        return fenced.withColumn("is_low", F.expr("coalesce(passages < lower_fence, false)"))
 
     view = PartitionedTable(spark, f"{folder}/alerts", _ALERTS, by_day("date"))
     return follow_feed(feed, folder, view, alerts, every)

@@ -33,8 +33,9 @@ def as_tuples(rows: DataFrame | pa.Table | pd.DataFrame | Iterable) -> list[tupl
 
 def assert_same_rows(found, expected) -> None:
     """Compare in any order. Floats may differ by 1e-6 plus a billionth; all else is exact."""
-    if isinstance(found, DataFrame) and isinstance(expected, pa.Table):
+    if isinstance(found, DataFrame):
         found = found.toArrow()
+    if isinstance(found, pa.Table) and isinstance(expected, pa.Table):
         assert found.schema.names == expected.schema.names
         assert found.schema.types == expected.schema.types
     found, expected = (sorted(as_tuples(rows), key=_order) for rows in (found, expected))

@@ -54,23 +54,23 @@ def read_date(text: str | None, *formats: str) -> date | None:
     return None
 
 
-def judge_export(text: str) -> list[tuple[str, tuple]]:
-    """Each record's verdict and typed values."""
+def classify_export(text: str) -> list[tuple[str, tuple]]:
+    """Each record's outcome and typed values."""
     header, records = split(text)
     if not set(COLUMNS) <= set(header):
         return [("missing_column", ())] * len(records)
-    judged = []
+    classed = []
     for record in records:
         day, *texts, count = (field(header, record, name) for name in COLUMNS)
         if len(record) > len(header):
-            judged.append(("extra_fields", ()))
+            classed.append(("extra_fields", ()))
         elif day and not read_date(day):
-            judged.append(("bad_date", ()))
+            classed.append(("bad_date", ()))
         elif count and not re.fullmatch(r"-?[0-9]{1,18}(\.0)?", count):
-            judged.append(("bad_count", ()))
+            classed.append(("bad_count", ()))
         else:
-            judged.append(("ok", (read_date(day), *texts, count and int(count.split(".")[0]))))
-    return judged
+            classed.append(("ok", (read_date(day), *texts, count and int(count.split(".")[0]))))
+    return classed
 
 
 @pytest.fixture(scope="module")
@@ -80,27 +80,27 @@ def exports(data_dir) -> dict[int, str]:
 
 
 def test_exports_are_accepted_or_quarantined(spark, data_dir, exports, tmp_path):
-    judged = [
-        (file_id, number, verdict, values)
+    classed = [
+        (file_id, number, outcome, values)
         for file_id, text in exports.items()
-        for number, (verdict, values) in enumerate(judge_export(text), start=1)
+        for number, (outcome, values) in enumerate(classify_export(text), start=1)
     ]
     accepted = ingest.scan_transport(spark, data_dir, str(tmp_path))
-    assert_same_rows(accepted, [(*row[:2], *row[3]) for row in judged if row[2] == "ok"])
+    assert_same_rows(accepted, [(*row[:2], *row[3]) for row in classed if row[2] == "ok"])
     rejected = spark.read.parquet(f"{tmp_path}/quarantine/transport").where("raw IS NOT NULL")
-    expected = [row[:3] for row in judged if row[2] != "ok"]
+    expected = [row[:3] for row in classed if row[2] != "ok"]
     assert_same_rows(rejected.select("file_id", "record_no", "reason"), expected)
 
 
 def test_audit(spark, data_dir, exports):
     expected = []
     for file_id, text in exports.items():
-        header, judged = split(text)[0], judge_export(text)
+        header, classed = split(text)[0], classify_export(text)
         status = "ok" if set(COLUMNS) <= set(header) else "missing_column" if header else "empty"
-        tally = Counter(verdict for verdict, _ in judged)
+        tally = Counter(outcome for outcome, _ in classed)
         counts = (tally[name] for name in ("extra_fields", "bad_date", "bad_count", "ok"))
-        passages = sum(values[-1] or 0 for _, values in judged if values)
-        expected.append((file_id, status, len(judged), *counts, passages))
+        passages = sum(values[-1] or 0 for _, values in classed if values)
+        expected.append((file_id, status, len(classed), *counts, passages))
     assert_same_rows(ingest.transport_file_audit(spark, data_dir), expected)
 
 
@@ -167,8 +167,10 @@ def test_any_text_survives_splitting(spark):
     assert_same_rows(records.select("record_no", "reason", "a", "b"), expected)
 
 
-def test_any_text_survives_an_export_and_a_folder_load(spark, tmp_path):
-    rows = [(date(2024, 1, 1), text, "KART", "TAM", text, 1) for text in awkward_texts(600)]
+@pytest.mark.parametrize("left_out", ["", "[\r\n]"], ids=["line_breaks", "single_lines"])
+def test_any_text_survives_an_export_and_a_folder_load(spark, tmp_path, left_out):
+    texts = [re.sub(left_out, "", text) for text in awkward_texts(600)]
+    rows = [(date(2024, 1, 1), text, "KART", "TAM", text, 1) for text in texts]
     rows.append((None,) * 6)
     write_csv(spark.createDataFrame(rows, ddl(INPUTS["transport"])), str(tmp_path))
     loaded = read_export_folder(spark, str(tmp_path)).materialized().accepted.select(*COLUMNS)
@@ -180,10 +182,10 @@ def test_folder_and_table_of_exports_load_alike(spark, tmp_path):
     contents = [content for _, _, content in network.tables()["transport_files"]]
     for number, content in enumerate(contents):
         (tmp_path / f"export [{number}] 100%.csv").write_bytes(content.encode())
-    judged = [record for content in contents for record in judge_export(content)]
+    classed = [record for content in contents for record in classify_export(content)]
     parsed = read_export_folder(spark, str(tmp_path)).materialized()
-    assert_same_rows(parsed.accepted.select(*COLUMNS), [values for _, values in judged if values])
-    assert_same_rows(parsed.rejected.select("reason"), [[why] for why, _ in judged if why != "ok"])
+    assert_same_rows(parsed.accepted.select(*COLUMNS), [values for _, values in classed if values])
+    assert_same_rows(parsed.rejected.select("reason"), [[why] for why, _ in classed if why != "ok"])
 
 
 @pytest.mark.parametrize(("label", "splits"), [('ALFA, "ESKI"', True), ("ALFA\nESKI", False)])

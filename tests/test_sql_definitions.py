@@ -1,7 +1,9 @@
 """Every job that has a definition in SQL returns the same rows, columns and types."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
+import pyarrow as pa
 import pytest
 
 from ridecast.plans import sql
@@ -12,11 +14,27 @@ from tests.support.session import sample_data
 DEFINED = [name for name in JOBS if files(sql).joinpath(f"{name}.sql").is_file()]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected jobs, started side by side: on small tables one leaves most cores idle."""
+
+    def run(name: str) -> pa.Table:
+        return JOBS[name](spark, data_dir).toArrow()
+
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.function is test_job_matches_its_definition
+    ]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, data_dir, name):
+def test_job_matches_its_definition(results, data_dir, name):
     expected = run_sql(data_dir, sql.definition(name))
     assert len(expected)
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", ["normalize_stations", "feature_table", "ingest_weather_json"])
