@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import json
 import logging
 import shlex
 import sys
@@ -149,14 +150,35 @@ def _run_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("job", choices=JOBS, metavar="JOB", help="see the command 'jobs'")
     parser.add_argument("--data", required=True, help=_DATA_HELP)
     parser.add_argument("--output", required=True, help=_OUTPUT_HELP)
+    parser.add_argument(
+        "--set",
+        nargs="+",
+        default=[],
+        type=_job_option,
+        metavar="NAME=VALUE",
+        help="the job's own options, such as horizon=28 model=random_forest",
+    )
+
+
+def _job_option(text: str) -> tuple[str, object]:
+    """A value is JSON, such as a number or a list, or else plain text."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
 
 
 def _run(arguments: Namespace) -> None:
     """Run one job, and store what it returns as a Parquet table named after it."""
-    job = JOBS[arguments.job]
-    if "output_dir" in inspect.signature(job).parameters:
-        job = partial(job, output_dir=arguments.output)
-    write_table(job(_session(), arguments.data), f"{arguments.output}/{arguments.job}").show()
+    job, options = JOBS[arguments.job], dict(arguments.set)
+    accepted = inspect.signature(job).parameters
+    if unknown := options.keys() - accepted.keys():
+        raise InputError(f"{arguments.job} has no option {', '.join(sorted(unknown))}")
+    if "output_dir" in accepted:
+        options["output_dir"] = arguments.output
+    result = job(_session(), arguments.data, **options)
+    write_table(result, f"{arguments.output}/{arguments.job}").show()
 
 
 def _load_arguments(parser: ArgumentParser) -> None:

@@ -149,17 +149,21 @@ class Fits:
         return max(waves * self._cores, min(self.sizes.rows // _ROWS_PER_TASK, _MAX_TASKS))
 
     def encoded_large(self) -> EncodedFits | None:
-        """The large fits, if any. Each encoder also has the settings and a number of ``shards``."""
+        """The large fits, if any. Each encoder also has the settings and a number of ``shards``.
+
+        Their rows are read many times, so they are stored on their own and spread over all cores.
+        """
         if self.large is None:
             return None
+        rows = materialize(self.large.repartition(self.tasks(), *self.key, *ROW_ORDER))
         shared = tuple(dict.fromkeys((*self.key, *self.settings)))
         shards = f"ceil((train_rows + holdout_rows) * length / {self.sizes.task_cells})"
         encoders = (
-            learn_encoders(self.large, shared, self.features)
+            learn_encoders(rows, shared, self.features)
             .where(f"train_rows >= {self.min_train_rows}")
             .selectExpr("*", f"CAST({shards} AS INT) AS shards")
         )
-        return EncodedFits(self.large, self.key, materialize(encoders))
+        return EncodedFits(rows, self.key, materialize(encoders))
 
 
 @dataclass(frozen=True)

@@ -47,7 +47,9 @@ class KernelSvr(Solver):
     def start(self, facts: Facts) -> np.ndarray:
         return np.append(facts.label_mean, np.zeros(2 * self.frequencies))
 
-    def summarize(self, facts: Facts, parameters, design, label) -> np.ndarray:
+    def summarize(
+        self, facts: Facts, parameters: np.ndarray, design: np.ndarray, label: np.ndarray
+    ) -> np.ndarray:
         # The loss is the mean distance to the tube's two edges, less a constant. Each distance is
         # bounded from above by the parabola that touches it at the current error.
         beyond = label - design @ parameters + [[-self.epsilon], [self.epsilon]]
@@ -56,7 +58,9 @@ class KernelSvr(Solver):
         pull = (beyond * curvature).mean(axis=0) @ design
         return self.cost * np.append(pull, weighted.T @ weighted)
 
-    def advance(self, facts: Facts, parameters, summary) -> tuple[np.ndarray, bool]:
+    def advance(
+        self, facts: Facts, parameters: np.ndarray, summary: np.ndarray
+    ) -> tuple[np.ndarray, bool]:
         size = len(parameters)
         penalised = np.arange(size) > 0
         curvature = summary[size:].reshape(size, size) + np.diag(penalised)
@@ -64,5 +68,5 @@ class KernelSvr(Solver):
         settled = np.linalg.norm(step) <= self.tolerance * max(facts.label_deviation, 1)
         return parameters + _OVERSHOOT * step, settled
 
-    def apply(self, facts: Facts, parameters, design) -> np.ndarray:
+    def apply(self, facts: Facts, parameters: np.ndarray, design: np.ndarray) -> np.ndarray:
         return design @ parameters

@@ -106,25 +106,14 @@ def _best_splits(rows: DataFrame, key: Sequence[str], features: FeatureSet) -> D
 
     A split sends left the rows whose ``feature`` is at most a ``number``, or equal to a ``level``.
     """
-    values = [f"'{name}', {name}, CAST(NULL AS STRING)" for name in features.numeric]
-    values += [f"'{name}', 0D, CAST({name} AS STRING)" for name in features.categorical]
     feature = f"PARTITION BY {', '.join(key)}, feature"
-    tallies = (
-        rows.selectExpr("*", f"stack({len(values)}, {', '.join(values)}) (feature, number, level)")
-        .groupBy(*key, "task_rows", "feature", "number", "level")
-        .agg(
-            F.expr("count(*) AS rows"),
-            F.expr("count_if(NOT is_holdout) AS trained"),
-            F.expr(f"sum(IF(is_holdout, 0D, {PASSAGES})) AS passages"),
-        )
-        .selectExpr(
-            "*",
-            f"sum(rows) OVER ({feature}) <= task_rows AS fits_a_task",
-            f"sum(trained) OVER ({feature}) AS n",
-            f"sum(passages) OVER ({feature}) AS total",
-            f"sum(trained) OVER ({feature}, level ORDER BY number) AS left_n",
-            f"sum(passages) OVER ({feature}, level ORDER BY number) AS left_total",
-        )
+    tallies = _tally_values(rows, [*key, "task_rows"], features).selectExpr(
+        "*",
+        f"sum(rows) OVER ({feature}) <= task_rows AS fits_a_task",
+        f"sum(trained) OVER ({feature}) AS n",
+        f"sum(passages) OVER ({feature}) AS total",
+        f"sum(trained) OVER ({feature}, level ORDER BY number) AS left_n",
+        f"sum(passages) OVER ({feature}, level ORDER BY number) AS left_total",
     )
     gain = "IF(left_n < n, pow(left_total / left_n - total / n, 2) * left_n / (n - left_n), 0D)"
     return (
@@ -135,6 +124,27 @@ def _best_splits(rows: DataFrame, key: Sequence[str], features: FeatureSet) -> D
     )
 
 
+def _tally_values(rows: DataFrame, key: Sequence[str], features: FeatureSet) -> DataFrame:
+    """All ``rows``, ``trained`` rows and training ``passages`` for each value of each feature."""
+    levels = [name for name in features.categorical if name not in key]
+    of_day = [*features.numeric, *(name for name in features.of_day if name in levels)]
+    of_fare = features.of_fare
+    values = [f"'{name}', {name}, ''" for name in features.numeric]
+    values += [f"'{name}', 0D, CAST({name} AS STRING)" for name in levels]
+    return (
+        rows.groupingSets([[*key, *of_day], [*key, *of_fare]], *key, *of_day, *of_fare)
+        .agg(
+            F.expr("count(*) AS rows"),
+            F.expr("count_if(NOT is_holdout) AS trained"),
+            F.expr(f"sum(IF(is_holdout, 0D, {PASSAGES})) AS passages"),
+        )
+        .selectExpr("*", f"stack({len(values)}, {', '.join(values)}) AS (feature, number, level)")
+        .where("number IS NOT NULL AND level IS NOT NULL")
+        .groupBy(*key, "feature", "number", "level")
+        .agg(*(F.sum(name).alias(name) for name in ("rows", "trained", "passages")))
+    )
+
+
 def _goes_left(features: FeatureSet) -> str:
     tests = [f"WHEN '{name}' THEN {name} <= number" for name in features.numeric]
     tests += [f"WHEN '{name}' THEN CAST({name} AS STRING) = level" for name in features.categorical]

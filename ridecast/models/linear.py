@@ -37,11 +37,15 @@ class LeastSquares(Solver):
 
     omissions: tuple[tuple[int, ...], ...] = ((),)
 
-    def summarize(self, facts: Facts, parameters, design, label) -> np.ndarray:
+    def summarize(
+        self, facts: Facts, parameters: np.ndarray, design: np.ndarray, label: np.ndarray
+    ) -> np.ndarray:
         columns = np.column_stack([np.ones(len(label)), design, label - facts.label_mean])
         return (columns.T @ columns).ravel()
 
-    def advance(self, facts: Facts, parameters, summary) -> tuple[np.ndarray, bool]:
+    def advance(
+        self, facts: Facts, parameters: np.ndarray, summary: np.ndarray
+    ) -> tuple[np.ndarray, bool]:
         means, scatter = centre(summary.reshape(facts.length + 2, -1))
         solutions = np.zeros((len(self.omissions), facts.length + 1))
         for solution, omitted in zip(solutions, self.omissions):
@@ -51,7 +55,7 @@ class LeastSquares(Solver):
             solution[0] = facts.label_mean + means[-1] - means[:-1] @ solution[1:]
         return solutions.ravel(), True
 
-    def apply(self, facts: Facts, parameters, design) -> np.ndarray:
+    def apply(self, facts: Facts, parameters: np.ndarray, design: np.ndarray) -> np.ndarray:
         return parameters[0] + design @ parameters[1 : facts.length + 1]
 
 

@@ -7,17 +7,20 @@ dates and widens only while a nearer row could still lie beyond them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridecast.columns import ROW_ORDER
+from ridecast.columns import FARE, ROW_ORDER
 from ridecast.models.examples import ROW_FIELDS, Examples
-from ridecast.models.fits import EncodedFits, Fits, dealt_into
+from ridecast.models.fits import EncodedFits, Fits, dealt_into, per_shard
 from ridecast.models.tasks import per_part, per_small_fit
+from ridecast.storage.workspace import materialize
 
 NEIGHBOURS = 5
 NEIGHBOUR_ORDER = tuple(f"neighbour_{name}" for name in ROW_ORDER)
@@ -57,51 +60,75 @@ def nearest(fits: Fits, count: int = NEIGHBOURS, recall: float = 1.0) -> DataFra
     At least the share ``recall`` of the listed rows are true neighbours. At 1 the search is exact,
     and ties go to the earlier row. ``predicted`` is the mean label of a row's neighbours.
     """
-
-    def search(examples: Examples) -> dict | None:
-        return _search(examples.holdout, examples.training, count, recall)
-
     fits = fits.at_least(count)
-    found = per_small_fit(fits, search, _FIELDS)
+    found = per_small_fit(fits, partial(_search, count=count, recall=recall), _FIELDS)
     if (large := fits.encoded_large()) is None:
         return found
+    tiles = _tiles(large, count, fits.sizes.task_cells, fits.tasks())
     own_row = Window.partitionBy(*fits.key, *ROW_ORDER)
     closest_first = own_row.orderBy("rounded_square", *NEIGHBOUR_ORDER)
     best_of_tiles = (
-        per_part(_tiles(large, fits.sizes.task_cells, fits.tasks()), search, _FIELDS)
-        .withColumn("neighbour_no", F.row_number().over(closest_first))
+        per_part(tiles, partial(_search, count=count, recall=1.0), _FIELDS)
+        .withColumn("neighbour_no", F.dense_rank().over(closest_first))
         .where(F.col("neighbour_no") <= count)
+        # Two rows meet once for every subset of the fare features in which they agree.
+        .withColumn("previous_no", F.lag("neighbour_no", default=0).over(closest_first))
+        .where("neighbour_no > previous_no")
         .withColumn("distance", F.max("distance").over(closest_first))
         .withColumn("predicted", F.avg("neighbour_actual").over(own_row))
     )
     return found.union(best_of_tiles.select(*found.columns))
 
 
-def _tiles(fits: EncodedFits, task_cells: int, tasks: int) -> EncodedFits:
-    """Deal both sides of each fit into blocks, and pair every holdout with every training block.
+def _tiles(fits: EncodedFits, count: int, task_cells: int, tasks: int) -> EncodedFits:
+    """Groups of bounded size, in one of which every holdout row meets each of its neighbours.
 
-    A tile passes on only its best few rows, so no pair is shuffled unless it is a contender.
+    Take the ``subset`` of the fare features in which a neighbour agrees with its holdout row. Of
+    the rows on its date that have those ``shared`` values, none is farther, so the neighbour is
+    among their first ``count``. Only such training rows take part, and they meet only the holdout
+    rows in the ``bucket`` of those values. The work thus grows with the rows, not with their pairs.
+
+    A bucket with too many holdout rows is dealt into ``shards`` that each get its training rows.
     """
-    counts = (
-        f"CAST(ceil(2 * {side}_rows * length / {task_cells}) AS INT) AS {side}_blocks"
-        for side in ("holdout", "train")
-    )
-    encoders = fits.encoders.selectExpr("*", *counts)
-    own = dealt_into("IF(is_holdout, holdout_blocks, train_blocks)")
-    others = "explode(sequence(0, IF(is_holdout, train_blocks, holdout_blocks) - 1))"
+    key, bucket_key = list(fits.key), [*fits.key, "subset", "bucket"]
+    side_rows = F.expr(f"ceil({task_cells} / 2 / length)")
+    encoders = fits.encoders.drop("shards").withColumn("side_rows", side_rows)
     rows = (
-        fits.rows.join(encoders.select(*fits.key, "holdout_blocks", "train_blocks"), list(fits.key))
-        .selectExpr("*", f"{own} AS own", f"{others} AS other")
-        .withColumn("holdout_block", F.expr("IF(is_holdout, own, other)"))
-        .withColumn("train_block", F.expr("IF(is_holdout, other, own)"))
+        fits.rows.join(encoders.select(*key, "train_rows", "side_rows"), key)
+        .selectExpr("*", f"posexplode({_subsets(fits.features.of_fare)}) AS (subset, shared)")
+        .withColumn("bucket", F.expr("pmod(xxhash64(shared), ceil(train_rows / side_rows))"))
+    )
+    holdout = rows.where("is_holdout")
+    alike = Window.partitionBy(*key, "date", "subset", "shared").orderBy(*FARE)
+    contenders = (
+        rows.where("NOT is_holdout")
+        .withColumn("place", F.row_number().over(alike))
+        .where(F.col("place") <= count)
+        .drop("place")
+    )
+
+    needed = F.expr("CAST(ceil(count(*) / max(side_rows)) AS INT) AS shards")
+    buckets = materialize(holdout.groupBy(*bucket_key).agg(needed))
+    shards = F.expr(f"IF(is_holdout, array({dealt_into('shards')}), sequence(0, shards - 1))")
+    tile_key = (*bucket_key, "shard")
+    dealt = (
+        holdout.union(contenders)
+        .join(buckets, bucket_key)
+        .withColumn("shard", F.explode(shards))
+        .repartition(tasks, *tile_key)
     )
-    for side in ("holdout", "train"):
-        encoders = encoders.selectExpr("*", f"explode(sequence(0, {side}_blocks - 1)) {side}_block")
-    key = (*fits.key, "holdout_block", "train_block")
-    return EncodedFits(rows.repartition(tasks, *key), key, encoders)
+    return EncodedFits(dealt, tile_key, per_shard(buckets.join(encoders, key)))
 
 
-def _search(holdout: Examples, training: Examples, count: int, recall: float) -> dict | None:
+def _subsets(columns: Sequence[str]) -> str:
+    """SQL for an array with the values of every subset of the columns."""
+    subsets = (names for size in range(len(columns) + 1) for names in combinations(columns, size))
+    arrays = ", ".join(f"array({', '.join(names)})" for names in subsets)
+    return f"array({arrays})"
+
+
+def _search(examples: Examples, count: int, recall: float) -> dict | None:
+    holdout, training = examples.holdout, examples.training
     if not len(holdout) or not len(training):
         return None
     count = min(count, len(training))
@@ -127,21 +154,34 @@ def _search_by_date(
     known_fares = training.one_hots(training.features.of_fare)
     for number, day in enumerate(asked_days):
         day_part = np.square(known_days - day).sum(axis=1)
-        of_day = asked_fares[asked_day == number]
+        of_rows, of_day = day_part[known_day], asked_fares[asked_day == number]
         for fares in np.split(of_day, range(_ROWS_AT_ONCE, len(of_day), _ROWS_AT_ONCE)):
             for radius in _widening_radii(day_part):
-                within = np.flatnonzero(day_part[known_day] < radius)
-                others = known_fares[within]
-                fare_part = fares @ (1 - others).T + (1 - fares) @ others.T
-                squares = day_part[known_day[within]] + fare_part
-                best = squares.round(_DECIMALS).argsort(kind="stable")[:, :count]
-                squares = np.take_along_axis(squares, best, axis=1)
+                within = np.flatnonzero(of_rows <= radius)
+                if len(within) < count:
+                    continue
+                fare_part = _differing_elements(fares, known_fares[within])
+                best, squares = _smallest(of_rows[within] + fare_part, count)
                 certain = squares < radius - 2 * 10.0**-_DECIMALS
-                if len(within) >= count and certain.mean() >= recall:
+                if certain.mean() >= recall:
                     break
             yield within[best], squares
 
 
+def _differing_elements(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The squared distances between two sets of 0/1 vectors."""
+    return some.sum(axis=1, keepdims=True) + (1 - 2 * some) @ others.T
+
+
+def _smallest(squares: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places and values of each row's ``count`` smallest squares; ties go to the first."""
+    rounded, places = squares.round(_DECIMALS), np.empty((len(squares), count), int)
+    for rank in range(count):
+        places[:, rank] = rounded.argmin(axis=1)
+        rounded[np.arange(len(squares)), places[:, rank]] = np.inf
+    return places, np.take_along_axis(squares, places, axis=1)
+
+
 def _days(examples: Examples) -> tuple[np.ndarray, np.ndarray]:
     """The day's part of the vector for each distinct date, and which of them each row has."""
     dates = examples.table["date"].to_numpy()

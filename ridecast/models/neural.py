@@ -47,7 +47,9 @@ class Perceptron(Solver):
         weights = seeded(facts.seed).uniform(-limit, limit, count)
         return np.concatenate([[0, 0, np.inf, 0], weights, np.zeros(2 * count)])
 
-    def summarize(self, facts: Facts, parameters, design, label) -> np.ndarray:
+    def summarize(
+        self, facts: Facts, parameters: np.ndarray, design: np.ndarray, label: np.ndarray
+    ) -> np.ndarray:
         passes, updates = int(parameters[0]), float(parameters[3])
         state = parameters[4:].astype(np.float32).reshape(3, -1)
         weights, first, second = state
@@ -72,13 +74,15 @@ class Perceptron(Solver):
             weights -= self.learning_rate * correction * first / (np.sqrt(second) + _FLOOR)
         return np.append([len(label), loss], len(label) * np.append(updates, state))
 
-    def advance(self, facts: Facts, parameters, summary) -> tuple[np.ndarray, bool]:
+    def advance(
+        self, facts: Facts, parameters: np.ndarray, summary: np.ndarray
+    ) -> tuple[np.ndarray, bool]:
         passes, idle, best = parameters[:3]
         loss, averaged = summary[1] / summary[0], summary[2:] / summary[0]
         idle = 0 if loss < best - self.tolerance else idle + 1
         return np.append([passes + 1, idle, min(best, loss)], averaged), idle >= self.patience
 
-    def apply(self, facts: Facts, parameters, design) -> np.ndarray:
+    def apply(self, facts: Facts, parameters: np.ndarray, design: np.ndarray) -> np.ndarray:
         inner, outer, bias = self._layers(parameters[4:].reshape(3, -1)[0])
         scaled = np.maximum(design @ inner, 0) @ outer + bias
         return facts.label_mean + facts.label_deviation * scaled

@@ -26,7 +26,7 @@ from ridecast.models.fits import EncodedFits, Fits
 Work = Callable[[Examples], Mapping[str, Iterable] | None]
 
 # What one fit's numbers can cause. Anything else is a fault of the job and ends it.
-FIT_ERRORS = (ArithmeticError, ValueError)
+FIT_ERRORS = (ArithmeticError, MemoryError, ValueError)
 
 _ORDER = [(name, "ascending") for name in ("is_holdout", *ROW_ORDER)]
 

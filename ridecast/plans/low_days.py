@@ -44,7 +44,7 @@ def station_outlier_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_only_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the usual low-day verdicts with those of fences that never saw the holdout period."""
+    """Compare the usual low days with those found by fences that never saw the holdout period."""
     return outliers.compare_training_fences(materialize(load_totals(spark, data_dir)), TEST_SIZE)
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ridecast.columns import FARE
 from ridecast.functions.aggregates import forecast_total
+from ridecast.models.catalog import MODELS
 from ridecast.models.fits import Fits
-from ridecast.models.linear import LinearModels
+from ridecast.models.tasks import or_raise
 from ridecast.operators.enrich import day_features
 from ridecast.operators.split import TEST_SIZE
 from ridecast.plans.loading import features_of
@@ -41,31 +42,37 @@ def active_fares(features: DataFrame, last_date: Column) -> DataFrame:
 
 
 def forecast_next_days(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = 14
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    horizon: int = 14,
+    model: str = "linear",
 ) -> DataFrame:
     """Forecast each active station's passages for the days after the data ends.
 
-    The linear model is fitted on all of a station's rows. The forecasts are stored by day,
-    replacing earlier ones for the same days and keeping the others.
+    The model is fitted on all of a station's rows, and the coming days take the holdout's place.
+    The forecasts are stored by day, replacing earlier ones for those days and keeping the others.
     """
+    if horizon < 1:
+        raise ValueError("horizon must be at least 1")
     inputs = read_inputs(spark, data_dir)
     features = features_of(inputs)
     last_date = F.lit(features.agg(F.max("date")).first()[0]).cast("date")
-    coming = spark.range(1, horizon + 1, numPartitions=1).select(
-        F.date_add(last_date, F.col("id").cast("int")).alias("date")
-    )
+    coming = F.explode(F.sequence(F.date_add(last_date, 1), F.date_add(last_date, horizon)))
+    dates = spark.range(1, numPartitions=1).select(coming.alias("date"))
     days, fares = run_together(
         spark,
-        lambda: materialize(day_features(coming.dropna(), inputs.weather, inputs.calendars)),
+        lambda: materialize(day_features(dates, inputs.weather, inputs.calendars)),
         lambda: materialize(active_fares(features, last_date)),
     )
-    training = features.join(fares, "station", "left_semi").withColumn("is_holdout", F.lit(False))
-    ahead = F.sequence(F.date_add(last_date, 1), F.date_add(last_date, horizon))
-    forecasts = (
-        LinearModels.fit(Fits.of(training))
-        .score(fares.withColumn("date", F.explode(ahead)).join(days, "date"))
-        .groupBy("station", "date")
-        .agg(F.count("*").cast("int").alias("fares"), forecast_total().alias("forecast"))
+    rows = (
+        features.join(fares, "station", "left_semi")
+        .unionByName(fares.withColumn("date", coming).join(days, "date"), allowMissingColumns=True)
+        .withColumn("is_holdout", F.col("date") > last_date)
+    )
+    scored = MODELS[model].predict(Fits.of(rows)).select("station", "date", or_raise("predicted"))
+    forecasts = scored.groupBy("station", "date").agg(
+        F.count("*").cast("int").alias("fares"), forecast_total().alias("forecast")
     )
     path = f"{output_folder(spark, output_dir)}/forecasts"
     table = PartitionedTable(spark, path, _SCHEMA, by_day("date"))

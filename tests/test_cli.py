@@ -55,6 +55,15 @@ def test_run_stores_a_job_s_result(spark, network_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/iqr_fences"), expected)
 
 
+def test_run_passes_options_to_the_job(spark, network_dir, tmp_path):
+    command = ["run", "forecast_next_days", "--data", network_dir, "--output", str(tmp_path)]
+    assert main([*command, "--set", "days=2"]) == 1
+    assert main([*command, "--set", "horizon=2", "model=decision_tree"]) == 0
+    alfa = spark.read.parquet(f"{tmp_path}/forecasts").where("station = 'ALFA'").collect()
+    assert sorted((day.date - network.DAYS[-1]).days for day in alfa) == [1, 2]
+    assert all(2500 < day.forecast < 4000 for day in alfa)
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

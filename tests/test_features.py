@@ -82,7 +82,7 @@ def test_every_home_team_gets_a_column(spark, network_dir, tmp_path):
     [(60, [60, 60, 60, 60], True), (85, [110] * 20, False)],
     ids=["restored", "deleted"],
 )
-def test_new_days_can_change_the_verdict_on_an_old_one(
+def test_new_days_can_change_whether_an_old_one_is_low(
     spark, tmp_path, old_count, new_counts, kept
 ):
     def row(day: date, count: int) -> tuple:

@@ -1,3 +1,5 @@
+import random
+import re
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -30,6 +32,20 @@ def test_station_name(spark):
     assert_maps(spark, names.station_name, changed | {text: text for text in unchanged})
 
 
+def test_station_name_follows_its_steps_on_scrambled_labels(spark):
+    def step_by_step(label: str) -> str:
+        words = "|".join(names.ENTRANCE_WORDS)
+        name = re.sub(rf"(?<!\w)(?:{words})(?!\w)", "", label).strip()
+        while name[-1:].isdecimal():
+            name = name[:-1]
+        return name.rstrip()
+
+    chance = random.Random(7)
+    pieces = [*names.ENTRANCE_WORDS, "STAD", *"   XŞ_-17\t\n\N{NBSP}\N{FULLWIDTH DIGIT TWO}"]
+    labels = ("".join(chance.choices(pieces, k=chance.randrange(8))) for _ in range(3000))
+    assert_maps(spark, names.station_name, {label: step_by_step(label) for label in labels})
+
+
 def test_station_name_takes_other_entrance_words(spark):
     cases = {"X EXIT A. 2": "X", "X EXIT AB": "X EXIT AB", "X KUZEY": "X KUZEY"}
     assert_maps(spark, lambda label: names.station_name(label, ["EXIT A."]), cases)

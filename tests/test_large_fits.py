@@ -1,10 +1,13 @@
 """Fits that are too large for one task, provoked by allowing a task very little."""
 
+import random
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ridecast.columns import PASSAGES
+from ridecast.columns import PASSAGES, PRODUCTS
 from ridecast.models.catalog import MODELS
 from ridecast.models.fits import Fits, measure
 from ridecast.models.kernel_svr import KernelSvr
@@ -17,6 +20,8 @@ from ridecast.operators.evaluation import measure_errors
 from ridecast.operators.split import mark_holdout
 from ridecast.plans.loading import load_features
 from ridecast.storage.workspace import materialize
+from tests.support import brute_force, network
+from tests.support.brute_force import ROW_KEY
 from tests.support.compare import assert_same_rows
 
 
@@ -53,8 +58,9 @@ def test_sharding_changes_no_prediction(whole, sharded, model):
     [
         SolvedModel(Perceptron(max_steps=4, batch_rows=8, learning_rate=0.01)),
         TreeModel(Forest(), (Candidate(3, max_depth=1), Candidate(3, max_depth=5))),
+        TreeModel(Boosting(3), (Candidate(1, learning_rate=0.5), Candidate(3, learning_rate=0.5))),
     ],
-    ids=["mlp", "tuned_forest"],
+    ids=["mlp", "tuned_forest", "tuned_boosting"],
 )
 def test_a_large_fit_is_learned_beside_a_small_one(sharded, model):
     errors = {row.station: row for row in measure_errors(model.predict(sharded)).collect()}
@@ -63,6 +69,21 @@ def test_a_large_fit_is_learned_beside_a_small_one(sharded, model):
     assert errors["ALFA"].r2 > 0.4
 
 
+def test_neighbours_among_many_fares_that_come_and_go(spark, tmp_path):
+    chance = random.Random(2)
+    transport = [
+        (day, *fare, "HUB", chance.randrange(100))
+        for day in network.DAYS[:130]
+        for fare in product("ABC", "VWXYZ" if day > network.DAYS[100] else "VWXY", PRODUCTS)
+        if chance.random() < 0.3
+    ]
+    folder = network.write(tmp_path, transport=transport)
+    rows = mark_holdout(load_features(spark, folder))
+    found = MODELS["knn"].predict(Fits.of(rows, sizes=measure(rows, task_cells=12_000)))
+    expected = brute_force.scored(brute_force.split_by_sql(folder), brute_force.knn)
+    assert_same_rows(found.select(*ROW_KEY, "predicted"), expected[[*ROW_KEY, "predicted"]])
+
+
 def test_a_tree_that_spark_starts_and_tasks_finish_is_the_same_tree(rows, whole):
     model = TreeModel(Forest(bootstrap=False), (Candidate(1, max_depth=3),))
     in_branches = Fits.of(rows, sizes=measure(rows, task_cells=25_000))

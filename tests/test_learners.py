@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from ridecast.columns import PASSAGES, ROW_ORDER
-from ridecast.models.catalog import MODELS, TUNED_MODELS
+from ridecast.models.catalog import TUNED_MODELS
 from ridecast.models.neighbours import NEIGHBOUR_ORDER
 from ridecast.models.tree_learners import Boosting, Candidate
 from ridecast.models.trees import FOLD_SCORES, TreeModel
@@ -35,18 +35,20 @@ def error_ratios(found, split_rows, at_least: int, power: int = 2) -> list[float
 
 
 @pytest.mark.parametrize(
-    ("name", "power", "bar"),
+    ("job", "fewest_rows", "power", "bar"),
     [
-        ("decision_tree", 2, 0.7),
-        ("gradient_boosting", 2, 0.4),
-        ("random_forest", 2, 0.4),
-        ("mlp", 2, 0.6),
-        ("kernel_svr", 1, 1.0),
+        (learners.fit_decision_tree, 1, 2, 0.7),
+        (learners.fit_gradient_boosting, 1, 2, 0.4),
+        (learners.fit_random_forest, 3, 2, 0.4),
+        (learners.fit_boosted_deep, 3, 2, 0.4),
+        (learners.fit_boosted_leaf_limited, 3, 2, 0.4),
+        (learners.fit_mlp, 1, 2, 0.6),
+        (learners.fit_kernel_svr, 1, 1, 1.0),
     ],
 )
-def test_model_beats_a_constant(spark, data_dir, split_rows, name, power, bar):
-    found = getattr(learners, f"fit_{name}")(spark, data_dir).toPandas()
-    assert np.median(error_ratios(found, split_rows, MODELS[name].min_train_rows, power)) < bar
+def test_model_beats_a_constant(spark, data_dir, split_rows, job, fewest_rows, power, bar):
+    found = job(spark, data_dir).toPandas()
+    assert np.median(error_ratios(found, split_rows, fewest_rows, power)) < bar
 
 
 def test_tuning_picks_one_winner_and_refits_it(spark, data_dir, split_rows, tmp_path):

@@ -2,7 +2,10 @@
 
 from datetime import date
 
-from ridecast.plans import features, ingest
+import pyarrow.parquet as pq
+import pytest
+
+from ridecast.plans import features, ingest, runs
 from ridecast.plans.sql import definition
 from tests.support import network, workbook
 from tests.support.compare import as_tuples, assert_same_rows, run_sql
@@ -85,10 +88,13 @@ def test_calendars_from_both_formats(spark, tmp_path):
     assert_same_rows(rejected.select("file_id", "record_no", "reason"), reasons)
 
 
-def test_feature_table_from_files_follows_the_rules_for_tables(spark, data_dir, tmp_path):
+@pytest.fixture(scope="module")
+def accepted_dir(spark, data_dir, tmp_path_factory) -> str:
+    """A data folder whose tables hold the records that the files' loaders accept."""
     calendars = as_tuples(ingest.scan_calendars(spark, data_dir))
-    accepted = network.write(
-        tmp_path,
+    return network.write(
+        tmp_path_factory.mktemp("accepted"),
+        model_settings=as_tuples(pq.read_table(f"{data_dir}/model_settings.parquet")),
         transport=[row[2:] for row in as_tuples(ingest.scan_transport(spark, data_dir))],
         weather=[row[2:] for row in as_tuples(ingest.scan_weather(spark, data_dir))],
         holidays=[row[2:3] for row in calendars if row[1] == "holidays"],
@@ -96,5 +102,14 @@ def test_feature_table_from_files_follows_the_rules_for_tables(spark, data_dir,
         school=[row[2:4] for row in calendars if row[1] == "school"],
         football=[(row[2], *row[4:]) for row in calendars if row[1] == "football"],
     )
-    expected = run_sql(accepted, definition("feature_table"))
+
+
+def test_feature_table_from_files_follows_the_rules_for_tables(spark, data_dir, accepted_dir):
+    expected = run_sql(accepted_dir, definition("feature_table"))
     assert_same_rows(features.feature_table_from_files(spark, data_dir), expected)
+
+
+def test_a_run_from_files_equals_one_from_their_accepted_records(spark, data_dir, accepted_dir):
+    from_files = runs.forecast_run_from_files(spark, data_dir).drop("duration")
+    assert not from_files.where("status = 'ok'").isEmpty()
+    assert_same_rows(from_files, runs.forecast_run(spark, accepted_dir).drop("duration"))
