@@ -142,8 +142,8 @@ def _settings(spark: SparkSession, arguments: Namespace) -> DataFrame:
 def _list_jobs(_: Namespace) -> None:
     """List the jobs that can be run, and what each does."""
     width = max(map(len, JOBS))
-    for name, job in JOBS.items():
-        print(f"{name:{width}}  {job.__doc__.splitlines()[0]}")
+    lines = (f"{name:{width}}  {job.__doc__.splitlines()[0]}\n" for name, job in JOBS.items())
+    sys.stdout.write("".join(lines))
 
 
 def _run_arguments(parser: ArgumentParser) -> None:
