@@ -22,6 +22,13 @@ class Folder:
     def _child(self, name: str):
         return self._root.suffix(f"/{name}")
 
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of its file system."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
+    def create(self) -> None:
+        self._files.mkdirs(self._root)
+
     def exists(self) -> bool:
         return self._files.exists(self._root)
 
@@ -54,7 +61,7 @@ class OwnFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
-        self._files.mkdirs(self._root)
+        self.create()
 
     def remove_file(self, name: str) -> None:
         self._files.delete(self._child(name), False)

@@ -6,12 +6,14 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridecast.storage.folder import OwnFolder
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+_copies: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,8 +41,9 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     """Compute ``frame`` once into the shared folder and return a scan of the copy.
 
     The copy cuts the lineage and survives lost executors. Spark also knows its true size, and so
-    broadcasts it in a join only when it is small enough. It is removed when the application or
-    the enclosing ``scratch_scope`` ends. The scan belongs to session ``reader``, if given.
+    broadcasts it in a join only when it is small enough. It is removed by ``discard``, or when the
+    application or the enclosing ``scratch_scope`` ends. The scan belongs to session ``reader``, if
+    given.
     """
     spark = reader or frame.sparkSession
     scratch = OwnFolder(spark, shared_folder(spark), "ridecast-scratch")
@@ -49,7 +52,16 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     else:
         scope.callback(scratch.remove)
     frame.write.mode("append").parquet(scratch.path)
-    return spark.read.schema(frame.schema).parquet(scratch.path)
+    scan = spark.read.schema(frame.schema).parquet(scratch.path)
+    _copies[scan] = scratch
+    return scan
+
+
+def discard(*frames: DataFrame) -> None:
+    """Remove the copies behind results of ``materialize``; other frames are left alone."""
+    for frame in frames:
+        if scratch := _copies.pop(frame, None):
+            scratch.remove()
 
 
 @contextmanager
