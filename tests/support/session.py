@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,16 +26,3 @@ def local_session() -> SparkSession:
 
 def sample_data(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Run a block under other SQL settings."""
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

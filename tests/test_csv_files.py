@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from ridecast.functions.parsing import NULL_MARKERS
 from ridecast.plans import ingest
 from ridecast.schemas import INPUTS, InputError, ddl
+from ridecast.session import settings
 from ridecast.sources.csv_text import csv_records
 from ridecast.sources.ridership_files import COLUMNS
 from ridecast.sources.ridership_folder import read_export_folder
 from ridecast.storage.outputs import write_csv
 from tests.support import network
 from tests.support.compare import as_tuples, assert_same_rows
-from tests.support.session import settings
 
 FORMATS = {
     "yyyy-MM-dd": "%Y-%m-%d",

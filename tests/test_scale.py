@@ -10,9 +10,9 @@ from ridecast.operators.encoding import learn_encoders
 from ridecast.operators.panel import with_stations
 from ridecast.plans import low_days, panel, training_data
 from ridecast.plans.sql import definition
+from ridecast.session import settings
 from ridecast.sources.tables import read_table
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.session import settings
 
 
 @pytest.fixture
