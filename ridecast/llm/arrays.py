@@ -24,6 +24,9 @@ def chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each part holds about ``size`` bytes of ``column``."""
+    # Once a large array has been freed, the C allocator reuses the memory of all smaller ones
+    # instead of having the system clear new pages for each, which would take half of the time.
+    np.empty(2**25 - 2**13, np.uint8)
     for batch in batches:
         lengths = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + 1
         firsts = run_starts(offsets_of(lengths)[:-1] // size)
@@ -133,6 +136,48 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(fresh)
 
 
+def bit_length(values: np.ndarray) -> int:
+    return int(values.max(initial=0)).bit_length()
+
+
+class Order(NamedTuple):
+    """A sorting permutation, and the places in it where a run of equal items starts."""
+
+    permutation: np.ndarray
+    firsts: np.ndarray
+
+    def run_lengths(self) -> np.ndarray:
+        return np.diff(self.firsts, append=len(self.permutation))
+
+    def spread(self, per_run: np.ndarray) -> np.ndarray:
+        """For each item in its original place, the value of its run."""
+        values = np.empty(len(self.permutation), per_run.dtype)
+        values[self.permutation] = np.repeat(per_run, self.run_lengths())
+        return values
+
+    def ranks(self) -> np.ndarray:
+        return self.spread(np.arange(len(self.firsts)))
+
+
+def order_by(keys: np.ndarray) -> Order:
+    """Sort unsigned 64-bit keys stably.
+
+    NumPy sorts values several times faster than it sorts indices, so each key's high bits are sorted
+    with its index in the low ones. What that leaves out of order is little, and is sorted again.
+    """
+    index_bits = len(keys).bit_length()
+    packed = keys >> max(bit_length(keys) + index_bits - 64, 0)
+    packed <<= index_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    permutation = (packed & (2**index_bits - 1)).view(np.int64)
+    ordered = keys[permutation]
+    if (ordered[1:] < ordered[:-1]).any():
+        rest = np.argsort(ordered, kind="stable")
+        permutation, ordered = permutation[rest], ordered[rest]
+    return Order(permutation, run_starts(ordered))
+
+
 def merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of half-open ranges, as sorted ranges that neither overlap nor touch."""
     starts, ends = np.sort(starts), np.sort(ends)

@@ -5,21 +5,73 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridecast.llm.backoff_scoring import score_documents
 from ridecast.llm.decontamination import find_contamination
+from ridecast.llm.jaccard_join import near_duplicate_groups
 from ridecast.llm.packing import SEQUENCE_LENGTH, pack_documents
 from ridecast.llm.quality_rules import assess_quality
+from ridecast.llm.substring_dedup import remove_repeated_passages
+from ridecast.llm.suffix_dedup import remove_repeated_bytes
 from ridecast.llm.token_counts import count_tokens
 from ridecast.llm.token_lookup import tokenizer_file
+from ridecast.llm.toxicity import score_toxicity, train_toxicity
 from ridecast.llm.warc import index_records, read_archives, write_archives
 from ridecast.storage.workspace import output_folder
 
 VOCABULARY = "word_bpe_49k.json"
+TOXIC_FROM = 0.3
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeated passages, and a digest of those that stay."""
+    kept_words = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]+", " "))
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    return remove_repeated_passages(docs).select(
+        "row.doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the ``held_out`` quarter."""
+    docs = read_corpus_table(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    model = train_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        "n_hits",
+        "n_mentions",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How usual each document is, by the trigram counts of all the others."""
+    return score_documents(read_corpus_table(spark, data_dir))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document shares with earlier text, and a digest of those that stay."""
+    return remove_repeated_bytes(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents link if nine tenths of their word triples agree."""
+    docs = read_corpus_table(spark, data_dir)
+    return near_duplicate_groups(docs, shingle_words=3, threshold=0.9)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in benchmark passages, and of which items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
