@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from ridecast.models.fits import Fits
+from ridecast.models.fits import Fits, Fitted
 from ridecast.models.kernel_svr import KernelSvr
 from ridecast.models.linear import LeastSquares
 from ridecast.models.neighbours import NearestNeighbours
@@ -29,6 +29,12 @@ class Model(Protocol):
         the fit took and its ``error``, if it failed.
         """
 
+    def fit(self, fits: Fits) -> Fitted:
+        """Train every fit, and return all that scoring needs as tables that can be stored."""
+
+    def score(self, fitted: Fitted, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Predict the feature rows whose key has a model, with the columns of ``predict``."""
+
 
 # The settings that are tuned, in the order in which ties are decided.
 FOREST_GRID = tuple(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 import numpy as np
@@ -44,16 +44,25 @@ class Examples:
     def label(self) -> np.ndarray:
         return self.table[PASSAGES].to_numpy().astype(float)
 
+    @property
+    def row_hash(self) -> np.ndarray:
+        """A hash of each row's date and fare, which no layout changes."""
+        return self.table["row_hash"].to_numpy()
+
     def identity(self) -> dict[str, pa.ChunkedArray]:
         """The columns of ``ROW_FIELDS``."""
         return {**{name: self.table[name] for name in ROW_ORDER}, "actual": self.table[PASSAGES]}
 
+    def numbers(self) -> np.ndarray:
+        """The raw numeric features, with NaN for a null."""
+        columns = [self.table[name].to_numpy() for name in self.features.numeric]
+        return np.column_stack(columns).astype(float, copy=False)
+
     def scaled(self) -> np.ndarray:
         """The numeric features as z-scores; 0 for a null or a feature that training never saw."""
-        values = np.column_stack([self.table[name].to_numpy() for name in self.features.numeric])
         means = np.array(list(self.fit["means"].values()), float)
         deviations = [deviation or 1.0 for deviation in self.fit["deviations"].values()]
-        scores = (values - means) / deviations
+        scores = (self.numbers() - means) / deviations
         return np.where(np.isnan(scores), 0.0, scores)
 
     def places(self, names: Sequence[str]) -> np.ndarray:
@@ -74,6 +83,10 @@ class Examples:
         return np.hstack([self.scaled(), self.one_hots(self.features.categorical)])
 
 
+# Predicts rows with the stored model that is their ``fit``.
+Predictor = Callable[[Examples], np.ndarray]
+
+
 def learn_encoder(training: pa.Table, features: FeatureSet) -> dict[str, Any]:
     """The encoder of a fit whose training rows are all at hand; see ``learn_encoders``."""
     means, deviations = {}, {}

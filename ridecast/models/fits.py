@@ -2,13 +2,14 @@
 
 A fit is a station, or a station under one fold, block or run setting. Most fits are small: each is
 one Spark group, and thousands are trained in one job with one shuffle. The rows of a station that
-is too large for that never meet in one task; every model has a second, sharded way to train those.
+is too large for that never meet in one task; they are dealt into shards, whose sums give the same
+model. Size thus decides only the layout.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -30,6 +31,11 @@ TASK_CELLS = 2**23
 # A task works through its groups one at a time, so beyond these it takes longer but no more memory.
 _ROWS_PER_TASK, _MAX_TASKS = 1_000_000, 100_000
 
+ROW_HASH = f"xxhash64({', '.join(ROW_ORDER)})"
+
+# The tables of trained models. Table ``models`` has a row per fit, with its encoder and ``error``.
+Fitted = Mapping[str, DataFrame]
+
 
 class Sizes(NamedTuple):
     """How many rows there are, and the stations with over ``task_cells`` values, if any."""
@@ -180,6 +186,16 @@ class EncodedFits:
     ) -> EncodedFits:
         return cls(rows, tuple(key), materialize(learn_encoders(rows, key, features)))
 
+    @classmethod
+    def to_score(
+        cls, rows: DataFrame, key: Sequence[str], models: DataFrame, copies: int = 1
+    ) -> EncodedFits:
+        """New rows as the holdout of stored models, in shards that fit a task ``copies`` times."""
+        counted = models.join(rows.groupBy(*key).agg(F.count("*").alias("new_rows")), list(key))
+        shards = F.expr(f"CAST(ceil(new_rows * length * {copies} / {TASK_CELLS}) AS INT)")
+        usable = materialize(counted.where("error IS NULL").withColumn("shards", shards))
+        return cls(rows.withColumn("is_holdout", F.lit(True)), tuple(key), usable)
+
     @property
     def features(self) -> FeatureSet:
         return encoded_features(self.encoders)
@@ -194,20 +210,19 @@ class EncodedFits:
         repeated = set(rows.columns) - set(self.key)
         return attach(rows, unpack(self.encoders).drop(*repeated), self.key)
 
-    def in_shards(self, tasks: int) -> EncodedFits:
+    def in_shards(self, tasks: int | None = None) -> EncodedFits:
         """Deal every fit's rows into its ``shards``, each a group with a copy of the encoder."""
         key = (*self.key, "shard")
-        rows = (
-            self.rows.join(self.encoders.select(*self.key, "shards"), list(self.key))
-            .withColumn("shard", F.expr(dealt_into("shards")))
-            .repartition(tasks, *key)
-        )
+        counted = self.rows.join(self.encoders.select(*self.key, "shards"), list(self.key))
+        rows = counted.withColumn("shard", F.expr(dealt_into("shards")))
+        if tasks:
+            rows = rows.repartition(tasks, *key)
         return EncodedFits(rows, key, per_shard(self.encoders))
 
 
 def dealt_into(parts: str) -> str:
     """SQL that deals a fit's rows evenly and repeatably into a number of ``parts``."""
-    return f"CAST(pmod(xxhash64({', '.join(ROW_ORDER)}), {parts}) AS INT)"
+    return f"CAST(pmod({ROW_HASH}, {parts}) AS INT)"
 
 
 def per_shard(encoders: DataFrame) -> DataFrame:

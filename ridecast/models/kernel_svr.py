@@ -23,13 +23,18 @@ class KernelSvr(Solver):
     The kernel ``exp(-gamma * distance^2)``, with ``gamma = 1 / (length * variance)``, is
     approximated by random Fourier features (Rahimi and Recht, 2007), which makes the work linear in
     the rows. Each step is one reweighted least-squares solve and never raises the objective.
+
+    The fit starts from zero, and has converged when the objective's gradient is ``tolerance`` times
+    as long as the weights. No row adds more than ``cost`` to that gradient, so a broken counter can
+    shift neither the start nor the end. A fit that does not converge fails.
     """
 
     cost: float = 1.0
     epsilon: float = 0.1
     frequencies: int = 128
-    max_steps: int = 50
-    tolerance: float = 1e-3
+    max_steps: int = 5000
+    tolerance: float = 2e-3
+    must_converge: bool = True
 
     def design(self, facts: Facts, vectors: np.ndarray) -> np.ndarray:
         gamma = 1 / (facts.length * facts.variance)
@@ -45,7 +50,7 @@ class KernelSvr(Solver):
         return unit * np.sqrt(generator.chisquare(length, self.frequencies))
 
     def start(self, facts: Facts) -> np.ndarray:
-        return np.append(facts.label_mean, np.zeros(2 * self.frequencies))
+        return np.zeros(1 + 2 * self.frequencies)
 
     def summarize(
         self, facts: Facts, parameters: np.ndarray, design: np.ndarray, label: np.ndarray
@@ -64,9 +69,10 @@ class KernelSvr(Solver):
         size = len(parameters)
         penalised = np.arange(size) > 0
         curvature = summary[size:].reshape(size, size) + np.diag(penalised)
-        step = np.linalg.solve(curvature, summary[:size] - penalised * parameters)
-        settled = np.linalg.norm(step) <= self.tolerance * max(facts.label_deviation, 1)
-        return parameters + _OVERSHOOT * step, settled
+        descent = summary[:size] - penalised * parameters
+        if np.linalg.norm(descent) <= self.tolerance * max(np.linalg.norm(parameters[1:]), 1):
+            return parameters, True
+        return parameters + _OVERSHOOT * np.linalg.solve(curvature, descent), False
 
     def apply(self, facts: Facts, parameters: np.ndarray, design: np.ndarray) -> np.ndarray:
         return design @ parameters

@@ -7,8 +7,9 @@ dates and widens only while a nearer row could still lie beyond them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import combinations
 
@@ -16,10 +17,11 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridecast.columns import FARE, ROW_ORDER
+from ridecast.columns import FARE, PASSAGES, ROW_ORDER
 from ridecast.models.examples import ROW_FIELDS, Examples
-from ridecast.models.fits import EncodedFits, Fits, dealt_into, per_shard
+from ridecast.models.fits import TASK_CELLS, EncodedFits, Fits, Fitted, dealt_into, per_shard
 from ridecast.models.tasks import per_part, per_small_fit
+from ridecast.operators.encoding import learn_encoders
 from ridecast.storage.workspace import materialize
 
 NEIGHBOURS = 5
@@ -50,25 +52,50 @@ class NearestNeighbours:
         return self.count
 
     def predict(self, fits: Fits) -> DataFrame:
-        firsts = nearest(fits, self.count).where("neighbour_no = 1 OR error IS NOT NULL")
-        return firsts.select(*fits.key, *ROW_ORDER, "actual", "predicted", "seconds", "error")
+        return _predictions(nearest(fits, self.count), fits.key)
+
+    def fit(self, fits: Fits) -> Fitted:
+        """The encoders as ``models``, and the training ``rows`` that are searched."""
+        rows, features = fits.training().rows, fits.features
+        encoders = learn_encoders(rows, fits.key, features).where(f"train_rows >= {self.count}")
+        names = (*fits.key, *ROW_ORDER, PASSAGES, *features.numeric, *features.categorical)
+        return {
+            "models": encoders.withColumn("error", F.lit(None).cast("string")),
+            "rows": rows.select(*dict.fromkeys(names), "is_holdout"),
+        }
+
+    def score(self, fitted: Fitted, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        asked, known = EncodedFits.to_score(rows, key, fitted["models"]), fitted["rows"]
+        both = replace(asked, rows=known.union(asked.rows.select(*known.columns)))
+        return _predictions(_nearest_in_tiles(both, self.count, self.count, TASK_CELLS), key)
+
+
+def _predictions(found: DataFrame, key: Sequence[str]) -> DataFrame:
+    firsts = found.where("neighbour_no = 1 OR error IS NOT NULL")
+    return firsts.select(*key, *ROW_ORDER, "actual", "predicted", "seconds", "error")
 
 
 def nearest(fits: Fits, count: int = NEIGHBOURS, recall: float = 1.0) -> DataFrame:
     """Each holdout row's ``count`` nearest training rows, numbered by ``neighbour_no``.
 
-    At least the share ``recall`` of the listed rows are true neighbours. At 1 the search is exact,
-    and ties go to the earlier row. ``predicted`` is the mean label of a row's neighbours.
+    For every row, in a fit of any size, the first ``recall`` times ``count`` neighbours, rounded
+    up, are the true ones, with ties going to the earlier row. The others are the nearest that the
+    search met on its way. ``predicted`` is the mean label of a row's neighbours.
     """
-    fits = fits.at_least(count)
-    found = per_small_fit(fits, partial(_search, count=count, recall=recall), _FIELDS)
+    fits, certain = fits.at_least(count), math.ceil(recall * count)
+    found = per_small_fit(fits, partial(_search, count=count, certain=certain), _FIELDS)
     if (large := fits.encoded_large()) is None:
         return found
-    tiles = _tiles(large, count, fits.sizes.task_cells, fits.tasks())
+    of_large = _nearest_in_tiles(large, count, certain, fits.sizes.task_cells)
+    return found.union(of_large.select(*found.columns))
+
+
+def _nearest_in_tiles(fits: EncodedFits, count: int, certain: int, task_cells: int) -> DataFrame:
     own_row = Window.partitionBy(*fits.key, *ROW_ORDER)
     closest_first = own_row.orderBy("rounded_square", *NEIGHBOUR_ORDER)
-    best_of_tiles = (
-        per_part(tiles, partial(_search, count=count, recall=1.0), _FIELDS)
+    search = partial(_search, count=count, certain=certain)
+    return (
+        per_part(_tiles(fits, count, task_cells), search, _FIELDS)
         .withColumn("neighbour_no", F.dense_rank().over(closest_first))
         .where(F.col("neighbour_no") <= count)
         # Two rows meet once for every subset of the fare features in which they agree.
@@ -77,10 +104,9 @@ def nearest(fits: Fits, count: int = NEIGHBOURS, recall: float = 1.0) -> DataFra
         .withColumn("distance", F.max("distance").over(closest_first))
         .withColumn("predicted", F.avg("neighbour_actual").over(own_row))
     )
-    return found.union(best_of_tiles.select(*found.columns))
 
 
-def _tiles(fits: EncodedFits, count: int, task_cells: int, tasks: int) -> EncodedFits:
+def _tiles(fits: EncodedFits, count: int, task_cells: int) -> EncodedFits:
     """Groups of bounded size, in one of which every holdout row meets each of its neighbours.
 
     Take the ``subset`` of the fare features in which a neighbour agrees with its holdout row. Of
@@ -111,12 +137,8 @@ def _tiles(fits: EncodedFits, count: int, task_cells: int, tasks: int) -> Encode
     buckets = materialize(holdout.groupBy(*bucket_key).agg(needed))
     shards = F.expr(f"IF(is_holdout, array({dealt_into('shards')}), sequence(0, shards - 1))")
     tile_key = (*bucket_key, "shard")
-    dealt = (
-        holdout.union(contenders)
-        .join(buckets, bucket_key)
-        .withColumn("shard", F.explode(shards))
-        .repartition(tasks, *tile_key)
-    )
+    dealt = holdout.union(contenders).join(buckets, bucket_key)
+    dealt = dealt.withColumn("shard", F.explode(shards))
     return EncodedFits(dealt, tile_key, per_shard(buckets.join(encoders, key)))
 
 
@@ -127,12 +149,12 @@ def _subsets(columns: Sequence[str]) -> str:
     return f"array({arrays})"
 
 
-def _search(examples: Examples, count: int, recall: float) -> dict | None:
+def _search(examples: Examples, count: int, certain: int) -> dict | None:
     holdout, training = examples.holdout, examples.training
     if not len(holdout) or not len(training):
         return None
     count = min(count, len(training))
-    found, squares = map(np.concatenate, zip(*_search_by_date(holdout, training, count, recall)))
+    found, squares = map(np.concatenate, zip(*_search_by_date(holdout, training, count, certain)))
     own, neighbours = np.arange(len(holdout)).repeat(count), training.identity()
     return {
         **{name: column.take(own) for name, column in holdout.identity().items()},
@@ -146,7 +168,7 @@ def _search(examples: Examples, count: int, recall: float) -> dict | None:
 
 
 def _search_by_date(
-    holdout: Examples, training: Examples, count: int, recall: float
+    holdout: Examples, training: Examples, count: int, certain: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For successive holdout rows, their neighbours' row numbers and squared distances."""
     (asked_days, asked_day), (known_days, known_day) = _days(holdout), _days(training)
@@ -162,8 +184,7 @@ def _search_by_date(
                     continue
                 fare_part = _differing_elements(fares, known_fares[within])
                 best, squares = _smallest(of_rows[within] + fare_part, count)
-                certain = squares < radius - 2 * 10.0**-_DECIMALS
-                if certain.mean() >= recall:
+                if (squares[:, :certain] < radius - 2 * 10.0**-_DECIMALS).all():
                     break
             yield within[best], squares
 

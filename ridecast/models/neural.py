@@ -17,9 +17,9 @@ _FIRST_DECAY, _SECOND_DECAY, _FLOOR = 0.9, 0.999, 1e-8
 class Perceptron(Solver):
     """One hidden layer of rectified linear units, trained by mini-batch Adam on scaled labels.
 
-    A step is one pass over the rows. Shards of a large fit each make the pass on their own rows,
-    and their results are averaged (McDonald et al., 2010). Training ends when ``patience`` passes
-    in a row gain less than ``tolerance`` of the labels' variance.
+    A step is one pass over the rows. Each lane of the rows makes the pass on its own, and the
+    lanes' results are averaged (McDonald et al., 2010). Training ends when ``patience`` passes in a
+    row gain less than ``tolerance`` of the labels' variance.
 
     The parameters are four counters (passes, passes without gain, best loss, updates), followed
     by the weights and their two Adam moments.
@@ -32,6 +32,7 @@ class Perceptron(Solver):
     weight_decay: float = 0.001
     tolerance: float = 0.001
     patience: int = 10
+    lane_cells: int = 2**21
 
     def design(self, facts: Facts, vectors: np.ndarray) -> np.ndarray:
         return np.column_stack([vectors, np.ones(len(vectors))]).astype(np.float32)

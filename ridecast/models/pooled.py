@@ -12,13 +12,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.columns import ALL_FEATURES, PASSAGES, ROW_ORDER, FeatureSet
 from ridecast.models.examples import Examples, from_matrix, to_matrix
 from ridecast.models.fits import SEED, EncodedFits
-from ridecast.models.large_boosting import estimator_for
 from ridecast.models.linear import EIGENVALUE_CUTOFF, LinearModels, centre
 from ridecast.models.tasks import sum_arrays
 from ridecast.models.trees import TreeModel
@@ -164,7 +164,17 @@ def pooled_boosting(
     laid_out = cells.repartition(tasks, "vector").sortWithinPartitions("actual", "rows", "vector")
 
     (candidate,), vector = model.candidates, array_to_vector("vector")
-    estimator = estimator_for(model.learner, candidate, seed).setWeightCol("rows")
+    estimator = GBTRegressor(
+        labelCol="actual",
+        weightCol="rows",
+        maxIter=candidate.trees,
+        # MLlib fits each tree to twice the residual, so half the step gives the same rate.
+        stepSize=candidate.learning_rate / 2,
+        maxDepth=model.learner.depth,
+        maxBins=model.learner.max_bins,
+        minInstancesPerNode=model.learner.min_leaf_rows,
+        seed=seed,
+    )
     fitted = estimator.fit(laid_out.withColumn("features", vector))
     holdout = with_vectors(sized.where("is_holdout")).withColumn("features", vector)
     return _scored(fitted.transform(holdout), "prediction")

@@ -8,27 +8,21 @@ summaries up and advances, for all large fits in the same Spark job.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import count
 from typing import Any, NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.models.examples import ROW_FIELDS, Examples
-from ridecast.models.fits import EncodedFits, Fits, per_shard
-from ridecast.models.tasks import FIT_ERRORS, per_part, per_small_fit, sum_arrays
-from ridecast.storage.workspace import materialize
+from ridecast.models.examples import ROW_FIELDS, Examples, Predictor
+from ridecast.models.fits import EncodedFits, Fits, Fitted
+from ridecast.models.stepping import step_until_done
+from ridecast.models.tasks import encoder_fields, per_part, per_small_fit
 
-# The columns that follow a large fit from step to step, as they stand before the first.
-_UNSOLVED = (
-    "CAST(NULL AS ARRAY<DOUBLE>) AS parameters",
-    "false AS done",
-    "0D AS seconds",
-    "CAST(NULL AS STRING) AS error",
-)
+_SCORED = f"{ROW_FIELDS}, predicted double, train_rows bigint"
 
 
 class Facts(NamedTuple):
@@ -54,9 +48,16 @@ def facts_of(fit: Mapping[str, Any]) -> Facts:
 
 
 class Solver(ABC):
-    """A model as a flat vector of parameters, and the step that improves it."""
+    """A model as a flat vector of parameters, and the step that improves it.
+
+    If a summary is more than a sum over single rows, it matters which rows are summarised together.
+    Such a model sets ``lane_cells``: its rows are dealt by hash into lanes of that many values,
+    which are the same whether one task works through them all or each is a shard.
+    """
 
     max_steps = 1
+    must_converge = False
+    lane_cells = None
 
     def design(self, facts: Facts, vectors: np.ndarray) -> np.ndarray:
         """Turn feature vectors into the matrix that the other methods work on."""
@@ -82,16 +83,43 @@ class Solver(ABC):
     def apply(self, facts: Facts, parameters: np.ndarray, design: np.ndarray) -> np.ndarray:
         """Predict some rows."""
 
+    def step(
+        self, facts: Facts, parameters: np.ndarray, summary: np.ndarray, number: int
+    ) -> tuple[np.ndarray, bool]:
+        parameters, done = self.advance(facts, parameters, summary)
+        if self.must_converge and not done and number == self.max_steps:
+            raise ArithmeticError(f"No convergence in {number} steps")
+        return parameters, bool(done) or number == self.max_steps
+
     def fit(self, training: Examples) -> np.ndarray:
         """Take all the steps on rows that are at hand."""
-        facts, label = facts_of(training.fit), training.label
-        design, parameters = self.design(facts, training.dense()), self.start(facts)
-        for _ in range(self.max_steps):
-            summary = self.summarize(facts, parameters, design, label)
-            parameters, done = self.advance(facts, parameters, summary)
+        facts = facts_of(training.fit)
+        lanes = [(self.design(facts, training.dense()), training.label)]
+        if self.lane_cells:
+            lane = training.row_hash % -(-len(training) * facts.length // self.lane_cells)
+            lanes = [[part[lane == number] for part in lanes[0]] for number in np.unique(lane)]
+        parameters = self.start(facts)
+        for number in count(1):
+            summary = sum(self.summarize(facts, parameters, *rows) for rows in lanes)
+            parameters, done = self.step(facts, parameters, summary, number)
             if done:
-                break
-        return parameters
+                return parameters
+
+    def predict(self, examples: Examples, parameters: Sequence[float]) -> np.ndarray:
+        facts = facts_of(examples.fit)
+        return self.apply(facts, np.asarray(parameters), self.design(facts, examples.dense()))
+
+
+def _scored(solver: Solver, rows: Examples, parameters: Sequence[float]) -> dict:
+    predicted, train_rows = solver.predict(rows, parameters), [rows.fit["train_rows"]] * len(rows)
+    return {**rows.identity(), "predicted": predicted, "train_rows": train_rows}
+
+
+def _score_shards(solver: Solver, fits: EncodedFits) -> DataFrame:
+    def score(shard: Examples) -> dict:
+        return _scored(solver, shard, shard.fit["parameters"])
+
+    return per_part(fits.where("is_holdout").in_shards(), score, _SCORED).drop("shard")
 
 
 @dataclass(frozen=True)
@@ -102,99 +130,60 @@ class SolvedModel:
     min_train_rows = 1
 
     def predict(self, fits: Fits) -> DataFrame:
-        solver, fields = self.solver, f"{ROW_FIELDS}, predicted double, train_rows bigint"
-
-        def score(holdout: Examples, parameters: np.ndarray) -> dict:
-            facts = facts_of(holdout.fit)
-            predicted = solver.apply(facts, parameters, solver.design(facts, holdout.dense()))
-            train_rows = np.full(len(holdout), holdout.fit["train_rows"])
-            return {**holdout.identity(), "predicted": predicted, "train_rows": train_rows}
+        solver = self.solver
 
         def fit_and_score(examples: Examples) -> dict:
-            return score(examples.holdout, solver.fit(examples.training))
-
-        def score_shard(shard: Examples) -> dict:
-            return score(shard, np.array(shard.fit["parameters"]))
+            return _scored(solver, examples.holdout, solver.fit(examples.training))
 
-        scored = per_small_fit(fits, fit_and_score, fields, slow=solver.max_steps > 1)
+        scored = per_small_fit(fits, fit_and_score, _SCORED, slow=solver.max_steps > 1)
         if (large := fits.encoded_large()) is None:
             return scored
-        holdout = _solve_in_shards(large, solver, fits.tasks()).where("is_holdout")
-        of_shards = per_part(holdout.in_shards(fits.tasks()), score_shard, fields)
-        return scored.unionByName(of_shards.drop("shard"))
+        solved = replace(large, encoders=_solve_in_shards(large, solver, fits.tasks()))
+        return scored.unionByName(_score_shards(solver, solved))
+
+    def fit(self, fits: Fits) -> Fitted:
+        return {"models": solve(fits, self.solver)}
+
+    def score(self, fitted: Fitted, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        return _score_shards(self.solver, EncodedFits.to_score(rows, key, fitted["models"]))
+
+    def predictor(self) -> Predictor:
+        solver = self.solver
+        return lambda rows: solver.predict(rows, rows.fit["parameters"])
 
 
 def solve(fits: Fits, solver: Solver) -> DataFrame:
     """Each fit's encoder and ``parameters``, with their ``seconds`` and any ``error``."""
+    fits, encoder = fits.training(), encoder_fields(fits)
 
     def fit(training: Examples) -> dict:
-        encoder = {name: [training.fit[name]] for name in ("means", "deviations", "vocabulary")}
-        return {**encoder, "parameters": [solver.fit(training)]}
-
-    kinds = dict(fits.small.dtypes)
-    numbers = ", ".join(f"{name}: double" for name in fits.features.numeric)
-    levels = ", ".join(f"{name}: array<{kinds[name]}>" for name in fits.features.categorical)
-    encoder = f"means struct<{numbers}>, deviations struct<{numbers}>, vocabulary struct<{levels}>"
-    solved = per_small_fit(fits.training(), fit, f"{encoder}, parameters array<double>")
-    if (large := fits.training().encoded_large()) is None:
+        return {**{x: [training.fit[x]] for x in encoder}, "parameters": [solver.fit(training)]}
+
+    fields = f"{', '.join(encoder.values())}, parameters array<double>"
+    solved = per_small_fit(fits, fit, fields, slow=solver.max_steps > 1)
+    if (large := fits.encoded_large()) is None:
         return solved
-    of_large = _solve_in_shards(large, solver, fits.tasks()).encoders
-    return solved.union(of_large.select(*solved.columns))
-
-
-def _solve_in_shards(fits: EncodedFits, solver: Solver, tasks: int) -> EncodedFits:
-    """The same fits, with their ``parameters``, ``seconds`` and ``error`` in the encoders."""
-    shards = fits.where("NOT is_holdout").in_shards(tasks)
-    # Cached as they are partitioned, the rows are shuffled once rather than at every step.
-    shards.rows.persist()
-    try:
-        state = fits.encoders.selectExpr("*", *_UNSOLVED)
-        for _ in range(solver.max_steps):
-            running = state.where("NOT done")
-            if running.isEmpty():
-                break
-            advanced = _step(solver, shards, running, list(fits.key))
-            state = materialize(state.where("done").unionByName(advanced))
-    finally:
-        shards.rows.unpersist()
-    return replace(fits, encoders=state)
-
-
-def _step(solver: Solver, shards: EncodedFits, state: DataFrame, key: list[str]) -> DataFrame:
-    """Advance every fit in ``state`` by one step over its ``shards``."""
+    return solved.union(_solve_in_shards(large, solver, fits.tasks()).select(*solved.columns))
+
+
+def _solve_in_shards(fits: EncodedFits, solver: Solver, tasks: int) -> DataFrame:
+    """The fits' encoders with their ``parameters``, ``seconds`` and ``error``."""
 
     def parameters_of(fit: Mapping[str, Any]) -> np.ndarray:
-        so_far = fit["parameters"]
-        return solver.start(facts_of(fit)) if so_far is None else np.array(so_far)
+        return np.array(fit["parameters"]) if fit["steps"] else solver.start(facts_of(fit))
 
-    def summarize(shard: Examples) -> dict:
+    def summarize(shard: Examples) -> np.ndarray:
         facts = facts_of(shard.fit)
         design = solver.design(facts, shard.dense())
-        return {"summary": [solver.summarize(facts, parameters_of(shard.fit), design, shard.label)]}
-
-    def advance(fit: dict) -> dict:
-        if fit["error"] is not None:
-            return {**fit, "done": True}
-        try:
-            summary = np.array(fit["summary"])
-            parameters, done = solver.advance(facts_of(fit), parameters_of(fit), summary)
-        except FIT_ERRORS as problem:
-            return {**fit, "done": True, "error": repr(problem)}
-        return {**fit, "parameters": parameters, "done": bool(done)}
-
-    def advance_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            schema = batch.drop_columns("summary").schema
-            yield pa.RecordBatch.from_pylist([advance(fit) for fit in batch.to_pylist()], schema)
-
-    current = replace(shards, encoders=per_shard(state))
-    summaries = materialize(per_part(current, summarize, "summary array<double>"))
-    outcomes = summaries.groupBy(*key).agg(
-        F.max("seconds").alias("seconds"), F.max("error").alias("error")
-    )
-    summed = (
-        state.drop("seconds", "error")
-        .join(outcomes, key)
-        .join(sum_arrays(summaries, key, "summary"), key, "left")
-    )
-    return summed.mapInArrow(advance_all, summed.drop("summary").schema)
+        return solver.summarize(facts, parameters_of(shard.fit), design, shard.label)
+
+    def advance(fit: Mapping[str, Any], summary: np.ndarray) -> dict:
+        steps = fit["steps"] + 1
+        parameters, done = solver.step(facts_of(fit), parameters_of(fit), summary, steps)
+        return {"parameters": parameters, "steps": steps, "done": done}
+
+    unsolved = fits.encoders.selectExpr("*", "0 AS steps", "array(0D) AS parameters")
+    if solver.lane_cells:
+        lanes = F.expr(f"CAST(ceil(train_rows * length / {solver.lane_cells}) AS INT)")
+        unsolved = unsolved.withColumn("shards", lanes)
+    return step_until_done(replace(fits, encoders=unsolved), summarize, advance, tasks)

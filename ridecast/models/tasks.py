@@ -21,9 +21,10 @@ from pyspark.sql.types import StructType
 
 from ridecast.columns import PASSAGES, ROW_ORDER, FeatureSet
 from ridecast.models.examples import Examples, learn_encoder
-from ridecast.models.fits import EncodedFits, Fits
+from ridecast.models.fits import ROW_HASH, EncodedFits, Fits
 
 Work = Callable[[Examples], Mapping[str, Iterable] | None]
+TableWork = Callable[[pa.Table, Mapping[str, Any]], Mapping[str, Iterable] | None]
 
 # What one fit's numbers can cause. Anything else is a fault of the job and ends it.
 FIT_ERRORS = (ArithmeticError, MemoryError, ValueError)
@@ -47,9 +48,9 @@ def per_small_fit(fits: Fits, work: Work, fields: str, slow: bool = False) -> Da
         if len(training) < min_train_rows:
             return arrow_schema.empty_table()
         fit = learn_encoder(training, features) | {name: group[name][0].as_py() for name in shared}
-        return _attempt(work, group, fit, key, arrow_schema)
+        return _attempt(_on_examples(work), group, fit, key, arrow_schema)
 
-    return _spread(rows, fits, slow).groupBy(*key).applyInArrow(run, schema)
+    return _hashed(_spread(rows, fits, slow)).groupBy(*key).applyInArrow(run, schema)
 
 
 def _spread(rows: DataFrame, fits: Fits, slow: bool) -> DataFrame:
@@ -64,17 +65,51 @@ def _spread(rows: DataFrame, fits: Fits, slow: bool) -> DataFrame:
 
 def per_part(parts: EncodedFits, work: Work, fields: str) -> DataFrame:
     """Run ``work`` on each of the shards or tiles into which large fits have been dealt."""
-    key = parts.key
-    rows = _task_columns(parts.rows, key, parts.features)
+    rows = _hashed(_task_columns(parts.rows, parts.key, parts.features))
+    return per_group(rows, parts.encoders, parts.key, _on_examples(work), fields)
+
+
+def per_group(
+    rows: DataFrame, facts: DataFrame | None, key: Sequence[str], work: TableWork, fields: str
+) -> DataFrame:
+    """Run ``work`` on each group and its row of ``facts``; without those, on its own first row."""
     schema = _result_schema(rows, key, fields)
     arrow_schema = to_arrow_schema(schema)
 
-    def run(group: pa.Table, encoder: pa.Table) -> pa.Table:
-        if not len(group) or not len(encoder):
+    def run(group: pa.Table, own: pa.Table) -> pa.Table:
+        if not len(group) or not len(own):
             return arrow_schema.empty_table()
-        return _attempt(work, group, encoder.to_pylist()[0], key, arrow_schema)
+        return _attempt(work, group, own.slice(0, 1).to_pylist()[0], key, arrow_schema)
+
+    if facts is None:
+        return rows.groupBy(*key).applyInArrow(lambda group: run(group, group), schema)
+    return rows.groupBy(*key).cogroup(facts.groupBy(*key)).applyInArrow(run, schema)
+
+
+def encoder_fields(fits: Fits) -> dict[str, str]:
+    """The columns in which a stored model keeps its encoder and its seed, with their types."""
+    kinds = dict(fits.small.dtypes)
+    numbers = f"struct<{', '.join(f'{name}: double' for name in fits.features.numeric)}>"
+    levels = ", ".join(f"{name}: array<{kinds[name]}>" for name in fits.features.categorical)
+    types = {
+        "seed": "int",
+        "train_rows": "bigint",
+        "label_mean": "double",
+        "label_deviation": "double",
+        "means": numbers,
+        "deviations": numbers,
+        "vocabulary": f"struct<{levels}>",
+        "length": "int",
+    }
+    return {name: f"{name} {kind}" for name, kind in types.items() if name not in fits.key}
+
+
+def _on_examples(work: Work) -> TableWork:
+    return lambda group, fit: work(Examples(group.sort_by(_ORDER), fit))
+
 
-    return rows.groupBy(*key).cogroup(parts.encoders.groupBy(*key)).applyInArrow(run, schema)
+def _hashed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("row_hash", F.expr(ROW_HASH))
 
 
 def _task_columns(rows: DataFrame, shared: Sequence[str], features: FeatureSet) -> DataFrame:
@@ -88,13 +123,13 @@ def _result_schema(rows: DataFrame, key: Sequence[str], fields: str) -> StructTy
 
 
 def _attempt(
-    work: Work, group: pa.Table, fit: Mapping[str, Any], key: Sequence[str], schema: pa.Schema
+    work: TableWork, group: pa.Table, fit: Mapping[str, Any], key: Sequence[str], schema: pa.Schema
 ) -> pa.Table:
     started, error = time.perf_counter(), fit.get("error")
     columns = dict.fromkeys(schema.names, [None])
     try:
         if error is None:
-            columns = work(Examples(group.sort_by(_ORDER), fit))
+            columns = work(group, fit)
     except FIT_ERRORS as problem:
         error = repr(problem)
     if columns is None:

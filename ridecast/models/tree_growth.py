@@ -1,205 +1,259 @@
-"""Growing squared-error trees on the rows of one task, a level at a time.
+"""Squared-error trees as arrays of nodes, grown a level at a time from sums over rows.
 
-Candidate splits are fixed up front, as 0/1 matrices of which rows go left. The left-hand sums of
-every candidate in every node are then matrix products. Those only rank the candidates, so single
-precision is enough for them; leaf values are computed in double precision.
-
-In every array the labelled rows come first, and the rows to predict follow.
+Rows are vectors of small ``codes``. Their weights are whole numbers and their targets are multiples
+of one power of two, so every sum is exact in double precision, in whatever order it is added. One
+rule, ``best_splits``, thus picks the same splits whether the sums come from one task or from many.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import count, islice
+from typing import NamedTuple
 
 import numpy as np
 
-# Added to a divisor that is 0 only for a candidate which leaves one side empty.
-_TINY = 1e-3
+# In place of a feature: a node is final, waits for its sums, or goes on in a tree of its own.
+LEAF, GROWING, BRANCH = -1, -2, -3
 
 _BUNDLE_BINS = 32
 
 # The histograms of this many nodes stay in the processor's cache.
-_NODES_AT_ONCE = 256
+_NODES_AT_ONCE = 128
+
+
+class Trees(NamedTuple):
+    """Some trees' nodes, level by level. A row goes left if its code lies from low to high."""
+
+    feature: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def of(cls, stored: Mapping[str, Sequence]) -> Trees:
+        return cls(*(np.array(stored[name]) for name in cls._fields))
+
+    @property
+    def roots(self) -> int:
+        return len(self.feature) - 2 * np.count_nonzero(self.feature >= 0)
+
+    def depths(self) -> np.ndarray:
+        sizes, first = [self.roots], 0
+        while sizes[-1]:
+            level, first = self.feature[first : first + sizes[-1]], first + sizes[-1]
+            sizes.append(2 * np.count_nonzero(level >= 0))
+        return np.repeat(np.arange(len(sizes)), sizes)
+
+    def descend(self, codes: np.ndarray, depth: int | None = None) -> np.ndarray:
+        """By tree and row, the node that is reached after at most ``depth`` splits."""
+        roots, inner = self.roots, self.feature >= 0
+        left_child = roots + 2 * (np.cumsum(inner) - 1)
+        node, moving = np.arange(roots).repeat(len(codes)), np.arange(roots * len(codes))
+        row_start = np.tile(np.arange(len(codes)) * codes.shape[1], roots)
+        for _ in islice(count(), depth):
+            if not len(moving := moving[inner[node[moving]]]):
+                break
+            at = node[moving]
+            code = codes.take(row_start[moving] + self.feature[at])
+            node[moving] = left_child[at] + ((code < self.low[at]) | (code > self.high[at]))
+        return node.reshape(roots, len(codes))
+
+
+class Splits(NamedTuple):
+    """The candidates. The first sends all rows left: its sums are totals, and it marks a leaf."""
+
+    feature: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def of(cls, widths: Sequence[int], ordered: Sequence[bool]) -> Splits:
+        """Up to each code of an ordered feature, and each code alone of the others."""
+        feature = np.repeat(np.arange(len(widths)), widths)
+        high = np.concatenate([np.arange(width) for width in widths])
+        low = np.where(np.array(ordered)[feature], 0, high)
+        return cls(np.append(LEAF, feature), np.append(0, low), np.append(max(widths), high))
+
+    def sides(self, codes: np.ndarray, first: int, end: int) -> np.ndarray:
+        """Which rows go left, for the candidates of the features from ``first`` up to ``end``."""
+        own = slice(*self.feature.searchsorted([first, end]))
+        code = codes[:, self.feature[own]]
+        return (code >= self.low[own]) & (code <= self.high[own])
+
+    def trees(self, chosen: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> Trees:
+        picks = np.concatenate(chosen)
+        return Trees(*(column[picks].astype(np.int32) for column in self), np.concatenate(values))
 
 
-def candidate_splits(
-    numeric: np.ndarray, levels: np.ndarray, labelled: int, max_bins: int
-) -> Iterator[np.ndarray]:
-    """Per feature, rows by candidates: ``value <= threshold`` or ``level == one level``."""
-    for values in numeric.T:
-        seen = np.unique(values[:labelled])
-        thresholds = seen[:-1] / 2 + seen[1:] / 2
-        if len(seen) > max_bins:
-            quantiles = np.quantile(values[:labelled], np.arange(1, max_bins) / max_bins)
-            thresholds = np.unique(thresholds.take(thresholds.searchsorted(quantiles), mode="clip"))
-        yield values[:, None] <= thresholds
-    for codes in levels.T:
-        yield codes[:, None] == np.unique(codes[:labelled])
+def best_splits(
+    left: np.ndarray, min_leaf: int = 1, penalty: float = 0.0
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's candidate of greatest gain, the first in a tie, and its children's sums.
+
+    ``left`` holds the weight and the weighted target that go left, by node and candidate.
+    """
+    (weight, total), (whole_weight, whole_total) = left, left[:, :, :1]
+    rest = whole_weight - weight
+    if penalty:
+        gain = total**2 / (weight + penalty) + (whole_total - total) ** 2 / (rest + penalty)
+        gain = gain - gain[:, :1]
+    else:
+        gain = total * whole_weight
+        gain -= whole_total * weight
+        gain *= gain
+        gain /= np.maximum(weight * rest, 1)
+    if min_leaf > 1:
+        gain *= np.minimum(weight, rest) >= min_leaf
+    chosen = gain.argmax(axis=1)
+    inner = np.flatnonzero(chosen)
+    children = left[:, inner, chosen[inner]].repeat(2, axis=1)
+    children[:, 1::2] = left[:, inner, 0] - children[:, ::2]
+    return chosen, children
+
+
+def node_values(sums: np.ndarray, penalty: float = 0.0, empty: float = 0.0) -> np.ndarray:
+    return np.where(sums[0] > 0, sums[1] / np.maximum(sums[0] + penalty, 1), empty)
 
 
 class BinnedRows:
-    """Rows sorted into bins, for growing deep trees from histograms.
+    """Training rows sorted into bins, for summing many nodes' histograms at once.
 
     Neighbouring features share one bundle of bins while few bins are enough for them, so that
     flags and short vocabularies do not each cost a pass over the rows.
     """
 
-    def __init__(self, splits: Iterable[np.ndarray]):
-        # Per bundle: each row's bin, and the bins by the bundle's candidates.
-        bundles: list[tuple[np.ndarray, np.ndarray]] = []
-        for sides in splits:
-            # A row goes left from some threshold on, or for one level, so this sum tells its bin.
-            pattern = (sides @ np.arange(1.0, sides.shape[1] + 1)).astype(int)
-            joint = pattern * len(pattern) + bundles[-1][0] if bundles else None
-            if bundles and len(np.unique(joint)) <= _BUNDLE_BINS:
-                of_row, earlier = bundles.pop()
-                pattern, sides = joint, np.hstack([earlier[of_row], sides])
-            _, first, of_row = np.unique(pattern, return_index=True, return_inverse=True)
-            bundles.append((of_row, sides[first]))
-
-        self._sides = [sides.astype(np.float32) for _, sides in bundles]
+    def __init__(self, codes: np.ndarray, splits: Splits):
+        # Per bundle: its first feature, each row's bin, and the bins by the bundle's candidates.
+        bundles = [(LEAF, np.zeros(len(codes), int), np.ones((1, 1)))]
+        for feature, column in enumerate(codes.T.astype(int)):
+            start, joint = feature, column * len(codes) + bundles[-1][1]
+            if len(np.unique(joint)) <= _BUNDLE_BINS:
+                start, column = bundles.pop()[0], joint
+            _, first, of_row = np.unique(column, return_index=True, return_inverse=True)
+            bundles.append((start, of_row, splits.sides(codes[first], start, feature + 1)))
+        self._codes, self._splits = codes, splits
+        self._sides = [sides.astype(float) for *_, sides in bundles]
         self._starts = np.cumsum([0, *map(len, self._sides)])
-        self._bins = np.column_stack([of_row for of_row, _ in bundles]) + self._starts[:-1]
-        self._goes_left = np.hstack([sides[of_row] for of_row, sides in bundles])
-
-    def grow(self, label: np.ndarray, weights: np.ndarray, depths: Sequence[int]) -> np.ndarray:
-        """Grow one unpruned tree per row of ``weights``, and predict with it cut at ``depths``.
-
-        All trees grow together, and a branch that no predicted row reaches is left ungrown. The
-        result is indexed by depth, tree and predicted row.
+        self._bins = np.column_stack([of_row for _, of_row, _ in bundles]) + self._starts[:-1]
+
+    def left_sums(self, node: np.ndarray, row: np.ndarray, stats: np.ndarray, nodes: int):
+        """The input of ``best_splits``. ``stats`` is an entry's weight, plus its total times 1j."""
+        histogram = np.zeros((nodes, self._starts[-1]), complex)
+        cells = self._bins.take(row, axis=0) + (node * self._starts[-1])[:, None]
+        np.add.at(histogram.ravel(), cells.ravel(), stats.repeat(len(self._sides)))
+        by_bundle = np.split(np.vstack([histogram.real, histogram.imag]), self._starts[1:-1], 1)
+        left = np.hstack([bins @ sides for bins, sides in zip(by_bundle, self._sides)])
+        return left.reshape(2, nodes, -1)
+
+    def _level(self, node: np.ndarray, row: np.ndarray, stats: np.ndarray) -> Iterator[tuple]:
+        for first in range(0, node[-1] + 1, _NODES_AT_ONCE):
+            part = slice(*node.searchsorted([first, first + _NODES_AT_ONCE]))
+            own = node[part] - first
+            yield best_splits(self.left_sums(own, row[part], stats[part], own[-1] + 1))
+
+    def grow(
+        self,
+        label: np.ndarray,
+        weights: np.ndarray,
+        depth: int | None,
+        empty: float = 0.0,
+        asked: np.ndarray | None = None,
+    ) -> Trees:
+        """Grow one unpruned tree per row of ``weights``; a tree without rows predicts ``empty``.
+
+        If the codes of the only rows that will be ``asked`` are known, only their paths are grown.
         """
-        trees, asked = len(weights), len(self._bins) - len(label)
-        # An entry is a row in one tree. Rows to predict travel down with a weight of 0.
-        weights, label = np.pad(weights, [(0, 0), (0, asked)]), np.pad(label, (0, asked))
-        is_asked = np.arange(len(label)) >= len(label) - asked
-        node, row = np.nonzero((weights > 0) | is_asked)
-        weight, tree = weights[node, row].astype(float), np.arange(trees)
-        predicted, at_depth = np.zeros((trees, len(label))), {}
-
-        for depth in range(max(depths) + 1):
-            target, waiting = label[row], np.flatnonzero(weight == 0)
-            mean = np.bincount(node, weight * target) / np.maximum(np.bincount(node, weight), 1)
-            predicted[tree[node[waiting]], row[waiting]] = mean[node[waiting]]
-            if depth in depths:
-                at_depth[depth] = predicted.copy()
-
-            visitors = np.bincount(node[waiting], minlength=len(mean))
-            growing = (visitors > 0) & (np.bincount(node) > visitors + 1)
-            kept = np.flatnonzero(growing[node])
-            kept = kept[node[kept].astype(np.min_scalar_type(len(mean))).argsort(kind="stable")]
-            node, row, weight = node[kept], row[kept], weight[kept]
-            offset, node = target[kept] - mean[node], (growing.cumsum() - 1)[node]
-            known = np.flatnonzero(weight > 0)
-            split = self._best_splits(node[known], row[known], weight[known], offset[known])
-            if not (split >= 0).any():
+        splits, codes = self._splits, np.vstack([self._codes, *([] if asked is None else [asked])])
+        values = [node_values(np.stack([weights.sum(axis=1), weights @ label]), empty=empty)]
+        # An entry is a row in one tree. Asked rows travel down with a weight of 0.
+        stats = np.pad(weights * (1 + 1j * label), [(0, 0), (0, len(codes) - len(label))])
+        node, row = np.nonzero((stats.real > 0) | (np.arange(len(codes)) >= len(label)))
+        stats, chosen = stats[node, row], [np.zeros(len(weights), int)]
+        for _ in islice(count(), depth):
+            visitors = np.bincount(node[stats.real == 0], minlength=len(chosen[-1]))
+            growing = np.bincount(node, minlength=len(visitors)) > visitors + 1
+            growing &= asked is None or visitors > 0
+            if not len(kept := np.flatnonzero(growing[node])):
                 break
-            own = split[node]
-            goes_left = self._goes_left.take(row * self._goes_left.shape[1] + own)
-            node = 2 * node + (goes_left & (own >= 0))
-            tree = tree[np.flatnonzero(growing)].repeat(2)
-
-        return np.stack([at_depth.get(depth, predicted)[:, is_asked] for depth in depths])
-
-    def _best_splits(
-        self, node: np.ndarray, row: np.ndarray, weight: np.ndarray, offset: np.ndarray
-    ) -> np.ndarray:
-        """Each node's best candidate, or -1, from its entries' ``offset`` from the node's mean."""
-        # As the parts of one complex number, weights and sums fill their histograms in one pass.
-        stats = np.empty(len(row), np.complex64)
-        stats.real, stats.imag = weight, weight * offset
-        totals = np.bincount(node, weight).astype(np.float32)
-        best, bin_count = np.empty(len(totals), int), self._starts[-1]
-        for first in range(0, len(totals), _NODES_AT_ONCE):
-            total = totals[first : first + _NODES_AT_ONCE]
-            part = slice(*node.searchsorted([first, first + len(total)]))
-            cells = self._bins.take(row[part], axis=0) + ((node[part] - first) * bin_count)[:, None]
-            histogram = np.zeros((len(total), bin_count), np.complex64)
-            np.add.at(histogram.ravel(), cells.ravel(), stats[part].repeat(len(self._sides)))
-            by_bundle = np.split(np.vstack([histogram.real, histogram.imag]), self._starts[1:-1], 1)
-            left = np.hstack([bins @ sides for bins, sides in zip(by_bundle, self._sides)])
-            balance, gain = left[: len(total)], np.square(left[len(total) :])
-            balance *= total[:, None] - balance
-            gain /= balance + _TINY
-            top = np.arange(len(total)), gain.argmax(axis=1)
-            best[first + top[0]] = np.where(gain[top] * balance[top] > 0, top[1], -1)
-        return best
+            kept = kept[node[kept].astype(np.min_scalar_type(len(growing))).argsort(kind="stable")]
+            node, row, stats = node[kept], row[kept], stats[kept]
+            known = np.flatnonzero(stats.real)
+            place = (growing.cumsum() - 1)[node[known]]
+            picks, children = zip(*self._level(place, row[known], stats[known]))
+            chosen[-1][growing] = np.concatenate(picks)
+
+            kept = np.flatnonzero(chosen[-1][node])
+            node, row, stats = node[kept], row[kept], stats[kept]
+            own = chosen[-1][node]
+            code = codes.take(row * codes.shape[1] + splits.feature[own])
+            goes_right = (code < splits.low[own]) | (code > splits.high[own])
+            node = 2 * ((chosen[-1] > 0).cumsum() - 1)[node] + goes_right
+            values.append(node_values(np.hstack(children)))
+            chosen.append(np.zeros(len(values[-1]), int))
+        return splits.trees(chosen, values)
 
 
 class Grid:
-    """A station's rows as cells of a grid of fares by days, for growing many shallow trees.
+    """A station's training rows as cells of a grid of fares by days, for many shallow trees.
 
-    Every feature describes either the fare or the day. A node is therefore a set of fares times a
-    set of days, held as one 0/1 mask over the fares and then the days. Its sums take a pass over
-    the days rather than over the rows.
+    The first ``fare_features`` describe the fare and the others the day. A node is therefore a set
+    of fares times a set of days, held as one 0/1 mask over the fares and then the days. Its sums
+    take a pass over the days rather than over the rows.
     """
 
-    def __init__(self, fares: Axis, days: Axis, labelled: int):
-        fare_count, seen_days = len(fares.sides), days.of_row[:labelled].max() + 1
-        self._fare_sides = fares.sides.astype(np.float32)
-        self._day_sides = days.sides[:seen_days].astype(np.float32)
-        self._shape = fare_count, seen_days
-        self._cell = fares.of_row * len(days.sides) + days.of_row
-        self._labelled_cell = (fares.of_row * seen_days + days.of_row)[:labelled]
-        self._rows = self._lay_out(np.ones(labelled))
-        # By side and candidate, the mask of what stays. A candidate leaves the other axis whole.
-        fare_candidates, size = len(fares.sides.T), fare_count + len(days.sides)
-        self._kept = np.ones((2, fare_candidates + len(days.sides.T), size), bool)
-        self._kept[:, :fare_candidates, :fare_count] = fares.sides.T, ~fares.sides.T
-        self._kept[:, fare_candidates:, fare_count:] = days.sides.T, ~days.sides.T
-
-    def grow(self, residual: np.ndarray, depth: int, min_leaf: int, penalty: float) -> np.ndarray:
-        """Fit one tree to the labelled rows' ``residual``, and return its value for every row."""
-        stats, damping = np.stack([self._rows, self._lay_out(residual)]), penalty or _TINY
-        nodes, leaves = self._kept[0, :1], []
-        left = self._left_sums(stats, nodes)
+    def __init__(self, codes: np.ndarray, splits: Splits, fare_features: int):
+        (fares, fare), (days, day) = map(_distinct_rows, np.hsplit(codes, [fare_features]))
+        fare_sides = splits.sides(codes[fares], LEAF, fare_features)
+        day_sides = splits.sides(codes[days], fare_features, codes.shape[1])
+        self._splits, self._sides = splits, (fare_sides.astype(float), day_sides.astype(float))
+        self._shape, self._cell = (len(fares), len(days)), fare * len(days) + day
+        self._rows = self._lay_out(np.ones(len(codes)))
+        # By candidate and side, the mask of what stays. A candidate leaves the other axis whole.
+        self._kept = np.ones((len(splits.feature), 2, sum(self._shape)), bool)
+        of_fare, of_day = np.split(self._kept, [fare_sides.shape[1]])
+        of_fare[:, :, : len(fares)] = np.stack([fare_sides.T, ~fare_sides.T], axis=1)
+        of_day[:, :, len(fares) :] = np.stack([day_sides.T, ~day_sides.T], axis=1)
+
+    def grow(
+        self, residual: np.ndarray, depth: int, min_leaf: int, penalty: float
+    ) -> tuple[Trees, np.ndarray]:
+        """Fit one tree to the rows' ``residual``, and also return the leaf of every row."""
+        stats, masks = np.stack([self._rows, self._lay_out(residual)]), [self._kept[0, :1]]
+        left = self._left_sums(stats, masks[0])
+        chosen, sums = [], [left[:, :, 0]]
         for level in range(1, depth + 1):
-            right = left[:, :, :1] - left
-            score = left[1] ** 2 / (left[0] + damping) + right[1] ** 2 / (right[0] + damping)
-            allowed = np.minimum(left[0], right[0]) >= min_leaf
-            allowed[:, 0] = True
-            split = (score * allowed).argmax(axis=1)
-            if not split.all():
-                leaves.append(nodes[split == 0])
-                going = np.flatnonzero(split)
-                nodes, left, split = nodes[going], left.take(going, axis=1), split[going]
-            nodes = (nodes & self._kept.take(split, axis=1)).reshape(-1, nodes.shape[1])
-            if level == depth or not len(split):
+            picks, children = best_splits(left, min_leaf, penalty)
+            if not len(inner := np.flatnonzero(picks)):
                 break
-            # A right child's sums are its parent's less its sibling's.
-            of_left = self._left_sums(stats, nodes[: len(split)])
-            left = np.concatenate([of_left, left - of_left], axis=1)
-
-        masks, fare_count = np.concatenate([*leaves, nodes], dtype=np.float32), self._shape[0]
-        numbered = masks[:, :fare_count].T * np.arange(len(masks), dtype=np.float32)
-        leaf = (numbered @ masks[:, fare_count:]).ravel()[self._cell].astype(int)
-        own = leaf[: len(residual)]
-        return (np.bincount(own, residual) / (np.bincount(own) + penalty))[leaf]
+            halves = masks[-1][inner, None] & self._kept[picks[inner]]
+            masks.append(halves.reshape(2 * len(inner), -1))
+            chosen.append(picks)
+            sums.append(children)
+            if level < depth:
+                # A right child's sums are its parent's less its sibling's.
+                left = left[:, inner.repeat(2)]
+                left[:, ::2] = self._left_sums(stats, halves[:, 0])
+                left[:, 1::2] -= left[:, ::2]
+        chosen.append(np.zeros(len(masks[-1]), int))
+        tree = self._splits.trees(chosen, [node_values(np.hstack(sums), penalty)])
+        leaves = np.flatnonzero(tree.feature == LEAF)
+        fares, days = np.hsplit(np.concatenate(masks)[leaves].astype(np.float32), self._shape[:1])
+        return tree, ((fares.T * np.float32(leaves)) @ days).ravel()[self._cell].astype(int)
 
     def _lay_out(self, values: np.ndarray) -> np.ndarray:
-        cells = np.bincount(self._labelled_cell, values, self._shape[0] * self._shape[1])
-        return cells.astype(np.float32).reshape(self._shape)
+        return np.bincount(self._cell, values, np.prod(self._shape)).reshape(self._shape)
 
     def _left_sums(self, stats: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Row counts and residual sums, by node and candidate."""
         (fare_count, day_count), masks = self._shape, nodes.view(np.uint8)
-        fares = masks[:, :fare_count].astype(np.float32)
-        days = masks[:, fare_count : fare_count + day_count].astype(np.float32)
-        by_fare = ((days @ stats.mT) * fares).reshape(-1, fare_count) @ self._fare_sides
-        by_day = ((fares @ stats) * days).reshape(-1, day_count) @ self._day_sides
+        fares, days = masks[:, :fare_count].astype(float), masks[:, fare_count:].astype(float)
+        by_fare = ((days @ stats.mT) * fares).reshape(-1, fare_count) @ self._sides[0]
+        by_day = ((fares @ stats) * days).reshape(-1, day_count) @ self._sides[1]
         return np.concatenate([by_fare, by_day], axis=1).reshape(2, len(nodes), -1)
 
 
-class Axis:
-    """The distinct values of some features: which one each row has, and their candidates.
-
-    They are numbered as they first appear, so those of labelled rows come first. Candidate 0 sends
-    everything left: its sums are a node's totals, and a node that picks it stays a leaf.
-    """
-
-    def __init__(self, numeric: np.ndarray, levels: np.ndarray, labelled: int, max_bins: int):
-        values = np.column_stack([np.zeros(len(levels)), numeric, levels]).copy("C")
-        whole_rows = values.view(f"V{values[0].nbytes}").ravel()
-        _, first, kind = np.unique(whole_rows, return_index=True, return_inverse=True)
-        first, self.of_row = np.unique(first[kind], return_inverse=True)
-        splits = candidate_splits(numeric[first], levels[first], (first < labelled).sum(), max_bins)
-        self.sides = np.column_stack([np.ones(len(first), bool), *splits])
+def _distinct_rows(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row of each kind, and the kind of each row."""
+    padded = np.pad(codes, [(0, 0), (0, 1)]).copy("C")
+    whole_rows = padded.view(f"V{padded[0].nbytes}").ravel()
+    return np.unique(whole_rows, return_index=True, return_inverse=True)[1:]

@@ -1,25 +1,31 @@
-"""Forests and boosted trees for the rows of one task.
+"""Forests and boosted trees: what their trees are fitted to, and how they add up.
 
-They split on z-scores, which keep the order of the raw values and so divide the rows alike.
+A fitted model is a ``Profile`` of the training rows and a list of rounds, each a set of trees that
+were grown together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import islice
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 
+from ridecast.columns import FeatureSet
 from ridecast.models.examples import Examples, seeded
-from ridecast.models.tree_growth import Axis, BinnedRows, Grid, candidate_splits
+from ridecast.models.tree_growth import BinnedRows, Grid, Splits, Trees
 
 # Numeric features are split at this many quantiles at most, as in MLlib.
 MAX_BINS = 32
 
 _ROWS_GROWN_AT_ONCE = 50_000
 
+# A row is drawn as often as its 32-bit hash exceeds these: the Poisson distribution with mean 1.
+_POISSON_STEPS = np.cumsum([2**32 / math.e / math.factorial(n) for n in range(12)])
+
 
 class Candidate(NamedTuple):
     """One setting of a tree model. A forest without ``max_depth`` is fully grown."""
@@ -29,66 +35,213 @@ class Candidate(NamedTuple):
     learning_rate: float | None = None
 
 
+def wanted(candidates: Sequence[Candidate], fit: Mapping[str, Any]) -> Sequence[Candidate]:
+    """The ``candidate`` that was chosen for a fit, or all of them if none was."""
+    return [candidates[fit["candidate"] - 1]] if fit.get("candidate") else candidates
+
+
+def ordered_features(features: FeatureSet) -> list[bool]:
+    """Codes are the fare's levels, then the bins of the numbers, then the day's levels."""
+    names = (*features.of_fare, *features.numeric, *features.of_day)
+    return [name in features.numeric for name in names]
+
+
+class Profile(NamedTuple):
+    """What is learned once per fit. Targets are rounded to ``quantum``, so that sums are exact."""
+
+    thresholds: Sequence[Sequence[float]]
+    fills: Sequence[float]
+    mean: float
+    lowest: float
+    highest: float
+    quantum: float
+
+    @classmethod
+    def of_days(
+        cls, numeric: np.ndarray, rows: np.ndarray, labels: Sequence[float], max_bins: int
+    ) -> Profile:
+        """From each training date's features and rows, and the labels' sum, minimum and maximum."""
+        thresholds, fills = [], []
+        for values in numeric.T:
+            known = ~np.isnan(values)
+            lowest = values[known].min() if known.any() else 0.0
+            excess = math.fsum((values[known] - lowest) * rows[known])
+            fills.append(lowest + excess / max(rows[known].sum(), 1))
+            thresholds.append(_thresholds(np.where(known, values, fills[-1]), max_bins))
+        total, lowest, highest = labels
+        quantum = 2.0 ** (math.frexp(rows.sum() * max(highest, -lowest, 1))[1] - 52)
+        return cls(thresholds, fills, total / rows.sum(), lowest, highest, quantum)
+
+    @classmethod
+    def of_rows(cls, training: Examples, max_bins: int) -> Profile:
+        dates, label = training.table["date"].to_numpy(), training.label
+        _, first, rows = np.unique(dates, return_index=True, return_counts=True)
+        labels = label.sum(), label.min(), label.max()
+        return cls.of_days(training.numbers()[first], rows, labels, max_bins)
+
+    def splits(self, features: FeatureSet, vocabulary: Mapping[str, Sequence]) -> Splits:
+        fare, day = ([len(vocabulary[x]) for x in of] for of in (features.of_fare, features.of_day))
+        return Splits.of([*fare, *map(len, self.thresholds), *day], ordered_features(features))
+
+    def codes(self, examples: Examples) -> np.ndarray:
+        numbers, features = examples.numbers(), examples.features
+        filled = np.where(np.isnan(numbers), self.fills, numbers)
+        bins = map(np.searchsorted, self.thresholds, filled.T)
+        parts = [examples.places(features.of_fare), *bins, examples.places(features.of_day)]
+        return np.ascontiguousarray(np.column_stack(parts), np.int32)
+
+    def rounded(self, targets: np.ndarray) -> np.ndarray:
+        return np.rint(targets / self.quantum) * self.quantum
+
+
+def _thresholds(values: np.ndarray, max_bins: int) -> np.ndarray:
+    seen = np.unique(values)
+    middles = seen[:-1] / 2 + seen[1:] / 2
+    if len(seen) <= max_bins:
+        return middles
+    quantiles = np.quantile(values, np.arange(1, max_bins) / max_bins)
+    return np.unique(middles.take(middles.searchsorted(quantiles), mode="clip"))
+
+
 @dataclass(frozen=True)
 class Forest:
-    """The mean of unpruned trees that consider every feature at every split."""
+    """The mean of unpruned trees that consider every feature at every split.
+
+    A smaller forest is the start of a larger one, and a shallower tree the top of a deeper one, so
+    one forest serves all candidates.
+    """
 
     bootstrap: bool = True
     max_bins: int = MAX_BINS
+    min_leaf_rows = 1
+    penalty = 0.0
 
-    def predict(self, examples: Examples, candidates: Sequence[Candidate]) -> np.ndarray:
-        """Holdout rows by candidates.
-
-        A smaller forest is the start of a larger one, and a shallower tree the top of a deeper
-        one, so one forest serves all candidates.
-        """
-        label, places = examples.training.label, examples.places(examples.features.categorical)
-        binned = BinnedRows(candidate_splits(examples.scaled(), places, len(label), self.max_bins))
-        generator = seeded(examples.fit["seed"])
-        depths = [candidate.max_depth or len(label) for candidate in candidates]
-        sizes = np.array([candidate.trees for candidate in candidates])
-        sums = np.zeros((len(candidates), len(examples.holdout)))
-        at_once = max(_ROWS_GROWN_AT_ONCE // len(examples), 1)
-        for numbers in np.split(np.arange(sizes.max()), range(at_once, sizes.max(), at_once)):
-            weights = np.stack([self._weights(generator, len(label)) for _ in numbers])
-            by_tree = binned.grow(label, weights, depths)
-            sums += np.einsum("ct,ctr->cr", numbers < sizes[:, None], by_tree)
-        return np.clip(sums.T / sizes, label.min(), label.max())
-
-    def _weights(self, generator: np.random.Generator, rows: int) -> np.ndarray:
+    def round_sizes(self, candidates: Sequence[Candidate]) -> list[int]:
+        return [max(candidate.trees for candidate in candidates)]
+
+    def depth_for(self, candidates: Sequence[Candidate]) -> int | None:
+        depths = [candidate.max_depth for candidate in candidates]
+        return None if None in depths else max(depths)
+
+    def weights(self, training: Examples, trees: range) -> np.ndarray:
+        """How often each tree draws each row, by a hash of the seed, the tree and the row's key."""
         if not self.bootstrap:
-            return np.ones(rows)
-        return np.bincount(generator.integers(rows, size=rows), minlength=rows)
+            return np.ones((len(trees), len(training)))
+        salts = seeded(training.fit["seed"]).integers(2**64, size=trees.stop, dtype=np.uint64)
+        hashes = training.row_hash.view(np.uint64) * (salts[trees, None] | 1)
+        return _POISSON_STEPS.searchsorted(hashes >> 32).astype(float)
+
+    def targets(self, training: Examples, profile: Profile, *_) -> np.ndarray:
+        return profile.rounded(training.label)
+
+    def fit(
+        self,
+        training: Examples,
+        profile: Profile,
+        candidates: Sequence[Candidate],
+        asked: np.ndarray | None = None,
+    ) -> Iterator[Trees]:
+        """Whole trees one by one, or else only the paths of the ``asked`` rows, many at a time."""
+        splits = profile.splits(training.features, training.fit["vocabulary"])
+        binned, label = BinnedRows(profile.codes(training), splits), self.targets(training, profile)
+        (size,), depth = self.round_sizes(candidates), self.depth_for(candidates)
+        at_once = 1 if asked is None else max(_ROWS_GROWN_AT_ONCE // (len(label) + len(asked)), 1)
+        for first in range(0, size, at_once):
+            weights = self.weights(training, range(first, min(first + at_once, size)))
+            yield binned.grow(label, weights, depth, profile.mean, asked)
+
+    def predict(
+        self,
+        rounds: Iterator[Trees],
+        profile: Profile,
+        codes: np.ndarray,
+        candidates: Sequence[Candidate],
+    ) -> np.ndarray:
+        """Rows by candidates."""
+        sums, first = np.zeros((len(candidates), len(codes))), 0
+        for trees in rounds:
+            depths = {candidate.max_depth for candidate in candidates}
+            values = {depth: trees.value[trees.descend(codes, depth)] for depth in depths}
+            for total, candidate in zip(sums, candidates):
+                total += values[candidate.max_depth][: max(candidate.trees - first, 0)].sum(axis=0)
+            first += trees.roots
+        means = sums.T / [candidate.trees for candidate in candidates]
+        return means.clip(profile.lowest, profile.highest)
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient boosting from the mean label. ``penalty`` shrinks leaf values towards 0."""
+    """Gradient boosting from the mean label. ``penalty`` shrinks leaf values towards 0.
+
+    Candidates with the same rate share their first trees, and the rates' rounds follow each other.
+    """
 
     depth: int
     min_leaf_rows: int = 1
     penalty: float = 0.0
     max_bins: int = MAX_BINS
 
-    def stages(self, examples: Examples, rate: float) -> Iterator[np.ndarray]:
-        """The predictions for all rows after 0, 1, 2, ... trees."""
-        label, numeric, features = examples.training.label, examples.scaled(), examples.features
-        fares = Axis(numeric[:, :0], examples.places(features.of_fare), len(label), self.max_bins)
-        days = Axis(numeric, examples.places(features.of_day), len(label), self.max_bins)
-        grid = Grid(fares, days, len(label))
-        predicted = np.full(len(examples), label.mean())
-        while True:
-            yield predicted
-            residual = label - predicted[: len(label)]
-            tree = grid.grow(residual, self.depth, self.min_leaf_rows, self.penalty)
-            predicted = predicted + rate * tree
-
-    def predict(self, examples: Examples, candidates: Sequence[Candidate]) -> np.ndarray:
-        """Holdout rows by candidates. Candidates with the same rate share their first trees."""
-        found = {}
-        for rate in {candidate.learning_rate for candidate in candidates}:
-            sizes = {candidate.trees for candidate in candidates if candidate.learning_rate == rate}
-            stages = islice(self.stages(examples, rate), max(sizes) + 1)
-            found.update({(rate, n): stage for n, stage in enumerate(stages) if n in sizes})
-        stacked = np.column_stack([found[each.learning_rate, each.trees] for each in candidates])
-        return stacked[~examples.is_training]
+    def round_sizes(self, candidates: Sequence[Candidate]) -> list[int]:
+        return [1] * sum(_chains(candidates).values())
+
+    def depth_for(self, _: Sequence[Candidate]) -> int:
+        return self.depth
+
+    def weights(self, training: Examples, _: range) -> np.ndarray:
+        return np.ones((1, len(training)))
+
+    def targets(
+        self,
+        training: Examples,
+        profile: Profile,
+        earlier: Sequence[Trees],
+        candidates: Sequence[Candidate],
+    ) -> np.ndarray:
+        """What the round after the ``earlier`` ones is fitted to."""
+        for rate, length in _chains(candidates).items():
+            if len(earlier) < length:
+                stages = self.stages(earlier, profile, profile.codes(training), rate)
+                return profile.rounded(training.label - next(islice(stages, len(earlier), None)))
+            earlier = earlier[length:]
+        raise IndexError("All rounds have been grown")
+
+    def fit(
+        self, training: Examples, profile: Profile, candidates: Sequence[Candidate], *_
+    ) -> Iterator[Trees]:
+        label, features = training.label, training.features
+        splits = profile.splits(features, training.fit["vocabulary"])
+        grid = Grid(profile.codes(training), splits, len(features.of_fare))
+        for rate, length in _chains(candidates).items():
+            predicted = np.full(len(label), profile.mean)
+            for _ in range(length):
+                residual = profile.rounded(label - predicted)
+                tree, leaves = grid.grow(residual, self.depth, self.min_leaf_rows, self.penalty)
+                predicted = predicted + rate * tree.value[leaves]
+                yield tree
+
+    def stages(
+        self, rounds: Iterator[Trees], profile: Profile, codes: np.ndarray, rate: float
+    ) -> Iterator[np.ndarray]:
+        """The predictions after 0, 1, 2, ... rounds."""
+        yield (predicted := np.full(len(codes), profile.mean))
+        for tree in rounds:
+            yield (predicted := predicted + rate * tree.value[tree.descend(codes)[0]])
+
+    def predict(
+        self,
+        rounds: Iterator[Trees],
+        profile: Profile,
+        codes: np.ndarray,
+        candidates: Sequence[Candidate],
+    ) -> np.ndarray:
+        """Rows by candidates."""
+        found = dict.fromkeys((each.learning_rate, each.trees) for each in candidates)
+        for rate, length in _chains(candidates).items():
+            stages = enumerate(self.stages(islice(rounds, length), profile, codes, rate))
+            found.update({(rate, n): stage for n, stage in stages if (rate, n) in found})
+        return np.column_stack([found[each.learning_rate, each.trees] for each in candidates])
+
+
+def _chains(candidates: Sequence[Candidate]) -> dict[float, int]:
+    """The most trees that each learning rate is wanted with."""
+    return dict(sorted((each.learning_rate, each.trees) for each in candidates))

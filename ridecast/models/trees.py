@@ -1,16 +1,13 @@
 """Tuning, fitting and scoring tree models.
 
 Fits and their folds are Spark groups, so thousands of stations are trained in one job. A fit that
-is too large for a task is trained by ``large_forests`` or ``large_boosting`` instead.
+is too large for a task gets the very same trees from ``sharded_trees``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
-from itertools import islice
-from typing import Any
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -18,12 +15,21 @@ from pyspark.sql import functions as F
 
 from ridecast.columns import ROW_ORDER
 from ridecast.functions.aggregates import error_metrics
-from ridecast.models.examples import ROW_FIELDS, Examples, from_matrix
-from ridecast.models.fits import Fits
-from ridecast.models.large_boosting import LargeFit, per_large_fit
-from ridecast.models.large_forests import score_large_forests
-from ridecast.models.tasks import or_raise, per_small_fit
-from ridecast.models.tree_learners import Boosting, Candidate, Forest
+from ridecast.models.examples import Examples, Predictor, from_matrix
+from ridecast.models.fits import EncodedFits, Fits, Fitted
+from ridecast.models.sharded_trees import (
+    PREDICTIONS,
+    PROFILE,
+    ROUNDS,
+    grow_branches,
+    grow_tops,
+    read_model,
+    score_trees,
+    unsplit_nodes,
+)
+from ridecast.models.tasks import encoder_fields, or_raise, per_part, per_small_fit
+from ridecast.models.tree_growth import BRANCH, Trees
+from ridecast.models.tree_learners import Boosting, Candidate, Forest, Profile, wanted
 from ridecast.operators.split import FOLDS
 from ridecast.storage.workspace import materialize
 
@@ -43,9 +49,53 @@ class TreeModel:
 
     def predict(self, fits: Fits) -> DataFrame:
         """Tune if there is a choice, fit on all training rows and score the holdout."""
-        if len(self.candidates) > 1:
-            return self.refit(fits, self.cross_validate(fits))
-        return _only_prediction(self._score(fits), fits)
+        return _only_prediction(self._score(self._tuned(fits)), fits.key)
+
+    def fit(self, fits: Fits) -> Fitted:
+        """The ``models`` with their chosen ``candidate``; a forest's trees are its ``branches``."""
+        fits, learner, candidates = self._tuned(fits).training(), self.learner, self.candidates
+        encoder, is_forest = encoder_fields(fits), isinstance(learner, Forest)
+
+        def grow(training: Examples) -> dict:
+            profile, fit = Profile.of_rows(training, learner.max_bins), training.fit
+            rounds = list(learner.fit(training, profile, wanted(candidates, fit)))
+            branches = [[tree] for tree in rounds] if is_forest else []
+            if is_forest:
+                roots = np.array([tree.value[0] for tree in rounds])
+                rounds = [unsplit_nodes(BRANCH, roots)]
+            model = {**{x: fit[x] for x in encoder}, "profile": profile}
+            model["candidate"] = fit.get("candidate", 1)
+            return {
+                "branch": [None, *range(len(branches))],
+                "rounds": [rounds, *branches],
+                **{name: [value] + [None] * len(branches) for name, value in model.items()},
+            }
+
+        fields = f"branch int, {ROUNDS}, {', '.join(encoder.values())}, {PROFILE}, candidate int"
+        grown = materialize(per_small_fit(fits, grow, fields, slow=len(candidates) > 1))
+        models = grown.where("branch IS NULL").drop("branch")
+        branches = grown.where("branch IS NOT NULL").drop(*encoder, "profile", "candidate")
+        if (large := fits.encoded_large()) is not None:
+            tops, of_large = self.grow_large(fits, large)
+            chosen = F.col("candidate") if "candidate" in fits.settings else F.lit(1)
+            models = models.union(tops.encoders.withColumn("candidate", chosen)[models.columns])
+            branches = branches.union(of_large) if is_forest else branches
+        return {"models": models, "branches": branches} if is_forest else {"models": models}
+
+    def score(self, fitted: Fitted, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        models = EncodedFits.to_score(rows, key, fitted["models"])
+        scored = score_trees(models, fitted.get("branches"), self.learner, self.candidates)
+        return _only_prediction(scored, key)
+
+    def predictor(self) -> Predictor:
+        """Only for boosting, whose whole model is one row."""
+        learner, candidates = self.learner, self.candidates
+
+        def predict(rows: Examples) -> np.ndarray:
+            (profile, rounds), own = read_model(rows.fit), wanted(candidates, rows.fit)
+            return learner.predict(iter(rounds), profile, profile.codes(rows), own)[:, 0]
+
+        return predict
 
     def cross_validate(self, fits: Fits) -> DataFrame:
         """Every candidate's r2 on each fold. The best mean wins; ties go to the lowest number."""
@@ -71,8 +121,7 @@ class TreeModel:
 
     def refit(self, fits: Fits, scores: DataFrame) -> DataFrame:
         """Fit the winners of ``cross_validate`` on all training rows and score the holdout."""
-        winners = scores.where("is_best").select(*fits.key, "candidate", "seconds")
-        return _only_prediction(self._score(fits.among(materialize(winners))), fits)
+        return _only_prediction(self._score(_winners(fits, scores)), fits.key)
 
     def settings(self) -> list[Column]:
         """Columns for the settings that the number in column ``candidate`` stands for."""
@@ -82,40 +131,45 @@ class TreeModel:
             for name, values in zip(Candidate._fields, zip(*self.candidates))
         ]
 
+    def _tuned(self, fits: Fits) -> Fits:
+        return _winners(fits, self.cross_validate(fits)) if len(self.candidates) > 1 else fits
+
     def _score(self, fits: Fits) -> DataFrame:
         """Holdout rows with ``predictions``: by a fit's chosen ``candidate``, or else by each."""
         learner, candidates = self.learner, self.candidates
 
         def work(examples: Examples) -> dict:
-            predictions = learner.predict(examples, _wanted(candidates, examples.fit))
-            return {**examples.holdout.identity(), "predictions": from_matrix(predictions)}
-
-        fields = f"{ROW_FIELDS}, predictions array<double>"
-        small = per_small_fit(fits, work, fields, slow=len(candidates) > 1)
-        large = (scored.select(*small.columns) for scored in self._score_large(fits))
-        return reduce(DataFrame.union, large, small)
-
-    def _score_large(self, fits: Fits) -> list[DataFrame]:
-        learner, candidates = self.learner, self.candidates
-        if fits.large is None:
-            return []
-        if isinstance(learner, Boosting):
-            return per_large_fit(
-                fits, lambda fit: fit.score(learner, _wanted(candidates, fit.settings))
-            )
-        scored = score_large_forests(fits, learner, candidates)
-        if "candidate" in fits.settings:
-            scored = scored.withColumn("predictions", F.expr("slice(predictions, candidate, 1)"))
-        return [scored]
-
-
-def _wanted(candidates: Sequence[Candidate], fit: Mapping[str, Any]) -> Sequence[Candidate]:
-    return [candidates[fit["candidate"] - 1]] if "candidate" in fit else candidates
-
-
-def _only_prediction(scored: DataFrame, fits: Fits) -> DataFrame:
+            training, holdout = examples.training, examples.holdout
+            profile = Profile.of_rows(training, learner.max_bins)
+            codes, own = profile.codes(holdout), wanted(candidates, examples.fit)
+            rounds = learner.fit(training, profile, own, codes)
+            predictions = learner.predict(rounds, profile, codes, own)
+            return {**holdout.identity(), "predictions": from_matrix(predictions)}
+
+        small = per_small_fit(fits, work, PREDICTIONS, slow=len(candidates) > 1)
+        if (large := fits.encoded_large()) is None:
+            return small
+        tops, branches = self.grow_large(fits, large)
+        holdout = tops.where("is_holdout")
+        return small.union(score_trees(holdout, branches, learner, candidates))
+
+    def grow_large(self, fits: Fits, large: EncodedFits) -> tuple[EncodedFits, DataFrame | None]:
+        model, tasks = (self.learner, self.candidates), fits.tasks()
+        grown = grow_tops(large, *model, fits.sizes.task_cells, tasks)
+        tops = replace(large, encoders=grown)
+        if isinstance(self.learner, Boosting):
+            return tops, None
+        return tops, materialize(grow_branches(tops, *model, tasks))
+
+
+def _winners(fits: Fits, scores: DataFrame) -> Fits:
+    winners = scores.where("is_best").select(*fits.key, "candidate", "seconds")
+    return fits.among(materialize(winners))
+
+
+def _only_prediction(scored: DataFrame, key: Sequence[str]) -> DataFrame:
     return scored.selectExpr(
-        *fits.key, *ROW_ORDER, "actual", "predictions[0] AS predicted", "seconds", "error"
+        *key, *ROW_ORDER, "actual", "predictions[0] AS predicted", "seconds", "error"
     )
 
 
@@ -123,21 +177,23 @@ def error_curve(fits: Fits, model: TreeModel) -> DataFrame:
     """``train_mse`` and ``holdout_mse`` of an untuned boosted model after each number of trees."""
     (candidate,), learner = model.candidates, model.learner
 
-    def work(examples: Examples) -> dict:
-        label, training = examples.label, examples.is_training
-        stages = learner.stages(examples, candidate.learning_rate)
-        squares = (np.square(label - stage) for stage in islice(stages, candidate.trees + 1))
-        errors = [(each[training].mean(), each[~training].mean()) for each in squares]
-        train_mse, holdout_mse = np.transpose(errors)
-        return {"round_no": range(len(errors)), "train_mse": train_mse, "holdout_mse": holdout_mse}
-
-    def trace_large(fit: LargeFit) -> DataFrame:
-        key = [fit.settings[name] for name in fits.key]
-        points = [(*key, n, *pair) for n, pair in enumerate(fit.error_curve(learner, candidate))]
-        return small.sparkSession.createDataFrame(points, small.schema)
-
-    fields = "round_no int, train_mse double, holdout_mse double"
-    small = per_small_fit(fits, work, fields).select(
-        *fits.key, or_raise("round_no"), "train_mse", "holdout_mse"
+    def trace(examples: Examples, profile: Profile, rounds: Iterator[Trees]) -> dict:
+        label, sides = examples.label, np.stack([examples.is_training, ~examples.is_training])
+        stages = learner.stages(rounds, profile, profile.codes(examples), candidate.learning_rate)
+        sums = [[*sides @ np.square(label - stage), *sides.sum(axis=1)] for stage in stages]
+        return {"round_no": range(len(sums)), "sums": from_matrix(np.array(sums))}
+
+    def fit_and_trace(examples: Examples) -> dict:
+        profile = Profile.of_rows(examples.training, learner.max_bins)
+        return trace(examples, profile, learner.fit(examples.training, profile, [candidate]))
+
+    fields = "round_no int, sums array<double>"
+    traced = per_small_fit(fits, fit_and_trace, fields)
+    if (large := fits.encoded_large()) is not None:
+        shards = model.grow_large(fits, large)[0].in_shards(fits.tasks())
+        of_shards = per_part(shards, lambda shard: trace(shard, *read_model(shard.fit)), fields)
+        traced = traced.union(of_shards.drop("shard"))
+    return traced.groupBy(*fits.key, or_raise("round_no")).agg(
+        F.expr("sum(sums[0]) / sum(sums[2]) AS train_mse"),
+        F.expr("try_divide(sum(sums[1]), sum(sums[3])) AS holdout_mse"),
     )
-    return reduce(DataFrame.union, per_large_fit(fits, trace_large), small)

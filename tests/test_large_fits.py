@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from ridecast.columns import PASSAGES, PRODUCTS
 from ridecast.models.catalog import MODELS
 from ridecast.models.fits import Fits, measure
-from ridecast.models.kernel_svr import KernelSvr
 from ridecast.models.linear import LinearModels
+from ridecast.models.neighbours import NEIGHBOUR_ORDER, nearest
 from ridecast.models.neural import Perceptron
 from ridecast.models.solving import SolvedModel
 from ridecast.models.tree_learners import Boosting, Candidate, Forest
@@ -19,10 +19,12 @@ from ridecast.models.trees import TreeModel, error_curve
 from ridecast.operators.evaluation import measure_errors
 from ridecast.operators.split import mark_holdout
 from ridecast.plans.loading import load_features
+from ridecast.session import settings
 from ridecast.storage.workspace import materialize
 from tests.support import brute_force, network
 from tests.support.brute_force import ROW_KEY
 from tests.support.compare import assert_same_rows
+from tests.support.models import QUICK_MODELS
 
 
 @pytest.fixture(scope="module")
@@ -44,29 +46,62 @@ def sharded(rows):
     return fits
 
 
-@pytest.mark.parametrize(
-    "model",
-    [MODELS["linear"], MODELS["knn"], SolvedModel(KernelSvr(frequencies=16, max_steps=3))],
-    ids=["linear", "knn", "kernel_svr"],
-)
-def test_sharding_changes_no_prediction(whole, sharded, model):
+@pytest.mark.parametrize("name", MODELS)
+def test_sharding_changes_no_prediction(whole, sharded, name):
+    model = QUICK_MODELS[name]
     assert_same_rows(*(model.predict(fits).drop("seconds") for fits in (sharded, whole)))
 
 
-@pytest.mark.parametrize(
-    "model",
-    [
-        SolvedModel(Perceptron(max_steps=4, batch_rows=8, learning_rate=0.01)),
-        TreeModel(Forest(), (Candidate(3, max_depth=1), Candidate(3, max_depth=5))),
-        TreeModel(Boosting(3), (Candidate(1, learning_rate=0.5), Candidate(3, learning_rate=0.5))),
-    ],
-    ids=["mlp", "tuned_forest", "tuned_boosting"],
-)
-def test_a_large_fit_is_learned_beside_a_small_one(sharded, model):
-    errors = {row.station: row for row in measure_errors(model.predict(sharded)).collect()}
-    expected = sharded.rows.where("is_holdout").groupBy("station").count().collect()
-    assert {name: row.holdout_rows for name, row in errors.items()} == dict(expected)
-    assert errors["ALFA"].r2 > 0.4
+@pytest.mark.parametrize("name", ["random_forest", "boosted_leaf_limited"])
+def test_sharding_changes_no_tuning_score(whole, sharded, name):
+    model = QUICK_MODELS[name]
+    assert_same_rows(*(model.cross_validate(fits).drop("seconds") for fits in (sharded, whole)))
+
+
+@pytest.mark.parametrize("name", ["decision_tree", "gradient_boosting"])
+def test_trees_that_were_grown_in_shards_can_score_later(whole, sharded, name):
+    model = QUICK_MODELS[name]
+    later = model.score(model.fit(sharded), whole.rows.where("is_holdout"), whole.key)
+    assert_same_rows(later.drop("seconds"), model.predict(whole).drop("seconds"))
+
+
+def test_the_certain_neighbours_do_not_depend_on_sharding(whole, sharded):
+    def first_three(fits, recall):
+        found = nearest(fits, recall=recall).where("neighbour_no <= 3")
+        return found.select(*ROW_KEY, "neighbour_no", *NEIGHBOUR_ORDER).toArrow()
+
+    exact = first_three(whole, recall=1)
+    for fits in (whole, sharded):
+        assert_same_rows(first_three(fits, recall=0.6), exact)
+
+
+def test_the_number_of_jobs_does_not_grow_with_the_large_stations(spark, rows):
+    def jobs(copies: int) -> int:
+        names = F.explode(F.lit([f"HUB {number}" for number in range(copies)]))
+        hubs = materialize(rows.where("station = 'ALFA'").withColumn("station", names))
+        fits = Fits.of(hubs, sizes=measure(hubs, task_cells=12_000))
+        spark.sparkContext.setJobGroup(group := f"{copies} hubs", "")
+        TreeModel(Boosting(1), (Candidate(2, learning_rate=0.1),)).predict(fits).count()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert jobs(5) == jobs(1)
+
+
+def test_a_large_fit_that_fails_leaves_the_others_alone(rows):
+    class Fragile(Boosting):
+        def targets(self, training, *rest):
+            if training.fit["seed"] == 13:
+                raise ValueError("made up for the test")
+            return super().targets(training, *rest)
+
+    seeded = rows.where("station = 'ALFA'").withColumn("seed", F.explode(F.lit([12, 13])))
+    fits = Fits.of(seeded, ("station", "seed"), sizes=measure(rows, task_cells=12_000))
+    scored = TreeModel(Fragile(1), (Candidate(2, learning_rate=0.1),)).predict(fits)
+    outcomes = scored.groupBy("seed").agg(F.count("predicted") > 0, F.max("error"))
+    failure = "ValueError('made up for the test')"
+    assert_same_rows(outcomes, [(12, True, None), (13, False, failure)])
 
 
 def test_neighbours_among_many_fares_that_come_and_go(spark, tmp_path):
@@ -100,12 +135,14 @@ def test_stored_linear_models_do_not_depend_on_sharding(whole, sharded):
     assert_same_rows(*(LinearModels.fit(fits).coefficients() for fits in (sharded, whole)))
 
 
-def test_error_curve_of_a_large_fit(sharded):
-    model = TreeModel(Boosting(3), (Candidate(4, learning_rate=0.1),))
-    curve = error_curve(sharded, model).where("station = 'ALFA'").toPandas().sort_values("round_no")
-    (fitted,) = measure_errors(model.predict(sharded)).where("station = 'ALFA'").collect()
-    assert list(curve.round_no) == [0, 1, 2, 3, 4] and (np.diff(curve.train_mse) < 0).all()
-    assert curve.holdout_mse.iloc[-1] == pytest.approx(fitted.mse)
+def test_the_error_curve_does_not_depend_on_sharding(whole, sharded):
+    model = QUICK_MODELS["gradient_boosting"]
+    curve = error_curve(sharded, model).toPandas().sort_values("round_no")
+    assert_same_rows(error_curve(whole, model), curve)
+    (fitted,) = measure_errors(model.predict(whole)).where("station = 'ALFA'").collect()
+    own = curve[curve.station == "ALFA"]
+    assert list(own.round_no) == [0, 1, 2, 3] and (np.diff(own.train_mse) < 0).all()
+    assert own.holdout_mse.iloc[-1] == pytest.approx(fitted.mse)
 
 
 @pytest.mark.parametrize(

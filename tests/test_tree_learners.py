@@ -1,15 +1,13 @@
 """The in-task trees, checked against a plain recursive tree."""
 
-from itertools import islice
-
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from ridecast.columns import PASSAGES, FeatureSet
 from ridecast.models.examples import Examples, learn_encoder
-from ridecast.models.tree_growth import BinnedRows, candidate_splits
-from ridecast.models.tree_learners import Boosting, Candidate, Forest
+from ridecast.models.tree_growth import BinnedRows
+from ridecast.models.tree_learners import Boosting, Candidate, Forest, Profile
 
 FEATURES = FeatureSet(("precip", "temperature"), ("day_of_week", "product_kind"))
 ROWS = 300
@@ -23,13 +21,27 @@ def examples() -> Examples:
     numeric = chance.integers(25, size=(100, 2))[day].astype(float)
     places = np.column_stack([day % 7, fare]) + 1
     label = 50 * fare + numeric[:, 0] * (day % 7 > 4) + chance.normal(size=ROWS)
-    names = (*FEATURES.numeric, *FEATURES.categorical, PASSAGES)
-    training = pa.table([*numeric.T, *places.T, label], names)
+    names = (*FEATURES.numeric, *FEATURES.categorical, PASSAGES, "date", "row_hash")
+    hashes = chance.integers(-(2**63), 2**63, ROWS)
+    training = pa.table([*numeric.T, *places.T, label, day, hashes], names)
     is_holdout = np.arange(2 * ROWS) >= ROWS
     both = pa.concat_tables([training] * 2).append_column("is_holdout", [is_holdout])
     return Examples(both, {**learn_encoder(training, FEATURES), "seed": 42})
 
 
+def predict(learner, examples, candidates) -> np.ndarray:
+    profile = Profile.of_rows(examples.training, learner.max_bins)
+    codes = profile.codes(examples.holdout)
+    rounds = learner.fit(examples.training, profile, candidates, codes)
+    return learner.predict(rounds, profile, codes, candidates)
+
+
+def stages_of(learner, examples, trees, rate):
+    profile = Profile.of_rows(examples.training, learner.max_bins)
+    rounds = learner.fit(examples.training, profile, [Candidate(trees, learning_rate=rate)])
+    return learner.stages(rounds, profile, profile.codes(examples), rate)
+
+
 def plain_tree(x, y, depth, min_leaf=1, penalty=0.0) -> np.ndarray:
     """The fitted values of a tree that tries every split of every column."""
 
@@ -49,16 +61,18 @@ def plain_tree(x, y, depth, min_leaf=1, penalty=0.0) -> np.ndarray:
 def test_a_tree_cut_at_any_depth_is_the_greedy_one(examples):
     x, y = examples.training.dense(), examples.training.label
     candidates = [Candidate(1, max_depth=depth) for depth in (1, 4, None)]
-    found = Forest(bootstrap=False).predict(examples, candidates)
+    found = predict(Forest(bootstrap=False), examples, candidates)
     assert np.allclose(found.T, [plain_tree(x, y, depth) for depth in (1, 4, ROWS)])
 
 
 def test_a_weight_counts_as_copies_of_the_row(examples):
     x, y = examples.training.dense(), examples.training.label
     weights = np.random.default_rng(1).integers(3, size=(2, ROWS))
-    places = examples.places(FEATURES.categorical)
-    binned = BinnedRows(candidate_splits(examples.scaled(), places, ROWS, 32))
-    for found, copies in zip(binned.grow(y, weights, [3])[0], weights):
+    profile = Profile.of_rows(examples.training, 32)
+    codes = profile.codes(examples.training)
+    binned = BinnedRows(codes, profile.splits(FEATURES, examples.fit["vocabulary"]))
+    trees = binned.grow(profile.rounded(y), weights, 3)
+    for found, copies in zip(trees.value[trees.descend(codes)], weights):
         expected = plain_tree(x.repeat(copies, 0), y.repeat(copies), 3)
         assert np.allclose(found.repeat(copies), expected)
 
@@ -67,7 +81,7 @@ def test_a_weight_counts_as_copies_of_the_row(examples):
 def test_boosting_adds_greedy_trees_to_the_mean(examples, learner):
     x, y = examples.training.dense(), examples.training.label
     expected = np.full(ROWS, y.mean())
-    for stage in islice(learner.stages(examples, 0.3), 5):
+    for stage in stages_of(learner, examples, 4, 0.3):
         assert np.allclose(stage, np.tile(expected, 2))
         tree = plain_tree(x, y - expected, learner.depth, learner.min_leaf_rows, learner.penalty)
         expected = expected + 0.3 * tree
@@ -81,8 +95,8 @@ def test_boosting_adds_greedy_trees_to_the_mean(examples, learner):
     ],
 )
 def test_candidates_that_share_trees_predict_as_they_would_alone(examples, learner, candidates):
-    alone = [learner.predict(examples, [candidate]) for candidate in candidates]
-    assert np.allclose(learner.predict(examples, candidates), np.hstack(alone))
+    alone = [predict(learner, examples, [candidate]) for candidate in candidates]
+    assert np.allclose(predict(learner, examples, candidates), np.hstack(alone))
 
 
 def test_a_broken_counter_does_not_derail_boosting(examples):
@@ -90,6 +104,6 @@ def test_a_broken_counter_does_not_derail_boosting(examples):
     label[7] = 5e9
     table = examples.table.drop_columns(PASSAGES).append_column(PASSAGES, [label])
     spiked = Examples(table, examples.fit)
-    stages = islice(Boosting(3).stages(spiked, 0.1), 101)
+    stages = stages_of(Boosting(3), spiked, 100, 0.1)
     errors = [np.square(label - stage)[:ROWS].mean() for stage in stages]
     assert np.all(np.diff(errors) <= 0)
