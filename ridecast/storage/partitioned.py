@@ -51,16 +51,22 @@ class PartitionedTable:
     partitioning: Partitioning
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The stored rows, or those of some partitions; a table never written is empty."""
-        folder = Folder(self.spark, self.path)
-        if partitions is None:
-            paths = [self.path] if folder.exists() else []
-        else:
-            names = (f"{self.partitioning.column}={value}" for value in partitions)
-            paths = [f"{self.path}/{name}" for name in names if folder.has(name)]
-        if not paths:
-            return empty_frame(self.spark, self.schema)
-        return self._scan(*paths).drop(self.partitioning.column)
+        """The stored rows, or those of some partitions; a table never written is empty.
+
+        A change that was staged in full counts even if its publishing was interrupted.
+        """
+        folder, prefix = Folder(self.spark, self.path), f"{self.partitioning.column}="
+        stored = {name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)}
+        paths = []
+        for stage in self._unpublished():
+            stored -= set(json.loads(stage.read_text(_PARTITIONS)))
+            paths.append(f"{stage.path}/{_ROWS}")
+        wanted = stored if partitions is None else stored & set(partitions)
+        paths += [f"{self.path}/{prefix}{value}" for value in sorted(wanted)]
+        rows = self._scan(*paths) if paths else empty_frame(self.spark, self.schema)
+        if partitions is not None and len(paths) > len(wanted):
+            rows = rows.where(F.expr(self.partitioning.sql).isin(*partitions))
+        return rows
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that these rows belong in."""
@@ -105,13 +111,15 @@ class PartitionedTable:
 
     def recover(self) -> None:
         """Finish a change that was staged in full but interrupted before it was published."""
+        for stage in self._unpublished():
+            _log.warning("Finishing the interrupted update %s", stage.path)
+            self._publish(stage)
+            stage.write_text(_PUBLISHED)
+
+    def _unpublished(self) -> list[Folder]:
         staging = Folder(self.spark, f"{self.path}/{_STAGING}")
-        for name in staging.names():
-            stage = Folder(self.spark, f"{staging.path}/{name}")
-            if stage.has(_READY) and not stage.has(_PUBLISHED):
-                _log.warning("Finishing the interrupted update %s", stage.path)
-                self._publish(stage)
-                stage.write_text(_PUBLISHED)
+        stages = (Folder(self.spark, f"{staging.path}/{name}") for name in staging.names())
+        return [stage for stage in stages if stage.has(_READY) and not stage.has(_PUBLISHED)]
 
     def _publish(self, stage: Folder) -> None:
         rows = self._scan(f"{stage.path}/{_ROWS}")

@@ -8,8 +8,8 @@ from ridecast.columns import MEASURES
 from ridecast.operators.weather import newest_entries
 from ridecast.session import run_together
 from ridecast.sources.weather_responses import parse_responses
+from ridecast.storage.change_log import ChangeLog
 from ridecast.storage.outputs import write_table
-from ridecast.storage.partitioned import PartitionedTable, by_month
 
 _SCHEMA = {
     "station": "string",
@@ -26,22 +26,17 @@ class WeatherStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
-        self._table = PartitionedTable(
-            spark, f"{folder}/station_weather", _SCHEMA, by_month("datetime")
-        )
+        self._table = ChangeLog(spark, f"{folder}/station_weather", _SCHEMA, newest_entries)
 
     def merge(self, responses: DataFrame, batch_id: int) -> None:
         """Merge a batch of raw responses, and report those that are of no use."""
         parsed = parse_responses(responses).materialized(self._spark)
-        entries = parsed.accepted.where("station IS NOT NULL").select(*_SCHEMA)
+        entries = newest_entries(parsed.accepted)
         report = f"{self._folder}/quarantine/responses/batch={batch_id}"
         run_together(
             self._spark,
             lambda: write_table(parsed.rejected.distinct(), report),
-            lambda: self._table.update(
-                self._table.partitions_of(entries),
-                lambda stored: newest_entries(stored.unionByName(entries)),
-            ),
+            lambda: self._table.append(entries, self._table.next_batch()),
         )
 
     def read(self) -> DataFrame:

@@ -1,82 +1,132 @@
-"""Daily tables that follow the hourly feed, corrections included."""
+"""Daily tables that follow the hourly feed, corrections included.
+
+The stream's state knows each record's versions, and emits a withdrawal and an addition for each one
+that changes. A batch stores only the sums of those per table row, and a read adds the batches up.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from ridecast.columns import ENTRANCE, ENTRANCE_KEY, PANEL_KEY, PASSAGES
+from ridecast.functions.aggregates import total
+from ridecast.functions.names import station_name
 from ridecast.models.linear import LinearModels
 from ridecast.operators.enrich import enrich_all_dates
 from ridecast.operators.evaluation import daily_totals
-from ridecast.operators.feed import latest_version
 from ridecast.operators.outliers import network_totals, product_fences
-from ridecast.operators.panel import daily_panel, passenger_rows
+from ridecast.operators.panel import passenger_rows
 from ridecast.plans.loading import features_of, fits_of
-from ridecast.schemas import FEATURES, INPUTS
+from ridecast.schemas import FEATURES, PANEL
 from ridecast.sources.tables import Calendars, Inputs
+from ridecast.storage.change_log import ChangeLog
 from ridecast.storage.outputs import write_once
-from ridecast.storage.partitioned import PartitionedTable, by_day
 from ridecast.storage.workspace import materialize
 from ridecast.streaming.runner import StreamJob, start
 
-_RECORDS = {"record_id": "bigint", **INPUTS["transport"]}
-_COMPARISON = {"station": "string", "date": "date", "forecast": "bigint", "actual": "bigint"}
-_ALERTS = {
-    "date": "date",
-    "product_kind": "string",
-    "passages": "bigint",
-    "lower_fence": "double",
-    "is_low": "boolean",
-}
+_TOTALS = {"date": "date", "product_kind": "string", PASSAGES: "bigint", "lower_fence": "double"}
+_TABLES = {"features": FEATURES, "alerts": _TOTALS, "comparison": {**PANEL, "predicted": "double"}}
 
 
-def follow_feed(
-    feed: DataFrame,
-    folder: str,
-    view: PartitionedTable,
-    derive: Callable[[DataFrame], DataFrame],
-    every: str | None = None,
-) -> StreamJob:
-    """Keep ``view``, stored by day, equal to ``derive`` of the feed's current passenger records.
+def record_changes(feed: DataFrame) -> DataFrame:
+    """The versions that a batch makes current, with ``records`` 1, and those they replace, with -1.
 
-    The stream's state holds each record's latest version and every date it has ever had. A batch
-    thus names all the days that it can affect, including those that a correction takes a record
-    away from, and only those days are read and rewritten.
+    Versions are stamped with their batch's time, which Spark keeps when it replays a batch.
     """
-    spark = feed.sparkSession
-    records = PartitionedTable(spark, f"{folder}/records", _RECORDS, by_day("transition_date"))
-    changes = (
-        feed.groupBy("record_id")
-        .agg(latest_version().alias("latest"), F.collect_set("transition_date").alias("dates"))
-        .select("record_id", "latest.*", "dates")
+    version = F.struct("received_at", *ENTRANCE_KEY, PASSAGES).alias("version")
+    signed = (F.struct(f"{x}.*", F.lit(n).alias("records")) for x, n in (("old", -1), ("new", 1)))
+    return (
+        feed.withColumn("batch_time", F.current_timestamp())
+        .groupBy("record_id")
+        .agg(F.collect_set(F.struct(version, "batch_time")).alias("seen"))
+        .withColumn("this_batch", F.current_timestamp())
+        .selectExpr(
+            "array_max(filter(seen, x -> x.batch_time != this_batch).version) AS old",
+            "array_max(seen.version) AS new",
+        )
+        .where("old IS NULL OR old.received_at < new.received_at")
+        .select(F.inline(F.array(*signed)))
+        .where("received_at IS NOT NULL")
     )
 
-    def store(batch: DataFrame, _: int) -> None:
-        changed = materialize(batch, spark)
-        days = records.partitions_of(changed.select(F.explode("dates").alias("transition_date")))
-        current = passenger_rows(changed).drop("dates")
-        records.update(
-            days, lambda stored: stored.join(changed, "record_id", "left_anti").unionByName(current)
+
+def _log(spark: SparkSession, folder: str, name: str) -> ChangeLog:
+    def add_up(changes: DataFrame) -> DataFrame:
+        summed = PASSAGES, "records"
+        latest = [column for column in changes.columns if column not in (*_key(name), *summed)]
+        return changes.groupBy(*_key(name)).agg(
+            *(F.sum(column).alias(column) for column in summed),
+            *(F.max_by(column, "batch").alias(column) for column in latest),
         )
-        view.update(days, lambda _: derive(records.read(days)))
 
-    return StreamJob(start(changes, folder, store, every), view.read)
+    schema = {**_TABLES[name], "records": "bigint", "batch": "bigint"}
+    return ChangeLog(spark, f"{folder}/{name}", schema, add_up)
+
+
+def _key(name: str) -> list[str]:
+    return [column for column in PANEL_KEY if column in _TABLES[name]]
+
+
+def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A row that is left without records disappears."""
+    return _log(spark, folder, name).read().where("records > 0").select(*_TABLES[name])
+
+
+def read_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that ``maintain_features`` has stored."""
+    return _read(spark, folder, "features")
+
 
+def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that ``watch_low_days`` has stored."""
+    totals = _read(spark, folder, "alerts").withColumnRenamed(PASSAGES, "passages")
+    return totals.withColumn("is_low", F.expr("coalesce(passages < lower_fence, false)"))
 
-def _feature_rows(records: DataFrame, weather: DataFrame, calendars: Calendars) -> DataFrame:
-    return enrich_all_dates(daily_panel(records), weather, calendars)
+
+def read_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that ``track_forecasts`` has stored."""
+    return daily_totals(_read(spark, folder, "comparison").withColumnRenamed(PASSAGES, "actual"))
+
+
+def _follow_feed(
+    feed: DataFrame,
+    folder: str,
+    name: str,
+    describe: Callable[[DataFrame], DataFrame],
+    every: str | None,
+) -> StreamingQuery:
+    """Sum passenger records' changes by the table's key; ``describe`` adds the other columns."""
+    log = _log(feed.sparkSession, folder, name)
+
+    def store(changes: DataFrame, batch: int) -> None:
+        sums = (
+            passenger_rows(changes)
+            .withColumns({"date": F.col("transition_date"), "station": station_name(ENTRANCE)})
+            .withColumn(PASSAGES, F.col(PASSAGES) * F.col("records"))
+            .groupBy(*_key(name))
+            .agg(total().alias(PASSAGES), F.sum("records").alias("records"))
+        )
+        log.append(describe(sums).withColumn("batch", F.lit(batch).cast("long")), batch)
+
+    return start(record_changes(feed), folder, store, every)
 
 
 def maintain_features(
     feed: DataFrame, weather: DataFrame, calendars: Calendars, folder: str, every: str | None = None
 ) -> StreamJob:
     """Maintain model-ready feature rows from the feed. Low dates stay: a day may be incomplete."""
-    view = PartitionedTable(feed.sparkSession, f"{folder}/features", FEATURES, by_day("date"))
-    derive = partial(_feature_rows, weather=weather, calendars=calendars)
-    return follow_feed(feed, folder, view, derive, every)
+    spark = feed.sparkSession
+
+    def enrich(sums: DataFrame) -> DataFrame:
+        return enrich_all_dates(materialize(sums, spark), weather, calendars)
+
+    query = _follow_feed(feed, folder, "features", enrich, every)
+    return StreamJob(query, partial(read_features, spark, folder))
 
 
 def watch_low_days(
@@ -87,15 +137,16 @@ def watch_low_days(
     The fences are stored at the first start and then stay fixed. Later records can clear an alert.
     """
     spark = feed.sparkSession
-    learned = product_fences(network_totals(passenger_rows(history)))
-    fences = write_once(spark, f"{folder}/fences", lambda: learned)
 
-    def alerts(records: DataFrame) -> DataFrame:
-        fenced = network_totals(records).join(fences, "product_kind", "left")
-        return fenced.withColumn("is_low", F.expr("coalesce(passages < lower_fence, false)"))
+    def learn() -> DataFrame:
+        return product_fences(network_totals(passenger_rows(history)))
+
+    def with_fences(sums: DataFrame) -> DataFrame:
+        return sums.join(fences, "product_kind", "left")
 
-    view = PartitionedTable(spark, f"{folder}/alerts", _ALERTS, by_day("date"))
-    return follow_feed(feed, folder, view, alerts, every)
+    fences = write_once(spark, f"{folder}/fences", learn)
+    query = _follow_feed(feed, folder, "alerts", with_fences, every)
+    return StreamJob(query, partial(read_alerts, spark, folder))
 
 
 def track_forecasts(
@@ -111,11 +162,10 @@ def track_forecasts(
     def fit() -> DataFrame:
         return LinearModels.fit(fits_of(features_of(history))).table
 
-    models = LinearModels(write_once(spark, f"{folder}/linear_models", fit))
-
-    def comparison(records: DataFrame) -> DataFrame:
-        rows = _feature_rows(records, history.weather, history.calendars)
-        return daily_totals(models.score(rows, keep_unmodelled=True))
+    def score(sums: DataFrame) -> DataFrame:
+        rows = enrich_all_dates(materialize(sums, spark), history.weather, history.calendars)
+        return models.score(rows, keep_unmodelled=True).withColumnRenamed("actual", PASSAGES)
 
-    view = PartitionedTable(spark, f"{folder}/comparison", _COMPARISON, by_day("date"))
-    return follow_feed(feed, folder, view, comparison, every)
+    models = LinearModels(write_once(spark, f"{folder}/linear_models", fit))
+    query = _follow_feed(feed, folder, "comparison", score, every)
+    return StreamJob(query, partial(read_comparison, spark, folder))

@@ -2,38 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.columns import PANEL_KEY
 from ridecast.functions.aggregates import total
-from ridecast.operators.panel import daily_panel_in_one_pass
+from ridecast.operators.panel import daily_panel_in_one_pass, sum_passages
 from ridecast.schemas import INPUTS, PANEL, ddl, empty_frame
 from ridecast.session import run_together
 from ridecast.sources.ridership_files import parse_exports
+from ridecast.storage.change_log import ChangeLog
 from ridecast.storage.folder import Folder
 from ridecast.storage.outputs import write_table
-from ridecast.storage.partitioned import PartitionedTable, by_month
-from ridecast.storage.workspace import materialize
 from ridecast.streaming.runner import StreamJob, start
 
 _RECORDS = {"file_id": "bigint", "path": "string", "record_no": "bigint", **INPUTS["transport"]}
 
 
+def _panel_log(spark: SparkSession, folder: str) -> ChangeLog:
+    return ChangeLog(spark, f"{folder}/panel", PANEL, partial(sum_passages, key=PANEL_KEY))
+
+
+def read_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that ``maintain_panel`` has stored."""
+    return _panel_log(spark, folder).read()
+
+
 def maintain_panel(transport: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Keep the daily panel current as ridership rows stream in, however late.
 
-    The stream emits a changed row's new total rather than its increase, so storing it twice
-    counts nothing twice.
+    The stream needs no state: each batch's sums are stored under its number, so one that is
+    replayed counts once, and a read adds the batches up.
     """
-    spark = transport.sparkSession
-    table = PartitionedTable(spark, f"{folder}/panel", PANEL, by_month("date"))
-    totals = daily_panel_in_one_pass(transport)
+    panel = _panel_log(transport.sparkSession, folder)
 
-    def store(changed: DataFrame, _: int) -> None:
-        table.upsert(materialize(changed, spark), PANEL_KEY)
+    def store(rows: DataFrame, batch: int) -> None:
+        panel.append(daily_panel_in_one_pass(rows), batch)
 
-    return StreamJob(start(totals, folder, store, every), table.read)
+    return StreamJob(start(transport, folder, store, every), panel.read)
 
 
 def load_exports(files: DataFrame, folder: str, every: str | None = None) -> StreamJob:

@@ -6,6 +6,7 @@ from ridecast.plans.catalog import JOBS
 from ridecast.plans.locations import open_inputs
 from ridecast.plans.sql import definition
 from ridecast.sources.tables import INPUT_NAMES
+from ridecast.streaming.ridership import read_panel
 from tests.support import network
 from tests.support.compare import assert_same_rows, run_sql
 
@@ -76,5 +77,5 @@ def test_stream_catches_up_with_its_landing_folder(spark, network_dir, tmp_path)
     network.write_rows(tmp_path / "landing/rows.parquet", "transport", rows)
     arguments = ["--landing", f"{tmp_path}/landing", "--output", str(tmp_path)]
     assert main(["stream", "panel", *arguments]) == 0
-    stored = spark.read.parquet(f"{tmp_path}/panel").drop("year_month")
+    stored = read_panel(spark, str(tmp_path))
     assert_same_rows(stored, run_sql(network_dir, definition("daily_passages")))

@@ -6,10 +6,11 @@ from urllib.parse import urlparse
 import pytest
 
 from ridecast.schemas import ddl
+from ridecast.storage.change_log import ChangeLog
 from ridecast.storage.instalments import Instalments
 from ridecast.storage.outputs import write_once
 from ridecast.storage.partitioned import PartitionedTable, by_day
-from ridecast.storage.workspace import materialize, scratch_scope, shared_folder
+from ridecast.storage.workspace import discard, materialize, scratch_scope, shared_folder
 from tests.support.compare import assert_same_rows
 
 SCHEMA = {"date": "date", "name": "string", "count": "bigint"}
@@ -56,6 +57,8 @@ def test_a_stop_while_publishing_loses_nothing(table, frame, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(PartitionedTable, "_write", lose_the_partition)
         table.upsert(batch, KEY)
+    assert_same_rows(table.read(), [START[0], START[2], (TUESDAY, "a", 9)])
+    assert_same_rows(table.read({str(MONDAY)}), START[:1])
     table.upsert(batch, KEY)
     assert_same_rows(table.read(), [START[0], START[2], (TUESDAY, "a", 9)])
 
@@ -64,6 +67,19 @@ def test_a_stop_while_publishing_loses_nothing(table, frame, monkeypatch):
     assert_same_rows(table.read(), [START[0], START[2], (TUESDAY, "a", 10)])
 
 
+def test_a_change_log_is_compacted_and_skips_half_written_batches(spark, frame, tmp_path):
+    def add_up(rows):
+        return rows.groupBy(*KEY).sum("count").toDF(*SCHEMA)
+
+    log = ChangeLog(spark, str(tmp_path), SCHEMA, add_up, fan_in=2)
+    for batch in (0, 1, 2, 3, 3, 4):
+        log.append(frame([(MONDAY, "a", 10**batch)]).coalesce(1), batch)
+    frame(START).write.parquet(str(tmp_path / "batches-5-5"))
+    assert_same_rows(log.read(), [(MONDAY, "a", 11111)])
+    opened = {Path(file).parent.name for file in log.read().inputFiles()}
+    assert (opened, log.next_batch()) == ({"batches-0-3", "batches-4-4"}, 5)
+
+
 def test_half_written_instalments_are_ignored(spark, frame, tmp_path):
     stored = Instalments(spark, str(tmp_path), SCHEMA)
     frame(START).write.parquet(str(tmp_path / "instalment-stopped"))
@@ -85,6 +101,13 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark,
     assert not file.parent.exists()
 
 
+def test_only_scratch_tables_can_be_discarded(frame, table):
+    scratch = materialize(frame(START))
+    file = Path(urlparse(scratch.inputFiles()[0]).path)
+    discard(scratch, table.read())
+    assert not file.parent.exists() and table.read().count() == len(START)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -1,6 +1,7 @@
 """Each stream is stopped and restarted between deliveries, and must end where a batch job would."""
 
 from datetime import date, datetime
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from ridecast.plans.ingest import scan_transport
 from ridecast.plans.sql import definition, standalone
 from ridecast.schemas import INPUTS
 from ridecast.sources.tables import read_inputs, read_table
-from ridecast.storage.partitioned import PartitionedTable
+from ridecast.storage.change_log import ChangeLog
 from ridecast.streaming import hourly, ridership, weather
 from ridecast.streaming.runner import read_landing
 from tests.support import brute_force, network
@@ -40,14 +41,14 @@ def rows_of(data_dir: str, name: str) -> list[tuple]:
 
 
 def test_a_batch_that_is_replayed_counts_once(deliver, data_dir, monkeypatch):
-    rows, upsert = rows_of(data_dir, "transport"), PartitionedTable.upsert
+    rows, append = rows_of(data_dir, "transport"), ChangeLog.append
 
     def store_then_stop(*arguments):
-        upsert(*arguments)
+        append(*arguments)
         raise RuntimeError("stopped before the batch was acknowledged")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(PartitionedTable, "upsert", store_then_stop)
+        patch.setattr(ChangeLog, "append", store_then_stop)
         deliver(ridership.maintain_panel, "transport", rows[::2])
     panel = deliver(ridership.maintain_panel, "transport", rows[1::2])
     assert_same_rows(panel, run_sql(data_dir, definition("daily_passages")))
@@ -107,6 +108,45 @@ def test_corrections_move_records_and_clear_alerts(spark, deliver, network_dir):
     assert alerts_after((1, 2, tuesday, 5000), (2, 4, monday, 99)) == [(tuesday, 5010, False)]
 
 
+def test_a_correction_that_is_replayed_counts_once(spark, deliver, network_dir, monkeypatch):
+    history, append = read_table(spark, network_dir, "transport"), ChangeLog.append
+
+    def passages_after(record: int, hour: int, count: int):
+        received = datetime(2024, 3, 6, hour)
+        row = (record, received, date(2024, 3, 4), *network.FARES[0], "ALFA", count)
+        job = partial(hourly.watch_low_days, history=history)
+        stored = deliver(lambda feed, folder: job(feed, folder=folder), "transport_hourly", [row])
+        return stored.first().passages
+
+    def store_then_stop(*arguments):
+        append(*arguments)
+        raise RuntimeError("stopped before the batch was acknowledged")
+
+    assert passages_after(record=1, hour=1, count=100) == 100
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(ChangeLog, "append", store_then_stop)
+        passages_after(record=1, hour=2, count=30)
+    assert passages_after(record=2, hour=1, count=5) == 35
+
+
+@pytest.mark.parametrize("history", [2, 3000])
+def test_a_correction_writes_two_rows_however_much_is_stored(
+    spark, deliver, network_dir, tmp_path, history
+):
+    inputs, day = read_inputs(spark, network_dir), date(2024, 1, 3)
+
+    def rows_on_disk_after(*versions) -> dict:
+        fare = network.FARES[0]
+        rows = [(n, datetime(2024, 1, 4, hour), day, *fare, x, 7) for n, hour, x in versions]
+        job = partial(hourly.maintain_features, weather=inputs.weather, calendars=inputs.calendars)
+        deliver(lambda feed, folder: job(feed, folder=folder), "transport_hourly", rows)
+        return {x: pq.read_metadata(x).num_rows for x in (tmp_path / "out").rglob("*.parquet")}
+
+    before = rows_on_disk_after(*((n, 1, f"{n} STREET") for n in range(history)))
+    after = rows_on_disk_after((0, 2, "1 STREET"))
+    assert before.items() <= after.items() and sum(after.values()) == history + 2
+
+
 def test_forecasts_use_the_models_of_the_first_start(spark, deliver, data_dir, split_rows):
     rows, inputs = rows_of(data_dir, "transport_hourly"), read_inputs(spark, data_dir)
 
