@@ -20,6 +20,10 @@ from ridecast.sources.parsed import Parsed
 from ridecast.sources.ridership_files import COLUMNS, typed_records
 from ridecast.storage.outputs import CSV_DIALECT
 
+# A line that ends inside a field which began with a quote. A quote elsewhere is plain text.
+_QUOTED_TEXT = '"[^"]*+(?:""[^"]*+)*+'
+_LEFT_OPEN = rf'\A\uFEFF?+(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
+
 
 class _Layout(NamedTuple):
     """What files must have in common to be read in one scan."""
@@ -58,21 +62,22 @@ def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]
     # Only a line that names the date column can be a usable header, so no other text is kept.
     layouts = (
         lines.where("value != ''")
+        .withColumn("left_open", F.col("value").contains('"') & F.col("value").rlike(_LEFT_OPEN))
         .selectExpr(
             "_metadata.file_path AS uri",
             f"IF(contains(value, '{COLUMNS[0]}'), value, '') AS heading",
             "IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS line",
-            """contains(value, '"') AND mod(regexp_count(value, '"'), 2) = 1 AS unbalanced""",
+            "left_open",
         )
         .groupBy("uri", "heading")
-        .agg(F.min("line").alias("line"), F.max("unbalanced").alias("unbalanced"))
+        .agg(F.min("line").alias("line"), F.max("left_open").alias("left_open"))
         .groupBy("uri")
-        .agg(F.min_by("heading", "line").alias("heading"), F.max("unbalanced").alias("unbalanced"))
-        .select("uri", split_fields(without_byte_order_mark(F.col("heading"))), "unbalanced")
+        .agg(F.min_by("heading", "line").alias("heading"), F.max("left_open").alias("left_open"))
+        .select("uri", split_fields(without_byte_order_mark(F.col("heading"))), "left_open")
     )
     files = defaultdict(list)
-    for uri, header, unbalanced in layouts.collect():
-        files[_Layout(tuple(header), unbalanced)].append(_literal_glob(unquote(uri)))
+    for uri, header, left_open in layouts.collect():
+        files[_Layout(tuple(header), left_open)].append(_literal_glob(unquote(uri)))
     return files
 
 

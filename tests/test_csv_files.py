@@ -198,6 +198,15 @@ def test_a_large_file_is_split_unless_it_has_quoted_line_breaks(spark, tmp_path,
         assert_same_rows(accepted, rows)
 
 
+def test_a_stray_quote_does_not_keep_a_file_from_being_split(spark, tmp_path):
+    rows = [(day, *network.FARES[0], 'GATE 5"', 1) for day in network.DAYS]
+    (tmp_path / "large.csv").write_text("\n".join(",".join(map(str, x)) for x in [COLUMNS, *rows]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        accepted = read_export_folder(spark, str(tmp_path)).accepted.select(*COLUMNS)
+        assert accepted.rdd.getNumPartitions() > 1
+        assert_same_rows(accepted, rows)
+
+
 def test_a_reload_replaces_its_months_and_keeps_the_others(spark, tmp_path):
     def load(name: str, *days_and_counts):
         rows = [(day, *network.FARES[0], "ALFA", count) for day, count in days_and_counts]
