@@ -22,9 +22,6 @@ from ridecast.storage.workspace import materialize
 # Folded team name -> its flag column.
 TEAM_COLUMNS: Mapping[str, str] = {team: team for team in TEAMS}
 
-# Every team becomes a column, and Spark plans slow to a crawl beyond a few thousand of those.
-MAX_TEAM_COLUMNS = 2000
-
 
 def weather_by_date(weather: DataFrame) -> DataFrame:
     """Per date: its number of ``rows``, one ``reading`` and whether the rows ``conflict``.
@@ -183,14 +180,8 @@ def home_flags_by_team(days: DataFrame, football: DataFrame) -> DataFrame:
 
 
 def discover_teams(football: DataFrame) -> dict[str, str]:
-    """A flag column for every home team in the schedule."""
-    found = home_matches(football).select("team").distinct().take(MAX_TEAM_COLUMNS + 1)
-    if len(found) > MAX_TEAM_COLUMNS:
-        raise ValueError(
-            f"More than {MAX_TEAM_COLUMNS} home teams cannot each have a column; "
-            "name the teams, or use home_flags_by_team"
-        )
-    return team_columns(sorted(row.team for row in found))
+    """A flag column for every home team, as many as ``spark.sql.pivotMaxValues`` allows."""
+    return team_columns(sorted(home_matches(football).groupBy().pivot("team").count().columns))
 
 
 def team_columns(teams: Sequence[str]) -> dict[str, str]:

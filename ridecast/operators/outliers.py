@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ridecast.columns import PASSAGES, PRODUCTS
 from ridecast.functions.aggregates import IQR_FACTOR, lower_fence, quartiles
 from ridecast.operators.panel import sum_passages
-from ridecast.storage.workspace import materialize
+from ridecast.storage.workspace import discard, materialize
 
 
 def network_totals(rows: DataFrame) -> DataFrame:
@@ -110,11 +110,13 @@ def peel_low_dates(totals: DataFrame, factor: float = IQR_FACTOR) -> DataFrame:
     fence = lower_fence(quartiles(remaining).over(Window.partitionBy("product_kind")), factor)
     any_low = F.max("is_low").over(Window.partitionBy("date"))
     for number in itertools.count(1):
+        previous = state
         state = materialize(
             state.withColumn("is_low", remaining < fence)
             .withColumn("round_no", F.coalesce("round_no", F.when(any_low, number)))
             .drop("is_low")
         )
+        discard(previous)
         if state.where(F.col("round_no") == number).isEmpty():
             break
     removed = state.where(~present)
