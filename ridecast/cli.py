@@ -13,7 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridecast.columns import ALL_FEATURES, FeatureSet
+from ridecast.columns import ALL_FEATURES
 from ridecast.functions.parsing import ISO_FORMATS, KNOWN_FORMATS
 from ridecast.models.catalog import MODELS, USUAL_MODELS
 from ridecast.models.fits import SEED
@@ -21,7 +21,9 @@ from ridecast.operators.split import TEST_SIZE
 from ridecast.plans.catalog import JOBS
 from ridecast.plans.ingest import load_export_folder
 from ridecast.plans.locations import open_inputs
+from ridecast.plans.options import USUAL_OPTIONS, RunOptions
 from ridecast.plans.runs import archive_runs, backtest_runs, save_metrics
+from ridecast.plans.stored_models import score_feed, train_models
 from ridecast.schemas import INPUTS, InputError, ddl
 from ridecast.session import build_session
 from ridecast.sources.tables import (
@@ -77,6 +79,8 @@ def _parser() -> ArgumentParser:
         return own
 
     _forecast_arguments(add("forecast", _forecast))
+    _model_arguments(add("train", _train))
+    _model_arguments(add("score", _score))
     add("jobs", _list_jobs)
     _run_arguments(add("run", _run))
     _load_arguments(add("load", _load))
@@ -94,15 +98,13 @@ def _forecast_arguments(parser: ArgumentParser) -> None:
     for name in INPUT_NAMES:
         parser.add_argument(f"--{name}", metavar="PATH", help="this input's own location")
     parser.add_argument("--model-settings", metavar="PATH", help="Parquet table of runs")
+    own = parser.add_argument_group("the feature table, and what the models learn from")
+    own.add_argument("--entrance-words", nargs="*", help="words to drop from station labels")
+    own.add_argument("--products", nargs="+", help="the fare products that count")
+    own.add_argument("--iqr-factor", type=float, help="how far below the quartile a low day lies")
+    own.add_argument("--teams", nargs="*", help="home teams to flag, in plain lower-case letters")
     for kind, names in vars(ALL_FEATURES).items():
-        parser.add_argument(
-            f"--{kind}",
-            nargs="+",
-            default=names,
-            choices=names,
-            metavar="NAME",
-            help=f"features to learn from, out of: {', '.join(names)}",
-        )
+        own.add_argument(f"--{kind}", nargs="+", metavar="NAME", help=f"usually {', '.join(names)}")
     parser.add_argument("--archive", action="store_true", help="also keep the daily forecasts")
     run = parser.add_argument_group("a single run, instead of the table of runs")
     run.add_argument("--stations", nargs="+")
@@ -115,11 +117,13 @@ def _forecast_arguments(parser: ArgumentParser) -> None:
 def _forecast(arguments: Namespace) -> None:
     """Backtest stations with models, and save the metrics."""
     locations = {name: _location(arguments, name) for name in INPUT_NAMES}
+    given = {name: getattr(arguments, name) for name in vars(USUAL_OPTIONS)}
+    options = RunOptions(**{name: value for name, value in given.items() if value is not None})
     spark, folder = _session(), arguments.output
     settings = _settings(spark, arguments)
-    features = FeatureSet(tuple(arguments.numeric), tuple(arguments.categorical))
-    results = backtest_runs(open_inputs(spark, locations, folder), settings, folder, features)
-    save_metrics(results, folder).orderBy("run_id", "station", "model").show(100, truncate=False)
+    results = backtest_runs(open_inputs(spark, locations, folder), settings, folder, options)
+    outcomes = save_metrics(results, settings, folder)
+    outcomes.orderBy("run_id", "station", "model").show(100, truncate=False)
     if arguments.archive:
         archive_runs(results, settings, folder)
 
@@ -139,6 +143,23 @@ def _settings(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return spark.createDataFrame([[getattr(arguments, name) for name in schema]], ddl(schema))
 
 
+def _model_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--data", required=True, help=_DATA_HELP)
+    parser.add_argument("--output", required=True, help="folder of the models and predictions")
+    parser.add_argument("--models", nargs="+", default=tuple(MODELS), choices=MODELS)
+
+
+def _train(arguments: Namespace) -> None:
+    """Tune, fit and store models for every station."""
+    outcomes = train_models(_session(), arguments.data, arguments.output, arguments.models)
+    outcomes.groupBy("model", "status").count().orderBy("model", "status").show(100)
+
+
+def _score(arguments: Namespace) -> None:
+    """Predict the days of the hourly feed with the stored models."""
+    score_feed(_session(), arguments.data, arguments.output, arguments.models).show()
+
+
 def _list_jobs(_: Namespace) -> None:
     """List the jobs that can be run, and what each does."""
     width = max(map(len, JOBS))
@@ -177,6 +198,8 @@ def _run(arguments: Namespace) -> None:
         raise InputError(f"{arguments.job} has no option {', '.join(sorted(unknown))}")
     if "output_dir" in accepted:
         options["output_dir"] = arguments.output
+    if "options" in options:
+        options["options"] = RunOptions(**options["options"])
     result = job(_session(), arguments.data, **options)
     write_table(result, f"{arguments.output}/{arguments.job}").show()
 

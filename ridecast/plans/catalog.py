@@ -14,6 +14,7 @@ from ridecast.plans import (
     panel,
     quality,
     runs,
+    stored_models,
     training_data,
     weather,
 )
@@ -24,6 +25,9 @@ JOBS = {
         runs.forecast_run,
         runs.forecast_run_from_files,
         runs.forecast_run_archive,
+        runs.configured_backtest,
+        stored_models.score_stored_models,
+        stored_models.refresh_models,
         network_backtests.backtest_grid,
         network_backtests.best_model_per_station,
         network_backtests.backtest_resume,
@@ -82,6 +86,7 @@ JOBS = {
         linear.rolling_backtest,
         linear.forecast_intervals,
         linear.factor_ablation,
+        linear.explain_forecast,
         outlook.forecast_next_days,
         learners.fit_decision_tree,
         learners.fit_random_forest,

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.columns import ALL_FEATURES, ROW_ORDER, TEAMS, WEATHER
 from ridecast.functions.aggregates import error_metrics
-from ridecast.models.catalog import LINEAR
-from ridecast.models.fits import Fits, measure
+from ridecast.models.attribution import explain_days
+from ridecast.models.catalog import GRADIENT_BOOSTING, LINEAR
+from ridecast.models.fits import EncodedFits, Fits, measure
 from ridecast.models.linear import LinearModels, ablate
 from ridecast.models.tasks import or_raise
 from ridecast.operators import evaluation
@@ -123,3 +126,18 @@ def forecast_intervals(spark: SparkSession, data_dir: str, coverage: float = 0.9
 def factor_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what weather, holidays, matches, school and Ramadan each add to a forecast."""
     return ablate(load_fits(spark, data_dir), FACTORS)
+
+
+def explain_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each daily forecast into a base and what weather and each kind of event add to it."""
+    fits = load_fits(spark, data_dir)
+    models = {"linear": LINEAR, "gradient_boosting": GRADIENT_BOOSTING}
+    factors = {name: features for name, features in FACTORS.items() if name != "all"}
+
+    def explain(name: str) -> DataFrame:
+        fitted, holdout = models[name].fit(fits)["models"], fits.rows.where("is_holdout")
+        variants = EncodedFits.to_score(holdout, fits.key, fitted, copies=2 ** len(factors))
+        days = explain_days(variants, models[name].predictor(), factors)
+        return days.select("station", F.lit(name).alias("model"), *days.columns[1:])
+
+    return DataFrame.union(*run_together(spark, *(partial(explain, name) for name in models)))

@@ -3,19 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ridecast.columns import PANEL_KEY
+from ridecast.columns import ENTRANCE, PANEL_KEY
+from ridecast.functions.names import station_name
 from ridecast.models.fits import Fits, measure
 from ridecast.operators.enrich import build_features, normal_day_features
 from ridecast.operators.outliers import drop_low_dates, network_totals
-from ridecast.operators.panel import (
-    daily_panel,
-    passenger_rows,
-    store_by_station,
-    sum_passages,
-    with_stations,
-)
+from ridecast.operators.panel import daily_panel, passenger_rows, store_by_station, sum_passages
 from ridecast.operators.split import TEST_SIZE, mark_holdout
+from ridecast.plans.options import USUAL_OPTIONS, RunOptions
 from ridecast.session import run_together
 from ridecast.sources.tables import Inputs, read_inputs, read_table
 from ridecast.storage.workspace import materialize
@@ -26,25 +23,33 @@ def stored_panel(transport: DataFrame) -> DataFrame:
     return store_by_station(daily_panel(transport))
 
 
-def features_of(inputs: Inputs) -> DataFrame:
+def features_of(inputs: Inputs, options: RunOptions = USUAL_OPTIONS) -> DataFrame:
     """The feature table of the six inputs, laid out for work per station."""
-    return build_features(stored_panel(inputs.transport), inputs.weather, inputs.calendars)
+    transport, weather, calendars = inputs
+    panel = store_by_station(daily_panel(transport, options.products, options.entrance_words))
+    return build_features(panel, weather, calendars, options.team_columns, options.iqr_factor)
 
 
-def features_of_stations(inputs: Inputs, stations: DataFrame) -> DataFrame:
-    """The feature table's rows for the stations in ``stations``.
+def features_of_stations(
+    inputs: Inputs, stations: DataFrame, options: RunOptions = USUAL_OPTIONS
+) -> DataFrame:
+    """The feature table's rows for the stations in ``stations``, from one scan of the ridership.
 
-    Low dates are still decided on the whole network, but the other stations reach a shuffle only
-    as part of its daily totals.
+    Low dates are still decided on the whole network, but the other stations reach the shuffle only
+    as its totals by date and product.
     """
     transport, weather, calendars = inputs
-    named = with_stations(transport).join(stations, "station", "left_semi")
-    panel, days = run_together(
-        transport.sparkSession,
-        lambda: materialize(sum_passages(passenger_rows(named), PANEL_KEY)),
-        lambda: normal_day_features(passenger_rows(transport), weather, calendars),
+    wanted = materialize(stations.select("station", F.lit(True).alias("wanted")).distinct())
+    detail = (name for name in PANEL_KEY if name not in ("date", "product_kind"))
+    rows = (
+        passenger_rows(transport, options.products)
+        .withColumn("station", station_name(ENTRANCE, options.entrance_words))
+        .join(wanted, "station", "left")
+        .withColumns({name: F.when(F.col("wanted"), F.col(name)) for name in detail})
     )
-    return panel.join(days, "date")
+    panel = materialize(sum_passages(rows, PANEL_KEY))
+    days = normal_day_features(panel, weather, calendars, options.team_columns, options.iqr_factor)
+    return panel.where("station IS NOT NULL").join(days, "date")
 
 
 def fits_of(features: DataFrame, test_size: int = TEST_SIZE) -> Fits:

@@ -44,14 +44,23 @@ def write_csv(frame: DataFrame, path: str) -> None:
     _log.info("Wrote %s", path)
 
 
-def write_csv_per_run(frame: DataFrame, path: str, *order: str) -> None:
-    """Write one headed CSV file under ``run_id=N`` for each run that has rows, and no other."""
-    (
+def replace_runs(frame: DataFrame, path: str, runs: set[int], as_csv: bool, *order: str) -> None:
+    """Give each of the ``runs`` one file under ``run_id=N``, or none if it has no rows."""
+    stored = set(Folder(frame.sparkSession, path).names())
+    if emptied := stored & {f"run_id={run}" for run in runs}:
+        emptied -= {f"run_id={run}" for (run,) in frame.select("run_id").distinct().collect()}
+    writer = (
         frame.repartition("run_id")
         .sortWithinPartitions("run_id", *order)
         .write.mode("overwrite")
-        .options(partitionOverwriteMode="static", maxRecordsPerFile=0, **CSV_DIALECT)
+        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
         .partitionBy("run_id")
-        .csv(path)
     )
+    if as_csv:
+        writer.options(**CSV_DIALECT).csv(path)
+    else:
+        writer.parquet(path)
+    for name in emptied:
+        nothing = frame.limit(0).write.partitionBy("run_id").mode("overwrite")
+        nothing.option("partitionOverwriteMode", "static").csv(f"{path}/{name}")
     _log.info("Wrote %s", path)

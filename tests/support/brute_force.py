@@ -36,6 +36,7 @@ def folds(train: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, pd.DataFrame]]:
 
 
 def encode(train, rows, scaled=True, numeric=ALL_FEATURES.numeric) -> pd.DataFrame:
+    """Every categorical feature that ``train`` has is used."""
     numbers = {}
     for name in numeric:
         known = train[name].dropna()
@@ -46,6 +47,7 @@ def encode(train, rows, scaled=True, numeric=ALL_FEATURES.numeric) -> pd.DataFra
     one_hots = {
         f"{name}={level}": (rows[name] == level).astype(float)
         for name in ALL_FEATURES.categorical
+        if name in train
         for level in sorted(set(train[name]))
     }
     return pd.DataFrame(numbers | one_hots if scaled else one_hots | numbers)
@@ -62,13 +64,13 @@ def linear(train, rows, numeric=ALL_FEATURES.numeric) -> np.ndarray:
     return (intercept + encode(train, rows, numeric=numeric) @ weights).to_numpy()
 
 
-def squared_distances(train, rows) -> np.ndarray:
-    known = encode(train, train).to_numpy()
-    return np.array([((known - row) ** 2).sum(axis=1) for row in encode(train, rows).to_numpy()])
+def squared_distances(train, rows, numeric=ALL_FEATURES.numeric) -> np.ndarray:
+    known, asked = (encode(train, x, numeric=numeric).to_numpy() for x in (train, rows))
+    return np.array([((known - row) ** 2).sum(axis=1) for row in asked])
 
 
-def knn(train, rows) -> np.ndarray:
-    nearest = np.argsort(squared_distances(train, rows).round(6), kind="stable")[:, :5]
+def knn(train, rows, numeric=ALL_FEATURES.numeric) -> np.ndarray:
+    nearest = np.argsort(squared_distances(train, rows, numeric).round(6), kind="stable")[:, :5]
     return train[PASSAGES].to_numpy()[nearest].mean(axis=1)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import SparkSession
 
 from ridecast.session import JVM_OPTIONS, build_session
@@ -25,4 +26,6 @@ def local_session() -> SparkSession:
 
 
 def sample_data(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample data")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -4,11 +4,11 @@ import numpy as np
 import pytest
 
 from ridecast.columns import PASSAGES, ROW_ORDER
-from ridecast.models.catalog import TUNED_MODELS
 from ridecast.models.neighbours import NEIGHBOUR_ORDER
 from ridecast.models.tree_learners import Boosting, Candidate
 from ridecast.models.trees import FOLD_SCORES, TreeModel
 from ridecast.plans import learners
+from ridecast.plans.loading import load_fits
 from tests.support import brute_force
 from tests.support.brute_force import ROW_KEY, split_by_sql, stations
 from tests.support.compare import as_tuples, assert_same_rows
@@ -16,6 +16,15 @@ from tests.support.session import sample_data
 
 pytestmark = pytest.mark.usefixtures("shared_fits")
 
+FOREST_GRID = [(50, None, None), (100, None, None), (50, 10, None), (100, 10, None)]
+BOOSTING_GRID = [(100, None, 0.01), (200, None, 0.01), (100, None, 0.1), (200, None, 0.1)]
+
+
+@pytest.fixture(scope="module")
+def sample(spark):
+    folder = sample_data("sf0.001")
+    return load_fits(spark, folder), split_by_sql(folder)
+
 
 def error_ratios(found, split_rows, at_least: int, power: int = 2) -> list[float]:
     """Each station's holdout error relative to that of the best constant for its training rows.
@@ -46,9 +55,15 @@ def error_ratios(found, split_rows, at_least: int, power: int = 2) -> list[float
         (learners.fit_kernel_svr, 1, 1, 1.0),
     ],
 )
-def test_model_beats_a_constant(spark, data_dir, split_rows, job, fewest_rows, power, bar):
-    found = job(spark, data_dir).toPandas()
-    assert np.median(error_ratios(found, split_rows, fewest_rows, power)) < bar
+def test_model_beats_a_constant(
+    spark, monkeypatch, data_dir, split_rows, sample, job, fewest_rows, power, bar
+):
+    ratios = error_ratios(job(spark, data_dir).toPandas(), split_rows, fewest_rows, power)
+    assert np.median(ratios) < bar and max(ratios) < 3
+
+    monkeypatch.setattr(learners, "load_fits", lambda *_: sample[0])
+    ratios = error_ratios(job(spark, data_dir).toPandas(), sample[1], fewest_rows, power)
+    assert np.median(ratios) < bar and max(ratios) < 3
 
 
 def test_tuning_picks_one_winner_and_refits_it(spark, data_dir, split_rows, tmp_path):
@@ -59,7 +74,7 @@ def test_tuning_picks_one_winner_and_refits_it(spark, data_dir, split_rows, tmp_
     for (_, model), own in scores.sort_values("candidate").groupby(["station", "model"]):
         assert list(own.is_best) == [n == own.mean_r2.fillna(-np.inf).argmax() for n in range(4)]
         settings = as_tuples(own[["trees", "max_depth", "learning_rate"]])
-        assert settings == list(TUNED_MODELS[model].candidates)
+        assert settings == (FOREST_GRID if model == "random_forest" else BOOSTING_GRID)
     for _, refitted in spark.read.parquet(f"{tmp_path}/tuned").toPandas().groupby("model"):
         assert np.median(error_ratios(refitted, split_rows, at_least=3)) < 0.4
 

@@ -122,10 +122,18 @@ def test_factor_ablation(spark, data_dir, split_rows):
         kept = [name for name in ALL_FEATURES.numeric if name not in omitted]
         return metrics(holdout, brute_force.linear(train, holdout, kept))[1]
 
+    factors = {
+        "weather": ["precip", "wind_spd", "temperature", "relative_humidity", "clouds", "snow"],
+        "holidays": ["is_bank_holiday"],
+        "football": ["fenerbahce", "besiktas", "galatasaray"],
+        "school": ["schools_open"],
+        "ramadan": ["is_ramadan"],
+    }
+    factors["all"] = sum(factors.values(), [])
     expected = [
         (station, factor, mse(train, holdout), mse(train, holdout, omitted))
         for station, train, holdout in stations(split_rows)
-        for factor, omitted in linear.FACTORS.items()
+        for factor, omitted in factors.items()
     ]
     assert_same_rows(linear.factor_ablation(spark, data_dir), expected)
 
