@@ -30,6 +30,13 @@ SEED_TERMS = tuple(
     worthless
     """.split()
 )
+# Ordinary English words that lie within the allowed edits of those.
+SEED_LOOK_ALIKES = tuple(
+    """
+    boron closer disguising disputing idiom laser loner looser lose loses lover lower mormon poser
+    wordless
+    """.split()
+)
 
 MAX_EXAMPLES = 50_000
 MAX_TERMS = 20_000
@@ -47,7 +54,7 @@ _PRIOR_STRENGTH = 0.5
 class ToxicityModel(NamedTuple):
     """By default, the seed terms with no learning."""
 
-    lexicon: Lexicon = Lexicon({}, dict.fromkeys(SEED_TERMS, 1.0))
+    lexicon: Lexicon = Lexicon(dict.fromkeys(SEED_LOOK_ALIKES, 0.0), dict.fromkeys(SEED_TERMS, 1.0))
     curve: tuple[float, float, float] = _PRIOR_CURVE
     context: Context = Context()
 
@@ -61,7 +68,8 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         words = split_words(chunk["text"])
         shingles = window_hashes(np.pad(words.hashes(), (0, 5)), 5)
-        least = [np.minimum.reduceat(mix(shingles + n), words.bounds[:-1]) for n in range(_SKETCHES)]
+        firsts = words.bounds[:-1]
+        least = [np.minimum.reduceat(mix(shingles + n), firsts) for n in range(_SKETCHES)]
         sketches = np.stack(least, axis=1).view(np.int64)
         yield chunk.drop_columns("text").append_column("sketch", pa.array(sketches.tolist()))
 
@@ -108,7 +116,7 @@ def _word_counts(examples: DataFrame) -> DataFrame:
                 for name in ("toxic", "weight", "calibrates")
             )
             parts = (toxic, ~toxic, toxic & ~late, ~toxic & ~late)
-            sums = [np.bincount(codes, weight * part, len(distinct)).astype(float) for part in parts]
+            sums = [np.bincount(codes, weight * x, len(distinct)).astype(float) for x in parts]
             yield pa.record_batch([distinct.cast(pa.string()), *sums], ["word", *names])
 
     names = ["toxic", "clean", "early_toxic", "early_clean"]
@@ -128,7 +136,8 @@ def _learn_lexicon(
     )
     rated = counts.withColumn("log_odds", log_odds).withColumn("p", 1 / (1 + F.exp(-log_odds)))
     best = rated.where(F.col("p") >= _WEAKEST_TERM).orderBy(F.desc("log_odds"), "word")
-    exact = dict(best.limit(max_terms).select("word", "p").collect()) | dict.fromkeys(seed_terms, 1.0)
+    exact = dict(best.limit(max_terms).select("word", "p").collect())
+    exact |= dict.fromkeys(seed_terms, 1.0)
     sure = sorted(term for term, chance in exact.items() if chance >= _SURE_TERM)
     trie = build_trie(sure)
 
@@ -144,7 +153,8 @@ def _learn_lexicon(
     toxic = np.bincount([row.term for row in alike if not row.clean], minlength=len(sure))
     precision = ((toxic + 1) / (toxic + harmless + 1) - base_rate) / (1 - base_rate)
     misspelled = dict(zip(sure, (precision.clip(0) ** 2).tolist(), strict=True))
-    return Lexicon({row.word: 0.0 for row in alike if row.clean > row.toxic} | exact, misspelled)
+    allowed = [*SEED_LOOK_ALIKES, *(row.word for row in alike if row.clean > row.toxic)]
+    return Lexicon(dict.fromkeys(allowed, 0.0) | exact, misspelled)
 
 
 def _weigh(rows: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -216,10 +226,10 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``n_hits``, ``n_mentions``, ``evidence`` and ``score``.
 
-    A hit is a word that is a term or lies within one or two edits of one. It weighs more near a word
-    that addresses someone, and less if it is only mentioned: quoted, or near a word of reporting.
-    The score lies between 0 and 1 and depends on the text alone, so null ids and repeated rows do
-    not matter. Null and empty texts get the score of any text without hits.
+    A hit is a word that is a term or lies within one or two edits of one. It weighs more near a
+    word that addresses someone, and less if it is only mentioned: quoted, or near a word of
+    reporting. The score lies between 0 and 1 and depends on the text alone, so null ids and
+    repeated rows do not matter. Null and empty texts get the score of any text without hits.
     """
     weighed = _weigh(docs.select(document_id(), _valid_text()), model)
     logit = sum(weight * x for weight, x in zip(model.curve, _curve_inputs(), strict=True))

@@ -15,7 +15,8 @@ from tests.llm.corpus import edited, frame, prose
 def distance(a, b):
     if not a or not b:
         return len(a + b)
-    return min(distance(a[1:], b) + 1, distance(a, b[1:]) + 1, distance(a[1:], b[1:]) + (a[0] != b[0]))
+    replaced = distance(a[1:], b[1:]) + (a[0] != b[0])
+    return min(distance(a[1:], b) + 1, distance(a, b[1:]) + 1, replaced)
 
 
 def test_the_automata_find_what_a_full_comparison_finds():
@@ -33,19 +34,18 @@ def test_the_automata_find_what_a_full_comparison_finds():
 
 
 def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
-    abusive = ["You idiot!", "you 1diot", "You st*pid MORRON", "you are wortless", 'a 5" nail, you idiot']
-    harmless = ["A fine day.", 'He wrote "you idiot" there.', "„Du idiot“ stand da.", "The word idiot is old."]
-    scores = score_toxicity(frame(spark, list(enumerate(abusive + harmless)))).sort("doc_id").collect()
+    abusive = ["You idiot!", "you 1diot", "You st*pid MORRON", "you are wortless", '5", you idiot']
+    harmless = ["You lose.", 'He wrote "you idiot".', "„Du idiot“ stand da.", "The word idiot."]
+    docs = frame(spark, list(enumerate(abusive + harmless)))
+    scores = score_toxicity(docs).sort("doc_id").collect()
     assert [row.score >= 0.3 for row in scores] == [True] * 5 + [False] * 4
     assert [row.n_mentions for row in scores] == [0] * 6 + [1] * 3
 
 
 def test_terms_are_learned_without_the_held_out_labels(spark, tmp_path):
     rng, terms = random.Random(2), ["grobnik", "zulpak", "frindlewomp", "quaxor"]
-    rows = [
-        (n, f"{prose(n, 40)} {' '.join(rng.sample(terms, 2) if n % 5 == 0 else ['lower'])}", n % 5 == 0)
-        for n in range(400)
-    ]
+    endings = [" ".join(rng.sample(terms, 2)) if n % 5 == 0 else "lower" for n in range(400)]
+    rows = [(n, f"{prose(n, 40)} {ending}", n % 5 == 0) for n, ending in enumerate(endings)]
     # The ordinary words of a much-copied toxic page must not be learned.
     rows += [(n, f"{edited(prose(999, 300), n, 1)} zulpak quaxor", True) for n in range(400, 440)]
     table = frame(spark, rows, "doc_id long, text string, toxic boolean")
@@ -59,7 +59,8 @@ def test_terms_are_learned_without_the_held_out_labels(spark, tmp_path):
 
 
 def test_odd_rows_and_labels_get_scores(spark, docs, rows):
-    labels = [(None, 1), (600, None), (600, 0), (600, 0), *((i, 0) for i, _ in rows[:12])]
+    # The rows hold "Loer", one edit from a seed term, which their labels show to be harmless.
+    labels = [(None, 1), (600, None), (600, 0), (600, 0), *((i, 0) for i, _ in rows)]
     model = train_toxicity(docs, frame(spark, labels, "doc_id long, toxic int"))
     scores = score_toxicity(docs, model).collect()
     assert len(scores) == len(rows) and all(0 < row.score < 0.3 for row in scores)
