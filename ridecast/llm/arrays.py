@@ -162,8 +162,9 @@ class Order(NamedTuple):
 def order_by(keys: np.ndarray) -> Order:
     """Sort unsigned 64-bit keys stably.
 
-    NumPy sorts values several times faster than it sorts indices, so each key's high bits are sorted
-    with its index in the low ones. What that leaves out of order is little, and is sorted again.
+    NumPy sorts values several times faster than it sorts indices, so each key's high bits are
+    sorted with its index in the low ones. What that leaves out of order is little, and is sorted
+    again.
     """
     index_bits = len(keys).bit_length()
     packed = keys >> max(bit_length(keys) + index_bits - 64, 0)

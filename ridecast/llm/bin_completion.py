@@ -82,7 +82,7 @@ class _Stock:
             size = self.largest(size - 1)
 
     def dominated(self, filling: Bin, slack: int) -> bool:
-        """Whether one item in stock could join the filling, or replace a part of it to advantage."""
+        """Whether an item in stock could join the filling, or replace part of it to advantage."""
         singles = several = 0
         for size in filling:
             several |= (several | singles) << size

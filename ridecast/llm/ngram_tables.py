@@ -61,8 +61,8 @@ def word_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFr
             )
 
     texts = docs.select(*document_key(), document_id(), document_text())
-    numbered = texts.mapInArrow(encode, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
-    blocks = stage(numbered)
+    encoded = texts.mapInArrow(encode, _BLOCKS)
+    blocks = stage(encoded.withColumn("block", F.monotonically_increasing_id()))
     return blocks, blocks.agg(F.sum("n_words")).first()[0] or 0
 
 

@@ -117,7 +117,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """Turn pieces packed ``with_ids`` into rows of ``ids``, with the ``offsets`` of their pieces."""
+    """Turn pieces packed ``with_ids`` into rows of ``ids``, with their pieces' ``offsets``."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         pieces.groupBy("sequence_id")

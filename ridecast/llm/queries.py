@@ -36,7 +36,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity, by a model that never saw the labels of the ``held_out`` quarter."""
+    """Each document's toxicity, by a model that saw no label of the ``held_out`` quarter."""
     docs = read_corpus_table(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
     model = train_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
@@ -115,7 +115,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
     vocabulary = tokenizer_file(VOCABULARY, tokenizer_dir)
     return pack_documents(read_corpus_table(spark, data_dir), vocabulary)

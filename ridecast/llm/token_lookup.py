@@ -55,7 +55,7 @@ def load_encoder(name: str, content: bytes) -> Encode:
 
 
 def _cut_at_spaces(texts: pa.Array, keep_space: bool) -> Spans:
-    """Cut at lone spaces between visible ASCII characters; the space opens the next part or goes."""
+    """Cut at lone spaces between visible ASCII characters, which open the next part or go."""
     data, offsets = text_bytes(texts)
     visible = (data > 0x20) & (data < 0x7F)
     spaces = np.flatnonzero(visible[:-2] & (data[1:-1] == 0x20) & visible[2:]) + 1

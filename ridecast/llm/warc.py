@@ -30,7 +30,9 @@ MIN_REVISIT_BYTES = 100
 _SUFFIX = ".warc.zst"
 _BATCH_BYTES = 2**22
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _FRAMES = pa.schema(
     {
         "archive": pa.string(),

@@ -7,6 +7,11 @@ from tests.llm.test_token_counts import library_ids
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
+def write_benchmark(spark, folder, item):
+    items = frame(spark, [(1, item)], "item_id long, text string")
+    items.write.parquet(f"{folder}/benchmark.parquet")
+
+
 def test_each_stage_removes_its_own_kind_of_text(spark, tmp_path):
     base, passage, item = prose(1, 300), prose(2, 60), prose(3, 30)
     texts = {
@@ -24,7 +29,7 @@ def test_each_stage_removes_its_own_kind_of_text(spark, tmp_path):
     }
     rows = [(doc_id, text, None, "web", None) for doc_id, text in texts.items()]
     frame(spark, rows + rows[-2:], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
-    frame(spark, [(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    write_benchmark(spark, tmp_path, item)
     kept = {doc_id: texts[doc_id].replace(passage, "") for doc_id in (1, 6, 7, 10, None)}
     lengths = [len(ids) + 1 for ids in library_ids("word_bpe_49k.json", kept.values())]
     packed = corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").sum("length")
@@ -34,8 +39,12 @@ def test_each_stage_removes_its_own_kind_of_text(spark, tmp_path):
 def test_later_stages_pass_odd_rows_on_and_update_what_they_cut(spark, tmp_path):
     passage = " ".join(words_of(prose(1, 40)))
     untouched = [(1, None, None, None, None), (None, " odd\t spaces ", "en", "web", 0)]
-    rows = [*untouched, (2, f"a  b {passage} c", "en", None, 9), (3, f"{passage} {prose(2, 40)}", *[None] * 3)]
-    frame(spark, [(1, prose(2, 40))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [
+        *untouched,
+        (2, f"a  b {passage} c", "en", None, 9),
+        (3, f"{passage} {prose(2, 40)}", None, None, None),
+    ]
+    write_benchmark(spark, tmp_path, prose(2, 40))
     docs = frame(spark, rows, DOCUMENTS)
     for _, step in corpus_pipeline.STAGES[1:-1]:
         docs = corpus_pipeline.stage(step(spark, docs, str(tmp_path)))
@@ -43,7 +52,7 @@ def test_later_stages_pass_odd_rows_on_and_update_what_they_cut(spark, tmp_path)
 
 
 def test_every_stage_takes_an_empty_table(spark, tmp_path):
-    frame(spark, [(1, "one")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    write_benchmark(spark, tmp_path, "one")
     docs = frame(spark, [], DOCUMENTS).limit(0)
     for _, step in corpus_pipeline.STAGES:
         assert step(spark, docs, str(tmp_path)).collect() == []

@@ -11,7 +11,10 @@ from tests.llm.corpus import bag, edited, frame, lower_ascii, prose, words_of
 
 def brute_force(rows, width, percent):
     texts = [words_of(lower_ascii(text)) for _, text in rows]
-    sets = [{tuple(w[n : n + width]) for n in range(max(len(w) - width, 0) + bool(w))} for w in texts]
+    sets = [
+        {tuple(words[n : n + width]) for n in range(max(len(words) - width, 0) + bool(words))}
+        for words in texts
+    ]
     groups, links = [{n} for n in range(len(rows))], Counter()
     for a, b in combinations(range(len(rows)), 2):
         overlap = len(sets[a] & sets[b])

@@ -18,7 +18,7 @@ def optimum(sizes, capacity):
     best = [(1, 0)]
     for subset in range(1, 2 ** len(sizes)):
         steps = ((*best[subset ^ 1 << n], s) for n, s in enumerate(sizes) if subset >> n & 1)
-        best.append(min((n, used + s) if used + s <= capacity else (n + 1, s) for n, used, s in steps))
+        best.append(min((n, x + s) if x + s <= capacity else (n + 1, s) for n, x, s in steps))
     return best[-1][0]
 
 

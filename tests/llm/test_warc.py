@@ -13,7 +13,7 @@ from ridecast.llm.warc_format import compress_records, format_record, read_recor
 from tests.llm.corpus import bag, frame, prose
 
 PAGES = "page_id long, url string, html string"
-HEADERS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x>", "WARC-Date": "2024-01-01T00:00:00Z"}
+HEADERS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x>", "WARC-Date": "2024-01-01"}
 
 
 def odd_pages():
