@@ -37,7 +37,11 @@ def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def possible_repeats(texts: DataFrame, units: Units, window: int, gram: int) -> DataFrame:
-    """By document key, ``ranges`` of window starts that include every window that occurs twice."""
+    """By document key, ``ranges`` of window starts that include every window that occurs twice.
+
+    A range's ``family`` is the first document that has its anchor. Equal windows are always of one
+    family, and so, mostly, are all the windows of a repeated passage.
+    """
 
     def anchor(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, size=2**17):
@@ -60,11 +64,12 @@ def possible_repeats(texts: DataFrame, units: Units, window: int, gram: int) ->
 
     schema = "doc long, variant int, anchor long, start int, count int"
     anchors = stage(texts.mapInArrow(anchor, schema))
-    repeated = stage(anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
+    counted = anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.min("doc").alias("family"))
+    repeated = stage(counted.where("n > 1").drop("n"))
     ranges = stage(
-        anchors.join(repeated, "anchor", "left_semi")
+        anchors.join(repeated, "anchor")
         .groupBy(*KEY)
-        .agg(F.collect_set(F.struct("start", "count")).alias("ranges"))
+        .agg(F.collect_set(F.struct("start", "count", "family")).alias("ranges"))
     )
     discard(anchors, repeated)
     return ranges
@@ -74,6 +79,6 @@ def merged(ranges: pa.ListScalar, extension: int = 0) -> list[tuple[int, int]]:
     """The union of a document's (start, count) ranges, each made longer by ``extension``."""
     if not ranges.is_valid:
         return []
-    starts, counts = (field.to_numpy() for field in ranges.values.flatten())
+    starts, counts = (ranges.values.field(name).to_numpy() for name in ("start", "count"))
     starts, ends = merge_ranges(starts, starts + counts + extension)
     return list(zip(starts.tolist(), ends.tolist(), strict=True))

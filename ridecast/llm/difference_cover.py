@@ -1,4 +1,4 @@
-"""Sorting suffixes across a cluster by the difference cover modulo 3 (Kärkkäinen and Sanders, 2003).
+"""Sorting suffixes by the difference cover modulo 3 (Kärkkäinen and Sanders, 2003).
 
 1. The triples at positions 1 and 2 modulo 3, the sample, are sorted and named by their ranks.
 2. The suffixes of the string of names are sorted by recursion, which ranks the sampled suffixes.
@@ -6,15 +6,20 @@
    two ranks compare them, and the remaining suffixes are merged in.
 4. Adjacent suffixes are compared in the same way to see if their prefixes are equal.
 
-Only the first ``depth`` symbols of a suffix count, so the recursion ends after a few levels whatever
-the size of the text. A rank covers whole triples; the last symbols of the prefix travel with it, so
-every comparison is exact. Symbol 0 ends a string, and a prefix that would cross it is left out.
+Only the first ``depth`` symbols of a suffix count, so the recursion ends after a few levels
+whatever the size of the text. A rank covers whole triples; the last symbols of the prefix travel
+with it, so every comparison is exact. Symbol 0 ends a string, and a prefix that would cross it is
+left out.
+
+In ``suffix_sort`` each of these sorts is a shuffle. ``sort_in_memory`` takes the same steps in a
+task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,12 +28,10 @@ from pyspark.sql import DataFrame
 
 from ridecast.llm.arrays import Order, order_by
 from ridecast.llm.columnar import pack, unpack
-from ridecast.llm.sample_sort import Records, Sort, rank_records, sort_key
+from ridecast.llm.sample_sort import Records, Sort, rank_records, sort_key, whole_records
 from ridecast.llm.staging import stage
 from ridecast.storage.workspace import discard
 
-_MERGE_SWEEPS = 3
-
 
 class Strings(NamedTuple):
     """Rows with a ``block`` number and packed symbols in ``column``: ``length`` symbols in all."""
@@ -55,13 +58,25 @@ def _triples(symbols: np.ndarray) -> list[np.ndarray]:
     return [padded[shift:][sample] for shift in range(3)]
 
 
-def _tuple_sort(strings: Strings, tuples, width: int, n_records: int, bucket_records: int) -> Sort:
-    column, names = strings.column, [f"symbol{n}" for n in range(width)]
+def _numbered(symbols: list[np.ndarray]) -> Records:
+    return {f"symbol{n}": column for n, column in enumerate(symbols)}
+
+
+def _types_of(records: Records) -> dict[str, np.dtype]:
+    return {name: column.dtype for name, column in records.items()}
+
+
+def _tuple_order(tuples: Records) -> Order:
+    return order_by(sort_key(*tuples.values()))
+
+
+def _tuple_sort(strings: Strings, tuples: Callable, n_records: int, bucket_records: int) -> Sort:
+    column, symbol = strings.column, np.min_scalar_type(strings.highest)
     return Sort(
         strings.blocks,
-        lambda row: dict(zip(names, tuples(unpack(row[column], dtype)), strict=True)),
-        lambda records: order_by(sort_key(*records.values())),
-        dict.fromkeys(names, dtype := np.min_scalar_type(strings.highest)),
+        lambda row: _numbered(tuples(unpack(row[column], symbol))),
+        _tuple_order,
+        _types_of(_numbered(tuples(np.empty(0, symbol)))),
         n_records,
         bucket_records,
     )
@@ -71,7 +86,7 @@ def _name_triples(strings: Strings, bucket_records: int) -> Strings:
     """The string of the sampled triples' names. Three bytes are their own name."""
     column, length = strings.column, 2 * strings.length // 3 + 1
     if strings.highest > 0xFF:
-        names, highest = rank_records(_tuple_sort(strings, _triples, 3, length, bucket_records))
+        names, highest = rank_records(_tuple_sort(strings, _triples, length, bucket_records))
         return Strings(names, "verdicts", length, highest)
 
     def name(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,36 +133,67 @@ def merge_order(suffixes: Records) -> Order:
     return Order(order, np.flatnonzero(fresh))
 
 
+def _suffixes(symbols: np.ndarray, sample_ranks: np.ndarray, depth: int) -> Records:
+    """The record of each position, as ``merge_order`` takes it. Residue 0 is written as 3."""
+    ranked = np.zeros(len(symbols) + 1, sample_ranks.dtype)
+    ranked[_sample_positions(len(symbols))] = sample_ranks
+    here, one_on, two_on = _shifted(ranked[:-1], range(3))
+    residue = np.tile(np.uint8([3, 1, 2]), len(symbols) // 3 + 1)[: len(symbols)]
+    first, second, *last = _shifted(symbols, (0, 1, *range(3 * _ranked_triples(depth), depth)))
+    return {
+        "first": first,
+        "second": second,
+        "residue": residue,
+        "near": np.where(residue == 3, one_on, here),
+        "far": np.where(residue == 1, one_on, two_on),
+        **_numbered(last),
+    }
+
+
+def _ranked_triples(depth: int) -> int:
+    """The depth of the recursive call: the triples that fit the prefix even after a shift of 2."""
+    return (depth - 2) // 3
+
+
+def sort_in_memory(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, Order]:
+    """The positions of one string's suffixes, and their order."""
+
+    def ordered(records: Records, order: Callable[[Records], Order]) -> tuple[np.ndarray, Order]:
+        places = np.flatnonzero(whole_records(records))
+        return places, order({name: column[places] for name, column in records.items()})
+
+    def ranks(places: np.ndarray, order: Order) -> np.ndarray:
+        ranked = np.zeros(len(triples[0]), np.uint32)
+        ranked[places] = order.ranks() + 1
+        return ranked
+
+    if _ranked_triples(depth) < 1:
+        return ordered(_numbered(_shifted(symbols, range(depth))), _tuple_order)
+    triples = _triples(symbols)
+    names = ranks(*ordered(_numbered(triples), _tuple_order))
+    sample_ranks = ranks(*sort_in_memory(names, _ranked_triples(depth)))
+    return ordered(_suffixes(symbols, sample_ranks, depth), merge_order)
+
+
 @contextmanager
 def suffix_sort(strings: Strings, depth: int, bucket_records: int) -> Iterator[Sort]:
-    """Rank the sample, and provide the sort of all suffixes by their first ``depth`` symbols."""
-    n_triples = (depth - 2) // 3
-    if n_triples < 1:
-        yield _tuple_sort(
-            strings, lambda s: _shifted(s, range(depth)), depth, strings.length, bucket_records
-        )
+    """Rank the sample across the cluster, and provide the sort of all the strings' suffixes."""
+    if _ranked_triples(depth) < 1:
+        prefixes = partial(_shifted, shifts=range(depth))
+        yield _tuple_sort(strings, prefixes, strings.length, bucket_records)
         return
 
     names = _name_triples(strings, bucket_records)
-    with suffix_sort(names, n_triples, bucket_records) as sampled:
+    with suffix_sort(names, _ranked_triples(depth), bucket_records) as sampled:
         ranks, highest = rank_records(sampled)
     discard(names.blocks)
-
-    column, last = strings.column, range(3 * n_triples, depth)
-    symbol, rank = np.min_scalar_type(strings.highest), np.min_scalar_type(highest)
-    dtypes = {"first": symbol, "second": symbol, "residue": np.uint8, "near": rank, "far": rank}
-    dtypes |= {f"last{shift}": symbol for shift in last}
-
-    def suffixes(row: pa.StructScalar) -> Records:
-        symbols = unpack(row[column], symbol)
-        ranked = np.zeros(len(symbols) + 1, rank)
-        ranked[_sample_positions(len(symbols))] = unpack(row["ranks"], rank)
-        here, one_on, two_on = _shifted(ranked[:-1], range(3))
-        residue = np.tile(np.uint8([3, 1, 2]), len(symbols) // 3 + 1)[: len(symbols)]
-        near, far = np.where(residue == 3, one_on, here), np.where(residue == 1, one_on, two_on)
-        first, second, *tail = _shifted(symbols, (0, 1, *last))
-        return dict(zip(dtypes, (first, second, residue, near, far, *tail), strict=True))
-
-    blocks = strings.blocks.join(ranks.withColumnRenamed("verdicts", "ranks"), "block")
-    yield Sort(blocks, suffixes, merge_order, dtypes, strings.length, bucket_records, _MERGE_SWEEPS)
+    column, symbol, rank = strings.column, *map(np.min_scalar_type, (strings.highest, highest))
+    yield Sort(
+        strings.blocks.join(ranks.withColumnRenamed("verdicts", "ranks"), "block"),
+        lambda row: _suffixes(unpack(row[column], symbol), unpack(row["ranks"], rank), depth),
+        merge_order,
+        _types_of(_suffixes(np.empty(0, symbol), np.empty(0, rank), depth)),
+        strings.length,
+        bucket_records,
+    )
     discard(ranks)

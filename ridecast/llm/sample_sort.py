@@ -27,6 +27,7 @@ Records = dict[str, np.ndarray]
 _SAMPLES_PER_BUCKET = 32
 # Bounds the sample, which is the only data that leaves the executors.
 _MOST_BUCKETS = 2**16
+_FEWEST_BUCKETS_PER_SWEEP, _MOST_SWEEPS = 32, 8
 # Slots below this tell a position that it has no record, or that an equal one precedes it.
 _FIRST_SLOT = 2
 
@@ -34,7 +35,8 @@ _FIRST_SLOT = 2
 class Sort(NamedTuple):
     """What to sort: each row of ``blocks`` gives ``records``, which ``order`` can sort in memory.
 
-    The first column leads the order. A record with a 0 in any column is left out and gets verdict 0.
+    The first column leads the order. A record with a 0 in any column is left out and gets verdict
+    0.
     """
 
     blocks: DataFrame
@@ -43,12 +45,15 @@ class Sort(NamedTuple):
     dtypes: dict[str, np.dtype]
     n_records: int
     bucket_records: int
-    sweeps: int = 1
 
     @property
     def n_buckets(self) -> int:
         return min(self.n_records // self.bucket_records + 1, _MOST_BUCKETS)
 
+    @property
+    def sweeps(self) -> int:
+        return min(self.n_buckets // _FEWEST_BUCKETS_PER_SWEEP + 1, _MOST_SWEEPS)
+
 
 def sort_key(*columns: np.ndarray) -> np.ndarray:
     """One 64-bit number for each row of unsigned columns, ordered exactly as the rows are."""
@@ -68,7 +73,8 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
         yield from batch.to_struct_array()
 
 
-def _whole(records: Records) -> np.ndarray:
+def whole_records(records: Records) -> np.ndarray:
+    """Which records have no 0 in any column."""
     return reduce(np.logical_and, records.values(), True)
 
 
@@ -88,11 +94,12 @@ def _splitters(sort: Sort) -> Records:
     def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             records, random = records_of(row), np.random.default_rng(row["block"].as_py())
-            places = np.flatnonzero(_whole(records))
+            places = np.flatnonzero(whole_records(records))
             drawn = random.choice(places, random.binomial(len(places), rate))
             yield pa.record_batch({name: [c[drawn].tobytes()] for name, c in records.items()})
 
-    sample = _columns(sort.blocks.mapInArrow(draw, _cells_schema(sort.dtypes)).toArrow(), sort.dtypes)
+    drawn = sort.blocks.mapInArrow(draw, _cells_schema(sort.dtypes))
+    sample = _columns(drawn.toArrow(), sort.dtypes)
     chosen = sort.order(sample).permutation[_SAMPLES_PER_BUCKET::_SAMPLES_PER_BUCKET]
     return {name: column[chosen] for name, column in sample.items()}
 
@@ -114,7 +121,8 @@ def _exchange(
 
     def send(row: pa.StructScalar, sweep: int, low: int, high: int) -> pa.RecordBatch:
         records = records_of(row)
-        places = np.flatnonzero(_whole(records) & (records[lead] >= low) & (records[lead] < high))
+        in_sweep = (records[lead] >= low) & (records[lead] < high)
+        places = np.flatnonzero(whole_records(records) & in_sweep)
         order = order_of({n: np.append(c[places], splitters[n]) for n, c in records.items()})
         leaders = np.minimum.reduceat(order.permutation, order.firsts)
         splits = np.maximum.reduceat(order.permutation, order.firsts) >= len(places)

@@ -1,7 +1,9 @@
 """Removing repeated byte strings with a suffix array (Lee et al., 2022), keeping the first of each.
 
-Suffixes that share a prefix are neighbours in the suffix array, which is built across the cluster
-by the difference-cover algorithm. Stretches of text that provably hold no repeat stay out of it.
+Suffixes that share a prefix are neighbours in the suffix array, which is built by the
+difference-cover algorithm. Anchors keep out of it the stretches that provably hold no repeat, and
+divide the others into families, between which no prefix is shared. A family that fits into a task
+is sorted there, and larger ones across the cluster, with the same result.
 """
 
 from __future__ import annotations
@@ -14,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.llm.anchors import SPANS, merged, possible_repeats
-from ridecast.llm.arrays import chunks, mix, text_bytes, window_hashes
+from ridecast.llm.arrays import chunks, mix, offsets_of, owners_of, run_starts, text_bytes
 from ridecast.llm.columnar import BUCKET_RECORDS, pack, unpack
-from ridecast.llm.difference_cover import Strings, suffix_sort
+from ridecast.llm.difference_cover import Strings, sort_in_memory, suffix_sort
 from ridecast.llm.documents import KEY, document_id, document_key, document_text, keyed_texts
 from ridecast.llm.sample_sort import Records, flag_repeats
 from ridecast.llm.staging import stage
@@ -28,6 +30,7 @@ _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64))
 # Longer stretches are cut, with an overlap, so that no text makes a block large.
 _STRETCH_STARTS = 2**16
 _ORIGIN = {"doc": np.int64, "variant": np.int32, "start": np.int32}
+_RANGES = "doc long, variant int, start int, count int"
 
 
 def _byte_units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -35,85 +38,121 @@ def _byte_units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return _BYTE_HASHES.take(data), offsets[:-1], offsets[1:] - 1
 
 
+def _runs_of_one_family(ranges: pa.ListArray) -> Iterator[tuple[int, int, int, int]]:
+    """The row, first start, end and family of each run of adjoining ranges."""
+    rows = owners_of(ranges.value_lengths().to_numpy())
+    starts, counts, families = (field.to_numpy() for field in ranges.flatten().flatten())
+    order = np.lexsort((starts, rows))
+    starts, counts, families = starts[order], counts[order], families[order]
+    firsts = run_starts(rows, families, starts - offsets_of(counts)[:-1])
+    ends = starts[firsts] + np.add.reduceat(counts, firsts)
+    return zip(*(x.tolist() for x in (rows[firsts], starts[firsts], ends, families[firsts])))
+
+
 def _stretches(texts: DataFrame, ranges: DataFrame, min_bytes: int) -> DataFrame:
-    """The bytes around each range of starts, with a ``sketch`` that similar ones tend to share."""
+    """The bytes of the strings that start in the ranges, with their origin and ``family``."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            contents = chunk["text"].cast(pa.binary()).to_pylist()
-            found = [
-                (row, first, contents[row][first : min(first + _STRETCH_STARTS, end) + overlap])
-                for row, of_text in enumerate(chunk["ranges"])
-                for start, end in merged(of_text)
-                for first in range(start, end, _STRETCH_STARTS)
-            ]
-            rows, starts, stretches = map(list, zip(*found, strict=True))
-            hashes, firsts, _ = _byte_units(pa.array(stretches))
-            sketches = np.minimum.reduceat(window_hashes(hashes, min(min_bytes, 16)), firsts)
-            columns = {"start": np.int32(starts), "text": stretches, "sketch": sketches.view("i8")}
+            contents, found = chunk["text"].cast(pa.binary()).to_pylist(), []
+            for row, start, end, family in _runs_of_one_family(chunk["ranges"]):
+                for first in range(start, end, _STRETCH_STARTS):
+                    last = min(first + _STRETCH_STARTS, end) - 1
+                    found.append((row, first, contents[row][first : last + min_bytes], family))
+            rows, starts, stretches, families = map(list, zip(*found, strict=True))
+            columns = {"start": np.int32(starts), "text": stretches, "family": families}
             yield pa.record_batch({name: chunk[name].take(rows) for name in KEY} | columns)
 
-    overlap = min_bytes - 1
-    schema = "doc long, variant int, start int, text binary, sketch long"
+    schema = "doc long, variant int, start int, text binary, family long"
     return texts.join(ranges, KEY).dropDuplicates(KEY).mapInArrow(cut, schema)
 
 
-def _blocks(stretches: DataFrame, block_bytes: int) -> Strings:
-    """Lay similar stretches side by side, so that most equal suffixes meet before any shuffle."""
-
-    def lay_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, size=block_bytes):
-            ordered = chunk.sort_by([(name, "ascending") for name in _ORIGIN])
-            data, offsets = text_bytes(ordered["text"])
-            # UTF-8 has no byte 255, which leaves the symbol 0 free to end a stretch.
-            symbols = data + 1
-            symbols[offsets[1:] - 1] = 0
-            sources = ordered.select(list(_ORIGIN)).append_column("offset", pa.array(offsets[:-1]))
-            sources = pa.ListArray.from_arrays([0, len(sources)], sources.to_struct_array())
-            yield pa.record_batch({"sources": sources, "n": [len(data)], "bytes": [pack(symbols)]})
+def _as_string(stretches: pa.RecordBatch) -> tuple[np.ndarray, pa.StructArray]:
+    """Stretches as one string of symbols, earliest first, and the origin and offset of each."""
+    ordered = stretches.sort_by([(name, "ascending") for name in _ORIGIN])
+    data, offsets = text_bytes(ordered["text"])
+    # UTF-8 has no byte 255, which leaves the symbol 0 free to end a stretch.
+    symbols = data + 1
+    symbols[offsets[1:] - 1] = 0
+    sources = ordered.select(list(_ORIGIN)).append_column("offset", pa.array(offsets[:-1]))
+    return symbols, sources.to_struct_array()
 
-    schema = (
-        "sources array<struct<doc: long, variant: int, start: int, offset: long>>,"
-        " n long, bytes binary"
-    )
-    laid_out = stretches.sort("sketch", *_ORIGIN).mapInArrow(lay_out, schema)
-    blocks = stage(laid_out.withColumn("block", F.monotonically_increasing_id()))
-    return Strings(blocks, "bytes", blocks.agg(F.sum("n")).first()[0] or 0, 0xFF)
 
-
-def _origins(block: pa.StructScalar, places: np.ndarray) -> Records:
-    """The document and the byte in it that each place of a block stands for."""
-    doc, variant, start, offset = (field.to_numpy() for field in block["sources"].values.flatten())
+def _origins(sources: pa.StructArray, places: np.ndarray) -> Records:
+    """The document and the byte in it that each place of a string stands for."""
+    doc, variant, start, offset = (field.to_numpy() for field in sources.flatten())
     source = np.searchsorted(offset, places, side="right") - 1
     starts = (start[source] + places - offset[source]).astype(np.int32)
     return {"doc": doc[source], "variant": variant[source], "start": starts}
 
 
-def repeated_starts(docs: DataFrame, min_bytes: int, bucket_records: int) -> DataFrame:
-    """By document key, the ``ranges`` of bytes where a string starts that also starts earlier."""
+def _ranges(sources: pa.StructArray, repeats: np.ndarray) -> pa.RecordBatch:
+    edges = np.flatnonzero(np.diff(repeats, prepend=False))
+    counts = (edges[1::2] - edges[::2]).astype(np.int32)
+    return pa.record_batch(_origins(sources, edges[::2]) | {"count": counts})
+
+
+def _repeats_in_tasks(stretches: DataFrame, min_bytes: int, n_blocks: int) -> DataFrame:
+    """Small families are dealt whole into blocks, whose suffixes then need no further shuffle."""
+
+    def search(block: pa.Table) -> pa.Table:
+        symbols, sources = _as_string(pa.concat_batches(block.to_batches()))
+        places, order = sort_in_memory(symbols, min_bytes)
+        repeats = np.zeros(len(symbols), bool)
+        repeats[places] = True
+        repeats[places[np.minimum.reduceat(order.permutation, order.firsts)]] = False
+        return pa.table(_ranges(sources, repeats))
+
+    block = F.pmod(F.xxhash64("family"), n_blocks)
+    return stretches.withColumn("block", block).groupBy("block").applyInArrow(search, _RANGES)
+
+
+def _repeats_across_tasks(
+    stretches: DataFrame, min_bytes: int, n_symbols: int, bucket_records: int
+) -> DataFrame:
+    """Large families are cut into many blocks, whose suffixes are sorted together."""
+
+    def lay_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for symbols, sources in map(_as_string, chunks(batches, size=bucket_records // 2)):
+            listed = pa.ListArray.from_arrays([0, len(sources)], sources)
+            yield pa.record_batch({"sources": listed, "bytes": [pack(symbols)]})
+
+    def origins(block: pa.StructScalar, places: np.ndarray) -> Records:
+        return _origins(block["sources"].values, places)
 
     def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in batch.to_struct_array():
-                edges = np.flatnonzero(np.diff(unpack(block["verdicts"], bool), prepend=False))
-                counts = (edges[1::2] - edges[::2]).astype(np.int32)
-                yield pa.record_batch(_origins(block, edges[::2]) | {"count": counts})
+            for sources, verdicts in zip(batch["sources"], batch["verdicts"], strict=True):
+                yield _ranges(sources.values, unpack(verdicts, bool))
 
+    source = "struct<doc: long, variant: int, start: int, offset: long>"
+    schema = f"sources array<{source}>, bytes binary"
+    laid_out = stretches.sort("family", *_ORIGIN).mapInArrow(lay_out, schema)
+    blocks = stage(laid_out.withColumn("block", F.monotonically_increasing_id()))
+    with suffix_sort(Strings(blocks, "bytes", n_symbols, 0xFF), min_bytes, bucket_records) as sort:
+        flags = flag_repeats(sort, origins, _ORIGIN)
+    return flags.join(blocks.select("block", "sources"), "block").mapInArrow(locate, _RANGES)
+
+
+def repeated_starts(docs: DataFrame, min_bytes: int, bucket_records: int) -> DataFrame:
+    """By document key, the ``ranges`` of bytes where a string starts that also starts earlier."""
     texts = keyed_texts(docs)
     candidates = possible_repeats(texts, _byte_units, min_bytes, gram=(min_bytes + 1) // 2)
     stretches = stage(_stretches(texts, candidates, min_bytes))
-    strings = _blocks(stretches, block_bytes=bucket_records // 2)
-    discard(candidates, stretches)
-    with suffix_sort(strings, min_bytes, bucket_records) as suffixes:
-        flags = flag_repeats(suffixes, _origins, _ORIGIN)
-    ranges = stage(
-        flags.join(strings.blocks.select("block", "sources"), "block")
-        .mapInArrow(locate, "doc long, variant int, start int, count int")
-        .groupBy(*KEY)
-        .agg(F.collect_list(F.struct("start", "count")).alias("ranges"))
-    )
-    discard(flags, strings.blocks)
-    return ranges
+    families = stage(stretches.groupBy("family").agg(F.sum(F.length("text") + 1).alias("size")))
+    is_large = F.col("size") > bucket_records // 2
+    n_symbols, n_large = families.agg(F.sum("size"), F.sum(F.when(is_large, F.col("size")))).first()
+
+    crowded = stage(families.where(is_large))
+    small = stretches.join(crowded, "family", "left_anti")
+    found = _repeats_in_tasks(small, min_bytes, 8 * (n_symbols or 0) // bucket_records + 1)
+    if n_large:
+        large = stretches.join(crowded, "family", "left_semi")
+        found = found.union(_repeats_across_tasks(large, min_bytes, n_large, bucket_records))
+    ranges = F.collect_list(F.struct("start", "count")).alias("ranges")
+    by_document = stage(found.groupBy(*KEY).agg(ranges))
+    discard(candidates, stretches, families, crowded)
+    return by_document
 
 
 def remove_repeated_bytes(

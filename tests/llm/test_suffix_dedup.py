@@ -1,16 +1,16 @@
-import random
 from collections import Counter
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from ridecast.llm.columnar import pack, unpack
-from ridecast.llm.difference_cover import Strings, suffix_sort
+from ridecast.llm.difference_cover import Strings, sort_in_memory, suffix_sort
 from ridecast.llm.queries import repeated_bytes
 from ridecast.llm.sample_sort import rank_records, sort_key
 from ridecast.llm.suffix_dedup import remove_repeated_bytes
-from tests.llm.corpus import bag, frame
+from tests.llm.corpus import bag
 
 
 def brute_force(rows, length):
@@ -33,14 +33,22 @@ def test_the_report_equals_brute_force_on_odd_rows(spark, corpus_dir, rows):
     assert bag(repeated_bytes(spark, corpus_dir)) == Counter(expected)
 
 
-def test_many_small_buckets_give_the_same_bytes(spark):
-    rng = random.Random(1)
-    rows = [(n, "".join(rng.choices("ab", k=rng.randrange(300)))) for n in range(30, 0, -1)]
-    result = remove_repeated_bytes(frame(spark, rows), min_bytes=16, bucket_records=300)
-    expected = [(doc_id, kept) for doc_id, *_, kept in brute_force(rows, 16)]
+def test_families_that_exceed_a_task_lose_the_same_bytes(docs, rows):
+    result = remove_repeated_bytes(docs, bucket_records=8000)
+    expected = [(doc_id, kept) for doc_id, *_, kept in brute_force(rows, 100)]
     assert bag(result, "doc_id", "kept") == Counter(expected)
 
 
+@pytest.mark.parametrize("depth", [1, 4, 5, 6, 7, 17, 100])
+def test_a_task_sorts_suffixes_by_their_prefixes(depth):
+    symbols = np.random.default_rng(depth).choice(np.uint8([0, 1, 2]), 3000, p=[0.002, 0.988, 0.01])
+    places, order = sort_in_memory(symbols, depth)
+    prefixes = {n: bytes(symbols[n : n + depth]) for n in range(len(symbols) - depth + 1)}
+    assert places.tolist() == [n for n, prefix in prefixes.items() if 0 not in prefix]
+    expected = np.unique([prefixes[n] for n in places], return_inverse=True)[1]
+    assert order.ranks().tolist() == expected.tolist()
+
+
 def test_suffixes_are_ranked_in_the_order_of_their_prefixes(spark):
     rng, depth = np.random.default_rng(2), 20
     texts = [rng.choice([1, 2], size, p=[0.9, 0.1]) for size in (400, 401, 402)]
