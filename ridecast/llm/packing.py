@@ -26,6 +26,7 @@ SEQUENCE_LENGTH = 2048
 SHARD_PIECES = 20_000
 STEPS_PER_PIECE = 50
 
+_MOST_TASKS = 50_000
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -86,7 +87,7 @@ def pack_pieces(
     schema = StructType(list(dealt.drop("shard").schema))
     schema = schema.add("sequence_id", "long").add("offset", "long")
     # A shard is few bytes but much work, so Spark must not merge shards into one task.
-    by_shard = dealt.repartitionById(n_shards, "shard").groupBy("shard")
+    by_shard = dealt.repartitionById(min(n_shards, _MOST_TASKS), "shard").groupBy("shard")
     return by_shard.applyInArrow(pack, schema)
 
 
