@@ -19,7 +19,7 @@ LEAF, GROWING, BRANCH = -1, -2, -3
 _BUNDLE_BINS = 32
 
 # The histograms of this many nodes stay in the processor's cache.
-_NODES_AT_ONCE = 128
+_NODES_AT_ONCE = 256
 
 
 class Trees(NamedTuple):
@@ -133,18 +133,20 @@ class BinnedRows:
             _, first, of_row = np.unique(column, return_index=True, return_inverse=True)
             bundles.append((start, of_row, splits.sides(codes[first], start, feature + 1)))
         self._codes, self._splits = codes, splits
-        self._sides = [sides.astype(float) for *_, sides in bundles]
-        self._starts = np.cumsum([0, *map(len, self._sides)])
-        self._bins = np.column_stack([of_row for _, of_row, _ in bundles]) + self._starts[:-1]
+        self._bundles = [(of_row, sides.T.astype(float, "C")) for _, of_row, sides in bundles]
 
-    def left_sums(self, node: np.ndarray, row: np.ndarray, stats: np.ndarray, nodes: int):
+    def left_sums(
+        self, node: np.ndarray, row: np.ndarray, stats: np.ndarray, nodes: int
+    ) -> np.ndarray:
         """The input of ``best_splits``. ``stats`` is an entry's weight, plus its total times 1j."""
-        histogram = np.zeros((nodes, self._starts[-1]), complex)
-        cells = self._bins.take(row, axis=0) + (node * self._starts[-1])[:, None]
-        np.add.at(histogram.ravel(), cells.ravel(), stats.repeat(len(self._sides)))
-        by_bundle = np.split(np.vstack([histogram.real, histogram.imag]), self._starts[1:-1], 1)
-        left = np.hstack([bins @ sides for bins, sides in zip(by_bundle, self._sides)])
-        return left.reshape(2, nodes, -1)
+        left, first = np.empty((len(self._splits.feature), 2 * nodes)), 0
+        for of_row, sides in self._bundles:
+            histogram = np.zeros((sides.shape[1], nodes), complex)
+            np.add.at(histogram.ravel(), of_row.take(row) * nodes + node, stats)
+            by_bin = np.hstack([histogram.real, histogram.imag])
+            np.matmul(sides, by_bin, out=left[first : first + len(sides)])
+            first += len(sides)
+        return left.T.reshape(2, nodes, -1)
 
     def _level(self, node: np.ndarray, row: np.ndarray, stats: np.ndarray) -> Iterator[tuple]:
         for first in range(0, node[-1] + 1, _NODES_AT_ONCE):
