@@ -16,7 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.llm.arrays import chunks, mix, owners_of, run_starts, split_words, window_hashes
+from ridecast.llm.arrays import (
+    chunks,
+    mix,
+    owners_of,
+    run_starts,
+    split_words,
+    window_hashes,
+    window_starts,
+)
 from ridecast.llm.documents import document_id, document_text
 from ridecast.llm.fuzzy_trie import LONGEST_WORD, build_trie, closest_terms
 from ridecast.llm.staging import stage
@@ -45,7 +53,7 @@ _BATCH_BYTES = 2**22
 # A term is taken to make its document toxic this often, and a word to be a term at these odds.
 _TERM_PRECISION, _TERM_ODDS = 0.95, 1 / 300
 _WEAKEST_TERM, _SURE_TERM = 0.15, 0.98
-_SKETCHES = 4
+_SKETCHES, _SHINGLE_WORDS = 4, 5
 # Intercept and weights of log evidence and log length, which hold where labels say nothing else.
 _PRIOR_CURVE = (-4.0, 5.0, 0.0)
 _PRIOR_STRENGTH = 0.5
@@ -67,10 +75,11 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A few min-hashes of each text, which its near copies mostly share."""
     for chunk in chunks(batches):
         words = split_words(chunk["text"])
-        shingles = window_hashes(np.pad(words.hashes(), (0, 5)), 5)
-        firsts = words.bounds[:-1]
-        least = [np.minimum.reduceat(mix(shingles + n), firsts) for n in range(_SKETCHES)]
-        sketches = np.stack(least, axis=1).view(np.int64)
+        starts, rows = window_starts(words.bounds, _SHINGLE_WORDS)
+        shingles = window_hashes(words.hashes(), _SHINGLE_WORDS)[starts]
+        sketches = np.full((len(chunk), _SKETCHES), np.iinfo(np.int64).max)
+        for n, column in enumerate(sketches.T):
+            np.minimum.at(column, rows, mix(shingles + n).view(np.int64))
         yield chunk.drop_columns("text").append_column("sketch", pa.array(sketches.tolist()))
 
 
