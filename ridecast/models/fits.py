@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.columns import ALL_FEATURES, FARE, PASSAGES, ROW_ORDER, FeatureSet
@@ -163,13 +163,13 @@ class Fits:
             return None
         rows = materialize(self.large.repartition(self.tasks(), *self.key, *ROW_ORDER))
         shared = tuple(dict.fromkeys((*self.key, *self.settings)))
-        shards = f"ceil((train_rows + holdout_rows) * length / {self.sizes.task_cells})"
+        task_cells = self.sizes.task_cells
         encoders = (
             learn_encoders(rows, shared, self.features)
             .where(f"train_rows >= {self.min_train_rows}")
-            .selectExpr("*", f"CAST({shards} AS INT) AS shards")
+            .withColumn("load", F.expr("(train_rows + holdout_rows) * length") / task_cells)
         )
-        return EncodedFits(rows, self.key, materialize(encoders))
+        return EncodedFits(rows, self.key, materialize(encoders)).sharded_for(copies=1)
 
 
 @dataclass(frozen=True)
@@ -187,14 +187,20 @@ class EncodedFits:
         return cls(rows, tuple(key), materialize(learn_encoders(rows, key, features)))
 
     @classmethod
-    def to_score(
-        cls, rows: DataFrame, key: Sequence[str], models: DataFrame, copies: int = 1
-    ) -> EncodedFits:
-        """New rows as the holdout of stored models, in shards that fit a task ``copies`` times."""
-        counted = models.join(rows.groupBy(*key).agg(F.count("*").alias("new_rows")), list(key))
-        shards = F.expr(f"CAST(ceil(new_rows * length * {copies} / {TASK_CELLS}) AS INT)")
-        usable = materialize(counted.where("error IS NULL").withColumn("shards", shards))
-        return cls(rows.withColumn("is_holdout", F.lit(True)), tuple(key), usable)
+    def to_score(cls, rows: DataFrame, key: Sequence[str], models: DataFrame) -> EncodedFits:
+        """New feature rows as the holdout of stored models."""
+        usable = materialize(
+            models.where("error IS NULL")
+            .join(rows.groupBy(*key).agg(F.count("*").alias("new_rows")), list(key))
+            .withColumn("load", F.expr("new_rows * length") / TASK_CELLS)
+        )
+        holdout = rows.withColumn("is_holdout", F.lit(True))
+        return cls(holdout, tuple(key), usable).sharded_for(copies=1)
+
+    def sharded_for(self, copies: Column | int) -> EncodedFits:
+        """Give each fit enough ``shards`` for a task to hold that many copies of one."""
+        shards = F.greatest(F.ceil(F.col("load") * copies), F.lit(1)).cast("int")
+        return replace(self, encoders=self.encoders.withColumn("shards", shards))
 
     @property
     def features(self) -> FeatureSet:

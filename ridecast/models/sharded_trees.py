@@ -61,7 +61,9 @@ def read_model(fit: Mapping[str, Any]) -> tuple[Profile, list[Trees]]:
     return Profile(**fit["profile"]), [Trees.of(trees) for trees in fit["rounds"]]
 
 
-def _with_profiles(fits: EncodedFits, learner: Forest | Boosting, candidates) -> EncodedFits:
+def _with_profiles(
+    fits: EncodedFits, learner: Forest | Boosting, candidates: Sequence[Candidate]
+) -> EncodedFits:
     """Add each fit's profile, learned from one row per training date, and its first roots."""
     key, numeric, label = list(fits.key), fits.features.numeric, F.col(PASSAGES).cast("double")
     days = (
@@ -137,8 +139,7 @@ def grow_tops(
 def _per_tree(fits: EncodedFits) -> EncodedFits:
     """Smaller shards, for work that repeats every row in every tree of a forest."""
     trees = "size(get(rounds, 0).feature) - 2 * size(filter(get(rounds, 0).feature, x -> x >= 0))"
-    shards = F.expr(f"shards * greatest({trees}, 1)")
-    return replace(fits, encoders=fits.encoders.withColumn("shards", shards))
+    return fits.sharded_for(copies=F.expr(trees))
 
 
 def _entries(top: Trees, codes: np.ndarray, drawn: np.ndarray | bool = True) -> tuple[tuple, dict]:

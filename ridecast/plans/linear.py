@@ -136,7 +136,7 @@ def explain_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def explain(name: str) -> DataFrame:
         fitted, holdout = models[name].fit(fits)["models"], fits.rows.where("is_holdout")
-        variants = EncodedFits.to_score(holdout, fits.key, fitted, copies=2 ** len(factors))
+        variants = EncodedFits.to_score(holdout, fits.key, fitted).sharded_for(2 ** len(factors))
         days = explain_days(variants, models[name].predictor(), factors)
         return days.select("station", F.lit(name).alias("model"), *days.columns[1:])
 
