@@ -3,13 +3,15 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from ridecast.columns import FEATURE_COLUMNS
 from ridecast.operators import outliers
-from ridecast.operators.enrich import team_columns
+from ridecast.operators.enrich import discover_teams, team_columns
 from ridecast.plans import features, low_days, panel
 from ridecast.plans.sql import definition
 from ridecast.schemas import INPUTS, InputError, conform
+from ridecast.session import settings
 from ridecast.sources.ridership_folder import read_export_folder
 from tests.support import network
 from tests.support.compare import as_tuples, assert_same_rows, run_sql
@@ -66,6 +68,14 @@ def test_team_columns_clash_with_nothing():
     assert list(columns.values()) == expected
 
 
+def test_only_the_session_limits_the_number_of_teams(spark):
+    football = spark.range(2001).selectExpr("current_date AS date", "'club' || id AS home")
+    assert len(discover_teams(football)) == 2001
+    with settings(spark, {"spark.sql.pivotMaxValues": "10"}):
+        with pytest.raises(AnalysisException, match="pivotMaxValues"):
+            discover_teams(football)
+
+
 def test_every_home_team_gets_a_column(spark, network_dir, tmp_path):
     table = features.feature_table_all_teams(spark, network_dir, str(tmp_path))
     usual = run_sql(network_dir, definition("feature_table"))
