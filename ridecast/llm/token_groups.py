@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.llm.arrays import offsets_of, owners_of
+from ridecast.llm.arrays import owners_of
 from ridecast.llm.components import connected_components
 from ridecast.llm.staging import stage
 from ridecast.storage.workspace import discard
@@ -68,7 +69,7 @@ def _matrix(sets: DataFrame, group_members: int) -> DataFrame:
 
 
 def _places(sets: pa.StructArray, union: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each token of ``sets`` that the sorted ``union`` has: whose it is, and its place there."""
+    """For each token of ``sets`` in the sorted ``union``: whose it is, and its place there."""
     tokens = sets.field("tokens")
     values, owners = tokens.flatten().to_numpy(), owners_of(tokens.value_lengths().to_numpy())
     places = np.minimum(np.searchsorted(union, values), len(union) - 1)
@@ -81,28 +82,13 @@ def _similar(overlap: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> np.
     return overlap * threshold.denominator >= (sizes - overlap) * threshold.numerator
 
 
-def _qualifying(pairs: DataFrame, matrix: DataFrame, threshold: Fraction) -> DataFrame:
-    """For pairs of an ``asking`` group and a ``group``, the askers that the union cannot rule out."""
-
-    def bound(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            passed = []
-            for queries, union, least in zip(
-                batch["queries"], batch["union"], batch["min_size"].to_numpy(), strict=True
-            ):
-                sizes = queries.values.field("size").to_numpy()
-                owners, _ = _places(queries.values, union.values.to_numpy())
-                overlap = np.bincount(owners, minlength=len(sizes))
-                passed.append(_similar(overlap, sizes + np.maximum(overlap, least), threshold))
-            counts = np.array([mask.sum() for mask in passed])
-            kept = batch["queries"].flatten().filter(np.concatenate(passed))
-            queries = pa.ListArray.from_arrays(offsets_of(counts), kept)
-            yield pa.record_batch({"group": batch["group"], "queries": queries}).filter(counts > 0)
-
-    askers = matrix.select(F.col("group").alias("asking"), F.col("members").alias("queries"))
-    unions = matrix.select("group", "union", "min_size")
-    asked = pairs.join(askers, "asking").join(unions, "group")
-    return asked.mapInArrow(bound, asked.select("group", "queries").schema)
+def _qualifying(
+    queries: pa.StructArray, union: np.ndarray, min_size: int, threshold: Fraction
+) -> pa.StructArray:
+    """The queries that a group's union, and the size of its smallest set, cannot rule out."""
+    overlap = np.bincount(_places(queries, union)[0], minlength=len(queries))
+    sizes = queries.field("size").to_numpy() + np.maximum(overlap, min_size)
+    return queries.filter(_similar(overlap, sizes, threshold))
 
 
 def _bit_rows(sets: pa.StructArray, union: np.ndarray) -> np.ndarray:
@@ -139,30 +125,32 @@ def _open_group(
     yield from ((node, node, n) for node, n in zip(nodes, received, strict=True) if n)
 
 
-def _search(matrix: DataFrame, pairs: DataFrame, inner: Column, threshold: Fraction) -> DataFrame:
-    """The findings between the ``pairs`` of groups, and within the groups that meet ``inner``."""
+def _search(matrix: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    """The findings between ``pairs`` of an ``asking`` group and a ``group``, and within groups."""
+
+    def findings(row: pa.StructScalar) -> Iterable[tuple[int, int, int]]:
+        queries, union = row["queries"].values, row["union"].values.to_numpy()
+        if queries is not None:
+            if not len(queries := _qualifying(queries, union, row["min_size"].as_py(), threshold)):
+                return ()
+        return _open_group(queries, row["members"].values, union, threshold)
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [
-                finding
-                for queries, members, union in zip(*batch.columns, strict=True)
-                for finding in _open_group(
-                    queries.values, members.values, union.values.to_numpy(), threshold
-                )
-            ]
+            found = [finding for row in batch.to_struct_array() for finding in findings(row)]
             yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_FINDINGS)))
 
-    between = _qualifying(pairs, matrix, threshold).join(matrix, "group")
-    within = matrix.where(inner & (F.col("n_members") > 1))
-    opened = between.unionByName(within, allowMissingColumns=True)
-    opened = opened.select("queries", "members", "union")
-    return stage(opened.mapInArrow(verify, "node long, other long, n_links long"))
+    askers = matrix.select(F.col("group").alias("asking"), F.col("members").alias("queries"))
+    between = pairs.join(askers, "asking").join(matrix, "group")
+    within = matrix.where("NOT linked AND n_members > 1")
+    asked = between.unionByName(within, allowMissingColumns=True)
+    asked = asked.select("queries", "members", "union", "min_size")
+    return stage(asked.mapInArrow(verify, "node long, other long, n_links long"))
 
 
 def _candidate_pairs(matrix: DataFrame) -> DataFrame:
     """Groups that share a rare token, unless both are parts of one family known to be linked."""
-    sides = matrix.withColumn("side", F.when(F.col("linked"), F.col("family")).otherwise(F.col("group")))
+    sides = matrix.withColumn("side", F.expr("IF(linked, family, `group`)"))
     probes = sides.select(F.col("side").alias("a"), F.explode("probed").alias("token"))
     entries = sides.select(F.col("side").alias("b"), F.explode("indexed").alias("token"))
     near = (
@@ -179,26 +167,26 @@ def _candidate_pairs(matrix: DataFrame) -> DataFrame:
     )
 
 
-def _link_large_families(
-    sets: DataFrame, matrix: DataFrame, threshold: Fraction, group_members: int
+def _link_crowds(
+    crowds: DataFrame, threshold: Fraction, group_members: int
 ) -> tuple[DataFrame, DataFrame]:
     """Compare each part of a large family with the first, and regroup by what that connects.
 
     A crowd of near copies becomes one ``linked`` family, whose parts never need to meet again, so
-    it costs time in proportion to its size. Returns the links and the new matrix.
+    it costs time in proportion to its size. Returns the links, and the new rows of the matrix.
     """
-    parts = matrix.where("parts > 1").select("family", F.col("group").alias("asking"))
+    parts = crowds.select("family", F.col("group").alias("asking"))
     firsts = parts.groupBy("family").agg(F.min("asking").alias("group"))
     pairs = parts.join(firsts, "family").where("asking <> group")
-    found = _search(matrix, pairs.select("asking", "group"), F.col("parts") > 1, threshold)
+    found = _search(crowds, pairs.select("asking", "group"), threshold)
     roots = connected_components(found.select("node", "other"))
-    members = roots.union(roots.select("root", "root").distinct())
-    regrouped = sets.join(members, "node", "left").withColumns(
-        {"family": F.coalesce("root", "family"), "linked": F.col("root").isNotNull()}
+    discard(found)
+    regrouped = (
+        crowds.select("family", F.inline("members"))
+        .join(roots.union(roots.select("root", "root").distinct()), "node", "left")
+        .withColumns({"family": F.coalesce("root", "family"), "linked": F.col("root").isNotNull()})
     )
-    regrouped = _matrix(regrouped, group_members)
-    discard(found, matrix)
-    return roots, regrouped
+    return roots, _matrix(regrouped, group_members)
 
 
 def link_sets(
@@ -206,21 +194,22 @@ def link_sets(
 ) -> DataFrame:
     """Each ``node`` with the ``root`` of its component and, if counted, ``n_links`` to other sets.
 
-    A row of ``sets`` has a ``node`` number, the ``copies`` it stands for, its ``size``, those of its
-    ``tokens`` that another set may share, rarest first, how many of them are probed and indexed,
-    and a ``family`` that similar sets tend to share.
+    A row of ``sets`` has a ``node`` number, the ``copies`` it stands for, its ``size``, those of
+    its ``tokens`` that another set may share, rarest first, how many of them are probed and
+    indexed, and a ``family`` that similar sets tend to share.
     """
-    sets = sets.withColumn("linked", F.lit(False))
-    matrix, known = _matrix(sets, group_members), []
-    if not count_links and not matrix.where("parts > 1").isEmpty():
-        early, matrix = _link_large_families(sets, matrix, threshold, group_members)
-        known.append(early)
+    matrix = _matrix(sets.withColumn("linked", F.lit(False)), group_members)
+    crowds, links, scratch = matrix.where("parts > 1"), [], [matrix]
+    if not count_links and not crowds.isEmpty():
+        early, regrouped = _link_crowds(crowds, threshold, group_members)
+        matrix = matrix.where("parts = 1").union(regrouped)
+        links.append(early)
+        scratch.append(regrouped)
     pairs = stage(_candidate_pairs(matrix))
-    found = _search(matrix, pairs, ~F.col("linked"), threshold)
-    links = found.select("node", "other")
-    roots = connected_components(links.union(known[0]) if known else links)
-    discard(matrix, pairs, *known)
-    linked = sets.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
+    found = _search(matrix, pairs, threshold)
+    roots = connected_components(reduce(DataFrame.union, links, found.select("node", "other")))
+    discard(pairs, *links, *scratch)
+    linked = sets.join(roots, "node", "left").selectExpr("node", "coalesce(root, node) AS root")
     if not count_links:
         return linked
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
