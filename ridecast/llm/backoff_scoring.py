@@ -23,11 +23,10 @@ from ridecast.llm.ngram_tables import (
     ANSWERS,
     Block,
     answer,
-    answers_in,
     bucket_of,
     bucket_ranges,
     explode_ngrams,
-    read_block,
+    per_block,
     sum_counts,
     word_blocks,
 )
@@ -167,11 +166,8 @@ def score_documents(
         table = table.select("ngram", "n", bucket_of(F.col("ngram"), n_buckets))
         table = table.where(F.col("bucket").between(buckets[0], buckets[-1]))
         joined.append(stage(_join_counts(exploded, table, dtype)))
-
-    def score(block: pa.Table, counts: pa.Table) -> pa.Table:
-        found = answers_in(counts, dtype)
-        return _block_scores(read_block(block), found, order, n_words, backoff, leave_out)
-
-    by_block = reduce(DataFrame.union, joined).groupBy("block")
-    scores = blocks.groupBy("block").cogroup(by_block).applyInArrow(score, _SCORES)
+    score = partial(
+        _block_scores, order=order, n_words=n_words, backoff=backoff, leave_out=leave_out
+    )
+    scores = per_block(blocks, joined, dtype, score, _SCORES)
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))

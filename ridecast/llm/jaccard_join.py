@@ -8,7 +8,6 @@ Equal sets among the rest are merged, and the token-group matrix joins the disti
 from __future__ import annotations
 
 from fractions import Fraction
-from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -25,10 +24,9 @@ from ridecast.llm.ngram_tables import (
     ANSWERS,
     Block,
     answer,
-    answers_in,
     bucket_ranges,
     explode_ngrams,
-    read_block,
+    per_block,
     sum_counts,
     word_blocks,
 )
@@ -95,10 +93,9 @@ def _shingle_sets(
         distinct, _, which = _shingles(block, width)
         return distinct[which]
 
-    def describe(stored: pa.Table, counted: pa.Table) -> pa.Table:
-        block = read_block(stored)
+    def describe(block: Block, levels: np.ndarray) -> pa.Table:
         distinct, owners, which = _shingles(block, width)
-        shingles, levels = distinct[which].view(np.int64), answers_in(counted, np.uint8)[which]
+        shingles, levels = distinct[which].view(np.int64), levels[which]
         sizes = np.bincount(owners, minlength=len(block.documents))
         shared = np.bincount(owners[levels > 0], minlength=len(sizes))
         enough = shared * threshold.denominator >= sizes * threshold.numerator
@@ -118,12 +115,9 @@ def _shingle_sets(
             .groupBy("bucket")
             .applyInArrow(_frequency_levels, ANSWERS)
         )
-        for buckets in bucket_ranges(n_buckets, sweeps=2)
+        for buckets in bucket_ranges(n_buckets, sweeps=3)
     ]
-    counted = blocks.groupBy("block").cogroup(reduce(DataFrame.union, levels).groupBy("block"))
-    sets = stage(counted.applyInArrow(describe, from_arrow_schema(schema)))
-    discard(blocks, *levels)
-    return sets
+    return per_block(blocks, levels, np.uint8, describe, from_arrow_schema(schema))
 
 
 def _grouped_documents(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -10,11 +11,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridecast.llm.arrays import Order, chunks, order_by, split_words
 from ridecast.llm.columnar import bucket_rows, cells, offsets_in, pack, unpack, values_of
 from ridecast.llm.documents import document_id, document_key, document_text
 from ridecast.llm.staging import stage
+from ridecast.storage.workspace import discard
 
 BLOCK_BYTES = 2**22
 ANSWERS = "block long, bucket long, answers binary"
@@ -114,6 +117,25 @@ def answer(bucket: pa.Table, answers: np.ndarray) -> pa.Table:
     return bucket.select(["block", "bucket"]).append_column("answers", cells(answers, offsets))
 
 
-def answers_in(rows: pa.Table, dtype: np.dtype) -> np.ndarray:
-    """The answers to a block, in the order of its distinct n-grams."""
-    return values_of(rows.sort_by("bucket")["answers"], dtype)
+def per_block(
+    blocks: DataFrame,
+    answers: list[DataFrame],
+    dtype: np.dtype,
+    work: Callable[[Block, np.ndarray], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """Run ``work`` on each block and the answers to its distinct n-grams, and then free both.
+
+    This too takes several passes, as many as there are sweeps of ``answers``.
+    """
+
+    def run(block: pa.Table, rows: pa.Table) -> pa.Table:
+        return work(read_block(block), values_of(rows.sort_by("bucket")["answers"], dtype))
+
+    tables, results = (blocks, reduce(DataFrame.union, answers)), []
+    for part in range(len(answers)):
+        due = F.pmod(F.xxhash64("block"), len(answers)) == part
+        words, answered = (table.where(due).groupBy("block") for table in tables)
+        results.append(stage(words.cogroup(answered).applyInArrow(run, schema)))
+    discard(blocks, *answers)
+    return reduce(DataFrame.union, results)
