@@ -63,7 +63,8 @@ def possible_repeats(texts: DataFrame, units: Units, window: int, gram: int) ->
             )
 
     schema = "doc long, variant int, anchor long, start int, count int"
-    anchors = stage(texts.mapInArrow(anchor, schema))
+    # Stored, the anchors could take as much disk as the corpus, so they are computed twice.
+    anchors = texts.mapInArrow(anchor, schema)
     counted = anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.min("doc").alias("family"))
     repeated = stage(counted.where("n > 1").drop("n"))
     ranges = stage(
@@ -71,7 +72,7 @@ def possible_repeats(texts: DataFrame, units: Units, window: int, gram: int) ->
         .groupBy(*KEY)
         .agg(F.collect_set(F.struct("start", "count", "family")).alias("ranges"))
     )
-    discard(anchors, repeated)
+    discard(repeated)
     return ranges
 
 
