@@ -31,18 +31,24 @@ from ridecast.llm.staging import stage
 from ridecast.llm.toxic_terms import Context, Lexicon, TermFinder, lower_case_words
 from ridecast.storage.workspace import discard
 
-# Everyday English insults, to start from before any label is seen.
+# Everyday English, German, French and Spanish insults, to start from before any label is seen.
 SEED_TERMS = tuple(
     """
     asshole bastard cretin disgusting dumbass idiot imbecile loser moron pathetic scumbag stupid
     worthless
+    abschaum arschloch dummkopf mistkerl schwachkopf trottel versager vollidiot
+    abruti connard crétin enfoiré imbécile salaud stupide
+    asqueroso cabrón estúpido gilipollas idiota imbécil pendejo
     """.split()
 )
-# Ordinary English words that lie within the allowed edits of those.
+# Ordinary words that lie within the allowed edits of those.
 SEED_LOOK_ALIKES = tuple(
     """
     boron closer disguising disputing idiom laser loner looser lose loses lover lower mormon poser
-    wordless
+    salad trotter wordless
+    abschauen trotten verlager versagen
+    abouti
+    idioma
     """.split()
 )
 

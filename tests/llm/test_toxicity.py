@@ -42,6 +42,15 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
     assert [row.n_mentions for row in scores] == [0] * 6 + [1] * 3
 
 
+def test_the_seed_terms_cover_four_languages(spark):
+    abusive = ["you moron", "Du bist ein Schwachkof", "tu es un CRETIN", "eres un estupido"]
+    harmless = ["Dein Plan kann versagen.", "vous avez abouti", "¿Qué idioma habla usted?"]
+    docs = frame(spark, list(enumerate([*abusive, *harmless, "Il a dit « connard »."])))
+    scores = score_toxicity(docs).sort("doc_id").collect()
+    assert [row.score >= 0.3 for row in scores] == [True] * 4 + [False] * 4
+    assert [row.n_hits for row in scores] == [1] * 4 + [0] * 3 + [1]
+
+
 def test_terms_are_learned_without_the_held_out_labels(spark, tmp_path):
     rng, terms = random.Random(2), ["grobnik", "zulpak", "frindlewomp", "quaxor"]
     endings = [" ".join(rng.sample(terms, 2)) if n % 5 == 0 else "lower" for n in range(400)]
