@@ -14,37 +14,15 @@ from ridecast.storage.workspace import materialize
 
 HAS_KEY = " AND ".join(f"{name} IS NOT NULL" for name in ENTRANCE_KEY)
 
-# The bounds of the broadcast lookup from label to station: 100,000 pairs of 128 bytes each.
-LOOKUP_LABELS = 100_000
-_LOOKUP_LABEL_BYTES = 128
-
 
 def passenger_rows(transport: DataFrame, products: Sequence[str] = PRODUCTS) -> DataFrame:
     """The raw rows that count: a complete key and a passenger product."""
     return transport.where(HAS_KEY).where(F.col("product_kind").isin(*products))
 
 
-def with_stations(
-    scan: DataFrame,
-    entrance_words: Sequence[str] = ENTRANCE_WORDS,
-    lookup_labels: int = LOOKUP_LABELS,
-) -> DataFrame:
-    """Add the ``station`` of every ridership row. The label column is read twice.
-
-    Cleaning a label costs more than everything else that happens to a raw row, and labels repeat
-    endlessly. They are therefore cleaned once, into a lookup of bounded size. A label for which
-    the lookup has no room is cleaned in its own row, with the same result.
-    """
-    cleaned = station_name(ENTRANCE, entrance_words)
-    lookup = (
-        scan.select(ENTRANCE)
-        .where(f"octet_length({ENTRANCE}) <= {_LOOKUP_LABEL_BYTES}")
-        .distinct()
-        .limit(lookup_labels)
-        .withColumn("station", cleaned)
-    )
-    looked_up = scan.join(F.broadcast(lookup), ENTRANCE, "left")
-    return looked_up.withColumn("station", F.coalesce("station", cleaned))
+def with_stations(rows: DataFrame, entrance_words: Sequence[str] = ENTRANCE_WORDS) -> DataFrame:
+    """Add the ``station`` behind every row's entrance label."""
+    return rows.withColumn("station", station_name(ENTRANCE, entrance_words))
 
 
 def sum_passages(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -54,25 +32,20 @@ def sum_passages(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def daily_panel(
-    scan: DataFrame,
+    transport: DataFrame,
     products: Sequence[str] = PRODUCTS,
     entrance_words: Sequence[str] = ENTRANCE_WORDS,
     fare: Sequence[str] = FARE,
 ) -> DataFrame:
-    """Sum stored ridership by date, station and the ``fare`` columns that are to be told apart.
+    """Sum ridership by date, station and the ``fare`` columns that are to be told apart.
 
-    Each task sums its own rows first, so a busy station has collapsed before the shuffle.
+    This takes one scan and one shuffle, however many labels there are. Each task sums its own rows
+    first, so a busy station has collapsed before the shuffle.
     """
-    rows = passenger_rows(with_stations(scan, entrance_words), products)
+    rows = with_stations(passenger_rows(transport, products), entrance_words)
     return sum_passages(rows, ("date", *fare, "station"))
 
 
-def daily_panel_in_one_pass(rows: DataFrame) -> DataFrame:
-    """``daily_panel`` for a stream, or for rows that would be costly to compute twice."""
-    named = passenger_rows(rows).withColumn("station", station_name(ENTRANCE))
-    return sum_passages(named, PANEL_KEY)
-
-
 def store_by_station(panel: DataFrame) -> DataFrame:
     """Materialize a panel with each station's rows together; an oversized partition is split.
 

@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridecast.columns import ENTRANCE, PANEL_KEY
-from ridecast.functions.names import station_name
+from ridecast.columns import PANEL_KEY
 from ridecast.models.fits import Fits, measure
 from ridecast.operators.enrich import build_features, normal_day_features
 from ridecast.operators.outliers import drop_low_dates, network_totals
-from ridecast.operators.panel import daily_panel, passenger_rows, store_by_station, sum_passages
+from ridecast.operators.panel import (
+    daily_panel,
+    passenger_rows,
+    store_by_station,
+    sum_passages,
+    with_stations,
+)
 from ridecast.operators.split import TEST_SIZE, mark_holdout
 from ridecast.plans.options import USUAL_OPTIONS, RunOptions
 from ridecast.session import run_together
@@ -42,8 +47,7 @@ def features_of_stations(
     wanted = materialize(stations.select("station", F.lit(True).alias("wanted")).distinct())
     detail = (name for name in PANEL_KEY if name not in ("date", "product_kind"))
     rows = (
-        passenger_rows(transport, options.products)
-        .withColumn("station", station_name(ENTRANCE, options.entrance_words))
+        with_stations(passenger_rows(transport, options.products), options.entrance_words)
         .join(wanted, "station", "left")
         .withColumns({name: F.when(F.col("wanted"), F.col(name)) for name in detail})
     )

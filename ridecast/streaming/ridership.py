@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ridecast.columns import PANEL_KEY
 from ridecast.functions.aggregates import total
-from ridecast.operators.panel import daily_panel_in_one_pass, sum_passages
+from ridecast.operators.panel import daily_panel, sum_passages
 from ridecast.schemas import INPUTS, PANEL, ddl, empty_frame
 from ridecast.session import run_together
 from ridecast.sources.ridership_files import parse_exports
@@ -39,7 +39,7 @@ def maintain_panel(transport: DataFrame, folder: str, every: str | None = None)
     panel = _panel_log(transport.sparkSession, folder)
 
     def store(rows: DataFrame, batch: int) -> None:
-        panel.append(daily_panel_in_one_pass(rows), batch)
+        panel.append(daily_panel(rows), batch)
 
     return StreamJob(start(transport, folder, store, every), panel.read)
 

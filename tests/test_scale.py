@@ -1,13 +1,9 @@
 """What keeps the jobs workable on large or lopsided data, read off their plans and results."""
 
 import pytest
-from pyspark.sql import functions as F
 
-from ridecast.columns import ENTRANCE
-from ridecast.functions.names import station_name
 from ridecast.models.fits import measure
 from ridecast.operators.encoding import learn_encoders
-from ridecast.operators.panel import with_stations
 from ridecast.plans import low_days, panel, training_data
 from ridecast.plans.sql import definition
 from ridecast.session import settings
@@ -35,12 +31,9 @@ def test_fences_need_no_station_names(spark, data_dir, plan_of):
     assert "regexp" not in plan_of(low_days.iqr_fences(spark, data_dir))
 
 
-def test_labels_beyond_the_lookup_get_the_same_station(spark, data_dir):
-    labels = read_table(spark, data_dir, "transport").select(ENTRANCE)
-    with_long_ones = labels.union(labels.select(F.lpad(ENTRANCE, 300, "UZUN ")))
-    named = with_stations(with_long_ones, lookup_labels=2)
-    assert named.count() == 2 * labels.count()
-    assert named.where(~F.col("station").eqNullSafe(station_name(ENTRANCE))).isEmpty()
+def test_the_panel_takes_one_scan_one_shuffle_and_no_join(spark, data_dir, plan_of):
+    tree = plan_of(panel.daily_passages(spark, data_dir)).partition("\n\n")[0]
+    assert [tree.count(step) for step in ("Scan parquet", "Exchange", "Join")] == [1, 1, 0]
 
 
 def test_no_fit_that_exceeds_a_task_is_taken_for_a_small_one(fits):
