@@ -159,19 +159,20 @@ def shared_passages(
         .select(*KEY, F.inline(let(_words(F.col("text")), _extended)))
         .join(windows, ["length", "passage"])
     )
+    # Repeated rows share a key. Sets keep its group as small as one text, however many there are.
+    ranges = F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end")))
     edges = F.struct(
-        F.sort_array(F.collect_list("start")).alias("starts"),
-        F.sort_array(F.collect_list(F.col("start") + F.col("length"))).alias("ends"),
+        F.sort_array("ranges.start").alias("starts"), F.sort_array("ranges.end").alias("ends")
     )
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
     return (
         matches.groupBy(*KEY, "n_words")
-        .agg(edges.alias("edges"), F.flatten(F.collect_set("item_ids")).alias("item_ids"))
+        .agg(ranges.alias("ranges"), F.flatten(F.collect_set("item_ids")).alias("item_ids"))
         .withColumn("item_ids", F.sort_array(F.array_distinct("item_ids")))
-        .withColumn("spans", let(F.col("edges"), _longest_spans))
+        .withColumn("spans", let(edges, _longest_spans))
         .withColumn("n_hit", n_hit)
         .withColumn("contaminated", 100 * F.col("n_hit") / F.col("n_words") >= min_hit_percent)
-        .drop("edges", "n_words")
+        .drop("ranges", "n_words")
     )
 
 

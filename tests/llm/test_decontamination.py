@@ -66,6 +66,15 @@ def test_a_twentieth_contaminates_also_when_nothing_is_broadcast(spark, monkeypa
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
 
 
+def test_a_crowd_of_equal_rows_gets_the_spans_of_one_and_is_never_listed(spark, capsys):
+    items = frame(spark, [(1, "a b c"), (2, "a b c d e"), (3, "d e"), (4, "y z")], ITEMS)
+    found = find_contamination(frame(spark, [(None, "x a b c d e x y z")] * 2000), items)
+    spans = Counter(tuple(map(tuple, row.spans)) for row in found.collect())
+    assert spans == {((1, 6), (7, 9)): 2000}
+    found.explain()
+    assert "collect_list" not in capsys.readouterr().out
+
+
 def test_empty_tables_contaminate_nothing(spark, docs, no_docs, rows):
     items = frame(spark, [(1, "one")], ITEMS)
     assert find_contamination(no_docs, items).collect() == []
