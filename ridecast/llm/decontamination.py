@@ -30,7 +30,10 @@ MIN_HIT_PERCENT = 5
 # Up to so many fingerprints, of 16 bytes each, are broadcast; more are joined by a shuffle.
 BROADCAST_FINGERPRINTS = 1_000_000
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# All of ASCII but letters and digits. Java finds listed characters in one table lookup, whereas it
+# would try ranges one after the other for every character of the corpus.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 _SPANS = "array<struct<start: int, end: int>>"
 
 
