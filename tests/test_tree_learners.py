@@ -6,7 +6,7 @@ import pytest
 
 from ridecast.columns import PASSAGES, FeatureSet
 from ridecast.models.examples import Examples, learn_encoder
-from ridecast.models.tree_growth import BinnedRows
+from ridecast.models.tree_growth import BinnedRows, Grid
 from ridecast.models.tree_learners import Boosting, Candidate, Forest, Profile
 
 FEATURES = FeatureSet(("precip", "temperature"), ("day_of_week", "product_kind"))
@@ -107,3 +107,18 @@ def test_a_broken_counter_does_not_derail_boosting(examples):
     stages = stages_of(Boosting(3), spiked, 100, 0.1)
     errors = [np.square(label - stage)[:ROWS].mean() for stage in stages]
     assert np.all(np.diff(errors) <= 0)
+
+
+@pytest.mark.parametrize("learner", [Boosting(6, penalty=1.0), Boosting(5, 20)])
+def test_all_rates_are_boosted_and_scored_in_one_pass(examples, learner, monkeypatch):
+    candidates = [Candidate(n, None, rate) for n, rate in [(3, 0.01), (2, 0.1), (5, 0.1)]]
+    training = examples.training
+    profile = Profile.of_rows(training, learner.max_bins)
+    # New days and fares, some with levels that training never saw.
+    asked = np.random.default_rng(2).integers(-1, 4, (80, 4), np.int32)
+    trees = learner.fit(training, profile, candidates)
+    expected = learner.predict(trees, profile, asked, candidates)
+    rounds, grow = [], Grid.grow
+    monkeypatch.setattr(Grid, "grow", lambda *given: rounds.append(len(given[1])) or grow(*given))
+    assert np.array_equal(learner.fit_and_predict(training, profile, candidates, asked), expected)
+    assert rounds == [2, 2, 2, 1, 1]
