@@ -122,3 +122,12 @@ def test_all_rates_are_boosted_and_scored_in_one_pass(examples, learner, monkeyp
     monkeypatch.setattr(Grid, "grow", lambda *given: rounds.append(len(given[1])) or grow(*given))
     assert np.array_equal(learner.fit_and_predict(training, profile, candidates, asked), expected)
     assert rounds == [2, 2, 2, 1, 1]
+
+
+@pytest.mark.parametrize("learner", [Boosting(6, penalty=1.0), Boosting(5, 20)])
+def test_boosting_sums_its_levels_without_filling_histograms(examples, learner, monkeypatch):
+    monkeypatch.delattr(BinnedRows, "left_sums")
+    x, y = examples.training.dense(), examples.training.label
+    _, stage = stages_of(learner, examples, 1, 1.0)
+    tree = plain_tree(x, y - y.mean(), learner.depth, learner.min_leaf_rows, learner.penalty)
+    assert np.allclose(stage[:ROWS], y.mean() + tree)
