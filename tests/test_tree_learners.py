@@ -131,3 +131,16 @@ def test_boosting_sums_its_levels_without_filling_histograms(examples, learner,
     _, stage = stages_of(learner, examples, 1, 1.0)
     tree = plain_tree(x, y - y.mean(), learner.depth, learner.min_leaf_rows, learner.penalty)
     assert np.allclose(stage[:ROWS], y.mean() + tree)
+
+
+def test_whole_counts_grow_the_same_trees_as_fractions_of_them(examples):
+    training = examples.training
+    counts, profile = np.rint(training.label), Profile.of_rows(training, 32)
+    weights = np.random.default_rng(1).integers(3, size=(5, ROWS))
+    codes, splits = profile.codes(training), profile.splits(FEATURES, examples.fit["vocabulary"])
+    binned = BinnedRows(codes, splits)
+    whole, quarters = (binned.grow(label, weights, None) for label in (counts, counts / 4))
+    assert all(map(np.array_equal, whole, quarters._replace(value=4 * quarters.value)))
+    paths, leaves = binned.grow_paths(counts, weights, None, 0.0, splits.goes_right(codes[:20]))
+    assert len(paths.value) < len(whole.value)
+    assert np.array_equal(paths.value[leaves], whole.value[whole.descend(codes[:20])])
