@@ -1,7 +1,10 @@
 """What keeps the jobs workable on large or lopsided data, read off their plans and results."""
 
+from dataclasses import replace
+
 import pytest
 
+from ridecast.models.catalog import LINEAR
 from ridecast.models.fits import measure
 from ridecast.operators.encoding import learn_encoders
 from ridecast.plans import low_days, panel, training_data
@@ -47,3 +50,15 @@ def test_results_do_not_depend_on_small_tables_being_broadcast(spark, data_dir):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         folds = training_data.cv_folds(spark, data_dir)
         assert_same_rows(folds, run_sql(data_dir, definition("cv_folds")))
+
+
+def test_folds_share_one_copy_of_their_rows(fits, plan_of):
+    folds = fits.folds()
+    once, repeated = (LINEAR.predict(x) for x in (folds, replace(folds, overlap=None)))
+    assert not any(step in plan_of(once) for step in ("Generate", "Window"))
+    assert_same_rows(once.drop("seconds"), repeated.drop("seconds"))
+
+
+def test_the_tasks_of_folds_grow_in_number_with_the_rows(fits, plan_of):
+    many = replace(fits, sizes=fits.sizes._replace(rows=5 * 10**9))
+    assert ", 5000), REPARTITION_BY_NUM" in plan_of(LINEAR.predict(many.folds()))
