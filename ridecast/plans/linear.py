@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +12,11 @@ from ridecast.columns import ALL_FEATURES, ROW_ORDER, TEAMS, WEATHER
 from ridecast.functions.aggregates import error_metrics
 from ridecast.models.attribution import explain_days
 from ridecast.models.catalog import GRADIENT_BOOSTING, LINEAR
-from ridecast.models.fits import EncodedFits, Fits, measure
+from ridecast.models.fits import EncodedFits, Fits, Overlap, measure
 from ridecast.models.linear import LinearModels, ablate
 from ridecast.models.tasks import or_raise
 from ridecast.operators import evaluation
-from ridecast.operators.split import apply_bounds, rolling_bounds, station_history
+from ridecast.operators.split import apply_bounds, cut_blocks, rolling_bounds, station_history
 from ridecast.plans.loading import load_features, load_fits
 from ridecast.session import run_together
 from ridecast.storage.outputs import write_table
@@ -94,19 +95,22 @@ def cross_validate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report_per_fit(load_fits(spark, data_dir).folds())
 
 
-def _rolling_fits(features: DataFrame, blocks: DataFrame) -> Fits:
-    """One fit per row of ``rolling_bounds``, trained on all the rows before its block."""
-    stored, sizes = run_together(
-        features.sparkSession, lambda: materialize(blocks), lambda: measure(features)
-    )
-    rows = apply_bounds(features, stored).where("date <= holdout_end")
-    return Fits.of(rows, ("station", "block"), sizes=sizes)
+def _rolling_fits(features: DataFrame, most: int | None = None) -> Fits:
+    """One fit for each of a station's latest ``most`` blocks, trained on all the rows before it."""
+    sizes, blocks = measure(features), rolling_bounds(station_history(features))
+    if most is not None:
+        blocks = blocks.where(F.col("block") <= most)
+    if sizes.large_stations is not None:
+        blocks = materialize(blocks)
+    repeated = apply_bounds(features, blocks).where("date <= holdout_end")
+    once = Fits.of(features.withColumn("is_holdout", F.lit(False)), sizes=sizes).small
+    overlap = Overlap(once, partial(cut_blocks, most=most))
+    return replace(Fits.of(repeated, ("station", "block"), sizes=sizes), overlap=overlap)
 
 
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the linear backtest over successive holdouts, so that no one season decides."""
-    features = load_features(spark, data_dir)
-    fits = _rolling_fits(features, rolling_bounds(station_history(features)))
+    fits = _rolling_fits(load_features(spark, data_dir))
     span = F.min("date").alias("first_date"), F.max("date").alias("last_date")
     return _report_per_fit(fits, *span)
 
@@ -117,8 +121,7 @@ def forecast_intervals(spark: SparkSession, data_dir: str, coverage: float = 0.9
     That block was forecast without being trained on, so its misses are honest. A station too short
     to have two blocks gets no rows.
     """
-    features = load_features(spark, data_dir)
-    fits = _rolling_fits(features, rolling_bounds(station_history(features)).where("block <= 2"))
+    fits = _rolling_fits(load_features(spark, data_dir), most=2)
     daily = materialize(evaluation.daily_totals(_scored_holdout(fits), fits.key))
     return evaluation.with_intervals(daily.where("block = 1"), daily.where("block = 2"), coverage)
 

@@ -7,7 +7,7 @@ import pytest
 from ridecast.models.catalog import LINEAR
 from ridecast.models.fits import measure
 from ridecast.operators.encoding import learn_encoders
-from ridecast.plans import low_days, panel, training_data
+from ridecast.plans import linear, low_days, panel, training_data
 from ridecast.plans.sql import definition
 from ridecast.session import settings
 from ridecast.sources.tables import read_table
@@ -62,3 +62,7 @@ def test_folds_share_one_copy_of_their_rows(fits, plan_of):
 def test_the_tasks_of_folds_grow_in_number_with_the_rows(fits, plan_of):
     many = replace(fits, sizes=fits.sizes._replace(rows=5 * 10**9))
     assert ", 5000), REPARTITION_BY_NUM" in plan_of(LINEAR.predict(many.folds()))
+
+
+def test_rolling_blocks_share_one_copy_of_their_rows(spark, data_dir, plan_of):
+    assert "holdout_end" not in plan_of(linear.rolling_backtest(spark, data_dir))
