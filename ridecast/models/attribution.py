@@ -24,6 +24,26 @@ def _switched_off(table: pa.Table, names: Sequence[str]) -> pa.Table:
     return table
 
 
+def _worths(rows: Examples, predict: Predictor, factors: Sequence[Sequence[str]]) -> np.ndarray:
+    """By subset of the factors and row, the prediction with all other factors switched off.
+
+    On most days most factors are off already, so only the variants that differ are predicted.
+    """
+    variants, active = [rows.table], np.zeros(len(rows), int)
+    for bit, names in enumerate(factors):
+        variants = [_switched_off(table, names) for table in variants] + variants
+        for name in names:
+            column = rows.table[name]
+            is_on = column.is_valid().to_numpy() if name in WEATHER else column.to_numpy() != 0
+            active[is_on] |= 1 << bit
+    subsets = np.arange(len(variants))[:, None]
+    same_as = subsets & active
+    is_distinct, worth = same_as == subsets, np.empty(same_as.shape)
+    distinct = pa.concat_tables(map(pa.Table.filter, variants, is_distinct))
+    worth[is_distinct] = predict(Examples(distinct, rows.fit))
+    return np.take_along_axis(worth, same_as, axis=0)
+
+
 def explain_days(
     models: EncodedFits, predict: Predictor, factors: Mapping[str, Sequence[str]]
 ) -> DataFrame:
@@ -36,10 +56,7 @@ def explain_days(
     weights = np.array([1 / (size * comb(size - 1, others)) for others in range(size)])
 
     def attribute(shard: Examples) -> dict:
-        variants = [shard.table]
-        for names in factors.values():
-            variants = [_switched_off(table, names) for table in variants] + variants
-        worth = predict(Examples(pa.concat_tables(variants), shard.fit)).reshape(len(subsets), -1)
+        worth = _worths(shard, predict, list(factors.values()))
         columns = {**shard.identity(), "predicted": worth[-1], "base": worth[0]}
         for bit, factor in enumerate(factors):
             without = subsets[subsets >> bit & 1 == 0]

@@ -131,3 +131,14 @@ def test_shares_are_gains_averaged_over_all_orders(fits, split_rows):
             expected[name] += (worth_of[before | {name}] - worth_of[before]) / 6
     totals = expected.groupby(["station", "date"], as_index=False).sum()
     assert_same_rows(found.select("station", "date", *flags), totals)
+
+
+def test_a_factor_that_is_already_off_costs_no_prediction(fits):
+    ordinary = fits.rows.where("is_holdout").withColumn("is_bank_holiday", F.lit(0))
+    models = learn_encoders(fits.rows).withColumn("error", F.lit(None).cast("string"))
+    found = explain_days(
+        EncodedFits.to_score(ordinary, fits.key, models),
+        lambda rows: np.full(len(rows), float(len(rows) - rows.fit["new_rows"])),
+        {"holidays": ["is_bank_holiday"]},
+    )
+    assert_same_rows(found.select("predicted", "holidays").distinct(), [(0.0, 0.0)])
