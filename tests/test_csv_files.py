@@ -219,6 +219,16 @@ def test_a_reload_replaces_its_months_and_keeps_the_others(spark, tmp_path):
     assert_same_rows(summary, expected)
 
 
+def test_a_load_is_written_by_the_tasks_that_read_it(spark, tmp_path):
+    days = [date(2024, 1 + number % 3, 5) for number in range(120)]
+    rows = [(day, *network.FARES[0], ' two\nlines, "quoted" ', 2) for day in days]
+    export = spark.createDataFrame(rows, ddl(INPUTS["transport"])).repartition(4)
+    write_csv(export, str(tmp_path / "export"), compression="lz4")
+    summary = ingest.load_export_folder(spark, str(tmp_path / "export"), str(tmp_path))
+    assert_same_rows(summary, [(f"2024-0{month}", 40, 40, 1, 80) for month in (1, 2, 3)])
+    assert len(list(tmp_path.glob("transport.parquet/year_month=2024-01/*.parquet"))) > 1
+
+
 def test_a_folder_without_ridership_is_an_input_error(spark, tmp_path):
     (tmp_path / "other.csv").write_text("a,b\n1,2\n")
     for path in (tmp_path, tmp_path / "absent"):
