@@ -7,7 +7,7 @@ import pytest
 from ridecast.columns import PASSAGES, FeatureSet
 from ridecast.models.examples import Examples, learn_encoder
 from ridecast.models.kernel_svr import KernelSvr
-from ridecast.models.solving import facts_of
+from ridecast.models.solving import Solver, facts_of
 
 FEATURES = FeatureSet(("temperature",), ("day_of_week",))
 
@@ -53,3 +53,17 @@ def test_one_broken_counter_moves_the_error_by_less_than_a_hundredth():
 def test_a_fit_that_has_not_converged_is_an_error():
     with pytest.raises(ArithmeticError, match="No convergence"):
         KernelSvr(max_steps=2).fit(examples_of(41))
+
+
+@pytest.mark.parametrize("fares", [4, 40])
+def test_a_fit_takes_the_steps_of_shards_without_their_sums_of_products(fares, monkeypatch):
+    chance = np.random.default_rng(4)
+    day, fare = chance.integers(150, size=300), chance.integers(fares, size=300)
+    label = 700 + 90 * np.sin(day) + 40 * (fare % 4) + chance.normal(size=300)
+    names = ["temperature", "product_kind", "day_of_week"]
+    table = pa.table([np.sin(day), fare, day % 7, label], [*names, PASSAGES])
+    encoder = learn_encoder(table, FeatureSet(tuple(names[:1]), tuple(names[1:])))
+    solver, examples = KernelSvr(), Examples(table, {**encoder, "seed": 42})
+    expected = solver.predict(examples, Solver.fit(solver, examples))
+    monkeypatch.setattr(KernelSvr, "summarize", None)
+    assert np.abs(solver.predict(examples, solver.fit(examples)) - expected).max() < 0.01
