@@ -142,3 +142,9 @@ def test_a_factor_that_is_already_off_costs_no_prediction(fits):
         {"holidays": ["is_bank_holiday"]},
     )
     assert_same_rows(found.select("predicted", "holidays").distinct(), [(0.0, 0.0)])
+
+
+def test_a_stored_forest_scores_rows_without_repeating_them_for_each_tree(fits, capsys):
+    model, holdout = QUICK_MODELS["random_forest"], fits.rows.where("is_holdout")
+    model.score(model.fit(fits), holdout, fits.key).explain()
+    assert capsys.readouterr().out.count("FlatMapCoGroupsInArrow") == 1
