@@ -144,3 +144,18 @@ def test_whole_counts_grow_the_same_trees_as_fractions_of_them(examples):
     paths, leaves = binned.grow_paths(counts, weights, None, 0.0, splits.goes_right(codes[:20]))
     assert len(paths.value) < len(whole.value)
     assert np.array_equal(paths.value[leaves], whole.value[whole.descend(codes[:20])])
+
+
+@pytest.mark.parametrize("scale", [0.05, 1, -1, 10**6])
+def test_nodes_of_few_rows_wait_for_each_other_and_split_as_others_do(examples, scale, monkeypatch):
+    profile = Profile.of_rows(examples.training, 32)
+    codes = profile.codes(examples.training)
+    binned = BinnedRows(codes, profile.splits(FEATURES, examples.fit["vocabulary"]))
+    counts = np.rint(examples.training.label * scale)
+    weights = np.random.default_rng(1).integers(3, size=(5, ROWS)) * (np.arange(5) > 0)[:, None]
+    sizes, part = [], BinnedRows._part
+    monkeypatch.setattr(BinnedRows, "_part", lambda *x: sizes.append(len(x[1])) or part(*x))
+    found = binned.grow(counts, weights, None)
+    assert sizes.count(7) == 1 and sizes.count(2) <= 6
+    monkeypatch.setattr("ridecast.models.tree_growth._FEW_ROWS", 1)
+    assert all(map(np.array_equal, found, binned.grow(counts, weights, None)))
