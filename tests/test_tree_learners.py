@@ -159,3 +159,15 @@ def test_nodes_of_few_rows_wait_for_each_other_and_split_as_others_do(examples,
     assert sizes.count(7) == 1 and sizes.count(2) <= 6
     monkeypatch.setattr("ridecast.models.tree_growth._FEW_ROWS", 1)
     assert all(map(np.array_equal, found, binned.grow(counts, weights, None)))
+
+
+@pytest.mark.parametrize("learner", [Boosting(5, 20), Boosting(30, 3)])
+def test_boosting_scores_rows_without_assembling_its_trees(examples, learner, monkeypatch):
+    training, candidates = examples.training, [Candidate(2, None, 0.5), Candidate(1, None, 1.0)]
+    x, y, profile = training.dense(), training.label, Profile.of_rows(training, 32)
+    expected = predict(learner, examples, candidates)
+    monkeypatch.delattr("ridecast.models.tree_growth.Splits.trees")
+    found = learner.fit_and_predict(training, profile, candidates, profile.codes(training))
+    assert np.array_equal(found, expected)
+    tree = plain_tree(x, y - y.mean(), learner.depth, learner.min_leaf_rows)
+    assert np.allclose(found[:, 1], y.mean() + tree)
