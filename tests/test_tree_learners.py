@@ -171,3 +171,22 @@ def test_boosting_scores_rows_without_assembling_its_trees(examples, learner, mo
     assert np.array_equal(found, expected)
     tree = plain_tree(x, y - y.mean(), learner.depth, learner.min_leaf_rows)
     assert np.allclose(found[:, 1], y.mean() + tree)
+
+
+def binned_rows(examples) -> BinnedRows:
+    profile = Profile.of_rows(examples.training, 32)
+    splits = profile.splits(FEATURES, examples.fit["vocabulary"])
+    return BinnedRows(profile.codes(examples.training), splits)
+
+
+@pytest.mark.parametrize("depth", [2, None])
+@pytest.mark.parametrize("scale", [0, 0.05, 1, -1, 1001, 10**7 + 1])
+def test_nodes_of_some_rows_need_no_histograms(examples, scale, depth, monkeypatch):
+    binned, counts = binned_rows(examples), np.rint(examples.training.label * scale)
+    weights = np.random.default_rng(1).integers(1, 4, size=(40, ROWS))
+    weights *= np.arange(ROWS) % 12 == np.arange(40)[:, None] % 13
+    # Fractions of counts are split by histograms, however few the rows.
+    expected = binned.grow(counts / 2**10, weights, depth)
+    monkeypatch.delattr(BinnedRows, "_left_of")
+    found = binned.grow(counts, weights, depth)
+    assert all(map(np.array_equal, found, expected._replace(value=2**10 * expected.value)))
