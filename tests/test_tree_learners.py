@@ -190,3 +190,14 @@ def test_nodes_of_some_rows_need_no_histograms(examples, scale, depth, monkeypat
     monkeypatch.delattr(BinnedRows, "_left_of")
     found = binned.grow(counts, weights, depth)
     assert all(map(np.array_equal, found, expected._replace(value=2**10 * expected.value)))
+
+
+@pytest.mark.parametrize("scale", [0.25, 1, 10**7 + 1])
+def test_the_roots_of_a_forest_are_summed_together(examples, scale, monkeypatch):
+    binned, label = binned_rows(examples), np.rint(examples.training.label) * scale
+    weights = np.random.default_rng(1).integers(3, size=(12, ROWS)) * (np.arange(12) != 3)[:, None]
+    alone = [binned.grow(label, own[None], 1) for own in weights]
+    monkeypatch.delattr(BinnedRows, "_histograms")
+    monkeypatch.setattr("ridecast.models.tree_growth._SIDES_AT_ONCE", 2**12)
+    for found, expected in zip(binned.grow(label, weights, 1).apart(), alone, strict=True):
+        assert all(map(np.array_equal, found, expected))
