@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 
-from ridecast.models.catalog import LINEAR
+from ridecast.models.catalog import LINEAR, TUNED_MODELS
 from ridecast.models.fits import measure
 from ridecast.operators.encoding import learn_encoders
 from ridecast.plans import linear, low_days, panel, training_data
@@ -66,3 +66,13 @@ def test_the_tasks_of_folds_grow_in_number_with_the_rows(fits, plan_of):
 
 def test_rolling_blocks_share_one_copy_of_their_rows(spark, data_dir, plan_of):
     assert "holdout_end" not in plan_of(linear.rolling_backtest(spark, data_dir))
+
+
+@pytest.mark.parametrize(("rows_per_core", "waves"), [(1000, 2), (280_000, 7), (3_000_000, 24)])
+def test_refits_share_tasks_until_rows_are_many(spark, fits, plan_of, rows_per_core, waves):
+    cores, model = spark.sparkContext.defaultParallelism, TUNED_MODELS["boosted_deep"]
+    sized = replace(fits, sizes=fits.sizes._replace(rows=rows_per_core * cores))
+    scores = fits.rows.selectExpr("station", "1 AS candidate", "0D AS seconds", "true AS is_best")
+    refitted = model.refit(sized, scores.distinct())
+    assert f", {waves * cores}), REPARTITION_BY_NUM" in plan_of(refitted)
+    assert f", {24 * cores}), REPARTITION_BY_NUM" in plan_of(model.cross_validate(sized))
